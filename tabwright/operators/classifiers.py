@@ -1,0 +1,146 @@
+"""Class-balanced MLlib classifiers as saveable pipelines that take and give the caller's own labels."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from typing import NamedTuple
+
+from pyspark import inheritable_thread_target
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.param.shared import HasInputCols
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+from tabwright.functions.draws import SEED
+from tabwright.functions.sql_text import as_column, quoted
+from tabwright.operators.splits import class_sizes
+from tabwright.operators.stages import Stage, param
+from tabwright.runtime import checkpoint, task_count
+
+MLLIB_MAX_DEPTH = 30
+CONCURRENT_FITS = 8
+_COLUMNS = {"labelCol": "_class", "weightCol": "_weight", "predictionCol": "_choice"}
+
+
+class ForestSetting(NamedTuple):
+    """The shape of a random forest. A ``max_depth`` of None is unlimited."""
+
+    trees: int
+    max_depth: int | None = None
+    min_split: int = 2
+    min_leaf: int = 1
+    max_features: str = "sqrt"
+
+    def features_tried(self, n_features: int) -> int:
+        """How many features a node chooses its cut from."""
+        counts = {"sqrt": math.isqrt(n_features), "log2": n_features.bit_length() - 1, "all": n_features}
+        return max(counts[self.max_features], 1)
+
+
+class FeatureAssembler(Transformer, Stage, HasInputCols):
+    """Joins numbers and arrays of numbers into ``vector``, and MLlib's ``features``. A null counts as 0."""
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        parts = [
+            f"CAST({quoted(name)} AS array<double>)"
+            if isinstance(dataset.schema[name].dataType, ArrayType)
+            else f"array(coalesce(double({quoted(name)}), 0))"
+            for name in self.getInputCols()
+        ]
+        assembled = dataset.withColumn("vector", F.expr(f"concat({', '.join(parts)})"))
+        return assembled.withColumn("features", array_to_vector("vector"))
+
+
+class ClassLabels(Transformer, Stage):
+    """Turns a classifier's output into a ``prediction`` label and ``probabilities``, a map from each label."""
+
+    classes = param("classes", "the labels, in the order of their indices")
+    labelType = param("labelType", "the SQL type of the labels")
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        labels = F.lit(self.getOrDefault("classes")).cast(f"array<{self.getOrDefault('labelType')}>")
+        chances = F.slice(vector_to_array("probability"), 1, F.size(labels))
+        named = {"prediction": labels[F.col("_choice").cast("int")], "probabilities": F.map_from_arrays(labels, chances)}
+        return dataset.withColumns(named).drop("_choice", "probability", "rawPrediction", "features")
+
+
+def class_index(label: str, classes: Sequence) -> Column:
+    """The position of a row's label among the classes, or -1."""
+    return (F.array_position(F.lit(list(classes)), as_column(label)) - 1).cast("int") if classes else F.lit(-1)
+
+
+def class_name(index: Column, classes: Sequence) -> Column:
+    """The class at a position, or null."""
+    return F.get(F.lit(list(classes)), index.cast("int"))
+
+
+def fit_forest(
+    train: DataFrame, key: str, label: str, stages: Sequence, setting: ForestSetting, seed: int = SEED
+) -> PipelineModel:
+    """Fit ``stages``, which must end in ``features``, and a class-balanced MLlib forest on them."""
+    if setting.min_split > 2 * setting.min_leaf:
+        raise ValueError("MLlib forests have no minimum split size; use run_forests for this setting")
+    forest = RandomForestClassifier(
+        numTrees=setting.trees,
+        maxDepth=min(setting.max_depth or MLLIB_MAX_DEPTH, MLLIB_MAX_DEPTH),
+        minInstancesPerNode=setting.min_leaf,
+        featureSubsetStrategy=setting.max_features,
+        seed=seed,
+        **_COLUMNS,
+    )
+    return _fit(train, key, label, stages, class_sizes(train, label), forest, balanced=True)
+
+
+def fit_logistic(
+    train: DataFrame, key: str, label: str, stages: Sequence, c: float = 1.0, balanced: bool = True
+) -> PipelineModel:
+    """Fit ``stages`` and a multinomial regression that minimises ``c`` times the log loss plus half its squared norm."""
+    sizes = class_sizes(train, label)
+    # MLlib penalises against the mean loss, and balanced weights add up to the row count too.
+    penalty = 1 / (c * max(sum(sizes.values()), 1))
+    regression = LogisticRegression(
+        family="multinomial", standardization=False, regParam=penalty, maxIter=1000, tol=1e-7, **_COLUMNS
+    )
+    return _fit(train, key, label, stages, sizes, regression, balanced)
+
+
+def forest_importances(model: PipelineModel) -> list[float]:
+    """Each input's share of the Gini decrease in a pipeline from ``fit_forest``."""
+    return model.stages[-2].featureImportances.toArray().tolist()
+
+
+def logistic_predictions(splits: DataFrame) -> DataFrame:
+    """``split``, ``id``, ``label`` and ``prediction`` per test row, from a regression on its split's ``vector``."""
+
+    def predict(split: int) -> DataFrame:
+        own = splits.where(F.col("split") == split)
+        model = fit_logistic(own.where("NOT is_test"), "id", "label", [FeatureAssembler(inputCols=["vector"])])
+        return model.transform(own.where("is_test")).select("split", "id", "label", "prediction")
+
+    trained = class_sizes(splits.where("NOT is_test"), "split")
+    with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
+        fits = [pool.submit(inheritable_thread_target(splits.sparkSession)(predict), split) for split in trained]
+    nothing = splits.limit(0).selectExpr("split", "id", "label", "label AS prediction")
+    return reduce(DataFrame.unionByName, [fit.result() for fit in fits], nothing)
+
+
+def _fit(
+    train: DataFrame, key: str, label: str, stages: Sequence, sizes: dict, classifier: Estimator, balanced: bool
+) -> PipelineModel:
+    if not sizes:
+        raise ValueError(f"No row has a {label} to learn from")
+    labelled, n_rows = train.where(as_column(label).isNotNull()), sum(sizes.values())
+    prepared = Pipeline(stages=list(stages)).fit(labelled)
+    index = class_index(label, list(sizes))
+    weights = F.lit([n_rows / (len(sizes) * size) if balanced else 1.0 for size in sizes.values()])
+    # MLlib draws by position, so a fixed layout makes the fit independent of the input's row order.
+    arranged = labelled.repartition(task_count(train.sparkSession, n_rows), key).sortWithinPartitions(key)
+    rows = prepared.transform(arranged).select("features", index.cast("double").alias("_class"), weights[index].alias("_weight"))
+    names = ClassLabels(classes=list(sizes), labelType=train.schema[label].dataType.simpleString())
+    return PipelineModel([*prepared.stages, classifier.fit(checkpoint(rows)), names])

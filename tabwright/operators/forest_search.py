@@ -1,0 +1,219 @@
+"""Many random forests on many splits in one job, for cross-validated search.
+
+MLlib grows one forest per fit, stops at depth 30 and has no minimum split size, so a search of
+hundreds of forests is out of its reach. Here, as in PLANET (Panda et al., 2009), a node that is too
+large for a task is split from histograms that Spark aggregates, and the rows of every smaller node
+are shuffled to a task that finishes its subtree. Test rows travel with the training rows, so no tree
+is ever collected. Settings that differ only in their limits share their trees.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+from functools import reduce
+from itertools import accumulate
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tabwright.functions.draws import SEED, uniform
+from tabwright.functions.vectors import from_matrix, to_matrix
+from tabwright.operators.binning import BINS, with_bins
+from tabwright.operators.classifiers import ForestSetting, class_index, class_name
+from tabwright.operators.skew import GroupTable, sliced_cogroup
+from tabwright.operators.stages import MAX_FITTED_ROWS
+from tabwright.operators.trees import best_cuts, grow
+from tabwright.runtime import checkpoint, collect_bounded, local_table, parallelism
+
+TASK_ROWS = 200_000
+MAX_BUNDLE_TREES = 250
+ENTRIES_PER_STEP = 100_000
+NODE_KEYS = ["split", "bundle", "depth", "node"]
+# The cumulative Poisson(1) distribution, from which a row's count in a bootstrap is drawn.
+BOOTSTRAP_LEVELS = list(accumulate(math.exp(-1) / math.factorial(count) for count in range(12)))
+
+
+class ForestRun(NamedTuple):
+    """What the forests found.
+
+    ``predictions`` has ``split``, ``setting`` (an index), ``id``, ``label`` and ``prediction`` for every
+    test row. ``gains`` has each ``split`` and feature ``axis`` with its ``gain`` in Gini impurity.
+    """
+
+    predictions: DataFrame
+    gains: DataFrame
+
+
+class _Bundle(NamedTuple):
+    """Trees that one task grows together, and for each setting that uses them, how many it takes."""
+
+    tried: int
+    min_leaf: int
+    users: list[tuple[int, ForestSetting, int]]
+
+    @property
+    def trees(self) -> int:
+        return max(count for _, _, count in self.users)
+
+    @property
+    def max_depth(self) -> float:
+        return max(setting.max_depth or math.inf for _, setting, _ in self.users)
+
+
+def draw_settings(count: int = 50, seed: int = SEED) -> list[ForestSetting]:
+    """Random settings: 100 to 999 trees, depth 10 to 50 or unlimited, split 2 to 19 and leaf 1 to 19."""
+    rng = np.random.default_rng(seed)
+    choices = (range(100, 1000), (None, 10, 20, 30, 40, 50), range(2, 20), range(1, 20), ("sqrt", "log2", "all"))
+    return [ForestSetting(*[options[rng.integers(len(options))] for options in choices]) for _ in range(count)]
+
+
+def run_forests(splits: DataFrame, settings: Sequence[ForestSetting], seed: int = SEED) -> ForestRun:
+    """Grow every setting's class-balanced forest on each split's training rows and predict its test rows.
+
+    ``splits`` has ``split``, ``is_test``, an integer ``id``, ``label`` and a ``vector`` without nulls.
+    """
+    spark = splits.sparkSession
+    census = splits.where("NOT is_test").groupBy("split", "label").agg(F.count("*"), F.max(F.size("vector")))
+    census = collect_bounded(census, MAX_FITTED_ROWS, "pairs of split and class")
+    classes, n_features = sorted({row.label for row in census}), max((row[3] for row in census), default=1)
+    split_rows = {row.split: sum(other[2] for other in census if other.split == row.split) for row in census}
+    balance = [(split, classes.index(label), split_rows[split] / size) for split, label, size, _ in census]
+    indexed = with_bins(splits.select("split", "is_test", "id", "label", "vector"))
+    rows = indexed.withColumn("class", class_index("label", classes)).join(
+        F.broadcast(local_table(spark, balance, "split int, class int, weight double")), ["split", "class"], "left"
+    )
+
+    is_large = max(split_rows.values(), default=0) > TASK_ROWS
+    per_task = math.ceil(len(split_rows) * sum(setting.trees for setting in settings) / (4 * parallelism(spark)))
+    bundles = _bundles(settings, n_features, 1 if is_large else min(max(per_task, 2), MAX_BUNDLE_TREES))
+    rows = checkpoint(rows.repartition(parallelism(spark), "id")).selectExpr(
+        "*", f"explode(sequence(0, {len(bundles) - 1})) AS bundle", "0 AS depth", "0L AS node"
+    )
+    gains = []
+    if is_large:
+        rows, gains = _split_large_nodes(_bootstrapped(rows, seed), bundles, n_features, len(classes), seed)
+
+    def finish(test: pa.Table, train: pa.Table) -> pa.Table:
+        return _finish_node(test, train, bundles, len(classes), not is_large, seed)
+
+    schema = StructType([*splits.select("split", "id", "label").schema, *StructType.fromDDL("setting int, sums array<double>")])
+    # An empty probe per node makes sure that nodes without test rows report their gains too.
+    probes = rows.where("is_test").unionByName(rows.select(*NODE_KEYS).distinct(), allowMissingColumns=True)
+    found = sliced_cogroup(probes, rows.where("NOT is_test").drop("label"), NODE_KEYS, finish, schema, TASK_ROWS)
+
+    totals = f"array({', '.join(f'sum(sums[{index}])' for index in range(max(len(classes), 1)))})"
+    voted = found.where("id IS NOT NULL").groupBy("split", "setting", "id", "label").agg(F.expr(f"{totals} AS totals"))
+    winner = class_name(F.expr("array_position(totals, array_max(totals)) - 1"), classes)
+    gains.append(found.where("id IS NULL").select("split", F.posexplode("sums").alias("axis", "gain")))
+    return ForestRun(
+        voted.withColumn("prediction", winner.cast(splits.schema["label"].dataType)).drop("totals"),
+        reduce(DataFrame.unionByName, gains).groupBy("split", "axis").agg(F.sum("gain").alias("gain")),
+    )
+
+
+def _bundles(settings: Sequence[ForestSetting], n_features: int, size: int) -> list[_Bundle]:
+    """Group the trees of all settings. Single trees are not shared, so that each has one set of limits."""
+    families = {}
+    for index, setting in enumerate(settings):
+        family = (setting.features_tried(n_features), setting.min_leaf, index if size == 1 else None)
+        families.setdefault(family, []).append((index, setting))
+    return [
+        _Bundle(tried, min_leaf, [(index, own, min(own.trees - first, size)) for index, own in members if own.trees > first])
+        for (tried, min_leaf, _), members in families.items()
+        for first in range(0, max(own.trees for _, own in members), size)
+    ]
+
+
+def _node_rng(table: pa.Table, seed: int) -> np.random.Generator:
+    return np.random.default_rng([seed, *[table[key][0].as_py() % (1 << 64) for key in NODE_KEYS]])
+
+
+def _finish_node(
+    probes: pa.Table, train: pa.Table, bundles: Sequence[_Bundle], n_classes: int, resample: bool, seed: int
+) -> pa.Table:
+    """Grow a bundle's subtrees below one node: vote sums for its test rows, and gains for the empty probe."""
+    test, names = probes.filter(probes["id"].is_valid()), ["split", "id", "label"]
+    if not train.num_rows:
+        return _with_sums(test.select(names)[:0], 0, np.empty((0, n_classes)))
+    train, rng = train.sort_by("id"), _node_rng(train, seed)
+    bundle, depth = bundles[train["bundle"][0].as_py()], train["depth"][0].as_py()
+    bins, labels, weights = to_matrix(train["bins"]), train["class"].to_numpy().astype(int), train["weight"].to_numpy()
+    test_bins = to_matrix(test["bins"])
+    votes, gains = np.zeros((len(bundle.users), test.num_rows, n_classes)), np.zeros(bins.shape[1])
+    step = max(ENTRIES_PER_STEP // len(bins), 1)
+    for first in range(0, bundle.trees, step):
+        shape = (min(step, bundle.trees - first), len(bins))
+        counts = _bootstrap_counts(shape, rng) if resample else np.ones(shape)
+        nodes = grow(bins, labels, counts * weights, n_classes, bundle.tried, bundle.min_leaf, bundle.max_depth - depth, rng)
+        gains += np.bincount(nodes.feature, nodes.gain, len(gains))
+        for own, (_, setting, count) in zip(votes, bundle.users):
+            used = min(max(count - first, 0), shape[0])
+            own += nodes.votes(test_bins, used, (setting.max_depth or math.inf) - depth, setting.min_split)
+    reporter = probes.filter(probes["id"].is_null()).select(names)
+    results = [_with_sums(test.select(names), index, own) for own, (index, _, _) in zip(votes, bundle.users)]
+    return pa.concat_tables([*results, _with_sums(reporter, -1, np.tile(gains, (reporter.num_rows, 1)))])
+
+
+def _bootstrap_counts(shape: tuple[int, int], rng: np.random.Generator) -> np.ndarray:
+    trees, rows = shape
+    draws = rng.integers(rows, size=shape) + rows * np.arange(trees)[:, None]
+    return np.bincount(draws.ravel(), minlength=trees * rows).reshape(shape)
+
+
+def _with_sums(rows: pa.Table, setting: int, sums: np.ndarray) -> pa.Table:
+    return rows.append_column("setting", pa.array(np.full(len(sums), setting))).append_column("sums", from_matrix(sums))
+
+
+def _bootstrapped(rows: DataFrame, seed: int) -> DataFrame:
+    """Weight each tree's training rows by a Poisson draw, which is a bootstrap that needs no row count."""
+    drawn = rows.withColumn("draw", uniform("split", "bundle", "id", purpose="bootstrap", seed=seed))
+    count = " + ".join(f"int(draw >= {level!r}D)" for level in BOOTSTRAP_LEVELS)
+    return drawn.withColumn("weight", F.expr(f"weight * ({count})")).where("is_test OR weight > 0").drop("draw")
+
+
+def _split_large_nodes(
+    rows: DataFrame, bundles: Sequence[_Bundle], n_features: int, n_classes: int, seed: int
+) -> tuple[DataFrame, list[DataFrame]]:
+    """Move rows down their trees, a level per pass, until no node has more than ``TASK_ROWS`` of them."""
+
+    def choose(cells: pa.Table) -> pa.Table:
+        bundle = bundles[cells["bundle"][0].as_py()]
+        mass, counts = np.zeros((2, n_classes, BINS, n_features, 1))
+        at = (cells["class"].to_numpy(), cells["bin"].to_numpy(), cells["axis"].to_numpy(), 0)
+        mass[at], counts[at] = cells["mass"].to_numpy(), cells["count"].to_numpy()
+        tried, size = _node_rng(cells, seed).permutation(n_features)[: bundle.tried], int(counts[:, :, 0].sum())
+        [choice], [cut], [gain] = best_cuts(mass[:, :, tried], counts.sum(axis=0)[:, tried], bundle.min_leaf)
+        is_mixed = np.count_nonzero(mass.sum(axis=(1, 2, 3))) > 1
+        may_split = is_mixed and cells["depth"][0].as_py() < bundle.max_depth and size >= bundle.users[0][1].min_split
+        chosen = {"size": [size], "axis": [tried[choice]], "cut": [cut], "gain": [gain if may_split else 0.0]}
+        return pa.table({**{key: cells[key][:1] for key in NODE_KEYS}, **chosen})
+
+    finished, gains, columns = [], [], rows.columns
+    while True:
+        train = rows.where("NOT is_test")
+        large = checkpoint(train.groupBy(*NODE_KEYS).agg(F.count("*").alias("size")).where(f"size > {TASK_ROWS}"))
+        if large.isEmpty():
+            return checkpoint(reduce(DataFrame.unionByName, finished, rows)), gains
+        cuts = checkpoint(
+            GroupTable(large, NODE_KEYS, "size")
+            .attach(train)
+            .select(*NODE_KEYS, "class", "weight", F.posexplode("bins").alias("axis", "bin"))
+            .groupBy(*NODE_KEYS, "class", "axis", "bin")
+            .agg(F.sum("weight").alias("mass"), F.count("*").alias("count"))
+            .groupBy(*NODE_KEYS)
+            .applyInArrow(choose, "split int, bundle int, depth int, node long, size long, axis long, cut long, gain double")
+        )
+        gains.append(cuts.selectExpr("split", "int(axis) AS axis", "gain"))
+        marked = GroupTable(cuts, NODE_KEYS, "size").attach(rows, "left")
+        # A large leaf only needs its class totals, so it goes on as one row per class.
+        leaves = marked.where("gain = 0 AND NOT is_test").groupBy(*NODE_KEYS, "class", "label", "is_test")
+        leaves = leaves.agg(F.min("id").alias("id"), F.sum("weight").alias("weight"))
+        finished.append(leaves.withColumn("bins", F.expr(f"array_repeat(0Y, {n_features})")))
+        finished.append(marked.where("gain IS NULL OR (gain = 0 AND is_test)").select(*columns))
+        child = {"node": F.expr("xxhash64(node, bins[int(axis)] > cut)"), "depth": F.expr("depth + 1")}
+        rows = checkpoint(marked.where("gain > 0").withColumns(child).select(*columns))
