@@ -78,13 +78,14 @@ def drop_redelivered(df: DataFrame) -> DataFrame:
 
 def drop_duplicates(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """One row per distinct set of values, null equalling null, under the smallest key that has it."""
-    return require_columns(df, [key, *columns]).groupBy(*columns).agg(F.min(key).alias(key)).select(key, *columns)
+    names = [quoted(name) for name in columns]
+    return require_columns(df, [key, *columns]).groupBy(*names).agg(F.min(key).alias(key)).select(key, *names)
 
 
 def removed_duplicates(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """The rows that ``drop_duplicates`` removes, with their ``group_size`` and the row ``kept`` instead."""
-    others = F.struct(key, *[name for name in df.columns if name != key and name not in columns])
-    groups = df.groupBy(*columns).agg(F.min(others).alias("kept"), F.count("*").alias("group_size"))
+    others = F.struct(key, *[quoted(name) for name in df.columns if name != key and name not in columns])
+    groups = df.groupBy(*map(quoted, columns)).agg(F.min(others).alias("kept"), F.count("*").alias("group_size"))
     repeated = GroupTable(groups.where("group_size > 1"), columns, "group_size")
     return repeated.attach(df).where(F.col(key) != F.col("kept")[key])
 

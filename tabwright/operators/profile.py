@@ -21,6 +21,11 @@ def _expressions(*texts: str) -> list[Column]:
     return [F.expr(text) for text in texts]
 
 
+def _with_blank_row(df: DataFrame) -> DataFrame:
+    """A row of nulls changes no statistic, and keeps every column in the report of an empty table."""
+    return df.unionByName(df.sparkSession.range(1, numPartitions=1).select(), allowMissingColumns=True)
+
+
 def column_profile(df: DataFrame) -> DataFrame:
     """One row per column: its position and type, and how much of it is missing."""
     counts = ", ".join(f"count({quoted(name)})" for name in df.columns)
@@ -48,7 +53,7 @@ def describe(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> D
         "min(value) AS min_value",
         "max(value) AS max_value",
     )
-    return summarize(df, columns, QUARTILES, aggregates, by).select(
+    return summarize(df if by else _with_blank_row(df), columns, QUARTILES, aggregates, by).select(
         *by, "feature", "n_values", "mean_value", "std_value", "min_value", *QUARTILES, "max_value"
     )
 
@@ -56,7 +61,8 @@ def describe(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> D
 def estimate_percentiles(df: DataFrame, columns: Sequence[str], percents: Sequence[int], rank_error: float) -> DataFrame:
     """One ``estimate`` per column and ``pct`` from a single pass, off by at most ``rank_error`` in rank."""
     levels = {str(pct): pct / 100 for pct in percents}
-    summary = summarize(df, columns, levels, [F.expr("count(value) AS n_values")], rank_error=rank_error)
+    count = F.expr("count(value) AS n_values")
+    summary = summarize(_with_blank_row(df), columns, levels, [count], rank_error=rank_error)
     return summary.unpivot(["feature", "n_values"], list(levels), "pct", "estimate").selectExpr(
         "feature", "int(pct) AS pct", "n_values", "estimate"
     )
@@ -72,11 +78,12 @@ def range_audit(df: DataFrame, limits: Limits) -> DataFrame:
         F.count_if(value > own[1]).alias("n_above"),
         *_expressions("min(value) AS min_value", "max(value) AS max_value", "avg(value) AS mean_value"),
     ]
-    return summarize(df, list(limits), {"median_value": 0.5}, aggregates)
+    return summarize(_with_blank_row(df), list(limits), {"median_value": 0.5}, aggregates)
 
 
 def boxplot(df: DataFrame, columns: Sequence[str], whisker: float = 1.5) -> DataFrame:
     """Quartiles, whiskers at the last values within ``whisker`` interquartile ranges, and outlier counts."""
+    df = _with_blank_row(df)
     fences = summarize(df, columns, QUARTILES).selectExpr(
         "*", f"round(q1 - {whisker}D * (q3 - q1), 9) AS low", f"round(q3 + {whisker}D * (q3 - q1), 9) AS high"
     )
@@ -99,7 +106,7 @@ def correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """
     require_columns(df, {name for pair in pairs for name in pair})
     cells = ", ".join(f"{slot}, double({quoted(a)}), double({quoted(b)})" for slot, (a, b) in enumerate(pairs))
-    stacked = df.selectExpr(f"stack({len(pairs)}, {cells}) AS (slot, a, b)")
+    stacked = _with_blank_row(df).selectExpr(f"stack({len(pairs)}, {cells}) AS (slot, a, b)")
     complete = stacked.selectExpr("slot", "nvl2(b, a, NULL) AS a", "nvl2(a, b, NULL) AS b")
     pearson = "try_divide(covar_pop(a, b), stddev_pop(a) * stddev_pop(b))"
     moments = complete.groupBy("slot").agg(

@@ -1,6 +1,7 @@
 """Comparisons and small builders for the tests."""
 
 import math
+from hashlib import md5
 from pathlib import Path
 
 import duckdb
@@ -40,6 +41,18 @@ def frame(df, *order) -> pd.DataFrame:
     return df.toArrow().to_pandas().sort_values(list(order)).reset_index(drop=True)
 
 
+def read_pandas(folder, name) -> pd.DataFrame:
+    """A Parquet table read without Spark, sorted by its first column, with the infinities as NaN."""
+    table = pd.read_parquet(f"{folder}/{name}.parquet")
+    floats = table.select_dtypes("floating")
+    return table.assign(**floats.where(np.isfinite(floats))).sort_values(table.columns[0]).reset_index(drop=True)
+
+
+def in_ticket_order(table: pd.DataFrame, purpose) -> pd.DataFrame:
+    """The rows in the seeded order that splits and folds are dealt in."""
+    return table.sort_values("row_id", key=lambda ids: [md5(f"42:{purpose}:{key}".encode()).hexdigest() for key in ids])
+
+
 def points_table(spark, vectors, ids=None, labels=None):
     """Rows of ``id`` and ``vector``, with a ``label`` if labels are given."""
     columns = [np.asarray(range(len(vectors)) if ids is None else ids).tolist(), np.asarray(vectors, float).tolist()]
