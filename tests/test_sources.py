@@ -42,12 +42,12 @@ def json_lines(folder):
     return [json.loads(line) for part in sorted(folder.glob("part-*")) for line in part.read_text().splitlines()]
 
 
-def test_a_table_survives_a_trip_through_csv(spark, small_tables, tmp_path):
+def test_a_trip_through_csv_changes_only_empty_text_into_null(spark, small_tables, tmp_path):
     for name in ("shells", "lens_surgeries"):
         table = read_table(spark, small_tables, name)
         for _ in range(2):
             sinks.write_csv(table, str(tmp_path / "new" / "folder"), name)
-        assert rows(read_table(spark, str(tmp_path / "new" / "folder"), name)) == rows(table)
+        assert rows(read_table(spark, str(tmp_path / "new" / "folder"), name)) == rows(table.replace("", None))
 
 
 def test_csv_columns_are_matched_by_name_and_bad_input_fails(spark, tmp_path):
