@@ -69,9 +69,9 @@ def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
     The norms are shrunk by their own rounding error, which puts equal rows at exactly zero.
     """
-    shrink = 1 - 2 * (left.shape[1] + 2) * np.finfo(float).eps
-    ours = np.column_stack([left, shrink * np.einsum("ij,ij->i", left, left), np.ones(len(left))])
-    theirs = np.column_stack([-2 * right, np.ones(len(right)), shrink * np.einsum("ij,ij->i", right, right)])
+    shrink = 1 - 2 * (left.shape[1] + 2) * np.finfo(left.dtype).eps
+    ours = np.column_stack([left, shrink * np.einsum("ij,ij->i", left, left), np.ones(len(left), left.dtype)])
+    theirs = np.column_stack([-2 * right, np.ones(len(right), left.dtype), shrink * np.einsum("ij,ij->i", right, right)])
     squares = ours @ theirs.T
     return np.maximum(squares, 0, out=squares)
 

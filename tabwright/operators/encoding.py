@@ -5,13 +5,15 @@ from __future__ import annotations
 import json
 
 from pyspark.ml import Estimator, Model, Transformer
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param.shared import HasInputCol, HasInputCols, HasLabelCol, HasOutputCol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from tabwright.functions.sql_text import as_column
+from tabwright.functions.sql_text import as_column, quoted
 from tabwright.operators.cleaning import Ratio, add_ratios, drop_null_rows
-from tabwright.operators.columns import nonfinite_to_null, require_columns
+from tabwright.operators.columns import require_columns
 from tabwright.operators.profile import anova_scores
 from tabwright.operators.stages import MAX_FITTED_ROWS, GroupedStage, Stage, param
 from tabwright.runtime import collect_bounded
@@ -109,10 +111,24 @@ class RatioFeatures(Transformer, Stage):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         ratios = {name: Ratio(*ratio) for name, ratio in self.getOrDefault("ratios").items()}
-        derived, required = add_ratios(nonfinite_to_null(dataset), ratios), self.getOrDefault("required")
+        derived, required = add_ratios(dataset, ratios), self.getOrDefault("required")
         return drop_null_rows(derived, required) if required else derived
 
 
+class FeatureAssembler(Transformer, Stage, HasInputCols):
+    """Joins numbers and arrays of numbers into ``vector``, and MLlib's ``features``. A null counts as 0."""
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        parts = [
+            f"CAST({quoted(name)} AS array<double>)"
+            if isinstance(dataset.schema[name].dataType, ArrayType)
+            else f"array(coalesce(double({quoted(name)}), 0))"
+            for name in self.getInputCols()
+        ]
+        assembled = dataset.withColumn("vector", F.expr(f"concat({', '.join(parts)})"))
+        return assembled.withColumn("features", array_to_vector("vector"))
+
+
 class AnovaSelector(Estimator, Stage, HasInputCols, HasLabelCol):
     """Learns which ``k`` columns separate the classes best, by one-way ANOVA."""
 

@@ -7,10 +7,12 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tabwright.functions.vectors import DISTANCE_DECIMALS
+from tabwright.functions.vectors import DISTANCE_DECIMALS, squared_distances
 
-KNOWN_TILE_ROWS = 64
-QUERY_TILE_ROWS = 48
+TILE_ROWS = 1_024
+QUERIES_PER_STEP = 8_192
+# A query searches its nearest tile, then the next few, then the rest, tightening its bound each time.
+WAVE_ENDS = (1, 4)
 # Rows this much farther than the k-th nearest can still tie with it after rounding.
 TIE_MARGIN = 2 * 10.0**-DISTANCE_DECIMALS
 
@@ -41,7 +43,7 @@ class Partition(NamedTuple):
         lower, upper = boxes
         rows, nodes, found = np.arange(len(points)), roots, [np.empty((2, 0), dtype=np.int64)]
         while rows.size:
-            gaps = _box_gaps(lower[nodes], upper[nodes], points[rows], points[rows], order)
+            gaps = _box_gaps(lower[nodes].T, upper[nodes].T, points[rows].T, order)
             near = (gaps <= (radii[rows] + TIE_MARGIN) ** order) & np.isfinite(lower[nodes, 0])
             rows, nodes = rows[near], nodes[near]
             is_cell = self.left[nodes] < 0
@@ -90,60 +92,77 @@ class TileSearch:
     def __init__(self, known: np.ndarray, k: int):
         self.known, self.k = known, k
         # A tile that could not be cut holds equal rows, of which only the first k can ever be needed.
-        tiles = cut_space(known, [np.arange(len(known))], KNOWN_TILE_ROWS)[1]
-        self.tiles = [rows[: max(k, KNOWN_TILE_ROWS)] for rows in tiles]
-        self.sizes = np.array([len(rows) for rows in self.tiles])
-        stacked, starts = known[np.concatenate(self.tiles)], np.cumsum(self.sizes) - self.sizes
-        self.lower, self.upper = np.minimum.reduceat(stacked, starts), np.maximum.reduceat(stacked, starts)
-        self.centres = np.add.reduceat(stacked, starts) / self.sizes[:, None]
-
-    def search(self, queries: np.ndarray, radii: np.ndarray, order: float) -> tuple[np.ndarray, ...]:
-        """Query position, known position and distance of each query's ``k`` nearest rows within its radius."""
+        tiles = cut_space(known, [np.arange(len(known))], TILE_ROWS)[1]
+        self.tiles = [rows if len(rows) <= TILE_ROWS else rows[:k] for rows in tiles]
+        members = [known[rows] for rows in self.tiles]
+        self.lower, self.upper, self.centres = (
+            np.array([summary(own, axis=0) for own in members]) for summary in (np.min, np.max, np.median)
+        )
+        self.offsets = [np.ascontiguousarray((own - centre).T) for own, centre in zip(members, self.centres)]
+
+    def search(self, queries: np.ndarray, radii: np.ndarray, order: float, reach: float = 1.0) -> list[np.ndarray]:
+        """Query position, known position and distance of each query's ``k`` nearest rows within its radius.
+
+        A ``reach`` below 1 skips the tiles that lie beyond that share of the k-th distance.
+        """
         found = []
-        for cell in cut_space(queries, [np.arange(len(queries))], QUERY_TILE_ROWS)[1]:
-            for start in range(0, len(cell), QUERY_TILE_ROWS):
-                tile = cell[start : start + QUERY_TILE_ROWS]
-                asked, rows = self._screen(queries[tile], radii[tile], order)
-                asked = tile[asked]
-                gaps = _powers(np.abs(queries[asked] - self.known[rows]), order).sum(axis=1)
-                distance = np.round(gaps ** (1 / order), DISTANCE_DECIMALS)
-                ranked = np.lexsort((rows, distance, asked))
-                rows, distance = rows[ranked], distance[ranked]
-                kept = (np.arange(len(asked)) - np.searchsorted(asked, asked) < self.k) & (distance <= radii[asked])
-                found.append((asked[kept], rows[kept], distance[kept]))
-        asked, rows, distance = map(np.concatenate, zip(*found))
-        by_query = np.argsort(asked, kind="stable")
-        return asked[by_query], rows[by_query], distance[by_query]
-
-    def _screen(self, queries: np.ndarray, radii: np.ndarray, order: float) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs that include all true neighbours, found in single precision with room for its error."""
-        centre = queries[len(queries) // 2]
-        slack = 1e-6 * np.abs(queries - centre).sum(axis=1) + TIE_MARGIN
-
-        def measure(tiles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            rows = np.concatenate([self.tiles[tile] for tile in tiles])
-            return rows, _power_sums(queries - centre, self.known[rows] - centre, order)
-
-        def limits(sums: np.ndarray) -> np.ndarray:
-            kth = np.partition(sums, self.k - 1, axis=1)[:, self.k - 1] if sums.shape[1] >= self.k else np.inf
-            reach = np.minimum(np.float64(kth) ** (1 / order), radii)
-            return ((reach * (1 + 1e-5) + slack) ** order + 1e-36)[:, None]
-
-        closest = np.argsort(_powers(np.abs(self.centres - queries.mean(axis=0)), order).sum(axis=1))
-        enough = np.searchsorted(np.cumsum(self.sizes[closest]), 8 * self.k + 256) + 1
-        rows, sums = measure(closest[:enough])
-        limit, rest = limits(sums), closest[enough:]
-        tile_gaps = _box_gaps(self.lower[rest], self.upper[rest], queries.min(axis=0), queries.max(axis=0), order)
-        rest = rest[tile_gaps <= limit.max()]
-        own_gaps = _box_gaps(self.lower[rest], self.upper[rest], queries[:, None], queries[:, None], order)
-        rest = rest[(own_gaps <= limit).any(axis=0)]
-        if rest.size:
-            more_rows, more_sums = measure(rest)
-            rows, sums = np.concatenate([rows, more_rows]), np.concatenate([sums, more_sums], axis=1)
-            limit = limits(sums)
+        for start in range(0, len(queries), QUERIES_PER_STEP):
+            step = slice(start, start + QUERIES_PER_STEP)
+            asked, rows, distance = self._candidates(queries[step], radii[step].astype(float), order, reach)
+            ranked = np.lexsort((rows, distance, asked.astype(np.int16)))
+            counts = np.bincount(asked)
+            ranked = ranked[np.arange(len(asked)) - np.repeat(np.cumsum(counts) - counts, counts) < self.k]
+            found.append((asked[ranked] + start, rows[ranked], distance[ranked]))
+        return [np.concatenate(part) for part in zip(*found)]
+
+    def _candidates(self, queries: np.ndarray, bounds: np.ndarray, order: float, reach: float) -> list[np.ndarray]:
+        """Exactly measured pairs that include each query's nearest rows and few others."""
+        axes = np.ascontiguousarray(queries.T)
+        gaps = np.array([_box_gaps(low[:, None], high[:, None], axes, order) for low, high in zip(self.lower, self.upper)])
+        closeness = squared_distances(queries - self.centres[0], self.centres - self.centres[0])
+        ends = np.sort(closeness)[:, np.minimum(WAVE_ENDS, len(self.tiles)) - 1]
+        waves = np.ascontiguousarray(sum((closeness > end[:, None]).view(np.int8) for end in ends.T).T)
+        kept = [np.empty(0, dtype=int), np.empty(0, dtype=int), np.empty(0)]
+        for wave in range(len(WAVE_ENDS) + 1):
+            visits, parts = (waves == wave) & (gaps <= (reach * bounds + TIE_MARGIN) ** order), [kept]
+            for tile in np.flatnonzero(visits.any(axis=1)):
+                visitors = np.flatnonzero(visits[tile])
+                asked, rows = self._screen(axes.take(visitors, axis=1), bounds[visitors], tile, order)
+                sums = _powers(np.abs(queries.take(visitors[asked], axis=0) - self.known.take(rows, axis=0)), order)
+                parts.append([visitors[asked], rows, (np.einsum("ij->i", sums) ** (1 / order)).round(DISTANCE_DECIMALS)])
+            asked, rows, distance = map(np.concatenate, zip(*parts))
+            bounds = np.minimum(bounds, _kth_smallest(asked, distance, len(queries), self.k))
+            within = np.flatnonzero(distance <= bounds[asked])
+            kept = [asked[within], rows[within], distance[within]]
+        return kept
+
+    def _screen(self, axes: np.ndarray, bounds: np.ndarray, tile: int, order: float) -> tuple[np.ndarray, np.ndarray]:
+        """A tile's pairs that may be within the bounds, found in single precision with room for its error."""
+        offsets = axes - self.centres[tile, :, None]
+        sums = _power_sums(offsets, self.offsets[tile], order)
+        noise = 8 * (len(axes) + 2) * float(np.finfo(np.float32).eps)
+        error = 2 * noise * (offsets**2).sum(axis=0) if order == 2 else 0
+        slack = noise * np.abs(offsets).sum(axis=0) + TIE_MARGIN
+        if sums.shape[1] > self.k and (bounds**order > sums[:, 0]).mean() > 0.25:
+            kth = np.partition(sums, self.k - 1, axis=1)[:, self.k - 1]
+            bounds = np.minimum(bounds, kth.astype(float) ** (1 / order))
         with np.errstate(over="ignore"):
-            asked, columns = np.divmod(np.flatnonzero(sums <= limit.astype(np.float32)), len(rows))
-        return asked, rows[columns]
+            limits = ((bounds * (1 + noise) + slack) ** order + error + 1e-36).astype(np.float32)
+        asked, columns = np.divmod(np.flatnonzero(sums <= limits[:, None]), sums.shape[1])
+        return asked, self.tiles[tile][columns]
+
+
+def _kth_smallest(owners: np.ndarray, values: np.ndarray, n_owners: int, k: int) -> np.ndarray:
+    """A close upper bound on each owner's k-th smallest value, or infinity if it has fewer.
+
+    Non-negative floats sort as their bits do, so an owner and a value fit into one integer key.
+    """
+    with np.errstate(over="ignore"):
+        bits = np.nextafter(values.astype(np.float32), np.float32(np.inf)).view(np.uint32)
+    keys, counts = np.sort(owners << 32 | bits), np.bincount(owners, minlength=n_owners)
+    bounds = np.full(n_owners, np.inf)
+    bounds[counts >= k] = keys[(np.cumsum(counts) - counts + k - 1)[counts >= k]].astype(np.uint32).view(np.float32)
+    return bounds
 
 
 def _powers(gaps: np.ndarray, order: float) -> np.ndarray:
@@ -157,18 +176,21 @@ def _powers(gaps: np.ndarray, order: float) -> np.ndarray:
     return gaps
 
 
-def _box_gaps(lower, upper, other_lower, other_upper, order: float) -> np.ndarray:
-    """The least possible distance between two boxes, raised to ``order``."""
-    gaps = np.maximum(np.maximum(lower - other_upper, other_lower - upper), 0)
-    return _powers(gaps, order) @ np.ones(gaps.shape[-1])
+def _box_gaps(lower: np.ndarray, upper: np.ndarray, points: np.ndarray, order: float) -> np.ndarray:
+    """The distances from points to boxes, raised to ``order``. All three have one row per axis."""
+    return _powers(np.abs(np.minimum(np.maximum(points, lower), upper) - points), order).sum(axis=0)
 
 
 def _power_sums(left: np.ndarray, right: np.ndarray, order: float) -> np.ndarray:
-    sums = np.zeros((len(left), len(right)), dtype=np.float32)
+    """Rough distances between the columns of two matrices, raised to ``order``."""
+    is_moderate = max(np.abs(left).max(initial=0), np.abs(right).max(initial=0)) < 1e30 ** (1 / order)
+    if is_moderate:
+        left, right = left.astype(np.float32), right.astype(np.float32)
+    if order == 2:
+        return squared_distances(left.T, right.T)
+    sums = np.zeros((left.shape[1], right.shape[1]), dtype=left.dtype)
     gaps = np.empty_like(sums)
-    with np.errstate(over="ignore", invalid="ignore"):
-        for ours, theirs in zip(left.T.astype(np.float32, order="C"), right.T.astype(np.float32, order="C")):
-            if np.isfinite(ours).all() and (ours.any() or theirs.any()):
-                np.subtract(ours[:, None], theirs, out=gaps)
-                sums += _powers(gaps if order == 2 else np.abs(gaps, out=gaps), order)
+    for axis in np.flatnonzero(left.any(axis=1) | right.any(axis=1)):
+        np.subtract(left[axis, :, None], right[axis], out=gaps)
+        sums += _powers(np.abs(gaps, out=gaps), order)
     return sums

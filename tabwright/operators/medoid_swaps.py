@@ -17,10 +17,10 @@ from tabwright.operators.blocks import Block, PointBlocks, lowest, merge_lowest
 from tabwright.operators.kmeans import assign, spread_seeds
 from tabwright.operators.medoids import Medoids, cluster_costs
 
-START_ROWS = 2_048
+START_ROWS = 4_096
 SCREEN_ROWS = 8_192
-SHORTLIST = 128
-CANDIDATES_PER_STEP = 32
+SHORTLIST_PER_MEDOID = 24
+CANDIDATES_PER_STEP = 128
 
 
 def swap_medoids(
@@ -35,16 +35,21 @@ def swap_medoids(
         return Medoids(np.empty(0, dtype=np.int64), np.empty((0, 0)), np.empty(0, dtype=np.int64), np.empty(0))
     ids, centres = _start(blocks.coreset(START_ROWS, seed), k, np.random.default_rng(seed))
     sizes, costs = blocks.reduce(functools.partial(cluster_costs, centres=centres))
+    swaps, shortlist = 0, None
     for iteration in range(max_iterations):
         if not costs.any():
             break
-        estimates, candidate_ids, candidates = _shortlist(blocks, centres, sizes, costs, seed + 1 + iteration)
+        if shortlist is None:
+            swaps, shortlist = 0, _shortlist(blocks, centres, sizes, costs, seed + 1 + iteration)
+        best_left_out, candidate_ids, candidates = shortlist
         changes = blocks.reduce(functools.partial(_swap_changes, candidates=candidates, centres=centres))
         best, leaving = np.unravel_index(changes.argmin(), changes.shape)
         if changes[best, leaving] < -tolerance * costs.sum():
-            ids[leaving], centres[leaving] = candidate_ids[best], candidates[best]
+            ids[leaving], centres[leaving], swaps = candidate_ids[best], candidates[best], swaps + 1
             sizes, costs = blocks.reduce(functools.partial(cluster_costs, centres=centres))
-        elif len(estimates) < SHORTLIST or estimates[-1] > -5 * tolerance * costs.sum():
+        elif swaps or best_left_out < -5 * tolerance * costs.sum():
+            shortlist = None
+        else:
             break
     by_id = np.argsort(ids)
     return Medoids(ids[by_id], centres[by_id], sizes[by_id].astype(np.int64), costs[by_id])
@@ -63,8 +68,11 @@ def _start(sample: Block, k: int, rng: np.random.Generator) -> tuple[np.ndarray,
     return sample.id[chosen], sample.vector[chosen]
 
 
-def _shortlist(blocks: PointBlocks, centres: np.ndarray, sizes: np.ndarray, costs: np.ndarray, seed: int) -> list:
-    """The rows with the best estimated swaps. The sample favours far rows and small clusters."""
+def _shortlist(blocks: PointBlocks, centres: np.ndarray, sizes: np.ndarray, costs: np.ndarray, seed: int) -> tuple:
+    """The best estimated change of any row left out, then the ids and vectors of each medoid's likeliest successors.
+
+    The sample favours far rows and small clusters, which is where a swap can matter most.
+    """
 
     def importance(block: Block) -> np.ndarray:
         nearest, squares = assign(block.vector, centres)
@@ -73,24 +81,33 @@ def _shortlist(blocks: PointBlocks, centres: np.ndarray, sizes: np.ndarray, cost
     drawn, chance = blocks.sample(SCREEN_ROWS, importance, seed)
     sample = drawn._replace(weight=drawn.weight / chance)
 
-    def screen(block: Block) -> list[np.ndarray]:
-        return lowest(SHORTLIST, _swap_changes(sample, block.vector, centres).min(axis=1), block.id, block.vector)
+    def screen(block: Block) -> list:
+        changes = _swap_changes(sample, block.vector.astype(np.float32), centres)
+        return [lowest(SHORTLIST_PER_MEDOID, own, block.id, block.vector) for own in changes.T]
 
-    return blocks.reduce(screen, functools.partial(merge_lowest, SHORTLIST))
+    lists = blocks.reduce(screen, lambda *sides: [merge_lowest(SHORTLIST_PER_MEDOID, *own) for own in zip(*sides)])
+    left_out = min((changes[-1] for changes, _, _ in lists if len(changes) == SHORTLIST_PER_MEDOID), default=0.0)
+    _, ids, vectors = map(np.concatenate, zip(*lists))
+    return left_out, ids, vectors
 
 
 def _swap_changes(block: Block, candidates: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The change in the block's total distance if a candidate (row) replaces a medoid (column).
 
-    Each point's two nearest medoids give all k answers at once (Schubert and Rousseeuw, 2019).
+    Each point's two nearest medoids give all k answers at once (Schubert and Rousseeuw, 2019). The
+    arithmetic has the precision of the candidates.
     """
     to_centres = np.column_stack([distances(block.vector, centres), np.full(len(block.id), np.inf)])
-    first, second = np.ascontiguousarray(np.partition(to_centres, 1, axis=1)[:, :2].T)
+    first, second = np.partition(to_centres, 1, axis=1)[:, :2].T
     membership = np.eye(len(centres))[to_centres.argmin(axis=1)] * block.weight[:, None]
+    vectors, weights, first, fallback, membership = (
+        values.astype(candidates.dtype) for values in (block.vector, block.weight, first, second - first, membership)
+    )
     changes = []
     for start in range(0, len(candidates), CANDIDATES_PER_STEP):
-        extra = distances(candidates[start : start + CANDIDATES_PER_STEP], block.vector)
+        extra = distances(candidates[start : start + CANDIDATES_PER_STEP], vectors)
         extra -= first
-        gains = np.minimum(extra, 0) @ block.weight
-        changes.append(gains[:, None] + np.minimum(np.maximum(extra, 0, out=extra), second - first, out=extra) @ membership)
+        gains = np.minimum(extra, 0)
+        extra -= gains
+        changes.append((gains @ weights)[:, None] + np.minimum(extra, fallback, out=extra) @ membership)
     return np.concatenate(changes)

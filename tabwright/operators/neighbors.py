@@ -25,8 +25,9 @@ from tabwright.operators.ordering import top_k
 from tabwright.operators.skew import sliced_cogroup
 from tabwright.runtime import checkpoint, collect_bounded, local_table
 
-CELL_ROWS = 50_000
+CELL_ROWS = 100_000
 MIN_SLICE_ROWS = 200
+NEIGHBORS_PER_TASK = 4_000_000
 MAX_SPACES = 100_000
 MAX_CELLS = 100_000
 SAMPLES_PER_CELL = 32
@@ -62,18 +63,15 @@ def nearest_neighbors(
     census = sides.groupBy("_space").agg(F.sum("side").alias("known"), F.expr("count(*) - sum(side) AS queries"))
     spaces = sorted(collect_bounded(census, MAX_SPACES, "separate neighbour searches"))
     per_core = sum(row.queries for row in spaces) / queries.sparkSession.sparkContext.defaultParallelism
-    slice_rows = min(max(math.ceil(per_core), MIN_SLICE_ROWS), CELL_ROWS)
+    slice_rows = max(min(math.ceil(per_core), CELL_ROWS, NEIGHBORS_PER_TASK // (k * len(orders))), MIN_SLICE_ROWS)
 
     def search(asked: pa.Table, block: pa.Table) -> pa.Table:
-        return _search(asked, block, k, orders, radius, payload)
+        return _search(asked, block.select([*payload, "vector"]), k, orders, radius, reach)
 
     if all(row.known <= CELL_ROWS for row in spaces):
         return sliced_cogroup(queries, known, ["_space"], search, schema, slice_rows)
 
-    # Of many equal rows only the k with the smallest ids can be anyone's neighbours.
-    packed = known.select("_space", "vector", F.struct(*payload).alias("row"))
-    thinned = top_k(packed, k, ["row.id"], ["_space", "vector"]).select("row.*", "vector", "_space")
-    cells = _Cells(checkpoint(thinned), [row["_space"] for row in spaces], sum(row.known for row in spaces))
+    cells = _Cells(known, k, [row["_space"] for row in spaces], sum(row.known for row in spaces))
     route = cells.router(k, radius, reach)
     visits = ArrayType(StructType.fromDDL("_cell long, _shard long"))
     extra = StructType.fromDDL("vector array<double>, _radius double").add("_visits", visits)
@@ -109,9 +107,10 @@ def neighbor_pairs(found: DataFrame) -> DataFrame:
     return edges.selectExpr("id", "slot + 1 AS place", "neighbor.id AS neighbor_id", "neighbor.distance")
 
 
-def _search(asked: pa.Table, block: pa.Table, k: int, orders, radius: float, payload: list[str]) -> pa.Table:
+def _search(asked: pa.Table, block: pa.Table, k: int, orders: Sequence[float], radius: float, reach: float) -> pa.Table:
     """Search one block. Queries that come from another cell bring their own ``p`` and ``_radius``."""
-    block = block.sort_by("id").combine_chunks()
+    block = block.sort_by("id")
+    payload = block.drop_columns("vector").column_names
     index = TileSearch(to_matrix(block["vector"]), k) if block.num_rows else None
     is_visit, results = "_radius" in asked.column_names, []
     for order in orders:
@@ -122,7 +121,7 @@ def _search(asked: pa.Table, block: pa.Table, k: int, orders, radius: float, pay
         owners, rows, distances = np.empty(0, dtype=int), np.empty(0, dtype=int), np.empty(0)
         if index and part.num_rows:
             radii = part["_radius"].to_numpy() if is_visit else np.full(part.num_rows, radius)
-            owners, rows, distances = index.search(to_matrix(part["vector"]), radii, order)
+            owners, rows, distances = index.search(to_matrix(part["vector"]), radii, order, reach)
         fields = [distances, *[block[name].combine_chunks().take(rows) for name in payload]]
         neighbors = pa.StructArray.from_arrays(fields, ["distance", *payload])
         lengths = np.bincount(owners, minlength=part.num_rows)
@@ -133,17 +132,20 @@ def _search(asked: pa.Table, block: pa.Table, k: int, orders, radius: float, pay
 class _Cells:
     """The known rows in blocks of bounded size: cells cut from a sample, dealt into shards if too full."""
 
-    def __init__(self, known: DataFrame, spaces: list[int], n_rows: int):
+    def __init__(self, known: DataFrame, k: int, spaces: list[int], n_rows: int):
         spark, self._spaces = known.sparkSession, np.array(spaces)
         rate = SAMPLES_PER_CELL * min(1 / CELL_ROWS, MAX_CELLS / n_rows)
         sample = known.where(uniform("_space", "id", purpose="cells") < rate).select("_space", "vector").toArrow()
         owners = np.searchsorted(self._spaces, sample["_space"].to_numpy())
-        roots = np.split(np.argsort(owners), np.cumsum(np.bincount(owners, minlength=len(spaces)))[:-1])
-        partition = cut_space(to_matrix(sample["vector"]), roots, SAMPLES_PER_CELL)[0]
+        distinct = np.unique(np.column_stack([owners, to_matrix(sample["vector"])]), axis=0)
+        roots = np.split(np.arange(len(distinct)), np.searchsorted(distinct[:, 0], range(1, len(spaces))))
+        partition = cut_space(distinct[:, 1:], roots, SAMPLES_PER_CELL)[0]
         self._partition = spark.sparkContext.broadcast(tuple(partition))
 
-        located = self._locate(known)
-        axes = range(located.selectExpr("size(vector)").first()[0])
+        if len(distinct) < sample.num_rows:
+            # A row that was sampled twice has thousands of copies, and only the first k can be neighbours.
+            known = top_k(known, k, ["id"], ["_space", "vector"], "_copy").drop("_copy")
+        located, axes = self._locate(known), range(distinct.shape[1] - 1)
         corners = [F.expr(f"array({', '.join(f'{end}(vector[{axis}])' for axis in axes)})") for end in ("min", "max")]
         lower = np.full((len(partition.left), len(axes)), np.inf)
         upper, shards = -lower, np.ones(len(lower), dtype=np.int64)

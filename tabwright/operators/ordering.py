@@ -58,14 +58,14 @@ def with_place(df: DataFrame, order: Sequence[str], name: str = "place") -> Data
     )
 
 
-def top_k(df: DataFrame, k: int, order: Sequence[Column | str], by: Sequence[str] = ()) -> DataFrame:
-    """The first ``k`` rows along ``order``, overall or per group, with their ``place`` from 1.
+def top_k(df: DataFrame, k: int, order: Sequence[Column | str], by: Sequence[str] = (), name: str = "place") -> DataFrame:
+    """The first ``k`` rows along ``order``, overall or per group, numbered from 1.
 
     Every task keeps only its own best ``k`` per group before the shuffle, so a hot group is cheap.
     """
     if not by:
         df = df.orderBy(*order).limit(k)
-    return df.withColumn("place", F.row_number().over(Window.partitionBy(*by).orderBy(*order))).where(f"place <= {k}")
+    return df.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order))).where(F.col(name) <= k)
 
 
 def with_running_max(df: DataFrame, key: str, order: Sequence[str], value: Column, name: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.draws import SEED
 from tabwright.operators.ordering import bucket_offsets, place_tickets, with_shuffled_place, with_tickets
-from tabwright.runtime import collect_bounded, local_table
+from tabwright.runtime import checkpoint, collect_bounded, local_table, parallelism
 
 MAX_CLASSES = 10_000
 
@@ -24,6 +24,15 @@ def class_sizes(df: DataFrame, label: str) -> dict:
     return dict(sorted(collect_bounded(counts, MAX_CLASSES, f"classes in {label}")))
 
 
+def split_class_sizes(train: DataFrame) -> tuple[list, dict[int, list[int]]]:
+    """All values of ``label`` in order, and for each ``split`` the row count of every one of them."""
+    counts = collect_bounded(train.groupBy("split", "label").count(), MAX_CLASSES, "pairs of split and class")
+    classes, sizes = sorted({row.label for row in counts}), {}
+    for split, label, size in sorted(counts):
+        sizes.setdefault(split, [0] * len(classes))[classes.index(label)] = size
+    return classes, sizes
+
+
 def proportional_quotas(sizes: dict, share: Fraction) -> dict:
     """Round the total up and share it out by largest remainder, ties to the smaller class."""
     rows = sum(sizes.values())
@@ -98,6 +107,14 @@ def repeated_folds(df: DataFrame, key: str, label: str, folds: int, repeats: int
     return stratified_folds(keyed, "_draw", label, folds, "repeat", ["repeat_no"], seed).drop("_draw")
 
 
+def fold_splits(
+    df: DataFrame, key: str, label: str, folds: int, purpose: str = "fold", by: Sequence[str] = (), seed: int = SEED
+) -> DataFrame:
+    """``stratified_folds``, stored once and spread over all tasks, then expanded by ``expand_folds``."""
+    folded = stratified_folds(df, key, label, folds, purpose, by, seed)
+    return expand_folds(checkpoint(folded.repartition(parallelism(df.sparkSession), key)), folds)
+
+
 def expand_folds(folded: DataFrame, folds: int) -> DataFrame:
     """A copy of the table per fold, numbered by ``split``, in which that fold's rows have ``is_test``.
 

@@ -1,5 +1,8 @@
 """The base of the library's ``pyspark.ml`` stages, which fit into a ``Pipeline`` and can be saved.
 
+Stages take null for a missing value. The table readers turn NaN and the infinities into null, and
+``nonfinite_to_null`` does so for rows from anywhere else.
+
 To write a stage of your own that learns a few numbers per column, subclass ``ColumnEstimator``: say
 how to aggregate the numbers and give the formula that uses them.
 """

@@ -30,7 +30,7 @@ def feature_rows(spark: SparkSession, source: str) -> DataFrame:
 
 def fold_splits(rows: DataFrame, folds: int) -> DataFrame:
     """One split per stratified fold."""
-    return splits.expand_folds(checkpoint(splits.stratified_folds(rows, "id", "label", folds)), folds)
+    return splits.fold_splits(rows, "id", "label", folds)
 
 
 def holdout_split(rows: DataFrame) -> DataFrame:

@@ -9,38 +9,41 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from tabwright.operators.forests import Forest
 from tabwright.plans import screenings
 from tabwright.plans.shell_models import fit_tuned_forest
 from tabwright.runtime import scratch_path
-from tabwright.sources.sinks import write_tables
+from tabwright.sources.sinks import write_model, write_tables
 from tabwright.sources.tables import read_table
 from tabwright.streaming.episodes import EpisodeStream
 from tabwright.streaming.feeds import replay
-from tabwright.streaming.scoring import ScoringStream, frozen_model
+from tabwright.streaming.scoring import ScoringStream, freeze_once
 from tabwright.streaming.searches import SearchStream
 
 
 def screening_scorer(spark: SparkSession, source: str, folder: str) -> ScoringStream:
     """A stream that scores screening requests. Its cleaning values and known visits are frozen on first use."""
 
-    def fit() -> PipelineModel:
+    def fit_and_save() -> None:
         train = screenings.training_rows(screenings.read_screenings(spark, source))
+        write_model(screenings.cleaning(screenings.MODEL_FEATURES).fit(train), folder)
         write_tables(folder, known_visits=train)
-        return screenings.cleaning(screenings.MODEL_FEATURES).fit(train)
+
+    freeze_once(spark, folder, fit_and_save)
+    cleaner, known = PipelineModel.load(f"{folder}/model"), spark.read.parquet(f"{folder}/known_visits.parquet")
 
     def score(requests: DataFrame) -> DataFrame:
         asked = requests.select("request_id", *screenings.MODEL_FEATURES)
-        return screenings.classify(cleaner, known, asked, "request_id").select("request_id", "prediction", "votes")
+        return screenings.classify(cleaner, known, asked, "request_id")
 
-    cleaner = frozen_model(spark, folder, fit)
-    known = spark.read.parquet(f"{folder}/known_visits.parquet")
     return ScoringStream(spark, folder, "request_id", score)
 
 
 def shell_scorer(spark: SparkSession, source: str, folder: str) -> ScoringStream:
     """A stream that scores shell requests with the tuned forest, which is trained and saved on first use."""
-    model = frozen_model(spark, folder, lambda: fit_tuned_forest(spark, source))
-    return ScoringStream(spark, folder, "request_id", lambda rows: model.transform(rows).select("request_id", "prediction"))
+    freeze_once(spark, folder, lambda: fit_tuned_forest(spark, source).save(f"{folder}/model"))
+    forest = Forest.load(spark, f"{folder}/model")
+    return ScoringStream(spark, folder, "request_id", lambda requests: forest.predict(requests, "request_id"))
 
 
 def stream_screening_score(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

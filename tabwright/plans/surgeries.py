@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.operators import groups, metrics
-from tabwright.operators.classifiers import fit_logistic
 from tabwright.operators.cleaning import drop_null_rows
 from tabwright.operators.encoding import LevelEncoder
+from tabwright.operators.logistic import fit_logistic
 from tabwright.operators.scaling import MedianImputer, ZScoreScaler
 from tabwright.operators.splits import holdout, train_and_test
+from tabwright.runtime import concurrently
 from tabwright.sources.sinks import write_model, write_predictions, write_tables
 from tabwright.sources.tables import read_table
 
@@ -50,8 +51,8 @@ def surgery_outcome_submit(spark: SparkSession, source: str, output: str | None
     surgeries = read_table(spark, source, "lens_surgeries", ["row_id", *NUMBERS, *CATEGORIES, LABEL])
     labelled = drop_null_rows(surgeries, [LABEL])
     train, test = train_and_test(holdout(labelled, "row_id"))
-    model = _fit(labelled)
-    held_out, scored = _fit(train).transform(test), model.transform(surgeries.where(F.col(LABEL).isNull()))
+    trial, model = concurrently(spark, _fit, [train, labelled])
+    held_out, scored = trial.transform(test), model.transform(surgeries.where(F.col(LABEL).isNull()))
     if output:
         write_tables(output, holdout_scores=metrics.overall_scores(metrics.confusion_counts(held_out, LABEL, "prediction")))
         write_predictions(scored, output, ["row_id"])
@@ -64,7 +65,7 @@ def _fit(train: DataFrame) -> PipelineModel:
     # Hashing gives free-text categories a fixed width, however many spellings turn up.
     hasher = FeatureHasher(inputCols=[*NUMBERS, *CATEGORIES], outputCol="features", numFeatures=HASHED_FEATURES)
     stages = [MedianImputer(inputCols=NUMBERS), ZScoreScaler(inputCols=NUMBERS), hasher]
-    return fit_logistic(train, "row_id", LABEL, stages, balanced=False)
+    return fit_logistic(train, LABEL, stages, balanced=False)
 
 
 def _with_lens_model(spark: SparkSession, source: str, columns: list[str]) -> DataFrame:

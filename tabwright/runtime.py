@@ -5,9 +5,11 @@ from __future__ import annotations
 import math
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -18,6 +20,7 @@ BROADCAST_ROWS = 100_000
 BROADCAST_BYTES = 32 << 20
 MIN_TASK_ROWS = 2_000
 MAX_TASK_ROWS = 2_000_000
+CONCURRENT_JOBS = 10
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -64,6 +67,13 @@ def task_count(spark: SparkSession, n_rows: int) -> int:
     return max(busy, math.ceil(n_rows / MAX_TASK_ROWS), 1)
 
 
+def concurrently(spark: SparkSession, work: Callable, items: Iterable) -> list:
+    """Apply ``work`` to the items from several threads, so that their many short jobs share the cluster."""
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+    return [future.result() for future in futures]
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A table of a few rows that lives in the plan itself, so that reading it starts no Python task."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

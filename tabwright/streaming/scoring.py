@@ -4,23 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tabwright.operators.columns import nonfinite_to_null
-from tabwright.runtime import path_exists
-from tabwright.sources.sinks import write_model
+from tabwright.runtime import checkpoint, path_exists
 from tabwright.streaming.feeds import UNTIL_CAUGHT_UP, Trigger, start, write_batch
 
 
-def frozen_model(spark: SparkSession, folder: str, fit: Callable[[], PipelineModel]) -> PipelineModel:
-    """The pipeline saved under ``folder``. It is fitted only if no earlier run finished saving one."""
+def freeze_once(spark: SparkSession, folder: str, fit_and_save: Callable[[], None]) -> None:
+    """Fit and save a stream's model, unless an earlier run in the folder finished doing so."""
     marker = f"{folder}/model_saved"
     if not path_exists(spark, marker):
-        write_model(fit(), folder)
+        fit_and_save()
         spark.range(0).write.parquet(marker)
-    return PipelineModel.load(f"{folder}/model")
 
 
 class ScoringStream:
@@ -36,8 +33,11 @@ class ScoringStream:
     def start(self, requests: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
         """Start or resume scoring."""
         fresh = nonfinite_to_null(requests).dropDuplicates([self.key])
-        writer = fresh.writeStream.foreachBatch(lambda batch, number: write_batch(self.score(batch), self.table, number))
-        return start(writer, self.folder, trigger)
+        return start(fresh.writeStream.foreachBatch(self.process), self.folder, trigger)
+
+    def process(self, batch: DataFrame, number: int) -> None:
+        """Score one batch. It is stored first, so that reading it again does not touch the stream's state."""
+        write_batch(self.score(checkpoint(batch)), self.table, number)
 
     def predictions(self) -> DataFrame:
         """Everything scored so far."""

@@ -2,14 +2,16 @@
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 
-from tabwright.operators import classifiers, forest_search, trees
+from tabwright.operators import forest_growth, trees
 from tabwright.operators.boosting import boosted_predictions
-from tabwright.operators.classifiers import FeatureAssembler, ForestSetting
+from tabwright.operators.encoding import FeatureAssembler
+from tabwright.operators.forests import Forest, draw_settings, forest_predictions
+from tabwright.operators.logistic import fit_logistic
+from tabwright.operators.trees import ForestSetting
 from tabwright.runtime import local_table
 from tests import brute_force
-from tests.helpers import frame, rows
+from tests.helpers import frame
 
 
 @pytest.fixture(scope="module")
@@ -29,7 +31,7 @@ def rings(spark):
 def test_the_best_cut_has_the_largest_gini_gain_and_respects_the_leaf_size():
     rng = np.random.default_rng(2)
     bins, labels, weights = rng.integers(32, size=(60, 4), dtype=np.int8), rng.integers(3, size=60), rng.random(60) + 0.5
-    nodes = trees.grow(bins, labels, weights[None], 3, tried=4, min_leaf=7, max_depth=np.inf, rng=rng)
+    nodes = trees.grow(bins, labels, weights[None], 3, ForestSetting(1, min_leaf=7, max_features="all"), 0, rng)
 
     def impurity(side):
         mass = np.bincount(labels[side], weights[side])
@@ -43,21 +45,19 @@ def test_the_best_cut_has_the_largest_gini_gain_and_respects_the_leaf_size():
 
 @pytest.mark.parametrize("task_rows", [200_000, 300])
 def test_forests_learn_in_tasks_and_across_the_cluster(rings, monkeypatch, task_rows):
-    monkeypatch.setattr(forest_search, "TASK_ROWS", task_rows)
+    monkeypatch.setattr(forest_growth, "TASK_ROWS", task_rows)
     full = ForestSetting(12, max_features="all")
-    run = forest_search.run_forests(rings, [full, full._replace(trees=3, max_depth=1), full._replace(trees=2, min_split=9_999)])
-    found = frame(run.predictions, "setting", "split", "id")
+    settings = [full, full._replace(trees=3, max_depth=1), full._replace(trees=2, min_split=9_999)]
+    found = frame(forest_predictions(rings, settings), "setting", "split", "id")
     assert found.groupby(["setting", "split"]).size().tolist() == [600] * 6
     deep, stumps, _ = (found.label == found.prediction).groupby(found.setting).mean()
     assert deep > 0.93 and stumps < 0.8
     assert found[found.setting == 2].groupby("split").prediction.nunique().tolist() == [1, 1]
-    gains = frame(run.gains, "split", "axis").groupby("axis").gain.sum()
-    assert gains[2] < 0.1 * gains.sum()
 
 
 def test_drawn_settings_stay_in_their_ranges():
-    settings = forest_search.draw_settings(300)
-    assert settings == forest_search.draw_settings(300)
+    settings = draw_settings(300)
+    assert settings == draw_settings(300)
     assert {setting.max_depth for setting in settings} == {None, 10, 20, 30, 40, 50}
     assert all(100 <= own.trees <= 999 and 2 <= own.min_split <= 19 and 1 <= own.min_leaf <= 19 for own in settings)
 
@@ -69,7 +69,7 @@ def test_boosting_learns_the_rings(rings):
 
 def test_the_regression_reaches_the_balanced_optimum(rings):
     table = rings.where("split = 0")
-    model = classifiers.fit_logistic(table, "id", "label", [FeatureAssembler(inputCols=["vector"])])
+    model = fit_logistic(table, "label", [FeatureAssembler(inputCols=["vector"])])
     found = frame(model.transform(table).selectExpr("id", "label", "vector", "map_values(probabilities) chances"), "id")
     vectors, labels = np.stack(found.vector), found.label.to_numpy()
     weights = 800 / found.groupby("label").id.transform("size").to_numpy()
@@ -77,14 +77,22 @@ def test_the_regression_reaches_the_balanced_optimum(rings):
     assert np.stack(found.chances) == pytest.approx(expected, abs=1e-3)
 
 
-def test_a_saved_forest_predicts_the_callers_labels(rings, tmp_path):
+@pytest.mark.parametrize("task_rows", [200_000, 800])
+def test_a_saved_forest_predicts_the_callers_labels(spark, rings, tmp_path, monkeypatch, task_rows):
+    monkeypatch.setattr(forest_growth, "TASK_ROWS", task_rows)
     train, test = rings.where("split = 0 AND NOT is_test"), rings.where("split = 0 AND is_test")
     stages = [FeatureAssembler(inputCols=["vector"])]
-    model = classifiers.fit_forest(train, "id", "label", stages, ForestSetting(10, min_leaf=3, max_features="all"))
-    model.save(str(tmp_path / "forest"))
-    found = rows(PipelineModel.load(str(tmp_path / "forest")).transform(test).select("id", "label", "prediction"))
-    assert found == rows(model.transform(test).select("id", "label", "prediction"))
-    assert np.mean([label == prediction for _, label, prediction in found]) > 0.93
-    assert classifiers.forest_importances(model)[2] < 0.1
+    forest = Forest.fit(train, "id", "label", stages, ForestSetting(10, min_leaf=3, max_features="all"))
+    forest.save(str(tmp_path))
+    found = frame(Forest.load(spark, str(tmp_path)).predict(test, "id"), "id")
+    assert found.equals(frame(forest.predict(test, "id"), "id"))
+    assert (found.prediction == frame(test, "id").label).mean() > 0.93
+    assert forest.importances()[2] < 0.1 and sum(forest.importances()) == pytest.approx(1)
+
+
+def test_a_model_needs_labelled_rows(rings):
+    stages = [FeatureAssembler(inputCols=["vector"])]
+    with pytest.raises(ValueError, match="No row has a label"):
+        Forest.fit(rings.limit(0), "id", "label", stages, ForestSetting(1))
     with pytest.raises(ValueError, match="No row has a label"):
-        classifiers.fit_forest(train.limit(0), "id", "label", stages, ForestSetting(1))
+        fit_logistic(rings.limit(0), "label", stages)

@@ -3,8 +3,10 @@
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import PipelineModel
+from pyspark.ml.classification import RandomForestClassifier
 
+from tabwright.operators.forests import Forest
+from tabwright.operators.groups import with_class_weights
 from tabwright.operators.knn_search import FULL_GRID, KnnGrid
 from tabwright.operators.preparation import Preparation
 from tabwright.plans import shell_models, shell_neighbors, shells, streams, surgeries
@@ -101,13 +103,23 @@ def test_the_tuned_forest_generalises_and_is_reported(spark, medium_tables, tmp_
 
 def test_a_streamed_forest_equals_its_batch_and_is_not_refitted(spark, small_tables, tmp_path, monkeypatch):
     first = rows(streams.stream_forest_score(spark, small_tables, str(tmp_path)))
-    saved = PipelineModel.load(str(tmp_path / "model")).transform(shells.read_requests(spark, small_tables))
-    assert first == rows(saved.select("request_id", "prediction"))
+    saved = Forest.load(spark, str(tmp_path / "model"))
+    assert first == rows(saved.predict(shells.read_requests(spark, small_tables), "request_id"))
     assert first == rows(shell_models.shell_forest_submit(spark, small_tables, str(tmp_path / "batch")))
     monkeypatch.setattr(streams, "fit_tuned_forest", None)
     assert rows(streams.stream_forest_score(spark, small_tables, str(tmp_path))) == first
 
 
+def test_the_tuned_forest_agrees_with_one_from_mllib(spark, medium_tables):
+    forest, requests = shell_models.fit_tuned_forest(spark, medium_tables), shells.read_requests(spark, medium_tables)
+    train = with_class_weights(forest.inputs.transform(shells.read_shells(spark, medium_tables)), "shell_type")
+    other = RandomForestClassifier(numTrees=171, maxDepth=30, minInstancesPerNode=15, weightCol="weight", seed=1)
+    other = other.fit(train.selectExpr("features", "double(shell_type) AS label", "weight"))
+    theirs = frame(other.transform(forest.inputs.transform(requests)).select("request_id", "prediction"), "request_id")
+    assert (frame(forest.predict(requests, "request_id"), "request_id").prediction == theirs.prediction).mean() > 0.92
+    assert forest.importances() == pytest.approx(other.featureImportances.toArray(), abs=0.08)
+
+
 def test_importances_are_named_and_ranked(spark, small_tables):
     found = frame(shell_models.forest_importance(spark, small_tables), "place")
     assert found.importance.is_monotonic_decreasing and found.importance.sum() == pytest.approx(1, abs=0.01)
