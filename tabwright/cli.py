@@ -18,7 +18,8 @@ OPTION_TYPES = {"int": int, "float": float, "str | None": str}
 
 def all_jobs() -> dict[str, Callable]:
     """Every job in the ``plans`` package, by name."""
-    modules = [importlib.import_module(f"{plans.__name__}.{info.name}") for info in pkgutil.iter_modules(plans.__path__)]
+    found = pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
+    modules = [importlib.import_module(info.name) for info in found]
     return {job.__name__: job for module in modules for job in getattr(module, "JOBS", ())}
 
 

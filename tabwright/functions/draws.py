@@ -24,10 +24,9 @@ def uniform(*keys: Column | str, purpose: str, seed: int = SEED) -> Column:
 
 def uniform_of_ids(ids: np.ndarray, seed: int) -> np.ndarray:
     """A draw from (0, 1] for each integer id, for code that runs inside a task."""
-    # The increment and the two multipliers are those of the SplitMix64 generator.
-    bits = (ids.astype(np.uint64) ^ np.random.default_rng(seed).integers(1 << 64, dtype=np.uint64)) * np.uint64(
-        0x9E3779B97F4A7C15
-    )
+    mask = np.random.default_rng(seed).integers(1 << 64, dtype=np.uint64)
+    # The three multipliers are those of the SplitMix64 generator.
+    bits = (ids.astype(np.uint64) ^ mask) * np.uint64(0x9E3779B97F4A7C15)
     bits = (bits ^ (bits >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
     bits = (bits ^ (bits >> 27)) * np.uint64(0x94D049BB133111EB)
     return (((bits ^ (bits >> 31)) >> 11) + 1) / float(1 << 53)

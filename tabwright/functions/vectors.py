@@ -35,15 +35,15 @@ def nearest_centre(centres: np.ndarray) -> Column:
         return F.lit(None).cast("struct<distance: double, cluster: int>")
     grain = f"1E{DISTANCE_DECIMALS}"
     options = (
-        f"named_struct('distance', rint({distance_text(centre)} * {grain}) / {grain}, 'cluster', {cluster})"
+        f"named_struct('distance', rint({_distance_text(centre)} * {grain}) / {grain}, 'cluster', {cluster})"
         for cluster, centre in enumerate(centres)
     )
     return F.expr(f"array_min(array({', '.join(options)}))")
 
 
-def distance_text(point: Sequence[float]) -> str:
+def _distance_text(point: Sequence[float]) -> str:
     """SQL for the Euclidean distance from ``vector`` to a fixed point."""
-    return f"sqrt({' + '.join(f'pow(vector[{axis}] - {number(at)}, 2)' for axis, at in enumerate(point))})"
+    return f"sqrt({' + '.join(f'pow(get(vector, {axis}) - {number(at)}, 2)' for axis, at in enumerate(point))})"
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -70,8 +70,9 @@ def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     The norms are shrunk by their own rounding error, which puts equal rows at exactly zero.
     """
     shrink = 1 - 2 * (left.shape[1] + 2) * np.finfo(left.dtype).eps
-    ours = np.column_stack([left, shrink * np.einsum("ij,ij->i", left, left), np.ones(len(left), left.dtype)])
-    theirs = np.column_stack([-2 * right, np.ones(len(right), left.dtype), shrink * np.einsum("ij,ij->i", right, right)])
+    left_norms, right_norms = (shrink * np.einsum("ij,ij->i", side, side) for side in (left, right))
+    ours = np.column_stack([left, left_norms, np.ones_like(left_norms)])
+    theirs = np.column_stack([-2 * right, np.ones_like(right_norms), right_norms])
     squares = ours @ theirs.T
     return np.maximum(squares, 0, out=squares)
 

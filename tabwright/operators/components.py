@@ -26,9 +26,8 @@ def connected_components(edges: DataFrame, level: int = 0) -> DataFrame:
         return edges.coalesce(1).mapInArrow(_finish, "node long, component long")
 
     neighbors = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
-    leaders = checkpoint(
-        neighbors.groupBy("node").agg(F.expr(f"min_by(other, xxhash64({level}, other)) AS leader"), F.count("*").alias("degree"))
-    )
+    leader = F.expr(f"min_by(other, xxhash64({level}, other)) AS leader")
+    leaders = checkpoint(neighbors.groupBy("node").agg(leader, F.count("*").alias("degree")))
     leader_of, contracted = GroupTable(leaders, ["node"], "degree"), edges
     for end in ("a", "b"):
         followed = leader_of.attach(contracted.withColumnRenamed(end, "node"))

@@ -61,23 +61,22 @@ def dbscan(points: DataFrame, dimensions: int, radius: float, min_rows: int) ->
 
 def _cluster_core_rows(core: DataFrame, radius: float) -> DataFrame:
     """Link the cells through one row each, then add the links that only other rows can make."""
-    cells = checkpoint(
-        core.groupBy("cell").agg(F.min("id").alias("id"), F.min_by("vector", "id").alias("vector"), F.count("*").alias("size"))
-    )
+    delegate = [F.expr("min(id) AS id"), F.expr("min_by(vector, id) AS vector")]
+    cells = checkpoint(core.groupBy("cell").agg(*delegate, F.expr("count(*) AS size")))
     delegates = cells.select("id", "vector")
     near = nearest_neighbors(delegates, delegates, LINKS_PER_CELL, radius=radius)
     links = near.selectExpr("id AS a", "explode(array_append(neighbors.id, id)) AS b")
     while True:
-        components = checkpoint(connected_components(links))
-        firsts = checkpoint(components.groupBy("component").agg(F.min("node").alias("first"), F.count("*").alias("cells")))
-        numbered = with_place(firsts, ["first"]).withColumn("cluster", F.expr("int(place - 1)"))
-        labelled = GroupTable(numbered, ["component"], "cells").attach(components)
-        labelled = cells.join(labelled, F.expr("id = node")).select("cell", "size", "first", "cluster")
-        rows = GroupTable(labelled, ["cell"], "size").attach(core)
-        n_clusters = firsts.count()
+        linked = checkpoint(cells.drop("vector").join(connected_components(links), F.expr("id = node")))
+        clusters = checkpoint(linked.groupBy("component").agg(F.expr("min(id) AS first"), F.expr("count(*) AS cells")))
+        numbered = with_place(clusters, ["first"]).withColumn("cluster", F.expr("int(place - 1)"))
+        labelled = GroupTable(numbered, ["component"], "cells").attach(linked)
+        by_cell = GroupTable(labelled.select("cell", "size", "first", "cluster"), ["cell"], "size")
+        rows = checkpoint(by_cell.attach(core).drop("cell", "size"))
+        n_clusters = clusters.count()
         if n_clusters < 2 or (bridges := checkpoint(_bridges(rows, n_clusters, radius))).isEmpty():
             return rows
-        links = components.selectExpr("node AS a", "component AS b").unionByName(bridges)
+        links = linked.selectExpr("node AS a", "component AS b").unionByName(bridges)
 
 
 def _bridges(rows: DataFrame, n_clusters: int, radius: float) -> DataFrame:
@@ -86,7 +85,8 @@ def _bridges(rows: DataFrame, n_clusters: int, radius: float) -> DataFrame:
     Two cluster numbers differ in some bit, so one search per bit, from the rows that have it set to
     those that have not, covers every pair of clusters without looking inside any of them.
     """
-    sides = rows.selectExpr("id", "vector", "first", "cluster", f"explode(sequence(0, {(n_clusters - 1).bit_length() - 1})) AS bit")
+    highest_bit = (n_clusters - 1).bit_length() - 1
+    sides = rows.selectExpr("id", "vector", "first", "cluster", f"explode(sequence(0, {highest_bit})) AS bit")
     ones, zeros = (sides.where(f"getbit(cluster, bit) = {side}").drop("cluster") for side in (1, 0))
     touching = nearest_neighbors(ones, zeros, 1, by="bit", radius=radius)
     return touching.selectExpr("first AS a", "explode(neighbors.first) AS b").distinct()

@@ -118,7 +118,7 @@ class TileSearch:
     def _candidates(self, queries: np.ndarray, bounds: np.ndarray, order: float, reach: float) -> list[np.ndarray]:
         """Exactly measured pairs that include each query's nearest rows and few others."""
         axes = np.ascontiguousarray(queries.T)
-        gaps = np.array([_box_gaps(low[:, None], high[:, None], axes, order) for low, high in zip(self.lower, self.upper)])
+        gaps = np.array([_box_gaps(*box, axes, order) for box in zip(self.lower[..., None], self.upper[..., None])])
         closeness = squared_distances(queries - self.centres[0], self.centres - self.centres[0])
         ends = np.sort(closeness)[:, np.minimum(WAVE_ENDS, len(self.tiles)) - 1]
         waves = np.ascontiguousarray(sum((closeness > end[:, None]).view(np.int8) for end in ends.T).T)
@@ -129,7 +129,8 @@ class TileSearch:
                 visitors = np.flatnonzero(visits[tile])
                 asked, rows = self._screen(axes.take(visitors, axis=1), bounds[visitors], tile, order)
                 sums = _powers(np.abs(queries.take(visitors[asked], axis=0) - self.known.take(rows, axis=0)), order)
-                parts.append([visitors[asked], rows, (np.einsum("ij->i", sums) ** (1 / order)).round(DISTANCE_DECIMALS)])
+                distance = np.round(np.einsum("ij->i", sums) ** (1 / order), DISTANCE_DECIMALS)
+                parts.append([visitors[asked], rows, distance])
             asked, rows, distance = map(np.concatenate, zip(*parts))
             bounds = np.minimum(bounds, _kth_smallest(asked, distance, len(queries), self.k))
             within = np.flatnonzero(distance <= bounds[asked])
@@ -143,6 +144,7 @@ class TileSearch:
         noise = 8 * (len(axes) + 2) * float(np.finfo(np.float32).eps)
         error = 2 * noise * (offsets**2).sum(axis=0) if order == 2 else 0
         slack = noise * np.abs(offsets).sum(axis=0) + TIE_MARGIN
+        # Where the bounds would let much of the tile through, its own k-th distance is a tighter one.
         if sums.shape[1] > self.k and (bounds**order > sums[:, 0]).mean() > 0.25:
             kth = np.partition(sums, self.k - 1, axis=1)[:, self.k - 1]
             bounds = np.minimum(bounds, kth.astype(float) ** (1 / order))

@@ -48,6 +48,11 @@ def group_extremes(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame
     )
 
 
+def cluster_members(df: DataFrame, number: int, cluster: str = "cluster") -> DataFrame:
+    """The rows of one cluster, or of ``NOISE``."""
+    return df.where(F.col(cluster) == number)
+
+
 def cluster_census(df: DataFrame, cluster: str = "cluster") -> DataFrame:
     """One row with the number of clusters and the number of noise rows."""
     is_noise = F.col(cluster) == NOISE

@@ -111,10 +111,10 @@ def label_clusters(points: DataFrame, centres: np.ndarray) -> tuple[DataFrame, D
     """
     assigned = points.withColumn("_centre", nearest_centre(centres)["cluster"])
     mean = f"array({', '.join(f'avg(vector[{axis}])' for axis in range(centres.shape[1]))})"
-    found = sorted(assigned.groupBy("_centre").agg(F.count("*"), F.expr(mean), F.min("id")).collect(), key=lambda r: r[3])
+    found = assigned.groupBy("_centre").agg(F.count("*"), F.expr(mean), F.min("id").alias("first")).collect()
     clusters = local_table(
         points.sparkSession,
-        [(cluster, *row[:3]) for cluster, row in enumerate(found)],
+        [(cluster, *row[:3]) for cluster, row in enumerate(sorted(found, key=lambda row: row.first))],
         "cluster int, _centre int, cluster_size long, _mean array<double>",
     )
     labelled = assigned.join(F.broadcast(clusters), "_centre", "left")
@@ -146,5 +146,6 @@ def _cluster_totals(block: Block, runs: Sequence[np.ndarray]) -> list[np.ndarray
     weighted, totals = [*np.ascontiguousarray(block.vector.T) * block.weight, block.weight], []
     for centres in runs:
         nearest, squares = assign(block.vector, centres)
-        totals.append(np.array([np.bincount(nearest, terms, len(centres)) for terms in (*weighted, block.weight * squares)]))
+        summands = (*weighted, block.weight * squares)
+        totals.append(np.array([np.bincount(nearest, terms, len(centres)) for terms in summands]))
     return totals

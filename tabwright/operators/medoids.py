@@ -97,7 +97,8 @@ def _most_central_rows(blocks: PointBlocks, guide: Block, count: int) -> list[_C
     """The rows of least total distance to the table. Copies of a central point each take a place."""
     [points] = _search_clusters(blocks, guide, {1: guide.vector[:1]}, count).values()
     listed = [(slot, point.vector.tolist()) for slot, point in enumerate(points)]
-    copies = blocks.points.join(F.broadcast(local_table(blocks.spark, listed, "slot int, vector array<double>")), "vector")
+    central = F.broadcast(local_table(blocks.spark, listed, "slot int, vector array<double>"))
+    copies = blocks.points.join(central, "vector")
     return _ranked([points[row.slot]._replace(id=row.id) for row in top_k(copies, count, ["id"], ["slot"]).collect()])
 
 

@@ -50,7 +50,7 @@ def nearest_neighbors(
 
     ``by`` names an integer column of both tables; rows only meet within the same value of it, which
     lets one join serve many folds. Rows beyond ``radius`` are no neighbours. A ``reach`` below 1
-    makes the join approximate: other cells are visited only within that share of the bound.
+    makes the join approximate: only boxes within that share of the bound are searched.
     """
     space = (F.col(by) if by else F.lit(0)).cast("long")
     payload = ["id", *[name for name in known.columns if name not in ("id", "vector", by)]]
@@ -87,12 +87,7 @@ def nearest_neighbors(
     visitors = at_home.select(F.col("_query").alias("id"), "vector", "p", "_radius", F.inline("_visits"))
     away_schema = StructType([visitors.schema["id"], schema["neighbors"]])
     away = sliced_cogroup(visitors, cells.known, ["_cell", "_shard"], search, away_schema, slice_rows)
-    more = top_k(away.select(F.col("id").alias("_query"), F.explode("neighbors").alias("one")), k, ["one"], ["_query"])
-    return (
-        at_home.join(more.groupBy("_query").agg(F.collect_list("one").alias("_more")), "_query", "left")
-        .withColumn("neighbors", F.expr(f"slice(sort_array(concat(neighbors, coalesce(_more, array()))), 1, {k})"))
-        .select(*schema.names)
-    )
+    return _merged(at_home, away, k).select(*schema.names)
 
 
 def nearest_others(points: DataFrame, k: int, known: DataFrame | None = None, **options) -> DataFrame:
@@ -107,6 +102,15 @@ def neighbor_pairs(found: DataFrame) -> DataFrame:
     return edges.selectExpr("id", "slot + 1 AS place", "neighbor.id AS neighbor_id", "neighbor.distance")
 
 
+def _merged(at_home: DataFrame, away: DataFrame, k: int) -> DataFrame:
+    """Add what was found in other blocks. The queries that visited none are finished, and are not shuffled."""
+    found = top_k(away.selectExpr("id AS _query", "explode(neighbors) AS one"), k, ["one"], ["_query"])
+    more = found.groupBy("_query").agg(F.collect_list("one").alias("_more"))
+    nearest = F.expr(f"slice(sort_array(concat(neighbors, coalesce(_more, array()))), 1, {k})")
+    travelled = at_home.where("size(_visits) > 0").join(more, "_query", "left").withColumn("neighbors", nearest)
+    return at_home.where("size(_visits) = 0").unionByName(travelled.drop("_more"))
+
+
 def _search(asked: pa.Table, block: pa.Table, k: int, orders: Sequence[float], radius: float, reach: float) -> pa.Table:
     """Search one block. Queries that come from another cell bring their own ``p`` and ``_radius``."""
     block = block.sort_by("id")
@@ -149,8 +153,8 @@ class _Cells:
         corners = [F.expr(f"array({', '.join(f'{end}(vector[{axis}])' for axis in axes)})") for end in ("min", "max")]
         lower = np.full((len(partition.left), len(axes)), np.inf)
         upper, shards = -lower, np.ones(len(lower), dtype=np.int64)
-        for cell, count, lower[cell], upper[cell] in located.groupBy("_cell").agg(F.count("*"), *corners).collect():
-            shards[cell] = math.ceil(count / (2 * CELL_ROWS))
+        for cell, count, least, most in located.groupBy("_cell").agg(F.count("*"), *corners).collect():
+            lower[cell], upper[cell], shards[cell] = least, most, math.ceil(count / (2 * CELL_ROWS))
         partition.enclose(lower, upper)
         self._contents = spark.sparkContext.broadcast((lower, upper, shards))
         self._shards = F.broadcast(local_table(spark, enumerate(shards.tolist()), "_cell long, _shards long"))
@@ -165,7 +169,7 @@ class _Cells:
         spaces, cuts, contents = self._spaces, self._partition, self._contents
 
         def route(found: pa.Table) -> pa.Table:
-            lower, upper, shards = contents.value
+            partition, (lower, upper, shards) = Partition(*cuts.value), contents.value
             lists, orders = found["neighbors"].combine_chunks(), found["p"].to_numpy()
             lengths = lists.value_lengths().to_numpy()
             bounds = np.full(found.num_rows, float(radius))
@@ -175,8 +179,8 @@ class _Cells:
             # The rows of one order are consecutive, so the pairs stay sorted by row.
             for order in dict.fromkeys(orders):
                 own = np.flatnonzero(orders == order)
-                near = Partition(*cuts.value).within((lower, upper), roots[own], points[own], bounds[own] * reach, order)
-                pairs.append(np.stack([own[near[0]], near[1]]))
+                rows, cells = partition.within((lower, upper), roots[own], points[own], bounds[own] * reach, order)
+                pairs.append(np.stack([own[rows], cells]))
             rows, cells = np.concatenate(pairs, axis=1)
             copies = shards[cells]
             shard = np.arange(copies.sum()) - np.repeat(np.cumsum(copies) - copies, copies)

@@ -5,7 +5,8 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from functools import cached_property, reduce
+from functools import cached_property
+from itertools import batched
 
 import numpy as np
 from pyspark import inheritable_thread_target
@@ -13,10 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.scalar import wrap_periodic
-from tabwright.functions.vectors import vector_of
 from tabwright.operators.blocks import Block, PointBlocks
 from tabwright.operators.cleaning import drop_null_rows
-from tabwright.operators.scaling import ZScoreScaler
+from tabwright.operators.points import Standardized
 from tabwright.runtime import checkpoint, local_table
 from tabwright.sources.keyed_table import KeyedTable
 
@@ -45,8 +45,7 @@ class AngleRule:
         """``features`` maps the name of each angle to the column that it weighs."""
         self.spark, self.angles, columns = table.sparkSession, list(features), list(features.values())
         self._rows = drop_null_rows(table, columns).where(F.col(label).isin(0, 1)).select(key, label, *columns)
-        scaled = ZScoreScaler(inputCols=columns).fit(self._rows).transform(self._rows)
-        self._blocks = PointBlocks(scaled.select(F.col(key).alias("id"), F.col(label).alias("label"), vector_of(columns)))
+        self._blocks = PointBlocks(Standardized(self._rows, key, columns).points(label))
         self.schema = f"{', '.join(f'{name} int' for name in self.angles)}, score double"
 
     def __enter__(self) -> AngleRule:
@@ -78,12 +77,13 @@ class AngleRule:
     def score_table(self, candidates: DataFrame) -> DataFrame:
         """The distinct complete settings in a table of wrapped angles, each with its ``score``."""
         settings = checkpoint(drop_null_rows(candidates, self.angles).select(*self.angles).distinct())
-        passes, scored = max(math.ceil(settings.count() / SETTINGS_PER_PASS), 1), []
-        for turn in range(passes):
-            batch = [tuple(row) for row in settings.where(F.pmod(F.xxhash64(*self.angles), passes) == turn).collect()]
+        # The settings are fetched one bounded partition at a time, and each batch's scores are stored at once.
+        parts = settings.repartition(max(math.ceil(settings.count() / SETTINGS_PER_PASS), 1))
+        scored = local_table(self.spark, [], self.schema)
+        for batch in batched(map(tuple, parts.toLocalIterator()), SETTINGS_PER_PASS):
             rows = [(*setting, score) for setting, score in zip(batch, self.score(batch))]
-            scored.append(checkpoint(local_table(self.spark, rows, self.schema).coalesce(1)))
-        return reduce(DataFrame.unionByName, scored)
+            scored = scored.unionByName(checkpoint(local_table(self.spark, rows, self.schema).coalesce(1)))
+        return scored
 
     def store(self, path: str, extra_columns: str = "", rank: str = "score") -> KeyedTable:
         """The table of this objective's scores under ``path``."""

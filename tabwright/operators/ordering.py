@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tabwright.functions.draws import SEED, ticket
+from tabwright.functions.draws import SEED, ticket, uniform
 from tabwright.runtime import parallelism
 
 MAX_SPANS = 16_384
@@ -26,14 +26,14 @@ TICKET_DIGITS = 4
 def cut_spans(df: DataFrame, order: Sequence[str], key: str | None = None) -> tuple[Column, Column]:
     """Expressions for a row's span, and for whether its ``key`` reaches over several spans.
 
-    ``order`` names non-null numeric or text columns, ascending. Spans rise along it. At most
-    ``MAX_SPANS`` keys are cut at all, so the totals of their spans are safe to broadcast.
+    ``order`` names non-null numeric or text columns, ascending. Spans rise along it. No more
+    than about ``MAX_SPANS`` keys are cut, so the totals of their spans are safe to broadcast.
     """
     names = [key, *order] if key else list(order)
     positions = df.select(*names)
     wanted = min(4 * parallelism(df.sparkSession), MAX_SPANS) * SAMPLES_PER_SPAN
-    sample = sorted(set(positions.orderBy(F.xxhash64(*names)).take(wanted)))
-    cuts = sample[SAMPLES_PER_SPAN::SAMPLES_PER_SPAN]
+    sample = positions.where(uniform(*names, purpose="spans") < wanted / max(df.count(), 1)).distinct()
+    cuts = sorted(sample.collect())[SAMPLES_PER_SPAN::SAMPLES_PER_SPAN]
     table = F.from_json(F.lit(json.dumps([cut.asDict() for cut in cuts])), ArrayType(positions.schema))
     strides = F.lit([1 << bit for bit in reversed(range(max(len(cuts).bit_length(), 1)))])
 
@@ -48,17 +48,18 @@ def cut_spans(df: DataFrame, order: Sequence[str], key: str | None = None) -> tu
 
 
 def with_place(df: DataFrame, order: Sequence[str], name: str = "place") -> DataFrame:
-    """Number all rows from 1 along a total order. The table is read three times, so store it first."""
+    """Number all rows from 1 along a total order. The table is read four times, so store it first."""
     spans = df.withColumn("_span", cut_spans(df, order)[0])
     sizes = dict(spans.groupBy("_span").count().collect())
     offsets = list(accumulate((sizes.get(span, 0) for span in range(max(sizes, default=0))), initial=0))
     offset = F.from_json(F.lit(json.dumps(offsets)), "array<bigint>")[F.col("_span")]
-    return spans.withColumn(name, offset + F.row_number().over(Window.partitionBy("_span").orderBy(*order))).drop(
-        "_span"
-    )
+    inside = F.row_number().over(Window.partitionBy("_span").orderBy(*order))
+    return spans.withColumn(name, offset + inside).drop("_span")
 
 
-def top_k(df: DataFrame, k: int, order: Sequence[Column | str], by: Sequence[str] = (), name: str = "place") -> DataFrame:
+def top_k(
+    df: DataFrame, k: int, order: Sequence[Column | str], by: Sequence[str] = (), name: str = "place"
+) -> DataFrame:
     """The first ``k`` rows along ``order``, overall or per group, numbered from 1.
 
     Every task keeps only its own best ``k`` per group before the shuffle, so a hot group is cheap.

@@ -54,6 +54,5 @@ class Standardized:
         return projected.selectExpr(*points.drop("vector").columns, "get(components, 0) pc1", "get(components, 1) pc2")
 
     def _spread(self, points: DataFrame) -> DataFrame:
-        return points.withColumns({name: F.expr(f"vector[{axis}]") for axis, name in enumerate(self.features)}).drop(
-            "vector"
-        )
+        axes = {name: F.expr(f"vector[{axis}]") for axis, name in enumerate(self.features)}
+        return points.withColumns(axes).drop("vector")

@@ -58,7 +58,9 @@ def describe(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> D
     )
 
 
-def estimate_percentiles(df: DataFrame, columns: Sequence[str], percents: Sequence[int], rank_error: float) -> DataFrame:
+def estimate_percentiles(
+    df: DataFrame, columns: Sequence[str], percents: Sequence[int], rank_error: float
+) -> DataFrame:
     """One ``estimate`` per column and ``pct`` from a single pass, off by at most ``rank_error`` in rank."""
     levels = {str(pct): pct / 100 for pct in percents}
     count = F.expr("count(value) AS n_values")

@@ -36,8 +36,9 @@ def radius_pairs(points: DataFrame, dimensions: int, radius: float) -> DataFrame
     dealt = crowded.attach(residents, "left").withColumn("slice", F.expr("pmod(xxhash64(neighbor_id), nvl(slices, 1))"))
     copied = crowded.attach(probes, "left").withColumn("slice", F.expr("explode(sequence(0L, nvl(slices, 1) - 1))"))
     distance = f"sqrt({' + '.join(f'pow(vector[{axis}] - other[{axis}], 2)' for axis in range(dimensions))})"
+    # Size estimates ignore the copies that were just made, so they must not lead to a broadcast.
     return (
-        copied.join(dealt, [*cell, "slice"])
+        copied.join(dealt.hint("merge"), [*cell, "slice"])
         .where(f"id <= neighbor_id AND {distance} <= {number(reach)}")
         .selectExpr("id", "neighbor_id", f"round({distance}, {DISTANCE_DECIMALS}) AS distance")
         .where(f"distance <= {number(radius)}")

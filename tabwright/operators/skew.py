@@ -19,25 +19,27 @@ HOT_GROUPS = 10_000
 class GroupTable:
     """One row of facts per group, ready to be joined back to the rows of the groups.
 
-    A small table is broadcast. Of a large one only the ``HOT_GROUPS`` biggest groups are, so their
-    rows never move, and no group that is shuffled holds more than that fraction of the rows.
-    ``size`` names a column that grows with the group's row count. Null keys match each other.
+    A small table is broadcast. Of a large one only the hot groups are, those with more than one
+    ``HOT_GROUPS``-th of the rows: there cannot be many, and their rows then never move. ``size``
+    names a column that is proportional to the group's row count. Null keys match each other.
     """
 
     def __init__(self, facts: DataFrame, keys: Sequence[str], size: str):
         self._key = F.expr(f"struct({', '.join(map(quoted, keys))})")
         facts = facts.withColumn("_group", self._key).drop(*keys)
-        self._hot, self._rest = runtime.broadcast_if_small(facts), None
-        if self._hot is None:
-            self._rest = runtime.checkpoint(facts)
-            self._hot = F.broadcast(runtime.checkpoint(self._rest.orderBy(F.desc(size)).limit(HOT_GROUPS)))
+        self._hot = runtime.broadcast_if_small(facts)
+        self.is_broadcast = self._hot is not None
+        if not self.is_broadcast:
+            self._all = runtime.checkpoint(facts)
+            total = self._all.agg(F.sum(size)).first()[0]
+            self._hot = F.broadcast(runtime.checkpoint(self._all.where(F.col(size) > total / HOT_GROUPS)))
 
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Put its group's facts beside each row. ``how`` is ``inner`` or ``left``."""
         rows = rows.withColumn("_group", self._key)
-        if self._rest is None:
+        if self.is_broadcast:
             return rows.join(self._hot, "_group", how).drop("_group")
-        others = rows.join(self._hot, "_group", "left_anti").join(self._rest, "_group", how)
+        others = rows.join(self._hot, "_group", "left_anti").join(self._all, "_group", how)
         return rows.join(self._hot, "_group").unionByName(others).drop("_group")
 
 

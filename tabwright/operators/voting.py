@@ -49,6 +49,7 @@ def with_vote(found: DataFrame, weight: WeightRule = WEIGHTINGS["uniform"]) -> D
     share = "IF(_exact, double(one.exact), one.weight)"
     total = f"aggregate(_ballots, 0D, (total, one) -> IF(one.label = choice, total + {share}, total))"
     tallies = f"transform(array_distinct(_ballots.label), choice -> struct(-{total} AS rank, choice AS label))"
+    # Generating _exact keeps Spark from inlining it, and working it out anew for every ballot.
     return (
         found.withColumn("_ballots", F.transform("neighbors", ballot))
         .withColumn("_exact", F.expr("explode(array(array_contains(_ballots.exact, true)))"))

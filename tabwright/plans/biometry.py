@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from tabwright.functions.vectors import nearest_centre
 from tabwright.operators import profile
 from tabwright.operators.blocks import PointBlocks
-from tabwright.operators.cleaning import attach_by_key, drop_null_rows
+from tabwright.operators.cleaning import attach_by_key, drop_null_rows, keep_rows
 from tabwright.operators.dbscan import dbscan, k_distances
-from tabwright.operators.groups import cluster_census
+from tabwright.operators.groups import NOISE, cluster_census, cluster_members, group_sizes
 from tabwright.operators.kmeans import best_centres, label_clusters
 from tabwright.operators.medoids import alternating_medoids
+from tabwright.operators.ordering import top_k, with_place
 from tabwright.operators.points import Standardized
 from tabwright.operators.radius import radius_pairs
 from tabwright.operators.scaling import ZScoreScaler
@@ -39,6 +40,11 @@ def complete_eyes(spark: SparkSession, source: str) -> Standardized:
     return Standardized(drop_null_rows(read_eyes(spark, source), MEASUREMENTS), "row_id", MEASUREMENTS)
 
 
+def biometry_preview(spark: SparkSession, source: str, n: int = 5) -> DataFrame:
+    """Show the first n eyes by id, as a quick check that a table has loaded as expected."""
+    return top_k(read_eyes(spark, source), n, ["row_id"])
+
+
 def biometry_range_audit(spark: SparkSession, source: str) -> DataFrame:
     """Count the measurements outside their usual ranges, beside each one's extremes, mean and median."""
     return profile.range_audit(read_eyes(spark, source), USUAL_RANGES)
@@ -79,6 +85,18 @@ def dbscan_labels(spark: SparkSession, source: str, radius: float = DENSITY_RADI
     return _by_row_id(dbscan(complete_eyes(spark, source).points(), len(MEASUREMENTS), radius, DENSITY_ROWS))
 
 
+def biometry_density_census(spark: SparkSession, source: str, radius: float = DENSITY_RADIUS) -> DataFrame:
+    """Rank the density clusters and the noise by size, to see whether a radius merges or shatters the eyes."""
+    sizes = group_sizes(dbscan_labels(spark, source, radius), "cluster").withColumn("fewer", -F.col("n_rows"))
+    return with_place(checkpoint(sizes), ["fewer", "cluster"]).drop("fewer")
+
+
+def biometry_noise_eyes(spark: SparkSession, source: str, radius: float = DENSITY_RADIUS) -> DataFrame:
+    """List the eyes that belong to no density cluster with their measurements, for someone to look over."""
+    noise = cluster_members(dbscan_labels(spark, source, radius), NOISE)
+    return keep_rows(read_eyes(spark, source), "row_id", noise)
+
+
 def biometry_density_outliers(
     spark: SparkSession, source: str, output: str | None = None, radius: float = DENSITY_RADIUS
 ) -> DataFrame:
@@ -88,7 +106,8 @@ def biometry_density_outliers(
     """
     labelled = checkpoint(attach_by_key(read_eyes(spark, source), dbscan_labels(spark, source, radius), "row_id"))
     if output:
-        write_tables(output, k_distances=k_distance_curve(spark, source), labels=labelled, census=cluster_census(labelled))
+        curve = k_distance_curve(spark, source)
+        write_tables(output, k_distances=curve, labels=labelled, census=cluster_census(labelled))
     return profile.describe(labelled, MEASUREMENTS, ["cluster"]).withColumnRenamed("n_values", "n_rows")
 
 
@@ -145,6 +164,7 @@ def _by_row_id(points: DataFrame) -> DataFrame:
 
 
 JOBS = (
+    biometry_preview,
     biometry_range_audit,
     boxplot_stats,
     standard_scale,
@@ -152,6 +172,8 @@ JOBS = (
     radius_join,
     k_distance_curve,
     dbscan_labels,
+    biometry_density_census,
+    biometry_noise_eyes,
     biometry_density_outliers,
     biometry_kmeans_pca,
     biometry_medoid_segments,

@@ -23,9 +23,14 @@ assigned AS (
            CASE WHEN count(*) >= 10 THEN 'core' WHEN count(number) > 0 THEN 'border' ELSE 'noise' END AS point_kind
     FROM near LEFT JOIN clusters USING (neighbor_id) GROUP BY row_id)"""
 
+FIRST_EYES = f"""
+WITH {_EYES}
+SELECT * EXCLUDE is_train, row_number() OVER (ORDER BY row_id)::INT AS place FROM eyes QUALIFY place <= 5"""
+
 RANGE_AUDIT = f"""
 WITH {_EYES},
-limits(feature, low, high) AS (VALUES ('al', 22, 25), ('acd', 2.5, 3.6), ('wtw', 10.8, 12.8), ('k1', 36, 48), ('k2', 36, 48))
+limits(feature, low, high) AS (
+    VALUES ('al', 22, 25), ('acd', 2.5, 3.6), ('wtw', 10.8, 12.8), ('k1', 36, 48), ('k2', 36, 48))
 SELECT feature, count(value) AS n_values, count(*) FILTER (value < low) AS n_below,
        count(*) FILTER (value > high) AS n_above, min(value) AS min_value, max(value) AS max_value,
        avg(value) AS mean_value, median(value) AS median_value
@@ -51,6 +56,14 @@ SELECT *, row_number() OVER (ORDER BY k_distance, row_id) AS place FROM curve WH
 
 DENSITY_LABELS = f"WITH {_LABELS} SELECT * FROM assigned"
 
+DENSITY_CLUSTER_SIZES = f"""
+WITH {_LABELS}, sizes AS (SELECT cluster, count(*) AS n_rows, sum(count(*)) OVER () AS total FROM assigned GROUP BY 1)
+SELECT cluster, n_rows, {sql.percent("n_rows", "total")} AS share_pct,
+       row_number() OVER (ORDER BY n_rows DESC, cluster) AS place
+FROM sizes"""
+
+NOISE_EYES = f"WITH {_LABELS} SELECT eyes.* EXCLUDE is_train FROM eyes JOIN assigned USING (row_id) WHERE cluster = -1"
+
 DENSITY_CLUSTER_SUMMARIES = f"""
 WITH {_LABELS}
 SELECT cluster, feature, count(*) AS n_rows, {sql.SUMMARY}

@@ -48,7 +48,8 @@ def state_features(
 
 
 def _episodes(spark: SparkSession, source: str, *details: str) -> DataFrame:
-    return with_episodes(read_table(spark, source, "game_steps", ["run_id", "step_no", "score", "is_terminal", *details]))
+    columns = ["run_id", "step_no", "score", "is_terminal", *details]
+    return with_episodes(read_table(spark, source, "game_steps", columns))
 
 
 JOBS = (episode_rewards, episode_summary, frame_skip_rollup, state_features)

@@ -46,7 +46,8 @@ FROM rewards GROUP BY ALL"""
 STATE_VECTORS = f"""
 WITH states AS (
     SELECT DISTINCT run_id, step_no, game,
-           CASE WHEN json_valid(state_json) AND regexp_matches(state_json, '^\\s*[{{]') THEN state_json::JSON END AS state
+           CASE WHEN json_valid(state_json) AND regexp_matches(state_json, '^\\s*[{{]')
+                THEN state_json::JSON END AS state
     FROM game_steps)
 SELECT run_id, step_no, state IS NOT NULL AS has_state,
        {_number("player_x", "snake_head_x")} AS f1, {_number("player_vel", "snake_head_y")} AS f2,

@@ -8,7 +8,8 @@ SELECT '@' AS table_name, column_name, column_no, data_type, data_type != 'strin
 FROM (SELECT COLUMNS(*)::VARCHAR FROM @) UNPIVOT INCLUDE NULLS (text FOR column_name IN (COLUMNS(*)))
 JOIN (
     SELECT column_name, row_number() OVER ()::INT AS column_no,
-           CASE column_type WHEN 'INTEGER' THEN 'int' WHEN 'VARCHAR' THEN 'string' ELSE lower(column_type) END AS data_type
+           CASE column_type WHEN 'INTEGER' THEN 'int' WHEN 'VARCHAR' THEN 'string'
+                ELSE lower(column_type) END AS data_type
     FROM (DESCRIBE @)) USING (column_name)
 GROUP BY ALL"""
 _TABLES = ["screenings", "shells", "eye_biometry", "thickness_scans", "lens_surgeries"]

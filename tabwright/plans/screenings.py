@@ -106,20 +106,28 @@ def screening_outcome_study(spark: SparkSession, source: str, output: str | None
     kept = drop_sparse_rows(read_screenings(spark, source), [*FEATURES, LABEL], MAX_NULLS)
     filled = MedianImputer(inputCols=["glucose", "blood_pressure", "skin_thickness", "bmi"]).fit(kept).transform(kept)
     if output:
-        labelled = drop_null_rows(kept, [LABEL])
         write_tables(
             output,
             summary=profile.describe(filled, [*FEATURES, LABEL]),
             correlations=profile.correlation_matrix(filled, [*FEATURES, LABEL]),
-            holdout_accuracy=_holdout_accuracy(labelled, STUDY_FEATURES),
+            holdout_accuracy=screening_study_accuracy(spark, source),
         )
-        _score_requests(labelled, read_requests(spark, source, STUDY_FEATURES), STUDY_FEATURES, output)
-    return top_k(profile.target_correlation(filled, FEATURES, LABEL), len(FEATURES), [F.desc_nulls_last("r"), "feature"])
+        _score_requests(training_rows(kept), read_requests(spark, source, STUDY_FEATURES), STUDY_FEATURES, output)
+    correlations = profile.target_correlation(filled, FEATURES, LABEL)
+    return top_k(correlations, len(FEATURES), [F.desc_nulls_last("r"), "feature"])
 
 
-def screening_knn_holdout(spark: SparkSession, source: str) -> DataFrame:
-    """Measure a three-neighbour classifier on a fifth of the visits that cleaning and training never saw."""
-    return _holdout_accuracy(training_rows(read_screenings(spark, source)), HOLDOUT_FEATURES)
+def screening_study_accuracy(spark: SparkSession, source: str) -> DataFrame:
+    """Measure the study's classifier, which does without insulin and blood pressure, on a held-out fifth."""
+    return _holdout_accuracy(training_rows(read_screenings(spark, source)), STUDY_FEATURES)
+
+
+def screening_knn_holdout(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Measure a three-neighbour classifier on a fifth of the visits that cleaning and training never saw.
+
+    ``output`` gets the prediction for each of those visits.
+    """
+    return _holdout_accuracy(training_rows(read_screenings(spark, source)), HOLDOUT_FEATURES, output)
 
 
 def screening_knn_submit(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -159,9 +167,13 @@ def robust_scale(spark: SparkSession, source: str, output: str | None = None) ->
     return scaler.transform(read_requests(spark, source, FEATURES))
 
 
-def _holdout_accuracy(labelled: DataFrame, features: Sequence[str]) -> DataFrame:
-    train, test = train_and_test(holdout(labelled.select("row_id", *features, LABEL), "row_id"))
-    return classify(cleaning(features).fit(train), train, test, "row_id").agg(
+def _holdout_accuracy(labelled: DataFrame, features: Sequence[str], output: str | None = None) -> DataFrame:
+    train, test = train_and_test(checkpoint(holdout(labelled.select("row_id", *features, LABEL), "row_id")))
+    predictions = classify(cleaning(features).fit(train), train, test, "row_id")
+    if output:
+        predictions = checkpoint(predictions)
+        write_tables(output, held_out=predictions)
+    return predictions.agg(
         F.lit(train.count()).cast("long").alias("n_train"),
         F.expr("count(*) AS n_test"),
         F.expr(f"count_if(prediction = {LABEL}) AS n_correct"),
@@ -181,6 +193,7 @@ JOBS = (
     screening_preprocess,
     screening_feature_review,
     screening_outcome_study,
+    screening_study_accuracy,
     screening_knn_holdout,
     screening_knn_submit,
     corr_matrix,

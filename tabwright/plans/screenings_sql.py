@@ -5,7 +5,6 @@ from tabwright.plans import shared_sql as sql
 _FEATURES = ["pregnancies", "glucose", "blood_pressure", "skin_thickness", "insulin", "bmi", "pedigree", "age"]
 _COLUMNS = [*_FEATURES, "outcome"]
 _SEVEN = [name for name in _FEATURES if name != "insulin"]
-_SIX = [name for name in _SEVEN if name != "skin_thickness"]
 
 _VISITS = f"""
 visits AS (SELECT row_id, {sql.finite(_FEATURES)}, outcome, true AS is_train FROM screenings),
@@ -32,6 +31,18 @@ voted AS (
     QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY votes DESC, prediction) = 1)"""
 
 
+def _accuracy_without(dropped: str) -> str:
+    return f"""
+WITH {_VISITS},
+marked AS (
+    SELECT * REPLACE (row_number() OVER (ORDER BY md5('42:split:' || row_id)) > ceil(count(*) OVER () / 5) AS is_train)
+    FROM labelled),
+{_voted("marked", [name for name in _SEVEN if name != dropped])}
+SELECT (SELECT count(*) FROM marked WHERE is_train) AS n_train, count(*) AS n_test,
+       count(*) FILTER (prediction = outcome) AS n_correct, n_correct / n_test AS accuracy
+FROM voted"""
+
+
 PREPARED_SCREENINGS = f"WITH {_VISITS}, {_prepared('dense', _SEVEN)} SELECT * EXCLUDE (insulin, is_train) FROM prepared"
 
 FEATURE_F_SCORES = f"""
@@ -52,15 +63,9 @@ WITH {_VISITS}, filled AS ({sql.filled("dense", ["glucose", "blood_pressure", "s
 scores AS (SELECT feature, {sql.pearson("value", "outcome")} FROM {sql.cells("filled", _FEATURES)} GROUP BY feature)
 SELECT *, row_number() OVER (ORDER BY r DESC NULLS LAST, feature)::INT AS place FROM scores"""
 
-HOLDOUT_ACCURACY = f"""
-WITH {_VISITS},
-marked AS (
-    SELECT * REPLACE (row_number() OVER (ORDER BY md5('42:split:' || row_id)) > ceil(count(*) OVER () / 5) AS is_train)
-    FROM labelled),
-{_voted("marked", _SIX)}
-SELECT (SELECT count(*) FROM marked WHERE is_train) AS n_train, count(*) AS n_test,
-       count(*) FILTER (prediction = outcome) AS n_correct, n_correct / n_test AS accuracy
-FROM voted"""
+HOLDOUT_ACCURACY = _accuracy_without("skin_thickness")
+
+STUDY_ACCURACY = _accuracy_without("blood_pressure")
 
 REQUEST_VOTES = f"""
 WITH {_VISITS}, everyone AS (SELECT * FROM labelled UNION ALL {_REQUESTS}), {_voted("everyone", _SEVEN)}

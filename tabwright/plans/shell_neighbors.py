@@ -95,7 +95,8 @@ def knn_cross_validate(spark: SparkSession, source: str, folds: int = 10) -> Dat
     """Cross-validate the weighted 31-neighbour classifier, learning clipping and scaling anew in each fold."""
     settings = dict.fromkeys(range(folds), BASELINE)
     predictions = knn_search.predict_splits(fold_splits(feature_rows(spark, source), folds), FEATURES, settings)
-    return metrics.with_fold_spread(split_scores(predictions).selectExpr("split AS fold", "n_test", "n_correct", "macro_f1"))
+    scores = split_scores(predictions).selectExpr("split AS fold", "n_test", "n_correct", "macro_f1")
+    return metrics.with_fold_spread(scores)
 
 
 def knn_grid_search(spark: SparkSession, source: str, output: str | None = None, folds: int = 5) -> DataFrame:
@@ -138,4 +139,12 @@ def knn_full_search(
     return predictions.drop("split").withColumnsRenamed(SHELL_NAMES)
 
 
-JOBS = (knn_join, shell_knn_submit, knn_weighted_vote, knn_cross_validate, knn_grid_search, knn_nested_cv, knn_full_search)
+JOBS = (
+    knn_join,
+    shell_knn_submit,
+    knn_weighted_vote,
+    knn_cross_validate,
+    knn_grid_search,
+    knn_nested_cv,
+    knn_full_search,
+)

@@ -67,7 +67,8 @@ WITH {DERIVED_COLUMNS}, kept AS (SELECT * FROM typed WHERE {sql.present(MEASURED
 nearest AS (
     SELECT a.row_id, b.shell_type FROM kept a JOIN kept b ON b.is_train AND NOT a.is_train
     QUALIFY row_number() OVER (
-        PARTITION BY a.row_id ORDER BY round({sql.distance([*MEASURED, "sex_f", "sex_i", "sex_m"])}, 9), b.row_id) <= 3),
+        PARTITION BY a.row_id
+        ORDER BY round({sql.distance([*MEASURED, "sex_f", "sex_i", "sex_m"])}, 9), b.row_id) <= 3),
 voted AS (
     SELECT row_id, arg_min(shell_type, (-votes, shell_type)) AS prediction
     FROM (SELECT *, count(*) AS votes FROM nearest GROUP BY ALL) GROUP BY ALL)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +22,15 @@ from tabwright.runtime import checkpoint
 from tabwright.sources.sinks import write_csv, write_model, write_tables
 from tabwright.sources.tables import read_table
 
-MEASUREMENTS = ["shell_length", "diameter", "height", "whole_weight", "shucked_weight", "viscera_weight", "shell_weight"]
+MEASUREMENTS = [
+    "shell_length",
+    "diameter",
+    "height",
+    "whole_weight",
+    "shucked_weight",
+    "viscera_weight",
+    "shell_weight",
+]
 LABEL = "shell_type"
 RATIOS = {
     "bmi": Ratio("whole_weight", "height", power=2),
@@ -199,7 +207,7 @@ def _typed_points(spark: SparkSession, source: str) -> DataFrame:
     return Standardized(measured_shells(spark, source), "row_id", MEASUREMENTS).points(LABEL)
 
 
-def _fitted(stages: list, train: DataFrame, output: str | None):
+def _fitted(stages: list, train: DataFrame, output: str | None) -> PipelineModel:
     model = Pipeline(stages=stages).fit(train)
     if output:
         write_model(model, output)

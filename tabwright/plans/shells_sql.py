@@ -39,7 +39,8 @@ FROM shells WHERE shell_type IS NOT NULL"""
 
 FILLED_REQUESTS = f"""
 WITH {DERIVED_COLUMNS}, filled AS ({sql.filled("typed", [*MEASURED, *_RATIOS])}),
-commonest AS (SELECT sex FROM typed WHERE is_train AND sex IS NOT NULL GROUP BY sex ORDER BY count(*) DESC, sex LIMIT 1),
+commonest AS (
+    SELECT sex FROM typed WHERE is_train AND sex IS NOT NULL GROUP BY sex ORDER BY count(*) DESC, sex LIMIT 1),
 sexed AS (SELECT * REPLACE (coalesce(sex, (SELECT sex FROM commonest)) AS sex) FROM filled WHERE NOT is_train)
 SELECT row_id AS request_id, {sql.each("@", [*MEASURED, *_RATIOS])}, sex,
        {sql.each("coalesce(sex = upper('@'), false)::INT AS sex_@", "fim")}

@@ -2,7 +2,8 @@
 
 _GRADED = """
 latest AS (
-    SELECT * FROM submissions QUALIFY row_number() OVER (PARTITION BY submission_id, row_id ORDER BY entry_id DESC) = 1),
+    SELECT * FROM submissions
+    QUALIFY row_number() OVER (PARTITION BY submission_id, row_id ORDER BY entry_id DESC) = 1),
 pairs AS (
     SELECT submission_id, shell_type, guess FROM latest JOIN shells USING (row_id)
     WHERE shell_type IS NOT NULL AND guess IS NOT NULL),

@@ -54,11 +54,12 @@ def surgery_outcome_submit(spark: SparkSession, source: str, output: str | None
     trial, model = concurrently(spark, _fit, [train, labelled])
     held_out, scored = trial.transform(test), model.transform(surgeries.where(F.col(LABEL).isNull()))
     if output:
-        write_tables(output, holdout_scores=metrics.overall_scores(metrics.confusion_counts(held_out, LABEL, "prediction")))
+        counts = metrics.confusion_counts(held_out, LABEL, "prediction")
+        write_tables(output, holdout_scores=metrics.overall_scores(counts))
         write_predictions(scored, output, ["row_id"])
         write_model(model, output)
-    both = held_out.withColumn("row_role", F.lit("held_out")).unionByName(scored.withColumn("row_role", F.lit("scored")))
-    return both.select("row_id", "row_role", LABEL, "prediction")
+    role = f"IF({LABEL} IS NULL, 'scored', 'held_out') AS row_role"
+    return held_out.unionByName(scored).selectExpr("row_id", role, LABEL, "prediction")
 
 
 def _fit(train: DataFrame) -> PipelineModel:

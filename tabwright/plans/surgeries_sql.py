@@ -6,7 +6,8 @@ _NUMBERS = ["age", "sf", "diopter", "al", "acd", "wtw", "k1", "k2", "k_mean"]
 
 LENS_MODEL_PROFILES = f"""
 WITH grouped AS (
-    SELECT lens_model, {sql.finite(_NUMBERS)}, count(*) OVER () AS total FROM lens_surgeries WHERE lens_model IS NOT NULL)
+    SELECT lens_model, {sql.finite(_NUMBERS)}, count(*) OVER () AS total
+    FROM lens_surgeries WHERE lens_model IS NOT NULL)
 SELECT lens_model, feature, count(*) AS n_rows, {sql.percent("count(*)", "max(total)")} AS share_pct,
        count(value) AS n_values, avg(value) AS mean_value, var_samp(value) AS var_value
 FROM {sql.cells("grouped", _NUMBERS)} GROUP BY lens_model, feature"""

@@ -78,15 +78,15 @@ def clean_scans(spark: SparkSession, source: str) -> Standardized:
     return Standardized(ScanCleaning(read_scans(spark, source)).clean, "scan_id", READINGS)
 
 
-def locate_readings(df: DataFrame, key: str) -> DataFrame:
+def locate_readings(df: DataFrame, *keys: str) -> DataFrame:
     """Nine rows per row: each ``region`` with its ``x`` and ``y`` on the cornea and its ``thickness``."""
     places = [(name, region, *place) for name, (region, place) in zip(READINGS, REGION_POSITIONS.items())]
     x, y = polar_to_cartesian("angle", "radius")
     regions = local_table(df.sparkSession, places, "feature string, region string, angle int, radius int").select(
         "feature", "region", F.round(x, 6).alias("x"), F.round(y, 6).alias("y")
     )
-    readings = melt(df, READINGS, [key]).join(F.broadcast(regions), "feature")
-    return readings.selectExpr(key, "region", "x", "y", "value AS thickness")
+    readings = melt(df, READINGS, keys).join(F.broadcast(regions), "feature")
+    return readings.selectExpr(*keys, "region", "x", "y", "value AS thickness")
 
 
 def thickness_clean(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -168,8 +168,7 @@ def thickness_elbow_sweep(spark: SparkSession, source: str, output: str | None =
         sweep = {k: found for k, found in best_kmeans(blocks, range(3, 16)).items() if len(found.centres) == k}
         scores = estimate_by_centres(blocks, [found.centres for found in sweep.values()])
     if output and profile_k in sweep:
-        labelled = scans.points().withColumn("cluster", nearest_centre(sweep[profile_k].centres)["cluster"])
-        write_tables(output, cluster_profile=groups.group_profile(scans.in_units(labelled), "cluster", READINGS))
+        write_tables(output, cluster_profile=_cluster_profile(scans, sweep[profile_k].centres))
     rows = [
         (k, cluster, centre, size, float(found.inertias.sum()), score)
         for (k, found), score in zip(sweep.items(), scores)
@@ -179,6 +178,13 @@ def thickness_elbow_sweep(spark: SparkSession, source: str, output: str | None =
     return local_table(spark, rows, schema)
 
 
+def thickness_cluster_profiles(spark: SparkSession, source: str, k: int = 8) -> DataFrame:
+    """Describe k thickness patterns by the mean and variance of each reading, without sweeping other counts."""
+    scans = clean_scans(spark, source)
+    with PointBlocks(scans.points()) as blocks:
+        return _cluster_profile(scans, best_centres(blocks, k))
+
+
 def thickness_kmeans_segments(spark: SparkSession, source: str, output: str | None = None, k: int = 16) -> DataFrame:
     """Sort the clean scans into k thickness patterns by k-means.
 
@@ -204,7 +210,7 @@ def thickness_medoid_segments(spark: SparkSession, source: str, output: str | No
     scans = clean_scans(spark, source)
     with PointBlocks(scans.points()) as blocks:
         medoids = swap_medoids(blocks, k)
-        labelled = blocks.points.withColumn("nearest", nearest_centre(medoids.centres)).select("id", "vector", "nearest.*")
+        labelled = blocks.points.select("*", F.inline(F.array(nearest_centre(medoids.centres))))
         if output:
             centres = scans.centres(medoids.centres)
             _write_silhouette(blocks, medoids.centres, output)
@@ -219,6 +225,21 @@ def thickness_medoid_segments(spark: SparkSession, source: str, output: str | No
     return _by_scan_id(labelled.select("id", "cluster", medoid_id.alias("medoid_id"), "distance"))
 
 
+def thickness_medoid_maps(spark: SparkSession, source: str, k: int = 16) -> DataFrame:
+    """Map each of the k representative scans over the cornea, with the number of scans that it stands for."""
+    scans = clean_scans(spark, source)
+    with PointBlocks(scans.points()) as blocks:
+        medoids = swap_medoids(blocks, k)
+    rows = zip(range(k), medoids.ids.tolist(), medoids.sizes.tolist())
+    chosen = F.broadcast(local_table(spark, rows, "cluster int, scan_id long, n_rows long"))
+    return locate_readings(scans.rows.join(chosen, "scan_id"), "cluster", "scan_id", "n_rows")
+
+
+def _cluster_profile(scans: Standardized, centres: np.ndarray) -> DataFrame:
+    labelled = scans.points().withColumn("cluster", nearest_centre(centres)["cluster"])
+    return groups.group_profile(scans.in_units(labelled), "cluster", READINGS)
+
+
 def _write_silhouette(blocks: PointBlocks, centres: np.ndarray, output: str) -> None:
     [score] = estimate_by_centres(blocks, [centres])
     if score is None:
@@ -252,6 +273,8 @@ JOBS = (
     knn_join_approx,
     kmeans_from_centres,
     thickness_elbow_sweep,
+    thickness_cluster_profiles,
     thickness_kmeans_segments,
     thickness_medoid_segments,
+    thickness_medoid_maps,
 )

@@ -16,8 +16,9 @@ successes AS (
 
 PARSED_REPLIES = f"""
 WITH {_TRIALS}
-SELECT trial_id, search_id, gain, CASE WHEN http_status IS NULL THEN 'no_reply' WHEN http_status != 200 THEN 'http_error'
-       WHEN gain IS NULL THEN 'no_number' ELSE 'ok' END AS verdict
+SELECT trial_id, search_id, gain,
+       CASE WHEN http_status IS NULL THEN 'no_reply' WHEN http_status != 200 THEN 'http_error'
+            WHEN gain IS NULL THEN 'no_number' ELSE 'ok' END AS verdict
 FROM trials"""
 
 SEARCH_PROGRESS = f"""
@@ -32,7 +33,8 @@ FROM records"""
 BEST_SETTINGS_PER_STRATEGY = f"""
 WITH {_TRIALS},
 settings AS (
-    SELECT * FROM successes QUALIFY row_number() OVER (PARTITION BY strategy, {_ANGLES} ORDER BY gain DESC, trial_id) = 1)
+    SELECT * FROM successes
+    QUALIFY row_number() OVER (PARTITION BY strategy, {_ANGLES} ORDER BY gain DESC, trial_id) = 1)
 SELECT strategy, row_number() OVER (PARTITION BY strategy ORDER BY gain DESC, trial_id)::INT AS place, {_ANGLES}, gain,
        trial_id
 FROM settings QUALIFY place <= 15"""

@@ -14,8 +14,8 @@ from tabwright.runtime import local_table, path_exists
 class KeyedTable:
     """A Parquet folder in which, for each key, the row with the least ``rank`` is the current one.
 
-    ``rank`` is a SQL expression. An upsert only appends, so it costs as much as the change and not
-    the table, and a write that is repeated or cut short can neither lose nor double a key.
+    ``rank`` is a SQL expression. An upsert only appends its changes and never rewrites the
+    table, so a write that is repeated or cut short can neither lose nor double a key.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], rank: str):

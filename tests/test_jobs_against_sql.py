@@ -34,6 +34,7 @@ CASES = [
     (screenings.screening_preprocess, screenings_sql.PREPARED_SCREENINGS),
     (screenings.screening_feature_review, screenings_sql.FEATURE_F_SCORES),
     (screenings.screening_outcome_study, screenings_sql.OUTCOME_CORRELATIONS),
+    (screenings.screening_study_accuracy, screenings_sql.STUDY_ACCURACY),
     (screenings.screening_knn_holdout, screenings_sql.HOLDOUT_ACCURACY),
     (screenings.screening_knn_submit, screenings_sql.REQUEST_PREDICTIONS),
     (screenings.corr_matrix, screenings_sql.CORRELATION_MATRIX),
@@ -45,12 +46,15 @@ CASES = [
     (shells.frozen_impute_encode, shells_sql.FILLED_REQUESTS),
     (shells.shell_feature_stage, shells_sql.CLIPPED_REQUEST_FEATURES),
     (shells.silhouette_exact, shells_sql.SHELL_SILHOUETTES),
+    (biometry.biometry_preview, biometry_sql.FIRST_EYES),
     (biometry.biometry_range_audit, biometry_sql.RANGE_AUDIT),
     (biometry.boxplot_stats, biometry_sql.BOX_PLOTS),
     (biometry.standard_scale, biometry_sql.Z_SCORES),
     (biometry.radius_join, biometry_sql.CLOSE_PAIRS),
     (biometry.k_distance_curve, biometry_sql.TENTH_NEIGHBOR_DISTANCES),
     (biometry.dbscan_labels, biometry_sql.DENSITY_LABELS),
+    (biometry.biometry_density_census, biometry_sql.DENSITY_CLUSTER_SIZES),
+    (biometry.biometry_noise_eyes, biometry_sql.NOISE_EYES),
     (biometry.biometry_density_outliers, biometry_sql.DENSITY_CLUSTER_SUMMARIES),
     (thickness.thickness_clean, thickness_sql.CLEAN_SCANS),
     (thickness.cleaning_funnel, thickness_sql.ROWS_LEFT_BY_STAGE),

@@ -42,7 +42,7 @@ def test_top_k_overall_and_per_group(spark):
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_group_facts_reach_their_rows_whether_broadcast_or_not(spark, monkeypatch, broadcast_rows, how):
     monkeypatch.setattr(runtime, "BROADCAST_ROWS", broadcast_rows)
-    monkeypatch.setattr(skew, "HOT_GROUPS", 2)
+    monkeypatch.setattr(skew, "HOT_GROUPS", 4)
     table = spark.range(600).selectExpr("id", "CASE WHEN id % 3 = 0 THEN NULL WHEN id > 590 THEN id ELSE id % 50 END g")
     facts = skew.GroupTable(table.groupBy("g").count().where("count > 1"), ["g"], "count")
     sizes = dict(table.groupBy("g").count().where("count > 1").collect())
