@@ -26,7 +26,7 @@ class Ratio(NamedTuple):
 
 def null_count(columns: Sequence[str]) -> Column:
     """How many of the columns are null in a row."""
-    return F.expr(" + ".join(f"int({quoted(name)} IS NULL)" for name in columns))
+    return F.expr(" + ".join(f"int({quoted(name)} IS NULL)" for name in columns) or "0")
 
 
 def drop_sparse_rows(df: DataFrame, columns: Sequence[str], max_nulls: int = 2) -> DataFrame:
@@ -36,7 +36,7 @@ def drop_sparse_rows(df: DataFrame, columns: Sequence[str], max_nulls: int = 2)
 
 def drop_null_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Drop rows with a gap in any of the columns."""
-    return require_columns(df, columns).where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns))
+    return require_columns(df, columns).where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns) or "true")
 
 
 def above_lower(limits: Limits) -> Column:

@@ -111,8 +111,7 @@ class RatioFeatures(Transformer, Stage):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         ratios = {name: Ratio(*ratio) for name, ratio in self.getOrDefault("ratios").items()}
-        derived, required = add_ratios(dataset, ratios), self.getOrDefault("required")
-        return drop_null_rows(derived, required) if required else derived
+        return drop_null_rows(add_ratios(dataset, ratios), self.getOrDefault("required"))
 
 
 class FeatureAssembler(Transformer, Stage, HasInputCols):

@@ -53,11 +53,11 @@ def cleaning(features: Sequence[str]) -> Pipeline:
 def classify(cleaner: PipelineModel, train: DataFrame, queries: DataFrame, key: str) -> DataFrame:
     """The vote of three neighbours after the same frozen cleaning of both tables.
 
-    A feature that had no value in training is left out.
+    A feature that had no value in training is null after cleaning, and adds nothing to any distance.
     """
-    medians = cleaner.stages[0].learned("median")
-    features = [name for name in cleaner.stages[0].getInputCols() if medians.get(name) is not None]
-    return knn_classify(cleaner.transform(train), cleaner.transform(queries), features, LABEL, "row_id", key)
+    features = cleaner.stages[0].getInputCols()
+    known, asked = (cleaner.transform(rows).fillna(0.0, features) for rows in (train, queries))
+    return knn_classify(known, asked, features, LABEL, "row_id", key)
 
 
 def screening_preprocess(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

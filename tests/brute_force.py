@@ -29,7 +29,8 @@ def yeo_johnson(values, power):
 
 def best_power(values):
     def likelihood(power):
-        return (power - 1) * np.mean(np.sign(values) * np.log1p(np.abs(values))) - np.log(yeo_johnson(values, power).std())
+        mean_log = np.mean(np.sign(values) * np.log1p(np.abs(values)))
+        return (power - 1) * mean_log - np.log(yeo_johnson(values, power).std())
 
     rough = max(np.linspace(-5, 5, 201), key=likelihood)
     return max(np.linspace(rough - 0.05, rough + 0.05, 1_001).clip(-5, 5), key=likelihood)
@@ -44,7 +45,8 @@ def principal_axes(vectors):
 def silhouettes(vectors, labels):
     _, groups, sizes = np.unique(labels, return_inverse=True, return_counts=True)
     member = np.eye(len(sizes), dtype=bool)[groups]
-    sums = np.concatenate([distances(part, vectors) @ member for part in np.array_split(vectors, len(vectors) // 500 + 1)])
+    parts = np.array_split(vectors, len(vectors) // 500 + 1)
+    sums = np.concatenate([distances(part, vectors) @ member for part in parts])
     own, other = sums[member] / np.maximum(sizes[groups] - 1, 1), np.where(member, np.inf, sums / sizes).min(axis=1)
     return np.where(sizes[groups] > 1, (other - own) / np.maximum(np.maximum(own, other), 1e-300), 0)
 

@@ -1,7 +1,10 @@
 """Comparisons and small builders for the tests."""
 
 import math
+import re
+from contextlib import redirect_stdout
 from hashlib import md5
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -31,6 +34,18 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table):
         assert all(map(_same, ours.values(), theirs.values())), f"{ours} != {theirs}"
 
 
+def physical_plan(df) -> str:
+    """The text of a DataFrame's physical plan."""
+    with redirect_stdout(StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
+
+
+def assert_scalable_plan(df):
+    """No join without keys, and no Python that runs row by row."""
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", physical_plan(df))
+
+
 def rows(df, *order):
     """A DataFrame's rows as tuples, sorted by the given columns or else by all."""
     return [tuple(row) for row in df.orderBy(*(order or df.columns)).collect()]

@@ -30,7 +30,8 @@ def rings(spark):
 
 def test_the_best_cut_has_the_largest_gini_gain_and_respects_the_leaf_size():
     rng = np.random.default_rng(2)
-    bins, labels, weights = rng.integers(32, size=(60, 4), dtype=np.int8), rng.integers(3, size=60), rng.random(60) + 0.5
+    bins = rng.integers(32, size=(60, 4), dtype=np.int8)
+    labels, weights = rng.integers(3, size=60), rng.random(60) + 0.5
     nodes = trees.grow(bins, labels, weights[None], 3, ForestSetting(1, min_leaf=7, max_features="all"), 0, rng)
 
     def impurity(side):

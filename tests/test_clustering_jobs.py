@@ -97,20 +97,31 @@ def test_the_elbow_sweep_scores_every_count(spark, medium_tables, scans, tmp_pat
         lengths = brute_force.distances(vectors, np.stack(own.centre))
         labels = lengths.argmin(axis=1)
         assert own.n_rows.tolist() == np.bincount(labels).tolist()
-        assert np.stack(own.centre) == pytest.approx(np.array([vectors[labels == c].mean(axis=0) for c in range(k)]), abs=0.01)
+        means = np.array([vectors[labels == cluster].mean(axis=0) for cluster in range(k)])
+        assert np.stack(own.centre) == pytest.approx(means, abs=0.01)
         assert own.inertia.iloc[0] == pytest.approx((lengths.min(axis=1) ** 2).sum())
         assert own.inertia.iloc[0] <= 1.02 * brute_force.best_inertia(vectors, k)
         assert own.silhouette.iloc[0] == pytest.approx(brute_force.silhouettes(vectors, labels).mean(), abs=0.01)
     assert len(read_pandas(tmp_path, "cluster_profile")) == 8 * 9
 
 
+def test_cluster_profiles_add_up_to_the_whole_table(spark, medium_tables, scans):
+    _, values, _ = scans
+    found = frame(thickness.thickness_cluster_profiles(spark, medium_tables).where("feature = 'r_c'"), "cluster")
+    within = (found.var_value * (found.n_rows - 1)).sum()
+    between = (found.n_rows * (found.mean_value - values[:, 0].mean()) ** 2).sum()
+    assert len(found) == 8 and within < between
+    assert within + between == pytest.approx(values[:, 0].var() * len(values))
+
+
 def test_kmeans_segments_and_their_reports(spark, medium_tables, scans, tmp_path):
     ids, values, vectors = scans
     found = frame(thickness.thickness_kmeans_segments(spark, medium_tables, str(tmp_path)), "scan_id")
     labels = found.cluster.to_numpy()
     assert found.distance.to_numpy() == pytest.approx(assert_good_kmeans(vectors, labels, 16), abs=1e-9)
     assert found.cluster_size.tolist() == read_pandas(tmp_path, "sizes").n_rows[labels].tolist()
-    assert read_pandas(tmp_path, "centres").loc[0, thickness.READINGS].tolist() == pytest.approx(values[labels == 0].mean(axis=0))
+    first_centre = read_pandas(tmp_path, "centres").loc[0, thickness.READINGS]
+    assert first_centre.tolist() == pytest.approx(values[labels == 0].mean(axis=0))
     assert read_pandas(tmp_path, "first_rows").scan_id.tolist() == found.groupby("cluster").head(5).scan_id.tolist()
     assert read_pandas(tmp_path, "projections").scan_id.tolist() == ids.tolist()
     exact = brute_force.silhouettes(vectors, labels).mean()
@@ -127,13 +138,17 @@ def test_medoid_segments_and_their_reports(spark, medium_tables, scans, tmp_path
     assert brute_force.best_swap_gain(vectors, medoids) < 0.003
     maps = read_pandas(tmp_path, "medoid_maps")
     assert maps[maps.region == "C"].thickness.to_numpy() == pytest.approx(values[medoids, 0])
+    sized = frame(thickness.thickness_medoid_maps(spark, medium_tables).where("region = 'C'"), "cluster")
+    assert sized.thickness.tolist() == values[medoids, 0].tolist()
+    assert sized.n_rows.tolist() == np.bincount(found.cluster).tolist()
     assert read_pandas(tmp_path, "examples").groupby("cluster").size().max() == 2
 
 
 def test_the_approximate_graph_has_high_recall(spark, medium_tables, scans):
     ids, _, vectors = scans
     found = frame(thickness.knn_join_approx(spark, medium_tables), "scan_id", "place")
-    neighbors, lengths = np.searchsorted(ids, found.neighbor_id).reshape(-1, 10), found.distance.to_numpy().reshape(-1, 10)
+    neighbors = np.searchsorted(ids, found.neighbor_id).reshape(-1, 10)
+    lengths = found.distance.to_numpy().reshape(-1, 10)
     tenth = [np.partition(brute_force.distances(vector[None], vectors)[0], 10)[10] for vector in vectors]
     assert (found.scan_id != found.neighbor_id).all() and not found.duplicated(["scan_id", "neighbor_id"]).any()
     assert np.allclose(lengths, np.linalg.norm(vectors[:, None] - vectors[neighbors], axis=2))

@@ -15,6 +15,9 @@ WRITTEN = {
     "screening_preprocess": "screenings_prepared rows_dropped columns_before columns_after",
     "screening_feature_review": "boxplots correlations",
     "screening_outcome_study": "summary correlations holdout_accuracy predictions prediction_arrays",
+    "screening_knn_holdout": "held_out",
+    "smote_oversample": "balanced",
+    "silhouette_estimate": "",
     "screening_knn_submit": "predictions prediction_arrays",
     "shell_knn_submit": "predictions prediction_arrays",
     "insulin_by_age": "insulin_by_age",
@@ -23,7 +26,6 @@ WRITTEN = {
     "knn_grid_search": "model best_setting known_rows",
     "shell_ratio_prepare": "shell_ratios maxima_before maxima_after boxplots_before boxplots_after",
     "thickness_clean": "thickness_clean funnel missing summary_before summary_after boxplots correlations",
-    "class_weights": "",
 }
 
 
@@ -41,7 +43,8 @@ def test_job_parameters_become_options(spark, small_tables, tmp_path):
 
 
 def test_scans_are_cleaned_from_csv_without_their_patient_columns(spark, small_tables, tmp_path):
-    write_csv(spark.read.parquet(f"{small_tables}/thickness_scans.parquet").drop("patient_id", "age"), str(tmp_path), "in")
+    scans = spark.read.parquet(f"{small_tables}/thickness_scans.parquet")
+    write_csv(scans.drop("patient_id", "gender", "eye", "age"), str(tmp_path), "in")
     from_csv = thickness.thickness_clean(spark, str(tmp_path / "in.csv"))
     assert rows(from_csv) == rows(thickness.thickness_clean(spark, small_tables))
 
@@ -79,7 +82,9 @@ def test_saved_values_apply_to_other_rows(spark, small_tables, tmp_path):
     assert_same_rows(restored.toArrow(), biometry.read_eyes(spark, small_tables).toArrow())
 
 
-@pytest.mark.parametrize("job", [shells.shell_ratio_prepare, shell_neighbors.knn_full_search, shell_models.shell_forest_tune])
+@pytest.mark.parametrize(
+    "job", [shells.shell_ratio_prepare, shell_neighbors.knn_full_search, shell_models.shell_forest_tune]
+)
 def test_jobs_name_all_absent_columns(spark, small_tables, tmp_path, job):
     write_tables(str(tmp_path), shells=read_table(spark, small_tables, "shells").drop("shell_type", "height"))
     with pytest.raises(MissingColumnsError, match=r"\['height', 'shell_type'\]"):

@@ -27,7 +27,7 @@ from tabwright.plans import (
     tuning,
     tuning_sql,
 )
-from tests.helpers import assert_same_rows, run_sql
+from tests.helpers import assert_same_rows, assert_scalable_plan, run_sql
 
 CASES = [
     (overview.table_profile, overview_sql.COLUMN_PROFILES),
@@ -91,4 +91,6 @@ CASES = [
 
 @pytest.mark.parametrize(("job", "statement"), CASES, ids=[job.__name__ for job, _ in CASES])
 def test_job_matches_its_sql(spark, small_tables, job, statement):
-    assert_same_rows(job(spark, small_tables).toArrow(), run_sql(small_tables, statement))
+    result = job(spark, small_tables)
+    assert_same_rows(result.toArrow(), run_sql(small_tables, statement))
+    assert_scalable_plan(result)

@@ -17,7 +17,7 @@ from tests.helpers import frame, in_ticket_order, read_pandas, rows
 
 def derived(tables, name):
     table = read_pandas(tables, name).drop_duplicates("row_id" if name == "shells" else "request_id")
-    ratios = pd.DataFrame({ratio: table[top] / table[bottom] ** power for ratio, (top, bottom, power) in RATIOS.items()})
+    ratios = pd.DataFrame({own: table[top] / table[bottom] ** power for own, (top, bottom, power) in RATIOS.items()})
     return table.assign(**ratios.where(np.isfinite(ratios)), sex_m=table.sex == "M", sex_i=table.sex == "I")
 
 
@@ -68,7 +68,8 @@ def test_sketched_quantiles_and_bounds_keep_their_rank_error(spark, medium_table
         assert clipped[name].equals(table[name].clip(clipped[name].min(), clipped[name].max()))
     for name, pct, estimate in estimates:
         values = np.sort(table[name].dropna())
-        assert values[int((pct / 100 - 0.001) * len(values)) - 1] <= estimate <= values[int((pct / 100 + 0.001) * len(values))]
+        low, high = (int((pct / 100 + error) * len(values)) for error in (-0.001, 0.001))
+        assert values[low - 1] <= estimate <= values[high]
 
 
 def test_request_probabilities_are_those_of_the_exact_optimum(spark, medium_tables):

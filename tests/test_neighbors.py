@@ -31,7 +31,7 @@ def neighbor_ids(found):
 @settings(max_examples=150, deadline=None, database=None, derandomize=True)
 @given(
     seed=st.integers(0, 10**6),
-    n=st.integers(1, 3_000),
+    n=st.sampled_from([1, 5, 300, 4_000, 12_000]),
     dimensions=st.integers(1, 8),
     k=st.sampled_from([1, 3, 61]),
     order=st.sampled_from([1, 1.5, 2, 3, 4.5]),
@@ -106,7 +106,8 @@ def test_the_radius_join_misses_no_pair(spark, monkeypatch, dimensions, reach):
 def test_votes(spark, known, weight, expected):
     train = local_table(spark, [(index, *row) for index, row in enumerate(known)], "id long, x double, y string")
     queries = local_table(spark, [(1, 0.0), (2, None)], "id long, x double")
-    assert rows(knn_classify(train, queries, ["x"], "y", "id", "id", weight=weight)) == [(1, *expected), (2, None, None)]
+    voted = knn_classify(train, queries, ["x"], "y", "id", "id", weight=weight)
+    assert rows(voted) == [(1, *expected), (2, None, None)]
 
 
 def test_synthetic_rows_lie_between_near_classmates(spark, monkeypatch):

@@ -83,7 +83,7 @@ def test_upserts_keep_the_best_row_and_repeat_harmlessly(spark, tmp_path):
 def test_every_csv_line_is_typed_or_has_a_problem(spark):
     lines = {
         '1.5,"a, ""quoted"" note",7': (7, 1.5, None),
-        ' -2e1 ,, +3 ': (3, -20.0, None),
+        " -2e1 ,, +3 ": (3, -20.0, None),
         '".5",x,"NA"': (None, 0.5, None),
         "NaN,x,": (None, None, None),
         "1,x": (None, None, "field_count"),
@@ -152,9 +152,10 @@ def test_request_workbooks_are_scored_from_labelled_ones(spark, tmp_path):
         return workbook(dict(enumerate([header, *records], 1)))
 
     unusable = [[*asked[0].tolist(), 2], [None, *asked[0, 1:].tolist(), 1]]
-    training = {"1.xlsx": book(SCREENING_COLUMNS, labelled[:25]), "2.xlsx": book(SCREENING_COLUMNS, labelled[25:] + unusable)}
+    parts = {"1.xlsx": labelled[:25], "2.xlsx": labelled[25:] + unusable}
+    training = land(tmp_path / "a", {name: book(SCREENING_COLUMNS, records) for name, records in parts.items()})
     requests = {"r.xlsx": book(FEATURES, [*asked.tolist(), [1, "n/a"]]), "s.xlsx": b"not a workbook"}
-    landed_files.workbook_knn_submit(spark, land(tmp_path / "a", training), str(tmp_path), land(tmp_path / "b", requests))
+    landed_files.workbook_knn_submit(spark, training, str(tmp_path), land(tmp_path / "b", requests))
     expected = [int(outcomes[near].sum() > 1) for near in brute_force.nearest(asked, known, np.arange(40), 3)]
     assert json_lines(tmp_path / "prediction_arrays.json") == [[*expected, None]]
     assert rows(read_table(spark, str(tmp_path), "rejected_files", ["file_name"])) == [("s.xlsx",)]
@@ -176,7 +177,8 @@ def test_landed_csv_files_load_as_a_line_by_line_reading_does(spark, medium_tabl
     expected = []
     for file in pq.read_table(f"{medium_tables}/landed_files.parquet").to_pylist():
         text = (file["file_bytes"] or b"").decode("utf-8-sig", "replace")
-        if file["folder"] == "screenings" and file["file_name"].lower().endswith(".csv") and "\N{REPLACEMENT CHARACTER}" not in text:
+        is_wanted = file["folder"] == "screenings" and file["file_name"].lower().endswith(".csv")
+        if is_wanted and "\N{REPLACEMENT CHARACTER}" not in text:
             header, *lines = [next(csv.reader([line])) for line in re.split("\r?\n", text)]
             if set(SCREENING_COLUMNS) <= set(header):
                 expected += [(file["file_id"], at, *typed(header, own)) for at, own in enumerate(lines, 2) if own]

@@ -121,7 +121,8 @@ def test_whitening_gives_unit_covariance_and_skips_empty_directions(spark):
 
 
 def test_a_saved_pipeline_gives_the_same_rows(spark, tmp_path):
-    table = spark.range(50).selectExpr("id", "IF(id % 9 = 0, NULL, exp(sin(id))) x", "cos(id) y", "nullif(chr(97 + id % 3), 'a') s")
+    columns = ["id", "IF(id % 9 = 0, NULL, exp(sin(id))) x", "cos(id) y", "nullif(chr(97 + id % 3), 'a') s"]
+    table = spark.range(50).selectExpr(*columns)
     numeric = [stage(inputCols=["x", "y"]) for stage in NUMERIC_STAGES]
     others = [ModeImputer(inputCols=["s"]), LevelEncoder(inputCol="s"), PrincipalComponents(inputCols=["x", "y"])]
     model = Pipeline(stages=[*numeric, *others]).fit(table.where("id < 30"))

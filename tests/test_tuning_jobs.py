@@ -71,11 +71,13 @@ def test_every_child_descends_from_fit_parents_and_a_longer_run_resumes(spark, s
         assert set(np.flatnonzero(crossed != genes[child.generation, child.member]) + 1) <= {child.mutated}
     assert set(children.cut) == {1, 2, 3, 4, 5} and (children.mutated > 0).mean() == pytest.approx(0.1, abs=0.02)
     assert history.score[:500].rank(pct=True)[children.parent_a[:500]].mean() == pytest.approx(5 / 6, abs=0.03)
-    assert read_pandas(tmp_path, "generations").best_score.tolist() == history.groupby("generation").score.max().tolist()
+    bests = history.groupby("generation").score.max()
+    assert read_pandas(tmp_path, "generations").best_score.tolist() == bests.tolist()
 
 
 def test_stored_scores_are_reused_only_for_the_same_rows(spark, small_tables, tmp_path, passes):
-    store, candidates = str(tmp_path / "store"), read_table(spark, small_tables, "candidate_vectors").where("batch_no < 3")
+    store = str(tmp_path / "store")
+    candidates = read_table(spark, small_tables, "candidate_vectors").where("batch_no < 3")
     write_tables(str(tmp_path), candidate_vectors=candidates, screenings=read_table(spark, small_tables, "screenings"))
     first = rows(tuning.incremental_trials(spark, str(tmp_path), store))
     assert rows(tuning.incremental_trials(spark, str(tmp_path), store)) == first and sum(passes) == len(first)
