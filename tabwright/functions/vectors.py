@@ -9,10 +9,11 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tabwright.functions.sql_text import as_column, number, quoted
+from tabwright.functions.sql_text import as_column, quoted
 
 # Distances are compared at this many decimals, so that floating-point noise breaks no tie.
 DISTANCE_DECIMALS = 9
+STEP_ROWS = 320
 
 
 def vector_of(columns: Sequence[str]) -> Column:
@@ -29,21 +30,17 @@ def minkowski(left: Column | str, right: Column | str, order: float = 2.0) -> Co
 def nearest_centre(centres: np.ndarray) -> Column:
     """A struct of the Euclidean ``distance`` from ``vector`` to its nearest centre, and that ``cluster``.
 
-    The centres are literals, so labelling a table needs no join. Ties go to the earlier centre.
+    Labelling a table needs no join, and ties go to the earlier centre. Written out as SQL, the
+    distances would make a method too long for the JVM to compile.
     """
-    if not len(centres):
-        return F.lit(None).cast("struct<distance: double, cluster: int>")
-    grain = f"1E{DISTANCE_DECIMALS}"
-    options = (
-        f"named_struct('distance', rint({_distance_text(centre)} * {grain}) / {grain}, 'cluster', {cluster})"
-        for cluster, centre in enumerate(centres)
-    )
-    return F.expr(f"array_min(array({', '.join(options)}))")
 
+    def nearest(vectors: pa.Array) -> pa.Array:
+        points = to_matrix(vectors)
+        lengths = np.round([np.linalg.norm(points - centre, axis=1) for centre in centres], DISTANCE_DECIMALS)
+        found = [lengths.min(axis=0), lengths.argmin(axis=0).astype(np.int32)]
+        return pa.StructArray.from_arrays(found, ["distance", "cluster"])
 
-def _distance_text(point: Sequence[float]) -> str:
-    """SQL for the Euclidean distance from ``vector`` to a fixed point."""
-    return f"sqrt({' + '.join(f'pow(get(vector, {axis}) - {number(at)}, 2)' for axis, at in enumerate(point))})"
+    return F.arrow_udf(nearest, "distance double, cluster int")("vector")
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -81,3 +78,8 @@ def distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Euclidean distances between the rows of two matrices."""
     squares = squared_distances(left, right)
     return np.sqrt(squares, out=squares)
+
+
+def steps(n_rows: int) -> list[slice]:
+    """Consecutive slices of the rows, short enough that the distances between two fit in the processor's cache."""
+    return [slice(start, start + STEP_ROWS) for start in range(0, n_rows, STEP_ROWS)]

@@ -66,3 +66,10 @@ def melt(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> Dat
     kept, names = [quoted(name) for name in keep], [quoted(name) for name in columns]
     doubles = require_columns(df, [*keep, *columns]).selectExpr(*kept, *[f"double({name}) AS {name}" for name in names])
     return doubles.unpivot(kept, names, "feature", "value")
+
+
+def melt_pairs(df: DataFrame, pairs: Sequence[tuple[str, str]], keep: Sequence[str] = ()) -> DataFrame:
+    """One row of doubles ``a`` and ``b`` per row and pair of columns, with the pair's position as ``slot``."""
+    require_columns(df, [*keep, *[name for pair in pairs for name in pair]])
+    cells = ", ".join(f"{slot}, double({quoted(a)}), double({quoted(b)})" for slot, (a, b) in enumerate(pairs))
+    return df.selectExpr(*map(quoted, keep), f"stack({len(pairs)}, {cells}) AS (slot, a, b)")

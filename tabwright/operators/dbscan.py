@@ -73,20 +73,21 @@ def _cluster_core_rows(core: DataFrame, radius: float) -> DataFrame:
         labelled = GroupTable(numbered, ["component"], "cells").attach(linked)
         by_cell = GroupTable(labelled.select("cell", "size", "first", "cluster"), ["cell"], "size")
         rows = checkpoint(by_cell.attach(core).drop("cell", "size"))
-        n_clusters = clusters.count()
-        if n_clusters < 2 or (bridges := checkpoint(_bridges(rows, n_clusters, radius))).isEmpty():
+        n_clusters, largest = numbered.agg(F.count("*"), F.max_by("cluster", "cells")).first()
+        if n_clusters < 2 or (bridges := checkpoint(_bridges(rows, n_clusters, largest, radius))).isEmpty():
             return rows
         links = linked.selectExpr("node AS a", "component AS b").unionByName(bridges)
 
 
-def _bridges(rows: DataFrame, n_clusters: int, radius: float) -> DataFrame:
+def _bridges(rows: DataFrame, n_clusters: int, largest: int, radius: float) -> DataFrame:
     """Links between clusters whose core rows touch. It is empty only if there are none.
 
-    Two cluster numbers differ in some bit, so one search per bit, from the rows that have it set to
-    those that have not, covers every pair of clusters without looking inside any of them.
+    One search goes from all other clusters to the largest. The numbers of any two others differ in
+    some bit, so one more search per bit, from the rows that have it set to those that have not,
+    covers every pair of clusters without looking inside any of them.
     """
-    highest_bit = (n_clusters - 1).bit_length() - 1
-    sides = rows.selectExpr("id", "vector", "first", "cluster", f"explode(sequence(0, {highest_bit})) AS bit")
-    ones, zeros = (sides.where(f"getbit(cluster, bit) = {side}").drop("cluster") for side in (1, 0))
-    touching = nearest_neighbors(ones, zeros, 1, by="bit", radius=radius)
+    searches = f"IF(cluster = {largest}, array(-1), sequence(-1, {(n_clusters - 1).bit_length() - 1}))"
+    copies = rows.withColumn("bit", F.explode(F.expr(searches)))
+    asks = F.expr(f"IF(bit < 0, cluster != {largest}, getbit(cluster, bit) = 1)")
+    touching = nearest_neighbors(copies.where(asks), copies.where(~asks), 1, by="bit", radius=radius)
     return touching.selectExpr("first AS a", "explode(neighbors.first) AS b").distinct()

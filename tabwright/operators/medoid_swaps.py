@@ -8,11 +8,12 @@ exactly costed swap is ever made.
 from __future__ import annotations
 
 import functools
+from itertools import product
 
 import numpy as np
 
 from tabwright.functions.draws import SEED
-from tabwright.functions.vectors import distances
+from tabwright.functions.vectors import distances, steps
 from tabwright.operators.blocks import Block, PointBlocks, lowest, merge_lowest
 from tabwright.operators.kmeans import assign, spread_seeds
 from tabwright.operators.medoids import Medoids, cluster_costs
@@ -20,7 +21,6 @@ from tabwright.operators.medoids import Medoids, cluster_costs
 START_ROWS = 4_096
 SCREEN_ROWS = 8_192
 SHORTLIST_PER_MEDOID = 24
-CANDIDATES_PER_STEP = 128
 
 
 def swap_medoids(
@@ -103,11 +103,12 @@ def _swap_changes(block: Block, candidates: np.ndarray, centres: np.ndarray) ->
     vectors, weights, first, fallback, membership = (
         values.astype(candidates.dtype) for values in (block.vector, block.weight, first, second - first, membership)
     )
-    changes = []
-    for start in range(0, len(candidates), CANDIDATES_PER_STEP):
-        extra = distances(candidates[start : start + CANDIDATES_PER_STEP], vectors)
-        extra -= first
+    changes = np.zeros((len(candidates), len(centres)))
+    for tried, rows in product(steps(len(candidates)), steps(len(vectors))):
+        extra = distances(candidates[tried], vectors[rows])
+        extra -= first[rows]
         gains = np.minimum(extra, 0)
         extra -= gains
-        changes.append((gains @ weights)[:, None] + np.minimum(extra, fallback, out=extra) @ membership)
-    return np.concatenate(changes)
+        losses = np.minimum(extra, fallback[rows], out=extra)
+        changes[tried] += (gains @ weights[rows])[:, None] + losses @ membership[rows]
+    return changes

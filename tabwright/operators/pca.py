@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from itertools import groupby
+
 import numpy as np
+import pyarrow as pa
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param.shared import HasOutputCol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.functions.sql_text import quoted
-from tabwright.operators.columns import require_columns
+from tabwright.functions.vectors import from_matrix, to_matrix, vector_of
+from tabwright.operators.columns import melt_pairs, require_columns
 from tabwright.operators.stages import MAX_FITTED_ROWS, GroupedStage, param
 from tabwright.runtime import collect_bounded, local_table
 
@@ -26,22 +29,20 @@ class PrincipalComponents(Estimator, GroupedStage, HasOutputCol):
     defaults = {"k": None, "varianceKept": 1.0, "whiten": False, "outputCol": "components"}
 
     def _fit(self, dataset: DataFrame) -> PrincipalComponentsModel:
-        by, names = self.groups(), [quoted(name) for name in self.getInputCols()]
-        lower = np.tril_indices(len(names))
-        moments = require_columns(dataset, self.getInputCols()).groupBy(*by)
-        moments = moments.agg(
-            F.expr("count(*) AS n_rows"),
-            F.expr(f"array({', '.join(f'avg({name})' for name in names)}) AS means"),
-            F.expr(f"array({', '.join(f'covar_pop({names[a]}, {names[b]})' for a, b in zip(*lower))}) AS products"),
-        )
+        by, columns = self.groups(), self.getInputCols()
+        rows, across = np.tril_indices(len(columns))
+        pairs = melt_pairs(dataset, [(columns[a], columns[b]) for a, b in zip(rows, across)], by)
+        moments = pairs.groupBy(*by, "slot").agg(F.count("*"), F.avg("a"), F.covar_pop("a", "b"))
+        moments = sorted(collect_bounded(moments, MAX_FITTED_ROWS, "covariances to fit"))
         fitted = []
-        for row in collect_bounded(moments.where("n_rows > 0"), MAX_FITTED_ROWS // len(names), "groups to fit"):
-            covariance = np.zeros((len(names), len(names)))
-            covariance[lower] = np.array(row.products) * row.n_rows / max(row.n_rows - 1, 1)
+        for group, own in groupby(moments, key=lambda row: row[0] if by else None):
+            counts, means, products = np.array([row[-3:] for row in own]).T
+            covariance = np.zeros((len(columns), len(columns)))
+            covariance[rows, across] = products * counts / np.maximum(counts - 1, 1)
             variances, axes = np.linalg.eigh(covariance)
             variances, axes = np.maximum(variances[::-1], 0), axes.T[::-1]
             axes = axes * np.sign(axes[np.arange(len(axes)), np.abs(axes).argmax(axis=1)])[:, None]
-            fitted.append([row[by[0]] if by else None, row.means, variances.tolist(), axes.tolist()])
+            fitted.append([group, means[rows == across].tolist(), variances.tolist(), axes.tolist()])
         shared = {name: self.getOrDefault(name) for name in (*self.defaults, "inputCols")}
         return PrincipalComponentsModel(groupCol=by[0] if by else None, fitted=fitted, **shared)
 
@@ -76,21 +77,23 @@ class PrincipalComponentsModel(Model, GroupedStage, HasOutputCol):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         columns, fitted = self.getInputCols(), self.getOrDefault("fitted")
-        size = len(columns)
         width = max((self._kept(np.array(variances)) for _, _, variances, _ in fitted), default=0)
-        numbers = {}
+        maps = {}
         for group, means, variances, axes in fitted:
-            kept = self._kept(np.array(variances))
-            weights = np.zeros((width, size))
+            kept, weights = self._kept(np.array(variances)), np.zeros((width, len(columns)))
             weights[:kept] = np.array(axes)[:kept]
             if self.getOrDefault("whiten"):
                 weights[:kept] /= np.sqrt(variances[:kept])[:, None]
-            numbers[group] = [*means, *weights.ravel().tolist()]
-        joined, terms = self._with_numbers(require_columns(dataset, columns), numbers, size * (width + 1))
-        centred = [f"({quoted(name)} - {mean})" for name, mean in zip(columns, terms)]
-        projections = [
-            " + ".join(f"{offset} * {weight}" for offset, weight in zip(centred, terms[size * (index + 1) :]))
-            for index in range(width)
-        ]
-        components = F.expr(f"CAST(array({', '.join(projections)}) AS array<double>)")
-        return joined.withColumn(self.getOutputCol(), components).drop("_fitted")
+            maps[group if self.groups() else 0] = (np.array(means), weights.T)
+
+        def project(vectors: pa.Array, groups: pa.Array) -> pa.Array:
+            points, owners = to_matrix(vectors), groups.to_numpy(zero_copy_only=False)
+            components = np.full((len(points), width), np.nan)
+            for group in maps.keys() & set(groups.unique().to_pylist()):
+                means, weights = maps[group]
+                components[owners == group] = (points[owners == group] - means) @ weights
+            return from_matrix(components)
+
+        owner = F.col(*self.groups()) if self.groups() else F.lit(0)
+        projected = F.arrow_udf(project, "array<double>")(vector_of(columns), owner)
+        return require_columns(dataset, columns).withColumn(self.getOutputCol(), projected)

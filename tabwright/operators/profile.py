@@ -106,9 +106,7 @@ def correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
 
     It is null where either column is constant on those rows.
     """
-    require_columns(df, {name for pair in pairs for name in pair})
-    cells = ", ".join(f"{slot}, double({quoted(a)}), double({quoted(b)})" for slot, (a, b) in enumerate(pairs))
-    stacked = _with_blank_row(df).selectExpr(f"stack({len(pairs)}, {cells}) AS (slot, a, b)")
+    stacked = melt_pairs(_with_blank_row(df), pairs)
     complete = stacked.selectExpr("slot", "nvl2(b, a, NULL) AS a", "nvl2(a, b, NULL) AS b")
     pearson = "try_divide(covar_pop(a, b), stddev_pop(a) * stddev_pop(b))"
     moments = complete.groupBy("slot").agg(

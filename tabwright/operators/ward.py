@@ -16,12 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.draws import SEED
-from tabwright.functions.vectors import squared_distances, to_matrix
+from tabwright.functions.vectors import squared_distances, steps, to_matrix
 from tabwright.operators.blocks import Block, PointBlocks
 from tabwright.runtime import local_table
 
 SUMMARIES = 2_500
-STEP_ROWS = 256
 NODE_SCHEMA = "node int, left_node int, right_node int, height double, n_rows long, centre array<double>"
 
 
@@ -72,8 +71,7 @@ def ward_tree(points: DataFrame, leaves: int = 12, seed: int = SEED) -> WardTree
 
 
 def _nearest_site(vectors: np.ndarray, sites: np.ndarray) -> np.ndarray:
-    steps = range(0, len(vectors), STEP_ROWS)
-    return np.concatenate([squared_distances(vectors[row : row + STEP_ROWS], sites).argmin(axis=1) for row in steps])
+    return np.concatenate([squared_distances(vectors[rows], sites).argmin(axis=1) for rows in steps(len(vectors))])
 
 
 def _merges(sizes: np.ndarray, centres: np.ndarray) -> Iterator[tuple[int, int, float]]:

@@ -210,7 +210,7 @@ def thickness_medoid_segments(spark: SparkSession, source: str, output: str | No
     scans = clean_scans(spark, source)
     with PointBlocks(scans.points()) as blocks:
         medoids = swap_medoids(blocks, k)
-        labelled = blocks.points.select("*", F.inline(F.array(nearest_centre(medoids.centres))))
+        labelled = blocks.points.withColumn("near", nearest_centre(medoids.centres)).select("id", "vector", "near.*")
         if output:
             centres = scans.centres(medoids.centres)
             _write_silhouette(blocks, medoids.centres, output)
