@@ -22,7 +22,7 @@ from tabwright.functions.draws import uniform
 from tabwright.functions.vectors import to_lists, to_matrix
 from tabwright.operators.geometry import Partition, TileSearch, cut_space
 from tabwright.operators.ordering import top_k
-from tabwright.operators.skew import sliced_cogroup
+from tabwright.operators.skew import single_group, sliced_cogroup
 from tabwright.runtime import checkpoint, collect_bounded, local_table
 
 CELL_ROWS = 100_000
@@ -52,7 +52,7 @@ def nearest_neighbors(
     lets one join serve many folds. Rows beyond ``radius`` are no neighbours. A ``reach`` below 1
     makes the join approximate: only boxes within that share of the bound are searched.
     """
-    space = (F.col(by) if by else F.lit(0)).cast("long")
+    space = F.col(by) if by else single_group()
     payload = ["id", *[name for name in known.columns if name not in ("id", "vector", by)]]
     carried = [name for name in queries.columns if name != "vector"]
     neighbor = StructType([StructField("distance", DoubleType()), *known.select(*payload).schema])
@@ -69,7 +69,9 @@ def nearest_neighbors(
         return _search(asked, block.select([*payload, "vector"]), k, orders, radius, reach)
 
     if all(row.known <= CELL_ROWS for row in spaces):
-        return sliced_cogroup(queries, known, ["_space"], search, schema, slice_rows)
+        asked = [(row["_space"], row.queries) for row in spaces if row.queries]
+        counts = local_table(queries.sparkSession, asked, queries.selectExpr("_space", "0L AS count").schema)
+        return sliced_cogroup(queries, known, ["_space"], search, schema, slice_rows, counts)
 
     cells = _Cells(known, k, [row["_space"] for row in spaces], sum(row.known for row in spaces))
     route = cells.router(k, radius, reach)

@@ -12,7 +12,7 @@ from pyspark.sql.types import NumericType
 from tabwright.functions.scalar import percent
 from tabwright.functions.sql_text import quoted
 from tabwright.operators.cleaning import Limits
-from tabwright.operators.columns import melt, nonfinite_to_null, require_columns
+from tabwright.operators.columns import melt, melt_pairs, nonfinite_to_null, require_columns
 from tabwright.operators.quantiles import QUARTILES, summarize
 from tabwright.runtime import local_table
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,6 +16,11 @@ from tabwright.functions.sql_text import quoted
 HOT_GROUPS = 10_000
 
 
+def single_group() -> Column:
+    """The key 0 for every row. It is generated, because Spark turns a join on a literal into a nested loop."""
+    return F.expr("explode(array(0))")
+
+
 class GroupTable:
     """One row of facts per group, ready to be joined back to the rows of the groups.
 
@@ -50,20 +55,22 @@ def sliced_cogroup(
     work: Callable[[pa.Table, pa.Table], pa.Table],
     schema: StructType,
     slice_rows: int,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Run ``work(probes, residents)`` per key, on slices of about ``slice_rows`` probes.
 
     The caller bounds the residents of a key. Its probes may be any number: they are dealt into
     slices by their ``id``, and each slice meets its own copy of the residents in its own task.
-    The probes are read twice, first to count them.
+    ``counts`` has the keys with their ``count`` of probes; without it the probes are read twice.
     """
-    counts = GroupTable(probes.groupBy(*keys).agg(F.ceil(F.count("*") / slice_rows).alias("_slices")), keys, "_slices")
+    counts = probes.groupBy(*keys).count() if counts is None else counts
+    demand = GroupTable(counts.selectExpr(*keys, f"ceil(count / {slice_rows}) AS _slices"), keys, "_slices")
     tasks = 4 * runtime.parallelism(probes.sparkSession)
     arrow_schema = to_arrow_schema(schema.toNullable())
 
-    def grouped(rows: DataFrame, slices: str):
+    def grouped(rows: DataFrame, slices: str) -> GroupedData:
         # The task count is explicit because a slice is small in bytes and heavy in arithmetic.
-        sliced = counts.attach(rows).withColumn("_slice", F.expr(slices)).drop("_slices")
+        sliced = demand.attach(rows).withColumn("_slice", F.expr(slices)).drop("_slices")
         return sliced.repartition(tasks, *keys, "_slice").groupBy(*keys, "_slice")
 
     def run(left: pa.Table, right: pa.Table) -> pa.Table:

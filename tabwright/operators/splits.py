@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.draws import SEED
 from tabwright.operators.ordering import bucket_offsets, place_tickets, with_shuffled_place, with_tickets
+from tabwright.operators.skew import single_group
 from tabwright.runtime import checkpoint, collect_bounded, local_table, parallelism
 
 MAX_CLASSES = 10_000
@@ -83,7 +84,7 @@ def stratified_holdout(
 
 def holdout(df: DataFrame, key: str, test_share: float = 0.2, seed: int = SEED) -> DataFrame:
     """All rows, with ``is_test`` true for the given share of them, rounded up."""
-    marked = stratified_holdout(df.withColumn("_all", F.lit(0)), key, "_all", test_share, seed=seed)
+    marked = stratified_holdout(df.withColumn("_all", single_group()), key, "_all", test_share, seed=seed)
     return marked.drop("_all", "class_test_rows")
 
 
