@@ -38,9 +38,16 @@ class Partition(NamedTuple):
             children = slice(self.left[node], self.left[node] + 2)
             lower[node], upper[node] = lower[children].min(axis=0), upper[children].max(axis=0)
 
-    def within(self, boxes, roots, points, radii, order) -> tuple[np.ndarray, np.ndarray]:
+    def within(
+        self,
+        lower: np.ndarray,
+        upper: np.ndarray,
+        roots: np.ndarray,
+        points: np.ndarray,
+        radii: np.ndarray,
+        order: float,
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a point's position and a cell whose box is within its radius, by position."""
-        lower, upper = boxes
         rows, nodes, found = np.arange(len(points)), roots, [np.empty((2, 0), dtype=np.int64)]
         while rows.size:
             gaps = _box_gaps(lower[nodes].T, upper[nodes].T, points[rows].T, order)

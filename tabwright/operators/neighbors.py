@@ -9,7 +9,8 @@ collected or broadcast: tasks share only the cuts and one box per cell.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,19 +19,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from tabwright.functions.draws import uniform
 from tabwright.functions.vectors import to_lists, to_matrix
-from tabwright.operators.geometry import Partition, TileSearch, cut_space
+from tabwright.operators import cells
+from tabwright.operators.geometry import TileSearch
 from tabwright.operators.ordering import top_k
 from tabwright.operators.skew import single_group, sliced_cogroup
 from tabwright.runtime import checkpoint, collect_bounded, local_table
 
-CELL_ROWS = 100_000
 MIN_SLICE_ROWS = 200
+MAX_SLICE_ROWS = 100_000
 NEIGHBORS_PER_TASK = 4_000_000
 MAX_SPACES = 100_000
-MAX_CELLS = 100_000
-SAMPLES_PER_CELL = 32
+ROUTING_SCHEMA = "vector array<double>, _radius double, _visits array<struct<_cell: long, _shard: long>>"
 
 
 def nearest_neighbors(
@@ -63,33 +63,16 @@ def nearest_neighbors(
     census = sides.groupBy("_space").agg(F.sum("side").alias("known"), F.expr("count(*) - sum(side) AS queries"))
     spaces = sorted(collect_bounded(census, MAX_SPACES, "separate neighbour searches"))
     per_core = sum(row.queries for row in spaces) / queries.sparkSession.sparkContext.defaultParallelism
-    slice_rows = max(min(math.ceil(per_core), CELL_ROWS, NEIGHBORS_PER_TASK // (k * len(orders))), MIN_SLICE_ROWS)
-
-    def search(asked: pa.Table, block: pa.Table) -> pa.Table:
-        return _search(asked, block.select([*payload, "vector"]), k, orders, radius, reach)
-
-    if all(row.known <= CELL_ROWS for row in spaces):
-        asked = [(row["_space"], row.queries) for row in spaces if row.queries]
-        counts = local_table(queries.sparkSession, asked, queries.selectExpr("_space", "0L AS count").schema)
-        return sliced_cogroup(queries, known, ["_space"], search, schema, slice_rows, counts)
-
-    cells = _Cells(known, k, [row["_space"] for row in spaces], sum(row.known for row in spaces))
-    route = cells.router(k, radius, reach)
-    visits = ArrayType(StructType.fromDDL("_cell long, _shard long"))
-    extra = StructType.fromDDL("vector array<double>, _radius double").add("_visits", visits)
-    at_home = sliced_cogroup(
-        cells.settle(queries),
-        cells.known,
-        ["_cell", "_shard"],
-        lambda asked, block: route(search(asked, block)),
-        StructType([*schema, *extra]),
-        slice_rows,
-    )
-    at_home = checkpoint(at_home.withColumn("_query", F.monotonically_increasing_id()))
-    visitors = at_home.select(F.col("_query").alias("id"), "vector", "p", "_radius", F.inline("_visits"))
-    away_schema = StructType([visitors.schema["id"], schema["neighbors"]])
-    away = sliced_cogroup(visitors, cells.known, ["_cell", "_shard"], search, away_schema, slice_rows)
-    return _merged(at_home, away, k).select(*schema.names)
+    slice_rows = max(min(math.ceil(per_core), MAX_SLICE_ROWS, NEIGHBORS_PER_TASK // (k * len(orders))), MIN_SLICE_ROWS)
+
+    search = _Search(k, orders, radius, reach, payload)
+    if any(row.known > cells.CELL_ROWS for row in spaces):
+        layout = cells.Cells(known, k, [row["_space"] for row in spaces], sum(row.known for row in spaces))
+        return _join_across_cells(queries, layout, search, schema, slice_rows)
+    # Each space is a single cell, so no query has another to visit.
+    asked = [(row["_space"], row.queries) for row in spaces if row.queries]
+    counts = local_table(queries.sparkSession, asked, queries.selectExpr("_space", "0L AS count").schema)
+    return sliced_cogroup(queries, known, ["_space"], search.at_home, schema, slice_rows, counts)
 
 
 def nearest_others(points: DataFrame, k: int, known: DataFrame | None = None, **options) -> DataFrame:
@@ -104,107 +87,70 @@ def neighbor_pairs(found: DataFrame) -> DataFrame:
     return edges.selectExpr("id", "slot + 1 AS place", "neighbor.id AS neighbor_id", "neighbor.distance")
 
 
-def _merged(at_home: DataFrame, away: DataFrame, k: int) -> DataFrame:
-    """Add what was found in other blocks. The queries that visited none are finished, and are not shuffled."""
-    found = top_k(away.selectExpr("id AS _query", "explode(neighbors) AS one"), k, ["one"], ["_query"])
+def _join_across_cells(
+    queries: DataFrame, layout: cells.Cells, search: _Search, schema: StructType, slice_rows: int
+) -> DataFrame:
+    keys, routed = cells.BLOCK_KEYS, StructType([*schema, *StructType.fromDDL(ROUTING_SCHEMA)])
+    search = search._replace(cell_map=layout.map)
+    at_home = sliced_cogroup(layout.settle(queries), layout.known, keys, search.at_home, routed, slice_rows)
+    at_home = checkpoint(at_home.withColumn("_query", F.monotonically_increasing_id()))
+
+    visitors = at_home.select(F.col("_query").alias("id"), "vector", "p", "_radius", F.inline("_visits"))
+    away_schema = StructType([visitors.schema["id"], schema["neighbors"]])
+    away = sliced_cogroup(visitors, layout.known, keys, search.on_visit, away_schema, slice_rows)
+    found = top_k(away.selectExpr("id AS _query", "explode(neighbors) AS one"), search.k, ["one"], ["_query"])
     more = found.groupBy("_query").agg(F.collect_list("one").alias("_more"))
-    nearest = F.expr(f"slice(sort_array(concat(neighbors, coalesce(_more, array()))), 1, {k})")
-    travelled = at_home.where("size(_visits) > 0").join(more, "_query", "left").withColumn("neighbors", nearest)
-    return at_home.where("size(_visits) = 0").unionByName(travelled.drop("_more"))
-
-
-def _search(asked: pa.Table, block: pa.Table, k: int, orders: Sequence[float], radius: float, reach: float) -> pa.Table:
-    """Search one block. Queries that come from another cell bring their own ``p`` and ``_radius``."""
-    block = block.sort_by("id")
-    payload = block.drop_columns("vector").column_names
-    index = TileSearch(to_matrix(block["vector"]), k) if block.num_rows else None
-    is_visit, results = "_radius" in asked.column_names, []
-    for order in orders:
-        if is_visit:
-            part = asked.filter(pc.equal(asked["p"], order))
-        else:
-            part = asked.append_column("p", pa.array(np.full(asked.num_rows, float(order))))
+
+    # The queries that visited no other block are finished, and are not shuffled again.
+    merged = F.expr(f"slice(sort_array(concat(neighbors, coalesce(_more, array()))), 1, {search.k})")
+    travelled = at_home.where("size(_visits) > 0").join(more, "_query", "left").withColumn("neighbors", merged)
+    return at_home.where("size(_visits) = 0").unionByName(travelled.drop("_more")).select(*schema.names)
+
+
+class _Search(NamedTuple):
+    """The work of a task: some queries against one block of known rows."""
+
+    k: int
+    orders: Sequence[float]
+    radius: float
+    reach: float
+    payload: list[str]
+    cell_map: cells.CellMap | None = None
+
+    def at_home(self, asked: pa.Table, block: pa.Table) -> pa.Table:
+        """Search under every order. With several cells, add each query's bound and the blocks within it."""
+        block, index = self._indexed(block)
+        results = []
+        for order in self.orders:
+            neighbors, bounds = self._nearest(asked, np.full(asked.num_rows, float(self.radius)), order, block, index)
+            added = {"p": np.full(asked.num_rows, float(order)), "neighbors": neighbors}
+            if self.cell_map:
+                added |= {"_radius": bounds, "_visits": self.cell_map.visits(asked, bounds * self.reach, order)}
+            results.append(pa.table(dict(zip(asked.column_names, asked.columns)) | added))
+        return pa.concat_tables(results)
+
+    def on_visit(self, asked: pa.Table, block: pa.Table) -> pa.Table:
+        """Search for queries from other blocks, each under its own ``p`` and within its own ``_radius``."""
+        block, index = self._indexed(block)
+        results = []
+        for order in self.orders:
+            own = asked.filter(pc.equal(asked["p"], order))
+            neighbors, _ = self._nearest(own, own["_radius"].to_numpy(), order, block, index)
+            results.append(own.append_column("neighbors", neighbors))
+        return pa.concat_tables(results)
+
+    def _indexed(self, block: pa.Table) -> tuple[pa.Table, TileSearch | None]:
+        block = block.sort_by("id")
+        return block, TileSearch(to_matrix(block["vector"]), self.k) if block.num_rows else None
+
+    def _nearest(
+        self, asked: pa.Table, radii: np.ndarray, order: float, block: pa.Table, index: TileSearch | None
+    ) -> tuple[pa.ListArray, np.ndarray]:
+        """Each query's neighbours in the block, and its radius shrunk to the k-th of them if it has that many."""
         owners, rows, distances = np.empty(0, dtype=int), np.empty(0, dtype=int), np.empty(0)
-        if index and part.num_rows:
-            radii = part["_radius"].to_numpy() if is_visit else np.full(part.num_rows, radius)
-            owners, rows, distances = index.search(to_matrix(part["vector"]), radii, order, reach)
-        fields = [distances, *[block[name].combine_chunks().take(rows) for name in payload]]
-        neighbors = pa.StructArray.from_arrays(fields, ["distance", *payload])
-        lengths = np.bincount(owners, minlength=part.num_rows)
-        results.append(part.append_column("neighbors", to_lists(neighbors, lengths)))
-    return pa.concat_tables(results)
-
-
-class _Cells:
-    """The known rows in blocks of bounded size: cells cut from a sample, dealt into shards if too full."""
-
-    def __init__(self, known: DataFrame, k: int, spaces: list[int], n_rows: int):
-        spark, self._spaces = known.sparkSession, np.array(spaces)
-        rate = SAMPLES_PER_CELL * min(1 / CELL_ROWS, MAX_CELLS / n_rows)
-        sample = known.where(uniform("_space", "id", purpose="cells") < rate).select("_space", "vector").toArrow()
-        owners = np.searchsorted(self._spaces, sample["_space"].to_numpy())
-        distinct = np.unique(np.column_stack([owners, to_matrix(sample["vector"])]), axis=0)
-        roots = np.split(np.arange(len(distinct)), np.searchsorted(distinct[:, 0], range(1, len(spaces))))
-        partition = cut_space(distinct[:, 1:], roots, SAMPLES_PER_CELL)[0]
-        self._partition = spark.sparkContext.broadcast(tuple(partition))
-
-        if len(distinct) < sample.num_rows:
-            # A row that was sampled twice has thousands of copies, and only the first k can be neighbours.
-            known = top_k(known, k, ["id"], ["_space", "vector"], "_copy").drop("_copy")
-        located, axes = self._locate(known), range(distinct.shape[1] - 1)
-        corners = [F.expr(f"array({', '.join(f'{end}(vector[{axis}])' for axis in axes)})") for end in ("min", "max")]
-        lower = np.full((len(partition.left), len(axes)), np.inf)
-        upper, shards = -lower, np.ones(len(lower), dtype=np.int64)
-        for cell, count, least, most in located.groupBy("_cell").agg(F.count("*"), *corners).collect():
-            lower[cell], upper[cell], shards[cell] = least, most, math.ceil(count / (2 * CELL_ROWS))
-        partition.enclose(lower, upper)
-        self._contents = spark.sparkContext.broadcast((lower, upper, shards))
-        self._shards = F.broadcast(local_table(spark, enumerate(shards.tolist()), "_cell long, _shards long"))
-        self.known = self._deal(located)
-
-    def settle(self, queries: DataFrame) -> DataFrame:
-        """The queries with the ``_cell`` and ``_shard`` that they search first."""
-        return self._deal(self._locate(queries))
-
-    def router(self, k: int, radius: float, reach: float):
-        """A task function that adds each query's bound and the other blocks that lie within it."""
-        spaces, cuts, contents = self._spaces, self._partition, self._contents
-
-        def route(found: pa.Table) -> pa.Table:
-            partition, (lower, upper, shards) = Partition(*cuts.value), contents.value
-            lists, orders = found["neighbors"].combine_chunks(), found["p"].to_numpy()
-            lengths = lists.value_lengths().to_numpy()
-            bounds = np.full(found.num_rows, float(radius))
-            bounds[lengths == k] = lists.flatten().field("distance").to_numpy()[np.cumsum(lengths)[lengths == k] - 1]
-            points, roots = to_matrix(found["vector"]), np.searchsorted(spaces, found["_space"].to_numpy())
-            pairs = [np.empty((2, 0), dtype=np.int64)]
-            # The rows of one order are consecutive, so the pairs stay sorted by row.
-            for order in dict.fromkeys(orders):
-                own = np.flatnonzero(orders == order)
-                rows, cells = partition.within((lower, upper), roots[own], points[own], bounds[own] * reach, order)
-                pairs.append(np.stack([own[rows], cells]))
-            rows, cells = np.concatenate(pairs, axis=1)
-            copies = shards[cells]
-            shard = np.arange(copies.sum()) - np.repeat(np.cumsum(copies) - copies, copies)
-            rows, cells = np.repeat(rows, copies), np.repeat(cells, copies)
-            away = (cells != found["_cell"].to_numpy()[rows]) | (shard != found["_shard"].to_numpy()[rows])
-            visits = pa.StructArray.from_arrays([cells[away], shard[away]], ["_cell", "_shard"])
-            listed = to_lists(visits, np.bincount(rows[away], minlength=found.num_rows))
-            return found.append_column("_radius", pa.array(bounds)).append_column("_visits", listed)
-
-        return route
-
-    def _deal(self, located: DataFrame) -> DataFrame:
-        dealt = located.join(self._shards, "_cell")
-        return dealt.withColumn("_shard", F.expr("pmod(xxhash64('shard', id), _shards)")).drop("_shards")
-
-    def _locate(self, rows: DataFrame) -> DataFrame:
-        spaces, cuts = self._spaces, self._partition
-
-        def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                roots = np.searchsorted(spaces, batch["_space"].to_numpy())
-                cells = Partition(*cuts.value).locate(roots, to_matrix(batch["vector"]))
-                yield batch.append_column("_cell", pa.array(cells))
-
-        return checkpoint(rows.mapInArrow(locate, StructType([*rows.schema]).add("_cell", "long")))
+        if index and asked.num_rows:
+            owners, rows, distances = index.search(to_matrix(asked["vector"]), radii, order, self.reach)
+        lengths, bounds = np.bincount(owners, minlength=asked.num_rows), radii.copy()
+        bounds[lengths == self.k] = distances[np.cumsum(lengths)[lengths == self.k] - 1]
+        fields = [distances, *[block[name].combine_chunks().take(rows) for name in self.payload]]
+        return to_lists(pa.StructArray.from_arrays(fields, ["distance", *self.payload]), lengths), bounds

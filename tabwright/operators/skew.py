@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -32,12 +33,15 @@ class GroupTable:
     def __init__(self, facts: DataFrame, keys: Sequence[str], size: str):
         self._key = F.expr(f"struct({', '.join(map(quoted, keys))})")
         facts = facts.withColumn("_group", self._key).drop(*keys)
-        self._hot = runtime.broadcast_if_small(facts)
-        self.is_broadcast = self._hot is not None
-        if not self.is_broadcast:
+        fetched = runtime.fetch_if_small(facts)
+        self.is_broadcast = fetched is not None
+        if self.is_broadcast:
+            self.total_size = pc.sum(fetched[size]).as_py() or 0
+            self._hot = F.broadcast(facts.sparkSession.createDataFrame(fetched, facts.schema))
+        else:
             self._all = runtime.checkpoint(facts)
-            total = self._all.agg(F.sum(size)).first()[0]
-            self._hot = F.broadcast(runtime.checkpoint(self._all.where(F.col(size) > total / HOT_GROUPS)))
+            self.total_size = self._all.agg(F.sum(size)).first()[0]
+            self._hot = F.broadcast(runtime.checkpoint(self._all.where(F.col(size) > self.total_size / HOT_GROUPS)))
 
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Put its group's facts beside each row. ``how`` is ``inner`` or ``left``."""
@@ -65,7 +69,8 @@ def sliced_cogroup(
     """
     counts = probes.groupBy(*keys).count() if counts is None else counts
     demand = GroupTable(counts.selectExpr(*keys, f"ceil(count / {slice_rows}) AS _slices"), keys, "_slices")
-    tasks = 4 * runtime.parallelism(probes.sparkSession)
+    # Slices are hashed to tasks, so a few of them need more tasks than that to stay apart.
+    tasks = max(min(4 * runtime.parallelism(probes.sparkSession), demand.total_size**2), 1)
     arrow_schema = to_arrow_schema(schema.toNullable())
 
     def grouped(rows: DataFrame, slices: str) -> GroupedData:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tabwright.functions.draws import SEED
 from tabwright.operators.ordering import bucket_offsets, place_tickets, with_shuffled_place, with_tickets
 from tabwright.operators.skew import single_group
-from tabwright.runtime import checkpoint, collect_bounded, local_table, parallelism
+from tabwright.runtime import collect_bounded, local_table, spread
 
 MAX_CLASSES = 10_000
 
@@ -111,9 +111,9 @@ def repeated_folds(df: DataFrame, key: str, label: str, folds: int, repeats: int
 def fold_splits(
     df: DataFrame, key: str, label: str, folds: int, purpose: str = "fold", by: Sequence[str] = (), seed: int = SEED
 ) -> DataFrame:
-    """``stratified_folds``, stored once and spread over all tasks, then expanded by ``expand_folds``."""
+    """``stratified_folds``, stored once, then expanded by ``expand_folds``."""
     folded = stratified_folds(df, key, label, folds, purpose, by, seed)
-    return expand_folds(checkpoint(folded.repartition(parallelism(df.sparkSession), key)), folds)
+    return expand_folds(spread(folded, key, df.count() * folds), folds)
 
 
 def expand_folds(folded: DataFrame, folds: int) -> DataFrame:

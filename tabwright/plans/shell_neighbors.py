@@ -15,7 +15,7 @@ from tabwright.operators.points import Standardized
 from tabwright.operators.voting import WEIGHTINGS, WeightRule, knn_classify, votes_by_rule
 from tabwright.plans import shells
 from tabwright.plans.shells import FEATURES, LABEL, MEASUREMENTS
-from tabwright.runtime import checkpoint, parallelism
+from tabwright.runtime import checkpoint, spread
 from tabwright.sources.sinks import write_model, write_predictions, write_tables
 
 BASELINE = KnnSetting(k=31, p=1.0, weighting="distance")
@@ -36,8 +36,7 @@ def fold_splits(rows: DataFrame, folds: int) -> DataFrame:
 def holdout_split(rows: DataFrame) -> DataFrame:
     """A single split that tests a fifth of every type, rounded up."""
     marked = splits.stratified_holdout(rows, "id", "label", quota_rule=splits.ceiling_quotas)
-    single = marked.drop("class_test_rows").withColumn("split", F.lit(0))
-    return checkpoint(single.repartition(parallelism(rows.sparkSession), "id"))
+    return spread(marked.drop("class_test_rows").withColumn("split", F.lit(0)), "id", rows.count())
 
 
 def write_evaluation(predictions: DataFrame, output: str) -> None:

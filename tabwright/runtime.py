@@ -68,6 +68,11 @@ def task_count(spark: SparkSession, n_rows: int) -> int:
     return max(busy, math.ceil(n_rows / MAX_TASK_ROWS), 1)
 
 
+def spread(df: DataFrame, key: str, n_rows: int) -> DataFrame:
+    """A checkpoint in ``task_count`` partitions, whose layout depends on the keys and not on the input's order."""
+    return checkpoint(df.repartition(task_count(df.sparkSession, n_rows), key).sortWithinPartitions(key))
+
+
 def concurrently(spark: SparkSession, work: Callable, items: Iterable) -> list:
     """Apply ``work`` to the items from several threads, so that their many short jobs share the cluster."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
@@ -90,9 +95,7 @@ def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
-def broadcast_if_small(df: DataFrame) -> DataFrame | None:
-    """The table, computed and marked for broadcast, or None if it is too large for that."""
+def fetch_if_small(df: DataFrame) -> pa.Table | None:
+    """The table's rows if they are few and small enough to broadcast, and otherwise None."""
     head = df.limit(BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > BROADCAST_ROWS or head.nbytes > BROADCAST_BYTES:
-        return None
-    return F.broadcast(df.sparkSession.createDataFrame(head, df.schema))
+    return head if head.num_rows <= BROADCAST_ROWS and head.nbytes <= BROADCAST_BYTES else None

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tabwright.operators import neighbors, oversampling, radius
+from tabwright.operators import cells, oversampling, radius
 from tabwright.operators.geometry import TileSearch
 from tabwright.operators.neighbors import nearest_neighbors, nearest_others
 from tabwright.operators.voting import WEIGHTINGS, knn_classify
@@ -51,8 +51,8 @@ def test_the_search_in_a_task_is_exact(seed, n, dimensions, k, order, scale, lim
 
 @pytest.mark.parametrize(("cell_rows", "max_cells"), [(50_000, 1_000), (100, 1_000), (60, 2)])
 def test_the_join_is_exact_in_one_cell_many_cells_and_overfull_cells(spark, monkeypatch, cell_rows, max_cells):
-    monkeypatch.setattr(neighbors, "CELL_ROWS", cell_rows)
-    monkeypatch.setattr(neighbors, "MAX_CELLS", max_cells)
+    monkeypatch.setattr(cells, "CELL_ROWS", cell_rows)
+    monkeypatch.setattr(cells, "MAX_CELLS", max_cells)
     rng = np.random.default_rng(3)
     known, queries, ids = awkward_points(rng, 1_500), awkward_points(rng, 400), rng.permutation(1_500) * 2**33
     found = nearest_neighbors(points_table(spark, queries), points_table(spark, known, ids), 7, [1, 2, 3]).cache()
@@ -62,7 +62,7 @@ def test_the_join_is_exact_in_one_cell_many_cells_and_overfull_cells(spark, monk
 
 @pytest.mark.parametrize("cell_rows", [50_000, 80])
 def test_rows_meet_only_within_their_group_and_radius(spark, monkeypatch, cell_rows):
-    monkeypatch.setattr(neighbors, "CELL_ROWS", cell_rows)
+    monkeypatch.setattr(cells, "CELL_ROWS", cell_rows)
     vectors = awkward_points(np.random.default_rng(4), 900)
     groups = np.repeat([5, -2, 8, 9], [600, 290, 2, 8])
     points = points_table(spark, vectors, labels=groups)
@@ -74,7 +74,7 @@ def test_rows_meet_only_within_their_group_and_radius(spark, monkeypatch, cell_r
 
 
 def test_a_shorter_reach_keeps_most_true_neighbours(spark, monkeypatch):
-    monkeypatch.setattr(neighbors, "CELL_ROWS", 200)
+    monkeypatch.setattr(cells, "CELL_ROWS", 200)
     vectors = np.random.default_rng(5).normal(size=(3_000, 9))
     found = neighbor_ids(nearest_others(points_table(spark, vectors), 10, reach=0.7))
     exact = brute_force.nearest(vectors, vectors, np.arange(3_000), 11)

@@ -42,4 +42,4 @@ def test_a_hot_group_is_cut_to_its_head_before_the_shuffle(spark, small_tables):
 
 
 def test_a_large_table_is_not_broadcast(spark):
-    assert runtime.broadcast_if_small(spark.range(runtime.BROADCAST_ROWS + 1)) is None
+    assert runtime.fetch_if_small(spark.range(runtime.BROADCAST_ROWS + 1)) is None
