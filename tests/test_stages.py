@@ -84,6 +84,15 @@ def test_fitted_powers_maximise_the_likelihood(spark):
         assert scaled == pytest.approx(brute_force.z_scores(brute_force.yeo_johnson(values, power)))
 
 
+@pytest.mark.parametrize("side", [1, -1])
+def test_a_power_fitted_on_one_side_of_zero_applies_to_the_other(spark, side):
+    train, new = side * np.random.default_rng(3).lognormal(2, 0.5, 200), np.array([-20.0, -1.0, 0.0, 1.0, 20.0])
+    model = YeoJohnsonScaler(inputCols=["x"]).fit(column(spark, train))
+    learned, shaped = (brute_force.yeo_johnson(values, model.learned("power")["x"]) for values in (train, new))
+    expected = (shaped - learned.mean()) / learned.std()
+    assert [x for _, x in rows(model.transform(column(spark, new)))] == pytest.approx(expected)
+
+
 def test_modes_tie_to_the_smallest_within_each_group(spark):
     table = local_table(spark, [(0, "b"), (0, "a"), (0, None), (1, "c"), (1, None), (2, None)], "g int, x string")
     assert rows(ModeImputer(inputCols=["x"]).fit(table).transform(table.where("x IS NULL").select("x"))) == [("a",)] * 3
