@@ -44,27 +44,32 @@ def scan_episodes(marked: DataFrame, order: Sequence[str]) -> DataFrame:
         )
         .withColumn("_closed", F.max(F.expr("IF(ends > 0, _place, NULL)")).over(earlier))
     )
+    # Only runs that were cut have a carry, which makes at most two rows per cut.
+    carried = F.broadcast(_carries(local.where(is_cut)))
+    return local.join(carried, ["run_id", "_span"], "left").selectExpr(
+        *marked.columns,
+        "coalesce(_ends, 0) + coalesce(_carried_ends, 0) AS episode",
+        "_place - 1 + coalesce(-_closed, _carried_steps, 0) AS episode_step",
+        "score - coalesce(_baseline, _carried_baseline, 0) AS reward",
+    )
 
-    before = "OVER (PARTITION BY run_id ORDER BY _span ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    totals = local.where(is_cut).groupBy("run_id", "_span").agg(
+
+def _carries(local: DataFrame) -> DataFrame:
+    """What each span inherits from its run's earlier spans: episodes ended, the baseline, and steps still open."""
+    totals = local.groupBy("run_id", "_span").agg(
         F.expr("count(*) AS steps"),
         F.expr("sum(ends) AS ends"),
         F.expr("max(IF(ends > 0, _place, NULL)) AS closed"),
         F.expr("max_by(baseline, nvl2(baseline, _place, NULL)) AS baseline"),
     )
-    carried = totals.selectExpr("*", f"coalesce(sum(steps) {before}, 0) AS passed").selectExpr(
+    before = "OVER (PARTITION BY run_id ORDER BY _span ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    return totals.selectExpr("*", f"coalesce(sum(steps) {before}, 0) AS passed").selectExpr(
         "run_id",
         "_span",
         f"sum(ends) {before} AS _carried_ends",
         f"last(baseline) IGNORE NULLS {before} AS _carried_baseline",
         f"passed - coalesce(max(passed + closed) {before}, 0) AS _carried_steps",
     )
-    return local.join(F.broadcast(carried), ["run_id", "_span"], "left").selectExpr(
-        *marked.columns,
-        "coalesce(_ends, 0) + coalesce(_carried_ends, 0) AS episode",
-        "_place - 1 + coalesce(-_closed, _carried_steps, 0) AS episode_step",
-        "score - coalesce(_baseline, _carried_baseline, 0) AS reward",
-    )
 
 
 def summarize_episodes(steps: DataFrame) -> DataFrame:

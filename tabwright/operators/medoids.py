@@ -16,6 +16,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tabwright.functions.draws import SEED
+from tabwright.functions.vectors import distances
 from tabwright.operators.blocks import Block, PointBlocks, add, lowest, merge_lowest
 from tabwright.operators.kmeans import assign
 from tabwright.operators.ordering import top_k
@@ -137,64 +138,80 @@ def _rough_median(members: Block, fallback: np.ndarray) -> np.ndarray:
     return point
 
 
+class _Bound(NamedTuple):
+    """A cluster's total distance around an anchor. All fields are sums over members, so blocks add up.
+
+    Moving from the anchor by ``d`` changes the distance to a member at range ``r`` by at least its
+    slope along ``d``, plus the squared part of ``d`` across it over ``2 * (r + |d|)``.
+    """
+
+    cost: float
+    slope: np.ndarray
+    curvature: np.ndarray
+    weight_at_anchor: float
+    pull: float
+
+    @classmethod
+    def of(cls, offsets: np.ndarray, weights: np.ndarray) -> _Bound:
+        lengths = _lengths(offsets)
+        apart, weight_at_anchor = lengths > 0, weights[lengths == 0].sum()
+        weights, lengths, directions = weights[apart], lengths[apart], offsets[apart] / lengths[apart, None]
+        bending, identity = weights / (lengths + CURVATURE_RADII[:, None]), np.eye(offsets.shape[1])
+        curvature = np.array([own.sum() * identity - (directions.T * own) @ directions for own in bending])
+        return cls(weights @ lengths, -weights @ directions, curvature, weight_at_anchor, (weights / lengths).sum())
+
+    def floors(self, offsets: np.ndarray) -> np.ndarray:
+        """A lower bound on the total distance at each of these offsets from the anchor."""
+        lengths = _lengths(offsets)
+        damping = CURVATURE_RADII[:, None] / np.maximum(lengths, CURVATURE_RADII[:, None])
+        bend = (np.einsum("rni,ni->rn", offsets @ self.curvature, offsets) * damping).max(axis=0)
+        return self.cost + offsets @ self.slope + self.weight_at_anchor * lengths + bend / 2
+
+
 @dataclass
 class _Search:
     """The search in one cluster: ``measure`` runs in the tasks and ``advance`` between passes."""
 
     anchor: np.ndarray
     count: int
-    bounds: list = field(default_factory=list)
+    bounds: list[tuple[np.ndarray, _Bound]] = field(default_factory=list)
     costed: list[_Costed] = field(default_factory=list)
     seen: list[int] = field(default_factory=list)
     waiting: list[tuple[int, np.ndarray]] = field(default_factory=list)
 
     @property
     def batch(self) -> int:
+        """How many rows the next shortlist may hold. It doubles while the bounds fail to close."""
         return self.count + min(FIRST_BATCH << len(self.bounds), LARGEST_BATCH)
 
     def measure(self, members: Block) -> tuple[list, list]:
         """Sums for a bound at the anchor and for the waiting rows, and the most promising other rows."""
         offsets = members.vector - self.anchor
-        lengths = _lengths(offsets)
-        apart = lengths > 0
-        weights, reach, directions = members.weight[apart], lengths[apart], offsets[apart] / lengths[apart, None]
-        bending = weights / (reach + CURVATURE_RADII[:, None])
-        curvature = [row.sum() * np.eye(len(self.anchor)) - (directions.T * row) @ directions for row in bending]
-        bound = [weights @ reach, -weights @ directions, members.weight[~apart].sum(), np.array(curvature)]
-        costs = np.array([members.weight @ _lengths(members.vector - vector) for _, vector in self.waiting])
-
-        fresh = ~np.isin(members.id, self.seen)
-        promise = self._floors(members.vector[fresh]) if self.bounds else lengths[fresh]
-        shortlist = lowest(self.batch, promise, members.id[fresh], members.vector[fresh])
-        return [bound, (weights / reach).sum(), costs], shortlist
+        waiting = np.reshape([vector - self.anchor for _, vector in self.waiting], (-1, len(self.anchor)))
+        sums = [list(_Bound.of(offsets, members.weight)), distances(waiting, offsets) @ members.weight]
+        fresh = members.take(~np.isin(members.id, self.seen))
+        if self.bounds:
+            promise = np.max([bound.floors(fresh.vector - anchor) for anchor, bound in self.bounds], axis=0)
+        else:
+            promise = _lengths(offsets)
+        return sums, lowest(self.batch, promise, fresh.id, fresh.vector)
 
     def advance(self, sums: list, shortlist: list) -> bool:
         """Take in a pass, and say whether any row is left that could still be among the best."""
-        (bound, pull, costs), (floors, ids, vectors) = sums, shortlist
+        bound, costs, (floors, ids, vectors) = _Bound(*sums[0]), sums[1], shortlist
         self.costed = _ranked([*self.costed, *[_Costed(cost, *row) for cost, row in zip(costs, self.waiting)]])
         del self.costed[self.count :]
         limit = self.costed[-1].cost * (1 + 100 * COST_TOLERANCE) if len(self.costed) == self.count else np.inf
         self.waiting = list(zip(ids[floors <= limit].tolist(), vectors[floors <= limit]))
         self.seen += [row_id for row_id, _ in self.waiting]
 
-        self.bounds.append((self.anchor, *bound))
-        cost, slope = bound[:2]
-        if self.costed and self.costed[0].cost < cost:
+        self.bounds.append((self.anchor, bound))
+        if self.costed and self.costed[0].cost < bound.cost * (1 - COST_TOLERANCE):
             self.anchor = self.costed[0].vector
-        elif pull:
-            self.anchor = self.anchor - slope / pull
+        elif bound.pull:
+            self.anchor = self.anchor - bound.slope / bound.pull
         return bool(self.waiting)
 
-    def _floors(self, vectors: np.ndarray) -> np.ndarray:
-        floors = np.zeros(len(vectors))
-        for anchor, cost, slope, weight_at_anchor, curvature in self.bounds:
-            offsets = vectors - anchor
-            lengths = _lengths(offsets)
-            damping = CURVATURE_RADII[:, None] / np.maximum(lengths, CURVATURE_RADII[:, None])
-            bend = (np.einsum("rni,ni->rn", offsets @ curvature, offsets) * damping).max(axis=0)
-            floors = np.maximum(floors, cost + offsets @ slope + weight_at_anchor * lengths + bend / 2)
-        return floors
-
 
 def _lengths(offsets: np.ndarray) -> np.ndarray:
     return np.sqrt(np.einsum("ij,ij->i", offsets, offsets))

@@ -26,6 +26,7 @@ from tabwright.sources.tables import read_table
 # The usual clinical range of each measurement: lengths in millimetres, curvatures in dioptres.
 USUAL_RANGES = {"al": (22, 25), "acd": (2.5, 3.6), "wtw": (10.8, 12.8), "k1": (36, 48), "k2": (36, 48)}
 MEASUREMENTS = list(USUAL_RANGES)
+# A core eye has this many eyes within this radius, in z-scores.
 DENSITY_RADIUS = 1.73
 DENSITY_ROWS = 2 * len(MEASUREMENTS)
 

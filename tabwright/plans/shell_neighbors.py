@@ -18,6 +18,7 @@ from tabwright.plans.shells import FEATURES, LABEL, MEASUREMENTS
 from tabwright.runtime import checkpoint, spread
 from tabwright.sources.sinks import write_model, write_predictions, write_tables
 
+# The untuned classifier: 31 Manhattan neighbours, each weighted by its inverse distance.
 BASELINE = KnnSetting(k=31, p=1.0, weighting="distance")
 SHELL_NAMES = {"id": "row_id", "label": LABEL}
 

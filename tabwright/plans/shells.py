@@ -32,6 +32,7 @@ MEASUREMENTS = [
     "shell_weight",
 ]
 LABEL = "shell_type"
+# The ratios that describe a shell's build.
 RATIOS = {
     "bmi": Ratio("whole_weight", "height", power=2),
     "length_dia_ratio": Ratio("shell_length", "diameter"),

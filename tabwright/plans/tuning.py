@@ -26,6 +26,7 @@ from tabwright.sources.tables import read_table
 logger = logging.getLogger(__name__)
 
 WEIGHTED_FEATURES = dict(zip(ANGLES, ["pregnancies", "glucose", "blood_pressure", "bmi", "pedigree", "age"]))
+# The angles, in degrees, that each walk starts from.
 HILL_CLIMB_START = (10, 180, 1, 182, 182, 156)
 ANNEAL_START = (0, 0, 0, 0, 0, 0)
 MAX_BATCHES = 10_000

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,15 +11,21 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tabwright.sources.tables import SCHEMAS
 
-MAX_BATCH_BYTES = 64 << 30
+MIN_DELIVERIES = 3
+DELIVERY_ROWS = 2_000_000_000
 UNTIL_CAUGHT_UP = {"availableNow": True}
 
 Trigger = Mapping[str, object]
 
 
-def read_stream(spark: SparkSession, landing: str, name: str) -> DataFrame:
-    """The Parquet files that land in a folder, oldest first, under the declared schema of the named table."""
-    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(landing)
+def read_stream(spark: SparkSession, landing: str, name: str, max_batch_bytes: int | None = None) -> DataFrame:
+    """The Parquet files that land in a folder, oldest first, under the declared schema of the named table.
+
+    A batch takes all new files unless ``max_batch_bytes`` is set. For a stream that relies on arrival
+    order, set it only if each file's rows arrived after those of all older files.
+    """
+    limit = {"maxBytesPerTrigger": max_batch_bytes} if max_batch_bytes else {}
+    return spark.readStream.schema(SCHEMAS[name]).options(**limit).parquet(landing)
 
 
 def start(writer: DataStreamWriter, folder: str, trigger: Trigger) -> StreamingQuery:
@@ -47,9 +54,9 @@ def replay(
     arrival: str,
     landing: str,
     consumer: Callable[[DataFrame], StreamingQuery],
-    deliveries: int = 3,
 ) -> None:
     """Backfill a stream: land a stored table in arrival order, letting the stream catch up after each delivery."""
+    deliveries = max(math.ceil(table.count() / DELIVERY_ROWS), MIN_DELIVERIES)
     for delivery in time_slices(table, arrival, deliveries):
         delivery.write.mode("append").parquet(landing)
         consumer(read_stream(table.sparkSession, landing, name)).awaitTermination()

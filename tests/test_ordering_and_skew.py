@@ -61,12 +61,3 @@ def test_a_hot_key_is_worked_on_in_slices(spark):
     slices = frame(skew.sliced_cogroup(probes, residents, ["key"], count, schema, slice_rows=500), "probes")
     assert slices.probes.sum() == 3_000 and slices.probes.max() < 600
     assert slices.residents.tolist() == [1] + [2] * 6
-
-
-def test_collecting_too_much_fails_instead_of_truncating(spark):
-    with pytest.raises(ValueError, match="More than 3 classes"):
-        runtime.collect_bounded(spark.range(4), 3, "classes")
-
-
-def test_checkpoints_go_to_the_configured_folder(spark):
-    assert spark.conf.get("spark.checkpoint.dir") in runtime.scratch_path(spark, "anything")

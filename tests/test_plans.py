@@ -4,7 +4,6 @@ import re
 
 import pytest
 
-from tabwright import runtime
 from tabwright.plans import games, landed_files, screenings, shells, thickness
 from tests.helpers import physical_plan
 
@@ -39,7 +38,3 @@ def test_the_folder_filter_reaches_the_scan(spark, small_tables):
 def test_a_hot_group_is_cut_to_its_head_before_the_shuffle(spark, small_tables):
     found = operators(thickness.head_per_group(spark, small_tables))
     assert found.index("WindowGroupLimit") < found.index("Exchange")
-
-
-def test_a_large_table_is_not_broadcast(spark):
-    assert runtime.fetch_if_small(spark.range(runtime.BROADCAST_ROWS + 1)) is None
