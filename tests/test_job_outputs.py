@@ -1,5 +1,7 @@
 """What the preparation jobs write, and the command line that runs them."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.ml import PipelineModel
 
@@ -42,6 +44,11 @@ def test_job_parameters_become_options(spark, small_tables, tmp_path):
     assert "winsorize_approx" in cli.build_parser().format_help()
 
 
+def test_every_job_is_documented():
+    listed = (Path(__file__).parents[1] / "JOBS.md").read_text()
+    assert [name for name in cli.all_jobs() if f"`{name}`" not in listed] == []
+
+
 def test_scans_are_cleaned_from_csv_without_their_patient_columns(spark, small_tables, tmp_path):
     scans = spark.read.parquet(f"{small_tables}/thickness_scans.parquet")
     write_csv(scans.drop("patient_id", "gender", "eye", "age"), str(tmp_path), "in")
