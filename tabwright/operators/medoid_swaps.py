@@ -1,8 +1,8 @@
 """k-medoids by swaps (PAM; Kaufman and Rousseeuw, 1990) in linear passes.
 
-Every row is a candidate in every iteration. All candidates are first scored against a bounded
-weighted sample, and the most promising are then costed exactly against the whole table. Only an
-exactly costed swap is ever made.
+Every row is a candidate. All are first scored against a bounded weighted sample, and the most
+promising are then costed exactly against the whole table. Only an exactly costed swap is ever made.
+Once a shortlist has no good swap left, all rows are scored again.
 """
 
 from __future__ import annotations
