@@ -13,7 +13,7 @@ from tabwright import plans
 from tabwright.session import build_session
 from tabwright.sources.sinks import write_tables
 
-OPTION_TYPES = {"int": int, "float": float, "str | None": str}
+OPTION_TYPES = {"int": int, "float": float, "str": str, "str | None": str}
 
 
 def all_jobs() -> dict[str, Callable]:
@@ -23,13 +23,13 @@ def all_jobs() -> dict[str, Callable]:
     return {job.__name__: job for module in modules for job in getattr(module, "JOBS", ())}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Sequence[Callable] = ()) -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of its plain parameters."""
     parser = argparse.ArgumentParser(prog="tabwright", description="Run a job and write its result as Parquet.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for job in jobs or all_jobs().values():
         summary = job.__doc__.splitlines()[0].replace("%", "%%")
-        command = commands.add_parser(name, help=summary, description=job.__doc__)
+        command = commands.add_parser(job.__name__, help=summary, description=job.__doc__)
         command.set_defaults(job=job)
         command.add_argument("source", help="folder of input tables")
         command.add_argument("output", help="folder for result.parquet and the job's exports and reports")
@@ -40,9 +40,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name."""
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Sequence[Callable] = ()) -> None:
+    """Run the job that the arguments name, out of ``jobs`` or else out of the ``plans`` package."""
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, output = options.pop("job"), options["output"]
     if "output" not in inspect.signature(job).parameters:
         del options["output"]

@@ -47,13 +47,13 @@ def cut_spans(df: DataFrame, order: Sequence[str], key: str | None = None) -> tu
     return F.when(is_cut, span).otherwise(0), is_cut
 
 
-def with_place(df: DataFrame, order: Sequence[str], name: str = "place") -> DataFrame:
-    """Number all rows from 1 along a total order. The table is read four times, so store it first."""
+def with_place(df: DataFrame, order: Sequence[str], name: str = "place", ties: Sequence[Column] = ()) -> DataFrame:
+    """Number all rows from 1 along ``order``, then ``ties``. The table is read four times, so store it first."""
     spans = df.withColumn("_span", cut_spans(df, order)[0])
     sizes = dict(spans.groupBy("_span").count().collect())
     offsets = list(accumulate((sizes.get(span, 0) for span in range(max(sizes, default=0))), initial=0))
     offset = F.from_json(F.lit(json.dumps(offsets)), "array<bigint>")[F.col("_span")]
-    inside = F.row_number().over(Window.partitionBy("_span").orderBy(*order))
+    inside = F.row_number().over(Window.partitionBy("_span").orderBy(*order, *ties))
     return spans.withColumn(name, offset + inside).drop("_span")
 
 

@@ -50,6 +50,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and from its root, so that it means the same in every process."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(location).toString()
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute a table once into the shared folder, where it outlives any executor."""
     shared_folder(df.sparkSession)
