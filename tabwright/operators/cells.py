@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -17,16 +16,21 @@ from tabwright.functions.draws import uniform
 from tabwright.functions.vectors import to_lists, to_matrix
 from tabwright.operators.geometry import Partition, cut_space
 from tabwright.operators.ordering import top_k
-from tabwright.runtime import checkpoint, local_table
+from tabwright.operators.skew import sliced_cogroup
+from tabwright.runtime import checkpoint
 
 CELL_ROWS = 100_000
 MAX_CELLS = 100_000
 SAMPLES_PER_CELL = 32
-BLOCK_KEYS = ["_cell", "_shard"]
+ROUTED_ROWS = 500_000
+BLOCK_KEYS = ["_cell", "_part"]
+# The part of a row in an overfull cell, until that cell's own cuts have been consulted.
+UNROUTED = -1
+INNER_SCHEMA = "_cell long, axes array<long>, cuts array<double>, left array<long>"
 
 
 class CellMap(NamedTuple):
-    """What tasks know of the cells: the cuts of each space, and every cell's box and number of shards."""
+    """What tasks know of the cells: the cuts of each space, and every cell's box and whether it is overfull."""
 
     spaces: np.ndarray
     cuts: Broadcast
@@ -39,15 +43,17 @@ class CellMap(NamedTuple):
             yield batch.append_column("_cell", pa.array(cells))
 
     def visits(self, queries: pa.Table, radii: np.ndarray, order: float) -> pa.ListArray:
-        """For each query, the blocks other than its own whose box lies within its radius."""
-        lower, upper, shards = self.contents.value
+        """For each query, the cells with unsearched blocks whose box lies within its radius.
+
+        ``_searched`` is the query's own part if the cell is its own.
+        """
+        lower, upper, is_overfull = self.contents.value
         points = to_matrix(queries["vector"])
         rows, cells = Partition(*self.cuts.value).within(lower, upper, self._roots(queries), points, radii, order)
-        copies = shards[cells]
-        shard = np.arange(copies.sum()) - np.repeat(np.cumsum(copies) - copies, copies)
-        rows, cells = np.repeat(rows, copies), np.repeat(cells, copies)
-        away = (cells != queries["_cell"].to_numpy()[rows]) | (shard != queries["_shard"].to_numpy()[rows])
-        blocks = pa.StructArray.from_arrays([cells[away], shard[away]], BLOCK_KEYS)
+        is_home = cells == queries["_cell"].to_numpy()[rows]
+        parts = [np.where(is_overfull[cells], UNROUTED, 0), np.where(is_home, queries["_part"].to_numpy()[rows], -1)]
+        away = ~is_home | is_overfull[cells]
+        blocks = pa.StructArray.from_arrays([cells, *parts], [*BLOCK_KEYS, "_searched"]).filter(away)
         return to_lists(blocks, np.bincount(rows[away], minlength=queries.num_rows))
 
     def _roots(self, rows: pa.Table | pa.RecordBatch) -> np.ndarray:
@@ -58,7 +64,8 @@ class Cells:
     """Rows of ``_space``, ``id`` and ``vector`` in cells of about ``CELL_ROWS``, for a search of k neighbours.
 
     The cuts come from a sample of bounded size. A cell that still gets too many rows, as all do
-    beyond ``MAX_CELLS``, is dealt into shards, and a query that needs the cell visits every shard.
+    beyond ``MAX_CELLS``, is cut again by a task. Those inner cuts stay in a table, and rows go to
+    them to learn their ``_part``. So a query visits as few blocks in a huge table as in a small one.
     """
 
     def __init__(self, known: DataFrame, k: int, spaces: list[int], n_rows: int):
@@ -72,34 +79,77 @@ class Cells:
         partition, _ = cut_space(points, roots, SAMPLES_PER_CELL)
         self.map = CellMap(np.array(spaces), spark.sparkContext.broadcast(tuple(partition)))
 
-        if len(distinct) < sample.num_rows:
-            # A row that was sampled twice has thousands of copies, and only the first k can be neighbours.
+        if len(distinct) < sample.num_rows or n_rows > MAX_CELLS * CELL_ROWS:
+            # Of a row with thousands of copies, which a thin sample can miss, only the first k can be neighbours.
             known = top_k(known, k, ["id"], ["_space", "vector"], "_copy").drop("_copy")
         located = self._locate(known)
-        lower, upper, shards = _measure_cells(located, partition, points.shape[1])
-        self.map = self.map._replace(contents=spark.sparkContext.broadcast((lower, upper, shards)))
-        self._shards = F.broadcast(local_table(spark, enumerate(shards.tolist()), "_cell long, _shards long"))
-        self.known = self._deal(located)
+        lower, upper, is_overfull = _measure_cells(located, partition, points.shape[1])
+        self.map = self.map._replace(contents=spark.sparkContext.broadcast((lower, upper, is_overfull)))
+        self._overfull = F.broadcast(spark.createDataFrame(pa.table({"_cell": np.flatnonzero(is_overfull)})))
+        self._inner = self._cut_overfull(located) if is_overfull.any() else None
+        self.known = self._with_parts(located)
 
     def settle(self, queries: DataFrame) -> DataFrame:
-        """The queries with the ``_cell`` and ``_shard`` that they search first."""
-        return self._deal(self._locate(queries))
+        """The queries with the ``_cell`` and ``_part`` that they search first."""
+        return self._with_parts(self._locate(queries))
+
+    def route(self, visitors: DataFrame, reach: float) -> DataFrame:
+        """Turn each visit to an overfull cell into visits to its parts within ``reach`` times the ``_radius``."""
+        contents = self.map.contents
+
+        def expand(rows: pa.Table, inner: pa.Table) -> pa.Table:
+            partition, orders, found = _partition_of(inner), rows["p"].to_numpy(), [rows[:0]]
+            for order in np.unique(orders):
+                own = rows.filter(orders == order)
+                box = partition.regions(*[corners[own["_cell"][0].as_py()] for corners in contents.value[:2]])
+                roots, radii = np.zeros(len(own), dtype=int), own["_radius"].to_numpy() * reach
+                visitor, parts = partition.within(*box, roots, to_matrix(own["vector"]), radii, order)
+                found.append(own.take(visitor).set_column(own.column_names.index("_part"), "_part", pa.array(parts)))
+            return pa.concat_tables(found, promote_options="default")
+
+        if self._inner is None:
+            return visitors
+        unrouted = F.col("_part") == UNROUTED
+        routed = sliced_cogroup(visitors.where(unrouted), self._inner, ["_cell"], expand, visitors.schema, CELL_ROWS)
+        return visitors.where(~unrouted).unionByName(checkpoint(routed.where("_part != _searched")))
 
     def _locate(self, rows: DataFrame) -> DataFrame:
         cell_map, schema = self.map, StructType([*rows.schema]).add("_cell", "long")
         return checkpoint(rows.mapInArrow(lambda batches: cell_map.locate(batches), schema))
 
-    def _deal(self, located: DataFrame) -> DataFrame:
-        dealt = located.join(self._shards, "_cell")
-        return dealt.withColumn("_shard", F.expr("pmod(xxhash64('shard', id), _shards)")).drop("_shards")
+    def _cut_overfull(self, located: DataFrame) -> DataFrame:
+        def cut(sample: pa.Table) -> pa.Table:
+            points = np.unique(to_matrix(sample["vector"]), axis=0)
+            partition, _ = cut_space(points, [np.arange(len(points))], SAMPLES_PER_CELL)
+            return pa.table({"_cell": sample["_cell"][:1]} | {name: [own] for name, own in partition._asdict().items()})
+
+        drawn = located.where(uniform("_space", "id", purpose="parts") < SAMPLES_PER_CELL / CELL_ROWS)
+        sample = drawn.join(self._overfull, "_cell").select("_cell", "vector")
+        return checkpoint(sample.groupBy("_cell").applyInArrow(cut, INNER_SCHEMA))
+
+    def _with_parts(self, located: DataFrame) -> DataFrame:
+        def place(rows: pa.Table, inner: pa.Table) -> pa.Table:
+            parts = _partition_of(inner).locate(np.zeros(len(rows), dtype=int), to_matrix(rows["vector"]))
+            return rows.append_column("_part", pa.array(parts))
+
+        whole = located.withColumn("_part", F.expr("explode(array(0L))"))
+        if self._inner is None:
+            return whole
+        crowded = located.join(self._overfull, "_cell")
+        placed = sliced_cogroup(crowded, self._inner, ["_cell"], place, whole.schema, ROUTED_ROWS)
+        return checkpoint(whole.join(self._overfull, "_cell", "left_anti").unionByName(placed))
+
+
+def _partition_of(inner: pa.Table) -> Partition:
+    return Partition(*[inner[name][0].values.to_numpy() for name in Partition._fields])
 
 
 def _measure_cells(located: DataFrame, partition: Partition, dimensions: int) -> tuple[np.ndarray, ...]:
-    """The corners of every node's bounding box, and the number of shards that each cell needs."""
+    """The corners of every node's bounding box, and whether each is a cell with too many rows for a block."""
     lower = np.full((len(partition.left), dimensions), np.inf)
-    upper, shards = -lower, np.ones(len(lower), dtype=np.int64)
+    upper, is_overfull = -lower, np.zeros(len(lower), dtype=bool)
     corners = [F.array(*[end(F.expr(f"vector[{axis}]")) for axis in range(dimensions)]) for end in (F.min, F.max)]
     for cell, count, least, most in located.groupBy("_cell").agg(F.count("*"), *corners).collect():
-        lower[cell], upper[cell], shards[cell] = least, most, math.ceil(count / (2 * CELL_ROWS))
+        lower[cell], upper[cell], is_overfull[cell] = least, most, count > 2 * CELL_ROWS
     partition.enclose(lower, upper)
-    return lower, upper, shards
+    return lower, upper, is_overfull

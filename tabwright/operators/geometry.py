@@ -38,6 +38,15 @@ class Partition(NamedTuple):
             children = slice(self.left[node], self.left[node] + 2)
             lower[node], upper[node] = lower[children].min(axis=0), upper[children].max(axis=0)
 
+    def regions(self, least: np.ndarray, most: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The corners of every node's share of the box around a single root."""
+        lower, upper = (np.tile(corner, (len(self.left), 1)) for corner in (least, most))
+        for node in np.flatnonzero(self.left >= 0):
+            children, axis = [self.left[node], self.left[node] + 1], self.axes[node]
+            lower[children], upper[children] = lower[node], upper[node]
+            upper[children[0], axis] = lower[children[1], axis] = self.cuts[node]
+        return lower, upper
+
     def within(
         self,
         lower: np.ndarray,

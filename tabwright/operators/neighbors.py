@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
+from tabwright.functions.draws import uniform
 from tabwright.functions.vectors import to_lists, to_matrix
 from tabwright.operators import cells
 from tabwright.operators.geometry import TileSearch
@@ -30,7 +31,11 @@ MIN_SLICE_ROWS = 200
 MAX_SLICE_ROWS = 100_000
 NEIGHBORS_PER_TASK = 4_000_000
 MAX_SPACES = 100_000
-ROUTING_SCHEMA = "vector array<double>, _radius double, _visits array<struct<_cell: long, _shard: long>>"
+VISIT = "struct<_cell: long, _part: long, _searched: long>"
+ROUTING_SCHEMA = f"vector array<double>, _radius double, _visits array<{VISIT}>"
+RECALL_PROBES = 1_000
+REACHES = (0.5, 0.7, 0.85)
+STANDARD_ERRORS = 4
 
 
 def nearest_neighbors(
@@ -41,6 +46,7 @@ def nearest_neighbors(
     by: str | None = None,
     radius: float = math.inf,
     reach: float = 1.0,
+    layout: cells.Cells | None = None,
 ) -> DataFrame:
     """For each query and Minkowski order ``p``, the array of its ``k`` nearest known rows.
 
@@ -50,7 +56,8 @@ def nearest_neighbors(
 
     ``by`` names an integer column of both tables; rows only meet within the same value of it, which
     lets one join serve many folds. Rows beyond ``radius`` are no neighbours. A ``reach`` below 1
-    makes the join approximate: only boxes within that share of the bound are searched.
+    makes the join approximate: only boxes within that share of the bound are searched. A ``layout``
+    from ``lay_out`` saves cutting the same known rows again for every table of queries.
     """
     space = F.col(by) if by else single_group()
     payload = ["id", *[name for name in known.columns if name not in ("id", "vector", by)]]
@@ -59,15 +66,18 @@ def nearest_neighbors(
     schema = StructType([*queries.select(*carried).schema]).add("p", "double").add("neighbors", ArrayType(neighbor))
     queries, known = queries.withColumn("_space", space), known.select(*payload, "vector", space.alias("_space"))
 
-    sides = known.selectExpr("_space", "1 AS side").unionByName(queries.selectExpr("_space", "0 AS side"))
+    sides = queries.selectExpr("_space", "0 AS side")
+    if layout is None:
+        sides = sides.unionByName(known.selectExpr("_space", "1 AS side"))
     census = sides.groupBy("_space").agg(F.sum("side").alias("known"), F.expr("count(*) - sum(side) AS queries"))
     spaces = sorted(collect_bounded(census, MAX_SPACES, "separate neighbour searches"))
     per_core = sum(row.queries for row in spaces) / queries.sparkSession.sparkContext.defaultParallelism
     slice_rows = max(min(math.ceil(per_core), MAX_SLICE_ROWS, NEIGHBORS_PER_TASK // (k * len(orders))), MIN_SLICE_ROWS)
 
     search = _Search(k, orders, radius, reach, payload)
-    if any(row.known > cells.CELL_ROWS for row in spaces):
+    if layout is None and any(row.known > cells.CELL_ROWS for row in spaces):
         layout = cells.Cells(known, k, [row["_space"] for row in spaces], sum(row.known for row in spaces))
+    if layout is not None:
         return _join_across_cells(queries, layout, search, schema, slice_rows)
     # Each space is a single cell, so no query has another to visit.
     asked = [(row["_space"], row.queries) for row in spaces if row.queries]
@@ -81,6 +91,33 @@ def nearest_others(points: DataFrame, k: int, known: DataFrame | None = None, **
     return found.withColumn("neighbors", F.expr(f"slice(filter(neighbors, other -> other.id != id), 1, {k})"))
 
 
+def lay_out(known: DataFrame, k: int) -> cells.Cells | None:
+    """The known rows cut into cells for searches of up to ``k`` neighbours, or None if one cell holds them all."""
+    n_rows = known.count()
+    return cells.Cells(known.withColumn("_space", single_group()), k, [0], n_rows) if n_rows > cells.CELL_ROWS else None
+
+
+def approximate_others(points: DataFrame, k: int, recall: float) -> DataFrame:
+    """``nearest_others`` with the shortest reach that is shown to find the share ``recall`` of true neighbours.
+
+    About ``RECALL_PROBES`` random rows are searched exactly and then with one reach after another, until their
+    recall is ``STANDARD_ERRORS`` standard errors above the target. If none does, the join is exact.
+    """
+    layout = lay_out(points, k + 1)
+    probes = checkpoint(points.where(uniform("id", purpose="recall") * points.count() < RECALL_PROBES))
+    exact = nearest_others(probes, k, points, layout=layout)
+    exact = checkpoint(exact.selectExpr("id", "array_max(neighbors.distance) AS farthest"))
+    hits = "try_divide(size(filter(neighbors, other -> other.distance <= farthest)), size(neighbors))"
+
+    def suffices(reach: float) -> bool:
+        found = nearest_others(probes, k, points, reach=reach, layout=layout).join(exact, "id")
+        error = f"sqrt(try_divide(variance({hits}), count(*)))"
+        [least] = found.selectExpr(f"avg({hits}) - {STANDARD_ERRORS} * {error}").first()
+        return least is not None and least >= recall
+
+    return nearest_others(points, k, reach=next(filter(suffices, REACHES), 1.0), layout=layout)
+
+
 def neighbor_pairs(found: DataFrame) -> DataFrame:
     """The result of a neighbour join as edges: ``id``, ``place`` from 1, ``neighbor_id`` and ``distance``."""
     edges = found.select("id", F.posexplode("neighbors").alias("slot", "neighbor"))
@@ -96,6 +133,7 @@ def _join_across_cells(
     at_home = checkpoint(at_home.withColumn("_query", F.monotonically_increasing_id()))
 
     visitors = at_home.select(F.col("_query").alias("id"), "vector", "p", "_radius", F.inline("_visits"))
+    visitors = layout.route(visitors, search.reach)
     away_schema = StructType([visitors.schema["id"], schema["neighbors"]])
     away = sliced_cogroup(visitors, layout.known, keys, search.on_visit, away_schema, slice_rows)
     found = top_k(away.selectExpr("id AS _query", "explode(neighbors) AS one"), search.k, ["one"], ["_query"])

@@ -6,9 +6,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tabwright.operators import cells, oversampling, radius
+from tabwright.operators import cells, neighbors, oversampling, radius
 from tabwright.operators.geometry import TileSearch
-from tabwright.operators.neighbors import nearest_neighbors, nearest_others
+from tabwright.operators.neighbors import approximate_others, lay_out, nearest_neighbors, nearest_others
 from tabwright.operators.voting import WEIGHTINGS, knn_classify
 from tabwright.runtime import local_table
 from tests import brute_force
@@ -82,6 +82,29 @@ def test_a_shorter_reach_keeps_most_true_neighbours(spark, monkeypatch):
     assert 0.95 < np.mean([len(set(own) & set(true)) / 10 for own, true in zip(found, exact)]) < 1
 
 
+@pytest.mark.parametrize("recall", [0.9, 0.999])
+def test_the_reach_grows_until_the_recall_is_met(spark, monkeypatch, recall):
+    monkeypatch.setattr(neighbors, "REACHES", (0.01, 0.5))
+    vectors = np.random.default_rng(9).normal(size=(5_000, 9))
+    found = neighbor_ids(approximate_others(points_table(spark, vectors), 10, recall))
+    exact = brute_force.nearest(vectors[:1_000], vectors, np.arange(5_000), 11)
+    assert np.mean([len(set(own) & set(true)) / 10 for own, true in zip(found, exact)]) >= recall
+
+
+def test_a_query_visits_as_few_blocks_of_overfull_cells_when_the_table_grows(spark, monkeypatch):
+    monkeypatch.setattr(cells, "CELL_ROWS", 100)
+    monkeypatch.setattr(cells, "MAX_CELLS", 2)
+    visits, route = [], cells.Cells.route
+    monkeypatch.setattr(cells.Cells, "route", lambda *given: visits.append(route(*given)) or visits[-1])
+    rng = np.random.default_rng(10)
+    for n_rows in (2_000, 16_000):
+        vectors, queries = rng.random((n_rows, 2)), rng.random((300, 2))
+        known = points_table(spark, vectors)
+        found = nearest_neighbors(points_table(spark, queries), known, 5, layout=lay_out(known, 5))
+        assert neighbor_ids(found) == brute_force.nearest(queries, vectors, np.arange(n_rows), 5)
+        assert visits[-1].count() < len(queries)
+
+
 @pytest.mark.parametrize(("dimensions", "reach"), [(2, 0.3), (7, 1.0), (3, 0.0)])
 def test_the_radius_join_misses_no_pair(spark, monkeypatch, dimensions, reach):
     monkeypatch.setattr(radius, "SLICE_ROWS", 20)
