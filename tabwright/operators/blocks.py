@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.draws import uniform_of_ids
 from tabwright.functions.vectors import to_matrix
-from tabwright.runtime import task_count
+from tabwright.runtime import checkpoint, task_count
 
 MERGE_FAN_IN = 64
 
@@ -85,6 +85,17 @@ class PointBlocks:
         results = [pickle.loads(row.packed) for row in partials.collect()]
         return functools.reduce(combine, results) if results else None
 
+    def update(self, change: Callable[[Block], Block]) -> None:
+        """One pass that replaces every block, keeping the new ones in the shared folder."""
+
+        def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for packed in (packed for batch in batches for packed in batch["packed"]):
+                changed = change(Block(*pickle.loads(packed.as_buffer())))
+                yield pa.record_batch({"packed": [pickle.dumps(list(changed))]})
+
+        earlier, self._packed = self._packed, checkpoint(self._packed.mapInArrow(rewrite, "packed binary"))
+        earlier.unpersist()
+
     def sample(self, size: int, importance: Callable[[Block], np.ndarray], seed: int) -> tuple[Block, np.ndarray]:
         """At most ``size`` points and the chance that each had, which grows with weight times importance.
 

@@ -5,11 +5,12 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from fractions import Fraction
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabwright.functions.draws import SEED
+from tabwright.functions.draws import SEED, uniform
 from tabwright.operators.ordering import bucket_offsets, place_tickets, with_shuffled_place, with_tickets
 from tabwright.operators.skew import single_group
 from tabwright.runtime import collect_bounded, local_table, spread
@@ -50,6 +51,24 @@ def ceiling_quotas(sizes: dict, share: Fraction) -> dict:
     return {name: math.ceil(size * share) for name, size in sizes.items()}
 
 
+def stratified_sample(train: DataFrame, max_rows: int, seed: int = SEED) -> DataFrame:
+    """Of each ``split``, up to ``max_rows`` rows drawn by ``id`` in the proportions of ``label``.
+
+    A class too small for a share of its own still gets one row. Only rows that drew low enough to
+    have a chance are shuffled, so the work after the scan does not grow with the table.
+    """
+    (classes, sizes), wanted = split_class_sizes(train), []
+    for split, counts in sizes.items():
+        present = {name: size for name, size in zip(classes, counts) if size}
+        for name, quota in proportional_quotas(present, min(Fraction(max_rows, sum(counts)), 1)).items():
+            wanted.append((split, name, max(quota, 1), (quota + 8 * math.sqrt(quota) + 50) / present[name]))
+    schema = train.selectExpr("split", "label", "0L AS _quota", "0D AS _chance").schema.toNullable()
+    drawn = train.withColumn("_draw", uniform("id", purpose="training", seed=seed))
+    hopeful = drawn.join(F.broadcast(local_table(train.sparkSession, wanted, schema)), ["split", "label"])
+    place = F.row_number().over(Window.partitionBy("split", "label").orderBy("_draw", "id"))
+    return hopeful.where("_draw < _chance").withColumn("_place", place).where("_place <= _quota").select(*train.columns)
+
+
 def stratified_holdout(
     df: DataFrame,
     key: str,
@@ -116,6 +135,14 @@ def fold_splits(
     return expand_folds(spread(folded, key, df.count() * folds), folds)
 
 
+def repeated_fold_splits(df: DataFrame, key: str, label: str, folds: int, repeats: int, seed: int = SEED) -> DataFrame:
+    """``fold_splits``, followed by as many further splits for each repeat, from a shuffle of its own."""
+    purposes = ["fold", *[f"fold {repeat}" for repeat in range(1, repeats)]]
+    dealt = [fold_splits(df, key, label, folds, purpose, seed=seed) for purpose in purposes]
+    numbered = [own.withColumn("split", F.col("split") + repeat * folds) for repeat, own in enumerate(dealt)]
+    return reduce(DataFrame.union, numbered)
+
+
 def expand_folds(folded: DataFrame, folds: int) -> DataFrame:
     """A copy of the table per fold, numbered by ``split``, in which that fold's rows have ``is_test``.
 

@@ -8,15 +8,17 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.vectors import vector_of
 from tabwright.operators import knn_search, metrics, splits
+from tabwright.operators.boosting import BoostedModel
 from tabwright.operators.cleaning import drop_null_rows
+from tabwright.operators.knn_model import KnnModel
 from tabwright.operators.knn_search import KnnGrid, KnnSetting
 from tabwright.operators.neighbors import nearest_neighbors, neighbor_pairs
 from tabwright.operators.points import Standardized
 from tabwright.operators.voting import WEIGHTINGS, WeightRule, knn_classify, votes_by_rule
 from tabwright.plans import shells
 from tabwright.plans.shells import FEATURES, LABEL, MEASUREMENTS
-from tabwright.runtime import checkpoint, spread
-from tabwright.sources.sinks import write_model, write_predictions, write_tables
+from tabwright.runtime import checkpoint, scratch_path, spread
+from tabwright.sources.sinks import write_predictions, write_tables
 
 # The untuned classifier: 31 Manhattan neighbours, each weighted by its inverse distance.
 BASELINE = KnnSetting(k=31, p=1.0, weighting="distance")
@@ -29,9 +31,9 @@ def feature_rows(spark: SparkSession, source: str) -> DataFrame:
     return derived.selectExpr("row_id AS id", f"{LABEL} AS label", *FEATURES.all)
 
 
-def fold_splits(rows: DataFrame, folds: int) -> DataFrame:
-    """One split per stratified fold."""
-    return splits.fold_splits(rows, "id", "label", folds)
+def fold_splits(rows: DataFrame, folds: int, repeats: int = 1) -> DataFrame:
+    """One split per stratified fold of each repeat."""
+    return splits.repeated_fold_splits(rows, "id", "label", folds, repeats)
 
 
 def holdout_split(rows: DataFrame) -> DataFrame:
@@ -58,6 +60,24 @@ def split_scores(predictions: DataFrame) -> DataFrame:
     return scores.withColumnRenamed("n_rows", "n_test")
 
 
+def fit_knn(spark: SparkSession, source: str, setting: KnnSetting) -> KnnModel:
+    """A neighbour classifier with its preparation, fitted on all usable labelled shells."""
+    return KnnModel.fit(shells.read_shells(spark, source), "row_id", LABEL, shells.feature_stages(), FEATURES, setting)
+
+
+def submit(model: KnnModel | BoostedModel, requests: DataFrame, output: str | None) -> DataFrame:
+    """Save a model and score every request with the saved copy. An unusable request gets null."""
+    spark = requests.sparkSession
+    path = f"{output}/model" if output else scratch_path(spark, "model")
+    model.save(path)
+    predictions = model.load(spark, path).predict(requests, "request_id")
+    scored = requests.select("request_id").join(predictions, "request_id", "left")
+    if output:
+        scored = checkpoint(scored)
+        write_predictions(scored, output, ["request_id"])
+    return scored
+
+
 def knn_join(spark: SparkSession, source: str, k: int = 10) -> DataFrame:
     """Find exactly the k known shells most like each request, by z-scored measurements."""
     known = Standardized(drop_null_rows(shells.read_shells(spark, source), MEASUREMENTS), "row_id", MEASUREMENTS)
@@ -103,25 +123,28 @@ def knn_cross_validate(spark: SparkSession, source: str, folds: int = 10) -> Dat
 def knn_grid_search(spark: SparkSession, source: str, output: str | None = None, folds: int = 5) -> DataFrame:
     """Score 600 settings of k, distance order and weighting by cross-validated macro-F1, and mark the best.
 
-    ``output`` gets the best refitted on all rows: its setting, its preparation and its known rows.
+    ``output`` gets the best refitted on all rows, as a ``KnnModel``, and its setting.
     """
     rows = feature_rows(spark, source).withColumn("study", F.lit(0))
     scores = checkpoint(knn_search.score_grid(rows, FEATURES, KnnGrid(), folds, "fold"))
     best, setting = knn_search.best_settings(scores), ["k", "p", "weighting"]
-    if output:
-        train = shells.labelled_shells(spark, source)
-        model = Pipeline(stages=shells.scaled_feature_stages()).fit(train)
-        write_model(model, output)
-        known = model.transform(train).select("row_id", LABEL, *FEATURES.all)
-        write_tables(output, best_setting=best.select(*setting, "mean_f1"), known_rows=known)
+    if output and (winner := best.first()):
+        fit_knn(spark, source, KnnSetting.from_row(winner)).save(f"{output}/model")
+        write_tables(output, best_setting=best.select(*setting, "mean_f1"))
     is_best = F.struct(*setting) == best.select(F.struct(*setting)).scalar()
     return scores.select(*setting, "mean_f1", is_best.alias("is_best"))
 
 
-def knn_nested_cv(spark: SparkSession, source: str, folds: int = 5) -> DataFrame:
-    """Estimate the tuned classifier without selection bias, by repeating the search inside each outer fold."""
-    outer = fold_splits(feature_rows(spark, source), folds)
-    scores = split_scores(knn_search.search_and_predict(outer, folds, FEATURES, KnnGrid(), folds))
+def knn_nested_cv(
+    spark: SparkSession, source: str, outer_folds: int = 5, inner_folds: int = 5, repeats: int = 1
+) -> DataFrame:
+    """Estimate the tuned classifier without selection bias, by repeating the search inside each outer fold.
+
+    Each repeat deals new outer folds, which are numbered on from those before.
+    """
+    outer = fold_splits(feature_rows(spark, source), outer_folds, repeats)
+    predictions = knn_search.search_and_predict(outer, outer_folds * repeats, FEATURES, KnnGrid(), inner_folds)
+    scores = split_scores(predictions)
     columns = ["split AS outer_fold", "k", "p", "weighting", "cv_f1 AS inner_f1", "n_test", "macro_f1"]
     return metrics.with_fold_spread(scores.selectExpr(*columns, "balanced_accuracy"))
 
@@ -140,6 +163,22 @@ def knn_full_search(
     return predictions.drop("split").withColumnsRenamed(SHELL_NAMES)
 
 
+def shell_tuned_knn_submit(
+    spark: SparkSession, source: str, output: str | None = None, folds: int = 10, grid: KnnGrid = knn_search.FULL_GRID
+) -> DataFrame:
+    """Search all 10,800 settings on the labelled shells, and type every request with the saved winner.
+
+    ``output`` gets the model, for ``KnnModel.load``, and the predictions as JSON.
+    """
+    rows, requests = feature_rows(spark, source).withColumn("study", F.lit(0)), shells.read_requests(spark, source)
+    best = knn_search.best_settings(knn_search.score_grid(rows, FEATURES, grid, folds, "fold"))
+    best = best.drop("study").withColumnRenamed("mean_f1", "cv_f1")
+    if (winner := best.first()) is None:
+        raise ValueError(f"Too few usable shells have a {LABEL} to tune on")
+    scored = submit(fit_knn(spark, source, KnnSetting.from_row(winner)), requests, output)
+    return scored.withColumns({field.name: F.lit(winner[field.name]).cast(field.dataType) for field in best.schema})
+
+
 JOBS = (
     knn_join,
     shell_knn_submit,
@@ -148,4 +187,5 @@ JOBS = (
     knn_grid_search,
     knn_nested_cv,
     knn_full_search,
+    shell_tuned_knn_submit,
 )

@@ -3,15 +3,16 @@
 import numpy as np
 import pytest
 
-from tabwright.operators import forest_growth, trees
-from tabwright.operators.boosting import boosted_predictions
+from tabwright.operators import boosting, forests, trees
+from tabwright.operators.boosting import Boosting, boosted_predictions
 from tabwright.operators.encoding import FeatureAssembler
 from tabwright.operators.forests import Forest, draw_settings, forest_predictions
 from tabwright.operators.logistic import fit_logistic
+from tabwright.operators.splits import stratified_sample
 from tabwright.operators.trees import ForestSetting
 from tabwright.runtime import local_table
 from tests import brute_force
-from tests.helpers import frame
+from tests.helpers import frame, physical_plan, rows
 
 
 @pytest.fixture(scope="module")
@@ -32,7 +33,7 @@ def test_the_best_cut_has_the_largest_gini_gain_and_respects_the_leaf_size():
     rng = np.random.default_rng(2)
     bins = rng.integers(32, size=(60, 4), dtype=np.int8)
     labels, weights = rng.integers(3, size=60), rng.random(60) + 0.5
-    nodes = trees.grow(bins, labels, weights[None], 3, ForestSetting(1, min_leaf=7, max_features="all"), 0, rng)
+    nodes = trees.grow(bins, labels, weights[None], 3, ForestSetting(1, min_leaf=7, max_features="all"), rng)
 
     def impurity(side):
         mass = np.bincount(labels[side], weights[side])
@@ -44,12 +45,27 @@ def test_the_best_cut_has_the_largest_gini_gain_and_respects_the_leaf_size():
     assert nodes.size.min() >= 7 and nodes.size[nodes.left < 0].sum() == 60
 
 
-@pytest.mark.parametrize("task_rows", [200_000, 300])
-def test_forests_learn_in_tasks_and_across_the_cluster(rings, monkeypatch, task_rows):
-    monkeypatch.setattr(forest_growth, "TASK_ROWS", task_rows)
+def test_trees_of_unequal_gain_count_the_same_in_the_importances():
+    bins, labels = np.array([[0, 0], [9, 0], [0, 9]], dtype=np.int8), np.array([0, 1, 1])
+    weights = np.array([[100.0, 100, 0], [1, 0, 1]])
+    nodes = trees.grow(bins, labels, weights, 2, ForestSetting(2, max_features="all"), np.random.default_rng(1))
+    assert nodes.gain[:2] == pytest.approx([100, 1]) and nodes.importances(2) == pytest.approx([1, 1])
+
+
+def test_the_training_sample_is_stratified_bounded_and_repeatable(rings):
+    sample = stratified_sample(rings, 240)
+    whole, drawn = (frame(own, "id").groupby(["split", "label"]).size() for own in (rings, sample))
+    assert drawn.groupby("split").sum().tolist() == [240, 240] and (drawn - whole / 10).abs().max() < 1
+    assert rows(sample) == rows(stratified_sample(rings.repartition(5), 240))
+    assert rows(stratified_sample(rings, 2_400)) == rows(rings)
+
+
+@pytest.mark.parametrize(("training_rows", "chunk_bytes"), [(200_000, 1 << 26), (1_200, 30_000)])
+def test_forests_score_every_row_from_all_or_some_training_rows(rings, monkeypatch, training_rows, chunk_bytes):
+    monkeypatch.setattr(forests, "CHUNK_BYTES", chunk_bytes)
     full = ForestSetting(12, max_features="all")
     settings = [full, full._replace(trees=3, max_depth=1), full._replace(trees=2, min_split=9_999)]
-    found = frame(forest_predictions(rings, settings), "setting", "split", "id")
+    found = frame(forest_predictions(rings, settings, training_rows), "setting", "split", "id")
     assert found.groupby(["setting", "split"]).size().tolist() == [600] * 6
     deep, stumps, _ = (found.label == found.prediction).groupby(found.setting).mean()
     assert deep > 0.93 and stumps < 0.8
@@ -63,9 +79,12 @@ def test_drawn_settings_stay_in_their_ranges():
     assert all(100 <= own.trees <= 999 and 2 <= own.min_split <= 19 and 1 <= own.min_leaf <= 19 for own in settings)
 
 
-def test_boosting_learns_the_rings(rings):
-    found = frame(boosted_predictions(rings, iterations=25, rate=0.3), "split", "id")
+def test_boosting_learns_the_rings_and_stored_margins_change_nothing(rings, monkeypatch):
+    found = frame(boosted_predictions(rings, Boosting(iterations=25, rate=0.3)), "split", "id")
     assert len(found) == 1_200 and (found.label == found.prediction).mean() > 0.92
+    monkeypatch.setattr(boosting, "REFRESH_TREES", 99)
+    unstored = frame(boosted_predictions(rings, Boosting(iterations=25, rate=0.3)), "split", "id")
+    assert (found.prediction == unstored.prediction).mean() > 0.99
 
 
 def test_the_regression_reaches_the_balanced_optimum(rings):
@@ -78,13 +97,14 @@ def test_the_regression_reaches_the_balanced_optimum(rings):
     assert np.stack(found.chances) == pytest.approx(expected, abs=1e-3)
 
 
-@pytest.mark.parametrize("task_rows", [200_000, 800])
-def test_a_saved_forest_predicts_the_callers_labels(spark, rings, tmp_path, monkeypatch, task_rows):
-    monkeypatch.setattr(forest_growth, "TASK_ROWS", task_rows)
+def test_a_saved_forest_predicts_the_callers_labels_without_copying_rows(spark, rings, tmp_path, monkeypatch):
     train, test = rings.where("split = 0 AND NOT is_test"), rings.where("split = 0 AND is_test")
     stages = [FeatureAssembler(inputCols=["vector"])]
     forest = Forest.fit(train, "id", "label", stages, ForestSetting(10, min_leaf=3, max_features="all"))
     forest.save(str(tmp_path))
+    plan = physical_plan(forest.predict(test, "id"))
+    assert "Exchange" not in plan and "sequence(" not in plan
+    monkeypatch.setattr(forests, "CHUNK_BYTES", 8_000)
     found = frame(Forest.load(spark, str(tmp_path)).predict(test, "id"), "id")
     assert found.equals(frame(forest.predict(test, "id"), "id"))
     assert (found.prediction == frame(test, "id").label).mean() > 0.93

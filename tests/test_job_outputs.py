@@ -25,7 +25,7 @@ WRITTEN = {
     "insulin_by_age": "insulin_by_age",
     "robust_scale": "model",
     "one_hot_learned": "model",
-    "knn_grid_search": "model best_setting known_rows",
+    "knn_grid_search": "model best_setting",
     "shell_ratio_prepare": "shell_ratios maxima_before maxima_after boxplots_before boxplots_after",
     "thickness_clean": "thickness_clean funnel missing summary_before summary_after boxplots correlations",
 }

@@ -5,9 +5,11 @@ import pandas as pd
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
 
+from tabwright.operators.boosting import BoostedModel, Boosting
 from tabwright.operators.forests import Forest
 from tabwright.operators.groups import with_class_weights
-from tabwright.operators.knn_search import FULL_GRID, KnnGrid
+from tabwright.operators.knn_model import KnnModel
+from tabwright.operators.knn_search import FULL_GRID, KnnGrid, KnnSetting
 from tabwright.operators.preparation import Preparation
 from tabwright.plans import shell_models, shell_neighbors, shells, streams, surgeries
 from tabwright.plans.shells import FEATURES, MEASUREMENTS, RATIOS
@@ -91,12 +93,15 @@ def test_boosting_keeps_up_with_the_nearest_class_mean(spark, medium_tables):
 
 def test_the_tuned_forest_generalises_and_is_reported(spark, medium_tables, tmp_path):
     train, test = held_out(derived(medium_tables, "shells").dropna(subset="shell_type"))
-    found = frame(shell_models.shell_forest_tune(spark, medium_tables, str(tmp_path), candidates=4), "row_id")
+    found = frame(shell_models.shell_forest_tune(spark, medium_tables, str(tmp_path)), "row_id")
     accuracy, tried = (found.shell_type == found.prediction).mean(), read_pandas(tmp_path, "settings")
     assert found.row_id.tolist() == test.row_id.tolist()
-    assert len(tried) == 4 and found.trees[0] == tried.trees[tried.cv_accuracy.idxmax()]
+    assert len(tried) == 50 and found.trees[0] == tried.trees[tried.cv_accuracy.idxmax()]
     assert accuracy == pytest.approx(found.cv_accuracy[0], abs=0.1)
     assert accuracy > train.shell_type.value_counts(normalize=True).max() + 0.1
+    known, asked = (own[MEASUREMENTS].fillna(train[MEASUREMENTS].median()).to_numpy() for own in (train, test))
+    plain = brute_force.nearest_mean(known / known.std(axis=0), train.shell_type.to_numpy(), asked / known.std(axis=0))
+    assert accuracy > (plain == test.shell_type).mean() - 0.03
     assert read_pandas(tmp_path, "scores").accuracy[0] == pytest.approx(accuracy)
     assert read_pandas(tmp_path, "confusion").n_rows.sum() == len(test)
     assert read_pandas(tmp_path, "importances").importance.sum() == pytest.approx(1, abs=0.01)
@@ -127,16 +132,17 @@ def test_importances_are_named_and_ranked(spark, small_tables):
     assert {*MEASUREMENTS, *RATIOS, "sex_I"} <= set(found.feature)
 
 
-def test_four_models_share_the_folds(spark, small_tables, tmp_path):
-    table = usable(small_tables)
-    folds = (in_ticket_order(table, "fold").groupby("shell_type").cumcount() % 3).sort_index()
-    found = frame(shell_models.compare_models(spark, small_tables, str(tmp_path), folds=3), "row_id")
+def test_four_models_share_the_folds_and_keep_up_with_the_nearest_class_mean(spark, medium_tables, tmp_path):
+    table = usable(medium_tables)
+    folds = (in_ticket_order(table, "fold").groupby("shell_type").cumcount() % 10).sort_index()
+    plain = np.mean([nearest_mean_f1(table[folds != fold], table[folds == fold]) for fold in range(10)])
+    found = frame(shell_models.compare_models(spark, medium_tables, str(tmp_path)), "row_id")
     assert read_pandas(tmp_path, "leaderboard").model.tolist() == ["boosted", "forest", "knn", "logistic"]
     for _, own in found.groupby("model"):
         scores = [brute_force.macro_f1(part.shell_type, part.prediction) for _, part in own.groupby("fold")]
         assert own.row_id.tolist() == table.row_id.tolist() and own.fold.tolist() == folds.tolist()
         assert own[["mean_f1", "std_f1"]].iloc[0].tolist() == pytest.approx([np.mean(scores), np.std(scores)])
-        assert np.mean(scores) > 0.45
+        assert np.mean(scores) > plain - 0.08
 
 
 def test_the_full_search_predicts_only_real_held_out_rows(spark, medium_tables, tmp_path):
@@ -149,6 +155,85 @@ def test_the_full_search_predicts_only_real_held_out_rows(spark, medium_tables,
     assert read_pandas(tmp_path, "class_report").set_index("report_line").f1_score["macro"] == pytest.approx(score)
 
 
+def test_a_saved_neighbour_model_votes_as_brute_force_does(spark, medium_tables, tmp_path):
+    train, requests = usable(medium_tables), usable(medium_tables, "shell_requests")
+    shell_neighbors.fit_knn(spark, medium_tables, KnnSetting(5, 1.0, "uniform")).save(str(tmp_path))
+    found = KnnModel.load(spark, str(tmp_path)).predict(shells.read_requests(spark, medium_tables), "request_id")
+    near = brute_force.nearest(scaled(requests, train), scaled(train, train), np.arange(len(train)), 5, 1)
+    votes = [np.bincount(train.shell_type.to_numpy(int)[own]).argmax() for own in near]
+    assert rows(found) == list(zip(requests.request_id, votes))
+
+
+def test_the_tuned_neighbour_model_scores_every_request_as_before_it_was_saved(spark, small_tables, tmp_path):
+    grid = KnnGrid(ks=[3, 15], orders=[2.0], preparations=[Preparation(3, "yeo_johnson", 0.95)])
+    found = shell_neighbors.shell_tuned_knn_submit(spark, small_tables, str(tmp_path), grid=grid)
+    fresh = shell_neighbors.fit_knn(spark, small_tables, KnnSetting.from_row(found.first()))
+    expected = dict(rows(fresh.predict(shells.read_requests(spark, small_tables), "request_id")))
+    requests = derived(small_tables, "shell_requests").request_id
+    assert rows(found["request_id", "prediction"]) == [(key, expected.get(key)) for key in requests]
+    assert list(expected) == usable(small_tables, "shell_requests").request_id.tolist()
+    assert found.columns[2:] == ["smote_k", "scaler", "variance_kept", "k", "p", "weighting", "cv_f1"]
+    assert spark.read.json(str(tmp_path / "predictions.json")).count() == len(requests)
+
+
+def test_boosted_trees_score_the_same_after_saving(spark, small_tables, tmp_path):
+    train, requests = shells.read_shells(spark, small_tables), shells.read_requests(spark, small_tables)
+    fresh = BoostedModel.fit(train, "row_id", "shell_type", shells.feature_stages(), FEATURES, setting=Boosting(12))
+    fresh.save(str(tmp_path))
+    saved = BoostedModel.load(spark, str(tmp_path))
+    assert rows(saved.predict(requests, "request_id")) == rows(fresh.predict(requests, "request_id"))
+
+
+def test_boosted_requests_mostly_agree_with_a_balanced_regression(spark, medium_tables):
+    train, requests = usable(medium_tables), usable(medium_tables, "shell_requests")
+    weights = len(train) / 3 / train.groupby("shell_type").row_id.transform("size").to_numpy()
+    inputs = (scaled(train, train), train.shell_type.to_numpy(), weights, scaled(requests, train))
+    found = frame(shell_models.shell_boosted_submit(spark, medium_tables), "request_id")
+    assert found.request_id.equals(derived(medium_tables, "shell_requests").request_id.reset_index(drop=True))
+    assert found.dropna().request_id.tolist() == requests.request_id.tolist()
+    assert (found.dropna().prediction == brute_force.logistic_probabilities(*inputs).argmax(axis=1) + 1).mean() > 0.8
+
+
+def test_nested_validation_takes_its_own_fold_counts_and_repeats(spark, small_tables):
+    nested = shell_neighbors.knn_nested_cv(spark, small_tables, outer_folds=2, inner_folds=3, repeats=2)
+    found = frame(nested, "outer_fold")
+    assert found.outer_fold.tolist() == [0, 1, 2, 3] and found.n_test.sum() == 2 * len(usable(small_tables))
+    assert found.inner_f1[:2].tolist() != found.inner_f1[2:].tolist()
+
+
+def test_synthetic_shells_fill_each_type_between_near_classmates(spark, medium_tables):
+    table = read_pandas(medium_tables, "shells").dropna(subset=[*MEASUREMENTS, "shell_type"]).set_index("row_id")
+    sizes = table.shell_type.value_counts()
+    made = frame(shells.smote_oversample(spark, medium_tables), "synthetic_no")
+    assert set(made.shell_type) == set(sizes.index[1:])
+    for shell_type, own in made.groupby("shell_type"):
+        mates = table[table.shell_type == shell_type][MEASUREMENTS]
+        bases, neighbors = mates.loc[own.base_id].to_numpy(), mates.loc[own.neighbor_id].to_numpy()
+        near = brute_force.nearest(bases, mates.to_numpy(), mates.index.to_numpy(), 6)
+        assert own.synthetic_no.tolist() == list(range(1, sizes.max() - len(mates) + 1))
+        assert all(other in set(ids) - {base} for base, other, ids in zip(own.base_id, own.neighbor_id, near))
+        assert np.allclose(own[MEASUREMENTS], bases + own[["gap"]].to_numpy() * (neighbors - bases))
+
+
+def test_the_estimated_silhouettes_of_the_types_are_close(spark, medium_tables):
+    table = read_pandas(medium_tables, "shells").dropna(subset=[*MEASUREMENTS, "shell_type"])
+    exact = brute_force.silhouettes(brute_force.z_scores(table[MEASUREMENTS].to_numpy()), table.shell_type.to_numpy())
+    by_type = table.assign(exact=exact).groupby("shell_type").exact
+    found = frame(shells.silhouette_estimate(spark, medium_tables), "shell_type")
+    assert found.n_rows.tolist() == by_type.size().tolist()
+    assert found.group_silhouette.to_numpy() == pytest.approx(by_type.mean().to_numpy(), abs=0.02)
+    assert found.overall_silhouette.to_numpy() == pytest.approx(exact.mean(), abs=0.01)
+
+
+def test_two_surgeries_are_drawn_from_every_lens_model_that_has_two(spark, medium_tables):
+    models = read_pandas(medium_tables, "lens_surgeries").set_index("row_id").lens_model
+    found = frame(surgeries.sample_per_group(spark, medium_tables), "lens_model", "draw_no")
+    sizes = models.value_counts()
+    expected = [[name, draw, size] for name, size in sorted(sizes[sizes > 1].items()) for draw in (1, 2)]
+    assert found[["lens_model", "draw_no", "group_size"]].values.tolist() == expected
+    assert found.row_id.is_unique and models[found.row_id].tolist() == found.lens_model.tolist()
+
+
 def test_the_validation_study_has_all_three_stages(spark, small_tables):
     grid = KnnGrid(ks=[3, 15], orders=[2.0], preparations=[Preparation(smote_k=3)])
     found = frame(shell_models.shell_validation_study(spark, small_tables, grid=grid), "stage", "model", "fold")
