@@ -56,15 +56,16 @@ def best_kmeans(
     tolerance: float = 1e-4,
     max_iterations: int = 300,
     seed: int = SEED,
+    coreset_rows: int = CORESET_ROWS,
 ) -> dict[int, Clustering]:
     """For each k, the restart of least inertia. It has fewer clusters only if the table has fewer points.
 
-    Each start is seeded by k-means++ and settled on a bounded coreset, which leaves few iterations
-    for the whole table. The winners are then run on to a tighter tolerance.
+    Each start is seeded by k-means++ and settled on a weighted sample of ``coreset_rows`` points,
+    which leaves few iterations for the whole table. The winners are then run on to a tighter tolerance.
     """
     if not blocks.n_rows:
         return {}
-    coreset, sizes = blocks.coreset(CORESET_ROWS, seed), [k for k in ks for _ in range(restarts)]
+    coreset, sizes = blocks.coreset(coreset_rows, seed), [k for k in ks for _ in range(restarts)]
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in (run for batch in batches for run in batch["id"].to_pylist()):
@@ -84,9 +85,10 @@ def best_kmeans(
     return dict(zip(ks, polished))
 
 
-def best_centres(blocks: PointBlocks, k: int, seed: int = SEED) -> np.ndarray:
+def best_centres(blocks: PointBlocks, k: int, coreset_rows: int = CORESET_ROWS, seed: int = SEED) -> np.ndarray:
     """The centres that ``best_kmeans`` finds for a single k. An empty table has none."""
-    return best_kmeans(blocks, [k], seed=seed)[k].centres if blocks.n_rows else np.empty((0, 0))
+    found = best_kmeans(blocks, [k], seed=seed, coreset_rows=coreset_rows)
+    return found[k].centres if found else np.empty((0, 0))
 
 
 def spread_seeds(block: Block, k: int, power: int, rng: np.random.Generator) -> list[int]:

@@ -2,7 +2,8 @@
 
 Every row is a candidate. All are first scored against a bounded weighted sample, and the most
 promising are then costed exactly against the whole table. Only an exactly costed swap is ever made.
-Once a shortlist has no good swap left, all rows are scored again.
+Once a shortlist has no good swap left, all rows are scored again. Every score has an error bound,
+and the sample and the shortlist grow until no row left out can matter.
 """
 
 from __future__ import annotations
@@ -20,35 +21,44 @@ from tabwright.operators.medoids import Medoids, cluster_costs
 
 START_ROWS = 4_096
 SCREEN_ROWS = 8_192
-SHORTLIST_PER_MEDOID = 24
+SHORTLIST_PER_MEDOID = 16
+STANDARD_ERRORS = 4
 
 
 def swap_medoids(
-    blocks: PointBlocks, k: int, tolerance: float = 0.001, max_iterations: int = 300, seed: int = SEED
+    blocks: PointBlocks,
+    k: int,
+    tolerance: float = 0.001,
+    max_gain: float = 0.01,
+    max_iterations: int = 300,
+    seed: int = SEED,
 ) -> Medoids:
-    """Up to k distinct rows, in id order, that no single swap improves by more than about ``tolerance``.
+    """Up to k distinct rows, in id order, whose total distance no single swap lowers by the share ``max_gain``.
 
-    The search ends when no shortlisted swap gains that share of the total distance, and no other
-    row is even estimated to gain five times as much. Until then it draws fresh samples.
+    The search ends when no shortlisted swap gains the share ``tolerance``, and every other is at least
+    ``STANDARD_ERRORS`` standard errors short of ``max_gain``. The sample that this takes depends on the
+    spread of the rows and not on their number.
     """
     if not blocks.n_rows:
         return Medoids(np.empty(0, dtype=np.int64), np.empty((0, 0)), np.empty(0, dtype=np.int64), np.empty(0))
     ids, centres = _start(blocks.coreset(START_ROWS, seed), k, np.random.default_rng(seed))
     sizes, costs = blocks.reduce(functools.partial(cluster_costs, centres=centres))
-    swaps, shortlist = 0, None
+    swaps, shortlist, effort = 0, None, 1
     for iteration in range(max_iterations):
         if not costs.any():
             break
         if shortlist is None:
-            swaps, shortlist = 0, _shortlist(blocks, centres, sizes, costs, seed + 1 + iteration)
+            swaps, shortlist = 0, _shortlist(blocks, centres, sizes, costs, effort, seed + 1 + iteration)
         best_left_out, candidate_ids, candidates = shortlist
         changes = blocks.reduce(functools.partial(_swap_changes, candidates=candidates, centres=centres))
         best, leaving = np.unravel_index(changes.argmin(), changes.shape)
         if changes[best, leaving] < -tolerance * costs.sum():
             ids[leaving], centres[leaving], swaps = candidate_ids[best], candidates[best], swaps + 1
             sizes, costs = blocks.reduce(functools.partial(cluster_costs, centres=centres))
-        elif swaps or best_left_out < -5 * tolerance * costs.sum():
+        elif swaps:
             shortlist = None
+        elif best_left_out < -max_gain * costs.sum():
+            shortlist, effort = None, 2 * effort
         else:
             break
     by_id = np.argsort(ids)
@@ -68,34 +78,42 @@ def _start(sample: Block, k: int, rng: np.random.Generator) -> tuple[np.ndarray,
     return sample.id[chosen], sample.vector[chosen]
 
 
-def _shortlist(blocks: PointBlocks, centres: np.ndarray, sizes: np.ndarray, costs: np.ndarray, seed: int) -> tuple:
-    """The best estimated change of any row left out, then the ids and vectors of each medoid's likeliest successors.
+def _shortlist(
+    blocks: PointBlocks, centres: np.ndarray, sizes: np.ndarray, costs: np.ndarray, effort: int, seed: int
+) -> tuple:
+    """A lower bound on the change of any row left out, then the ids and vectors of each medoid's likeliest successors.
 
-    The sample favours far rows and small clusters, which is where a swap can matter most.
+    Those are the rows with the best estimates and the rows with the lowest bounds. The sample favours
+    far rows and small clusters, which is where a swap can matter most.
     """
 
     def importance(block: Block) -> np.ndarray:
         nearest, squares = assign(block.vector, centres)
         return np.sqrt(squares) / costs.sum() + 1 / (len(centres) * sizes[nearest])
 
-    drawn, chance = blocks.sample(SCREEN_ROWS, importance, seed)
-    sample = drawn._replace(weight=drawn.weight / chance)
+    drawn, chance = blocks.sample(effort * SCREEN_ROWS, importance, seed)
+    sample, length = drawn._replace(weight=drawn.weight / chance), effort * SHORTLIST_PER_MEDOID
+    # The variance of an estimate is the sum of its squared terms under these weights. Rows sure to be drawn add none.
+    uncertain = sample._replace(weight=(1 - chance) * sample.weight**2).take(chance < 1)
 
     def screen(block: Block) -> list:
-        changes = _swap_changes(sample, block.vector.astype(np.float32), centres)
-        return [lowest(SHORTLIST_PER_MEDOID, own, block.id, block.vector) for own in changes.T]
+        candidates = block.vector.astype(np.float32)
+        changes = _swap_changes(sample, candidates, centres)
+        bounds = changes - STANDARD_ERRORS * np.sqrt(_swap_changes(uncertain, candidates, centres, squared=True))
+        return [lowest(length, own, block.id, block.vector) for own in (*bounds.T, *changes.T)]
 
-    lists = blocks.reduce(screen, lambda *sides: [merge_lowest(SHORTLIST_PER_MEDOID, *own) for own in zip(*sides)])
-    left_out = min((changes[-1] for changes, _, _ in lists if len(changes) == SHORTLIST_PER_MEDOID), default=0.0)
+    lists = blocks.reduce(screen, lambda *sides: [merge_lowest(length, *own) for own in zip(*sides)])
+    left_out = min((bounds[-1] for bounds, _, _ in lists[: len(centres)] if len(bounds) == length), default=0.0)
     _, ids, vectors = map(np.concatenate, zip(*lists))
-    return left_out, ids, vectors
+    ids, firsts = np.unique(ids, return_index=True)
+    return left_out, ids, vectors[firsts]
 
 
-def _swap_changes(block: Block, candidates: np.ndarray, centres: np.ndarray) -> np.ndarray:
+def _swap_changes(block: Block, candidates: np.ndarray, centres: np.ndarray, squared: bool = False) -> np.ndarray:
     """The change in the block's total distance if a candidate (row) replaces a medoid (column).
 
     Each point's two nearest medoids give all k answers at once (Schubert and Rousseeuw, 2019). The
-    arithmetic has the precision of the candidates.
+    arithmetic has the precision of the candidates. With ``squared``, each point's change is squared.
     """
     to_centres = np.column_stack([distances(block.vector, centres), np.full(len(block.id), np.inf)])
     first, second = np.partition(to_centres, 1, axis=1)[:, :2].T
@@ -110,5 +128,8 @@ def _swap_changes(block: Block, candidates: np.ndarray, centres: np.ndarray) ->
         gains = np.minimum(extra, 0)
         extra -= gains
         losses = np.minimum(extra, fallback[rows], out=extra)
+        if squared:
+            gains *= gains
+            losses *= losses
         changes[tried] += (gains @ weights[rows])[:, None] + losses @ membership[rows]
     return changes

@@ -1,13 +1,15 @@
 """The top of a Ward merge tree (Ward, 1963) for a table of any size.
 
-The lowest merges join near-identical rows and hardly shape the top. So one pass gathers all rows
-into a bounded number of small clusters, and those are merged exactly by their counts and means. A
-table with no more distinct rows than that gets the exact tree.
+The lowest merges join near-identical rows and hardly shape the top. So a few k-means passes over all
+rows gather them into small clusters, and those are merged exactly by their counts and means. The
+spread that the small clusters hide is measured, and there are more of them if it is too large.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -20,37 +22,48 @@ from tabwright.functions.vectors import squared_distances, steps, to_matrix
 from tabwright.operators.blocks import Block, PointBlocks
 from tabwright.runtime import local_table
 
+logger = logging.getLogger(__name__)
+
 SUMMARIES = 2_500
+MAX_SUMMARIES = 40_000
+REFINEMENTS = 2
 NODE_SCHEMA = "node int, left_node int, right_node int, height double, n_rows long, centre array<double>"
 
 
 class WardTree(NamedTuple):
-    """``nodes`` lists the leaves and then the merges by rising height. ``labels`` has each ``id`` and ``leaf``."""
+    """``nodes`` lists the leaves and then the merges by rising height. ``labels`` has each ``id`` and ``leaf``.
+
+    ``loss`` is the share of the leaves' sum of squares that lies inside summaries. At 0 the tree is exact.
+    """
 
     nodes: DataFrame
     labels: DataFrame
+    loss: float
+
 
+def ward_tree(
+    points: DataFrame, leaves: int = 12, summaries: int = SUMMARIES, max_loss: float = 0.2, seed: int = SEED
+) -> WardTree:
+    """The last ``leaves`` clusters of the points, and all the merges above them.
 
-def ward_tree(points: DataFrame, leaves: int = 12, seed: int = SEED) -> WardTree:
-    """The last ``leaves`` clusters of the points, and all the merges above them."""
+    The count of ``summaries`` is doubled until their ``loss`` is at most ``max_loss``. Merging costs
+    the square of that count, so beyond ``MAX_SUMMARIES`` the loss is only reported, with a warning.
+    """
     spark = points.sparkSession
     with PointBlocks(points) as blocks:
         if not blocks.n_rows:
-            return WardTree(local_table(spark, [], NODE_SCHEMA), points.select("id", F.lit(0).alias("leaf")))
-        sites = blocks.coreset(SUMMARIES, seed).vector
-
-        def summarize(block: Block) -> np.ndarray:
-            nearest = _nearest_site(block.vector, sites)
-            return np.array([np.bincount(nearest, terms * block.weight, len(sites)) for terms in (1, *block.vector.T)])
-
-        totals = blocks.reduce(summarize)
-
-    used = totals[0] > 0
-    sizes, centres = totals[0, used], (totals[1:, used] / totals[0, used]).T
-    owners, merges = np.arange(len(sizes)), _merges(sizes, centres)
-    for _ in range(len(sizes) - leaves):
-        kept, absorbed, _ = next(merges)
-        owners[owners == absorbed] = kept
+            return WardTree(local_table(spark, [], NODE_SCHEMA), points.select("id", F.lit(0).alias("leaf")), 0.0)
+        while True:
+            sites, used, sizes, centres, hidden = _summarize(blocks, summaries, seed)
+            owners, merges, within = np.arange(len(sizes)), _merges(sizes, centres), hidden
+            for _ in range(len(sizes) - leaves):
+                kept, absorbed, height = next(merges)
+                owners[owners == absorbed], within = kept, within + height**2 / 2
+            loss, summaries = hidden / (within or 1), 2 * summaries
+            if loss <= max_loss or summaries > MAX_SUMMARIES:
+                break
+    if loss > max_loss:
+        logger.warning("%d summaries hide %.0f%% of the spread within the leaves", len(sizes), 100 * loss)
 
     slots, leaf_of_site = np.unique(owners), np.zeros(len(sites), dtype=np.int32)
     leaf_of_site[used] = np.searchsorted(slots, owners)
@@ -67,7 +80,29 @@ def ward_tree(points: DataFrame, leaves: int = 12, seed: int = SEED) -> WardTree
             yield pa.record_batch({"id": batch["id"], "leaf": leaf})
 
     labels = points.selectExpr("bigint(id) AS id", "vector").mapInArrow(label, "id long, leaf int")
-    return WardTree(local_table(spark, nodes, NODE_SCHEMA), labels)
+    return WardTree(local_table(spark, nodes, NODE_SCHEMA), labels, loss)
+
+
+def _summarize(blocks: PointBlocks, count: int, seed: int) -> tuple:
+    """Sites, which of them have rows, those rows' counts and means, and their sum of squares about the means."""
+    centres = blocks.coreset(count, seed).vector
+    for _ in range(REFINEMENTS + 1):
+        sites = centres
+        totals = blocks.reduce(partial(_site_totals, sites))
+        used = totals[0] > 0
+        sizes, shifts = totals[0, used], (totals[2:, used] / totals[0, used]).T
+        centres, hidden = sites[used] + shifts, float(totals[1].sum() - sizes @ (shifts**2).sum(axis=1))
+        if not shifts.any():
+            break
+    return sites, used, sizes, centres, hidden
+
+
+def _site_totals(sites: np.ndarray, block: Block) -> np.ndarray:
+    """A column per site: the count of its rows, their squared distances, and their offsets on every axis."""
+    nearest = _nearest_site(block.vector, sites)
+    offsets = block.vector - sites[nearest]
+    summands = (1, (offsets**2).sum(axis=1), *offsets.T)
+    return np.array([np.bincount(nearest, terms * block.weight, len(sites)) for terms in summands])
 
 
 def _nearest_site(vectors: np.ndarray, sites: np.ndarray) -> np.ndarray:

@@ -11,14 +11,14 @@ from tabwright.operators.blocks import PointBlocks
 from tabwright.operators.cleaning import attach_by_key, drop_null_rows, keep_rows
 from tabwright.operators.dbscan import dbscan, k_distances
 from tabwright.operators.groups import NOISE, cluster_census, cluster_members, group_sizes
-from tabwright.operators.kmeans import best_centres, label_clusters
+from tabwright.operators.kmeans import CORESET_ROWS, best_centres, label_clusters
 from tabwright.operators.medoids import alternating_medoids
 from tabwright.operators.ordering import top_k, with_place
 from tabwright.operators.points import Standardized
 from tabwright.operators.radius import radius_pairs
 from tabwright.operators.scaling import ZScoreScaler
 from tabwright.operators.silhouette import estimate_by_centres
-from tabwright.operators.ward import ward_tree
+from tabwright.operators.ward import SUMMARIES, ward_tree
 from tabwright.runtime import checkpoint, local_table
 from tabwright.sources.sinks import write_model, write_tables
 from tabwright.sources.tables import read_table
@@ -112,11 +112,16 @@ def biometry_density_outliers(
     return profile.describe(labelled, MEASUREMENTS, ["cluster"]).withColumnRenamed("n_values", "n_rows")
 
 
-def biometry_kmeans_pca(spark: SparkSession, source: str, output: str | None = None, k: int = 3) -> DataFrame:
-    """Cluster the eyes by k-means and place each on two principal components. ``output`` gets the components."""
+def biometry_kmeans_pca(
+    spark: SparkSession, source: str, output: str | None = None, k: int = 3, coreset_rows: int = CORESET_ROWS
+) -> DataFrame:
+    """Cluster the eyes by k-means and place each on two principal components. ``output`` gets the components.
+
+    The starts are drawn from a sample of ``coreset_rows`` eyes, and then run on all of them.
+    """
     eyes = complete_eyes(spark, source)
     with PointBlocks(eyes.points()) as blocks:
-        labelled, _ = label_clusters(blocks.points, best_centres(blocks, k))
+        labelled, _ = label_clusters(blocks.points, best_centres(blocks, k, coreset_rows))
     if output:
         write_tables(output, components=eyes.plane.report(spark))
     return _by_row_id(eyes.on_plane(labelled.select("id", "cluster", "vector")))
@@ -152,9 +157,14 @@ def biometry_medoid_segments(spark: SparkSession, source: str, output: str | Non
     return local_table(spark, rows, schema)
 
 
-def biometry_ward_tree(spark: SparkSession, source: str, output: str | None = None, leaves: int = 12) -> DataFrame:
-    """Give the last clusters of the eyes' Ward tree and the merges above them. ``output`` gets each eye's leaf."""
-    tree = ward_tree(complete_eyes(spark, source).points(), leaves)
+def biometry_ward_tree(
+    spark: SparkSession, source: str, output: str | None = None, leaves: int = 12, summaries: int = SUMMARIES
+) -> DataFrame:
+    """Give the last clusters of the eyes' Ward tree and the merges above them. ``output`` gets each eye's leaf.
+
+    All eyes are first gathered into at least so many ``summaries``, and into more if these lose too much.
+    """
+    tree = ward_tree(complete_eyes(spark, source).points(), leaves, summaries)
     if output:
         write_tables(output, labels=_by_row_id(tree.labels))
     return tree.nodes

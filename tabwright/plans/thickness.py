@@ -1,4 +1,7 @@
-"""Jobs on corneal thickness scans: cleaning, neighbour graphs and segmentation into thickness patterns."""
+"""Jobs on corneal thickness scans: cleaning, neighbour graphs and segmentation into thickness patterns.
+
+k-means draws its starts from a sample of ``coreset_rows`` scans, and then runs on all of them.
+"""
 
 from __future__ import annotations
 
@@ -13,9 +16,9 @@ from tabwright.functions.vectors import nearest_centre
 from tabwright.operators import cleaning, groups, profile
 from tabwright.operators.blocks import PointBlocks
 from tabwright.operators.columns import melt, numeric_columns
-from tabwright.operators.kmeans import best_centres, best_kmeans, kmeans_from, label_clusters
+from tabwright.operators.kmeans import CORESET_ROWS, best_centres, best_kmeans, kmeans_from, label_clusters
 from tabwright.operators.medoid_swaps import swap_medoids
-from tabwright.operators.neighbors import nearest_others, neighbor_pairs
+from tabwright.operators.neighbors import approximate_others, neighbor_pairs
 from tabwright.operators.points import Standardized
 from tabwright.operators.scaling import MedianImputer
 from tabwright.operators.silhouette import estimate_by_centres
@@ -41,7 +44,6 @@ READINGS = [f"r_{region.lower()}" for region in REGION_POSITIONS]
 # A possible reading lies strictly between these bounds, in micrometres.
 POSSIBLE = {name: (10, 160 if name == "r_c" else 300) for name in READINGS}
 MAX_NULLS = 2
-APPROXIMATE_REACH = 0.7
 
 
 def read_scans(spark: SparkSession, source: str, *details: str) -> DataFrame:
@@ -141,10 +143,9 @@ def region_profile(spark: SparkSession, source: str) -> DataFrame:
     return locate_readings(read_scans(spark, source), "scan_id")
 
 
-def knn_join_approx(spark: SparkSession, source: str, reach: float = APPROXIMATE_REACH) -> DataFrame:
-    """Link each clean scan to ten near scans, skipping the far cells that rarely hold a true neighbour."""
-    edges = neighbor_pairs(nearest_others(clean_scans(spark, source).points(), 10, reach=reach))
-    return _by_scan_id(edges)
+def knn_join_approx(spark: SparkSession, source: str, recall: float = 0.9) -> DataFrame:
+    """Link each clean scan to ten near scans, skipping as many far cells as a measured ``recall`` allows."""
+    return _by_scan_id(neighbor_pairs(approximate_others(checkpoint(clean_scans(spark, source).points()), 10, recall)))
 
 
 def kmeans_from_centres(spark: SparkSession, source: str, k: int = 8) -> DataFrame:
@@ -158,14 +159,17 @@ def kmeans_from_centres(spark: SparkSession, source: str, k: int = 8) -> DataFra
     return scans.in_units(clusters).select("cluster", *READINGS, "n_rows", "inertia")
 
 
-def thickness_elbow_sweep(spark: SparkSession, source: str, output: str | None = None, profile_k: int = 8) -> DataFrame:
+def thickness_elbow_sweep(
+    spark: SparkSession, source: str, output: str | None = None, profile_k: int = 8, coreset_rows: int = CORESET_ROWS
+) -> DataFrame:
     """Run k-means for 3 to 15 clusters, with the inertia and silhouette by which to choose among them.
 
     ``output`` gets the mean and variance of each reading per cluster for ``profile_k`` clusters.
     """
     scans = clean_scans(spark, source)
     with PointBlocks(scans.points()) as blocks:
-        sweep = {k: found for k, found in best_kmeans(blocks, range(3, 16)).items() if len(found.centres) == k}
+        fitted = best_kmeans(blocks, range(3, 16), coreset_rows=coreset_rows)
+        sweep = {k: found for k, found in fitted.items() if len(found.centres) == k}
         scores = estimate_by_centres(blocks, [found.centres for found in sweep.values()])
     if output and profile_k in sweep:
         write_tables(output, cluster_profile=_cluster_profile(scans, sweep[profile_k].centres))
@@ -178,14 +182,18 @@ def thickness_elbow_sweep(spark: SparkSession, source: str, output: str | None =
     return local_table(spark, rows, schema)
 
 
-def thickness_cluster_profiles(spark: SparkSession, source: str, k: int = 8) -> DataFrame:
+def thickness_cluster_profiles(
+    spark: SparkSession, source: str, k: int = 8, coreset_rows: int = CORESET_ROWS
+) -> DataFrame:
     """Describe k thickness patterns by the mean and variance of each reading, without sweeping other counts."""
     scans = clean_scans(spark, source)
     with PointBlocks(scans.points()) as blocks:
-        return _cluster_profile(scans, best_centres(blocks, k))
+        return _cluster_profile(scans, best_centres(blocks, k, coreset_rows))
 
 
-def thickness_kmeans_segments(spark: SparkSession, source: str, output: str | None = None, k: int = 16) -> DataFrame:
+def thickness_kmeans_segments(
+    spark: SparkSession, source: str, output: str | None = None, k: int = 16, coreset_rows: int = CORESET_ROWS
+) -> DataFrame:
     """Sort the clean scans into k thickness patterns by k-means.
 
     ``output`` gets the mean silhouette and the reports on each segment: size, centre, first scans and
@@ -193,7 +201,7 @@ def thickness_kmeans_segments(spark: SparkSession, source: str, output: str | No
     """
     scans = clean_scans(spark, source)
     with PointBlocks(scans.points()) as blocks:
-        centres = best_centres(blocks, k)
+        centres = best_centres(blocks, k, coreset_rows)
         labelled, means = label_clusters(blocks.points, centres)
         if output:
             _write_silhouette(blocks, centres, output)
