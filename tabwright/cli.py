@@ -13,7 +13,13 @@ from tabwright import plans
 from tabwright.session import build_session
 from tabwright.sources.sinks import write_tables
 
-OPTION_TYPES = {"int": int, "float": float, "str": str, "str | None": str}
+
+def integers(text: str) -> tuple[int, ...]:
+    """An option that lists integers between commas."""
+    return tuple(map(int, text.split(",")))
+
+
+OPTION_TYPES = {"int": int, "float": float, "str": str, "str | None": str, "Setting": integers}
 
 
 def all_jobs() -> dict[str, Callable]:

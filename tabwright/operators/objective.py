@@ -6,23 +6,26 @@ import math
 from collections.abc import Iterable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from functools import cached_property
-from itertools import batched
 
 import numpy as np
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.scalar import wrap_periodic
+from tabwright.functions.vectors import to_matrix
 from tabwright.operators.blocks import Block, PointBlocks
 from tabwright.operators.cleaning import drop_null_rows
 from tabwright.operators.points import Standardized
+from tabwright.operators.skew import sliced_cogroup
 from tabwright.runtime import checkpoint, local_table
 from tabwright.sources.keyed_table import KeyedTable
 
 PERIOD = 360
 DECISION_MARGIN = 1e-9
-SETTINGS_PER_PASS = 20_000
+BLOCK_ROWS = 200_000
+SETTINGS_PER_TASK = 20_000
 SETTINGS_PER_STEP = 64
 
 Setting = tuple[int, ...]
@@ -64,26 +67,30 @@ class AngleRule:
         """The score of each setting, or None if the table has no usable row."""
         if not settings or not self._blocks.n_rows:
             return [None] * len(settings)
-        weights = np.cos(np.radians(settings))
-
-        def count_correct(block: Block) -> np.ndarray:
-            stakes = np.where(block.label == 1, block.weight, -block.weight)
-            steps = np.array_split(weights, math.ceil(len(weights) / SETTINGS_PER_STEP))
-            won = np.concatenate([(step @ block.vector.T > DECISION_MARGIN) @ stakes for step in steps])
-            return won + block.weight[block.label == 0].sum()
-
-        return (100 * self._blocks.reduce(count_correct) / self._blocks.n_rows).tolist()
+        correct = self._blocks.reduce(lambda block: _count_correct(settings, block))
+        return (100 * correct / self._blocks.n_rows).tolist()
 
     def score_table(self, candidates: DataFrame) -> DataFrame:
-        """The distinct complete settings in a table of wrapped angles, each with its ``score``."""
-        settings = checkpoint(drop_null_rows(candidates, self.angles).select(*self.angles).distinct())
-        # The settings are fetched one bounded partition at a time, and each batch's scores are stored at once.
-        parts = settings.repartition(max(math.ceil(settings.count() / SETTINGS_PER_PASS), 1))
-        scored = local_table(self.spark, [], self.schema)
-        for batch in batched(map(tuple, parts.toLocalIterator()), SETTINGS_PER_PASS):
-            rows = [(*setting, score) for setting, score in zip(batch, self.score(batch))]
-            scored = scored.unionByName(checkpoint(local_table(self.spark, rows, self.schema).coalesce(1)))
-        return scored
+        """The distinct complete settings in a table of wrapped angles, each with its ``score``.
+
+        Both tables may be of any size: each task scores a tile of settings on a block of rows.
+        """
+        angles, n_rows = self.angles, self._blocks.n_rows
+        n_blocks = max(math.ceil(n_rows / BLOCK_ROWS), 1)
+        settings = checkpoint(drop_null_rows(candidates, angles).select(*angles).distinct())
+        every_block = F.expr(f"explode(sequence(0L, {n_blocks - 1}L))")
+        probes = settings.withColumn("id", F.xxhash64(*angles)).withColumn("block", every_block)
+        rows = self._blocks.points.withColumn("block", F.expr(f"pmod(xxhash64(id), {n_blocks})"))
+
+        def count(tile: pa.Table, known: pa.Table) -> pa.Table:
+            vectors = to_matrix(known["vector"]).reshape(-1, len(angles))
+            block = Block(known["id"].to_numpy(), np.ones(len(known)), known["label"].to_numpy(), vectors)
+            correct = _count_correct(np.column_stack([tile[name] for name in angles]), block)
+            return tile.append_column("correct", pa.array(correct))
+
+        schema = settings.selectExpr("*", "0D AS correct").schema
+        counts = sliced_cogroup(probes, rows, ["block"], count, schema, SETTINGS_PER_TASK)
+        return counts.groupBy(*angles).agg(F.expr(f"try_divide(100 * sum(correct), {n_rows}) AS score"))
 
     def store(self, path: str, extra_columns: str = "", rank: str = "score") -> KeyedTable:
         """The table of this objective's scores under ``path``."""
@@ -140,3 +147,11 @@ def score_unseen(objective: AngleRule, store: KeyedTable, requests: DataFrame) -
     unseen = checkpoint(asked.drop("score").join(store.versions(), objective.angles, "left_anti"))
     if not unseen.isEmpty():
         store.append(unseen.join(objective.score_table(unseen), objective.angles).where("score IS NOT NULL"))
+
+
+def _count_correct(settings: Sequence[Setting], block: Block) -> np.ndarray:
+    """How many of the block's rows each setting gets right."""
+    weights, stakes = np.cos(np.radians(settings)), np.where(block.label == 1, block.weight, -block.weight)
+    steps = np.array_split(weights, len(weights) // SETTINGS_PER_STEP + 1)
+    won = np.concatenate([(step @ block.vector.T > DECISION_MARGIN) @ stakes for step in steps])
+    return won + block.weight[block.label == 0].sum()

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.draws import SEED
 from tabwright.operators import search
-from tabwright.operators.objective import AngleRule, ScoreMemo, score_unseen, wrap_angles
+from tabwright.operators.objective import AngleRule, ScoreMemo, Setting, score_unseen, wrap_angles
 from tabwright.operators.ordering import top_k
 from tabwright.operators.skew import GroupTable
 from tabwright.operators.trials import ANGLE_SCHEMA, ANGLES
-from tabwright.runtime import collect_bounded, local_table, scratch_path
+from tabwright.runtime import checkpoint, local_table, scratch_path
 from tabwright.sources.sinks import write_tables
 from tabwright.sources.tables import read_table
 
@@ -29,7 +29,6 @@ WEIGHTED_FEATURES = dict(zip(ANGLES, ["pregnancies", "glucose", "blood_pressure"
 # The angles, in degrees, that each walk starts from.
 HILL_CLIMB_START = (10, 180, 1, 182, 182, 156)
 ANNEAL_START = (0, 0, 0, 0, 0, 0)
-MAX_BATCHES = 10_000
 
 
 def screening_rule(spark: SparkSession, source: str) -> AngleRule:
@@ -42,7 +41,7 @@ def score_candidates(spark: SparkSession, source: str) -> DataFrame:
     """Score every waiting candidate. One with a missing angle gets no score."""
     candidates = wrap_angles(read_table(spark, source, "candidate_vectors", ["candidate_id", *ANGLES]), ANGLES)
     with screening_rule(spark, source) as rule:
-        scores = rule.score_table(candidates).join(candidates.groupBy(*ANGLES).count(), list(ANGLES))
+        scores = checkpoint(rule.score_table(candidates)).join(candidates.groupBy(*ANGLES).count(), list(ANGLES))
     return GroupTable(scores, ANGLES, "count").attach(candidates, "left").drop("count")
 
 
@@ -51,36 +50,60 @@ def incremental_trials(spark: SparkSession, source: str, store: str | None = Non
     candidates = read_table(spark, source, "candidate_vectors", ["candidate_id", "batch_no", *ANGLES])
     names = {"batch_no": "first_batch", "candidate_id": "first_candidate_id"}
     requests = wrap_angles(candidates, ANGLES).withColumnsRenamed(names)
-    batches = collect_bounded(requests.select("first_batch").distinct(), MAX_BATCHES, "batches of candidates")
     with screening_rule(spark, source) as rule:
         table = rule.store(
             f"{store or scratch_path(spark, 'store')}/requested",
             "first_batch int, first_candidate_id bigint",
             rank="(first_batch, first_candidate_id)",
         )
-        for (batch,) in sorted(batches):
+        waiting = requests
+        while (batch := waiting.agg(F.min("first_batch")).first()[0]) is not None:
             score_unseen(rule, table, requests.where(F.col("first_batch") == batch))
+            waiting = requests.where(F.col("first_batch") > batch)
     stored = table.current()
     logger.info("The store holds %d settings", stored.count())
     return stored
 
 
 def tune_hill_climb(
-    spark: SparkSession, source: str, output: str | None = None, store: str | None = None, seed: int = SEED
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    store: str | None = None,
+    seed: int = SEED,
+    start: Setting = HILL_CLIMB_START,
+    steps: int = 2_000,
+    patience: int = 500,
+    stride: int = 10,
 ) -> DataFrame:
-    """Tune the rule by hill climbing and list every step. ``output`` gets the best setting."""
+    """Tune the rule by hill climbing and list every step. ``output`` gets the best setting.
+
+    A step moves each angle by up to ``stride`` degrees. The walk gives up after ``patience`` failures in a row.
+    """
     with _memo(spark, source, store) as memo:
-        steps = search.hill_climb(memo, HILL_CLIMB_START, seed=seed)
-    return _walk_table(spark, steps, output).drop("temperature", "draw")
+        walk = search.hill_climb(memo, start, steps, patience, stride, seed)
+    return _walk_table(spark, walk, output).drop("temperature", "draw")
 
 
 def tune_anneal(
-    spark: SparkSession, source: str, output: str | None = None, store: str | None = None, seed: int = SEED
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    store: str | None = None,
+    seed: int = SEED,
+    start: Setting = ANNEAL_START,
+    steps: int = 2_000,
+    temperature: float = 100.0,
+    cooling: float = 0.99,
+    stride: int = 10,
 ) -> DataFrame:
-    """Tune the rule by simulated annealing and list every step. ``output`` gets the best setting."""
+    """Tune the rule by simulated annealing and list every step. ``output`` gets the best setting.
+
+    The first ``temperature`` is in points of score, and is multiplied by ``cooling`` after each step.
+    """
     with _memo(spark, source, store) as memo:
-        steps = search.anneal(memo, ANNEAL_START, seed=seed)
-    return _walk_table(spark, steps, output)
+        walk = search.anneal(memo, start, steps, temperature, cooling, stride, seed)
+    return _walk_table(spark, walk, output)
 
 
 def tune_genetic(
@@ -90,13 +113,16 @@ def tune_genetic(
     store: str | None = None,
     seed: int = SEED,
     generations: int = 100,
+    population: int = 500,
+    tournament: int = 5,
+    mutation_rate: float = 0.1,
 ) -> DataFrame:
     """Tune the rule by a genetic search and list every member with its descent.
 
     ``output`` gets each generation's best score and the best setting ever seen.
     """
     with _memo(spark, source, store) as memo:
-        history = search.evolve(memo, generations=generations, seed=seed)
+        history = search.evolve(memo, population, generations, tournament, mutation_rate, seed)
     rows = [
         (generation, index, *member.setting, *member[1:])
         for generation, members in enumerate(history)

@@ -3,6 +3,8 @@
 import numpy as np
 import pytest
 
+from tabwright import cli
+from tabwright.operators import objective
 from tabwright.operators.objective import AngleRule
 from tabwright.operators.trials import ANGLES
 from tabwright.plans import tuning
@@ -75,8 +77,31 @@ def test_every_child_descends_from_fit_parents_and_a_longer_run_resumes(spark, s
     assert read_pandas(tmp_path, "generations").best_score.tolist() == bests.tolist()
 
 
-def test_stored_scores_are_reused_only_for_the_same_rows(spark, small_tables, tmp_path, passes):
-    store = str(tmp_path / "store")
+def test_the_searches_take_their_options_from_the_command_line(spark, small_tables, tmp_path):
+    def run(job, options):
+        cli.main([job, small_tables, str(tmp_path / job), *options.split()])
+        return read_pandas(tmp_path / job, "result")
+
+    walk = run("tune_hill_climb", "--start 9,8,7,6,5,4 --steps 40 --patience 3 --stride 1")
+    assert tuple(walk.loc[0, list(ANGLES)]) == (9, 8, 7, 6, 5, 4) and walk[list(ANGLES)].diff().loc[1].abs().max() == 1
+    assert walk.step_no.max() == min(40, walk.step_no[walk.accepted].max() + 3)
+    assert run("tune_anneal", "--steps 3 --temperature 8 --cooling 0.5").temperature[1:].tolist() == [8, 4, 2]
+    members = run("tune_genetic", "--generations 2 --population 12 --tournament 2 --mutation-rate 1")
+    assert len(members) == 36 and members.mutated.count() == 24
+
+
+def test_many_candidates_are_scored_in_tiles_against_blocks_of_rows(spark, small_tables, monkeypatch):
+    monkeypatch.setattr(objective, "BLOCK_ROWS", 70)
+    angles = [f"int(pmod(xxhash64(id, '{name}'), 360)) AS {name}" for name in ANGLES]
+    with tuning.screening_rule(spark, small_tables) as rule:
+        scored = frame(rule.score_table(spark.range(45_000).selectExpr(*angles)), *ANGLES)
+    assert len(scored) == 45_000
+    assert_scores_are_exact(scored, small_tables)
+
+
+def test_stored_scores_are_reused_only_for_the_same_rows(spark, small_tables, tmp_path, monkeypatch):
+    store, passes, score = str(tmp_path / "store"), [], AngleRule.score_table
+    monkeypatch.setattr(AngleRule, "score_table", lambda *given: passes.append(given[1].count()) or score(*given))
     candidates = read_table(spark, small_tables, "candidate_vectors").where("batch_no < 3")
     write_tables(str(tmp_path), candidate_vectors=candidates, screenings=read_table(spark, small_tables, "screenings"))
     first = rows(tuning.incremental_trials(spark, str(tmp_path), store))
