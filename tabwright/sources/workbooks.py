@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tabwright.runtime import parallelism
-
 SHEET_SCHEMA = "header array<string>, rows array<struct<sheet_row: int, cells: array<double>>>"
 DAMAGE = (
     zipfile.BadZipFile,
@@ -43,17 +41,15 @@ def open_workbooks(files: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     header_field, rows_field = to_arrow_schema(added)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sheets = [_read_sheet(content.as_py(), columns, rows_field.type) for content in batch["file_bytes"]]
-            yield (
-                batch.drop_columns("file_bytes")
-                .append_column(header_field, pa.array([header for header, _ in sheets], header_field.type))
-                .append_column(rows_field, pa.concat_arrays([rows for _, rows in sheets]))
-            )
-
-    # Unzipping and parsing cost far more than the compressed size suggests, so use every core.
-    spread = files.repartition(parallelism(files.sparkSession), "file_id")
-    return spread.mapInArrow(read, StructType([*files.drop("file_bytes").schema, *added]))
+        for file in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
+            header, rows = _read_sheet(file["file_bytes"][0].as_py(), columns, rows_field.type)
+            named = file.drop_columns("file_bytes").append_column(header_field, pa.array([header], header_field.type))
+            yield named.append_column(rows_field, rows)
+
+    # Unzipping and parsing cost far more than the compressed size suggests, so a narrow scan is spread over all cores.
+    if files.rdd.getNumPartitions() < (cores := files.sparkSession.sparkContext.defaultParallelism):
+        files = files.repartition(cores, "file_id")
+    return files.mapInArrow(read, StructType([*files.drop("file_bytes").schema, *added]))
 
 
 def workbook_records(sheets: DataFrame, columns: Sequence[str]) -> DataFrame:

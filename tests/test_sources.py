@@ -17,6 +17,7 @@ from tabwright.runtime import local_table
 from tabwright.sources import sinks
 from tabwright.sources.csv_files import csv_records
 from tabwright.sources.keyed_table import KeyedTable
+from tabwright.sources.landing import read_landing
 from tabwright.sources.tables import read_csv, read_table
 from tabwright.sources.workbooks import open_workbooks, workbook_records
 from tests import brute_force
@@ -116,7 +117,7 @@ def test_only_numeric_cells_of_the_first_sheet_are_values(spark, shared):
 def test_a_folder_of_files_is_checked_loaded_and_quarantined(spark, tmp_path):
     header = ",".join(SCREENING_COLUMNS)
     files = {
-        "biometry/a b.XLSX": workbook({1: EYE_COLUMNS, 2: [23.1, 3, 12, 43, 44]}),
+        "biometry/a b+%20.XLSX": workbook({1: EYE_COLUMNS, 2: [23.1, 3, 12, 43, 44]}),
         "biometry/b.xlsx": workbook({1: ["k2", "acd", "k1"]}),
         "other/c.csv": b"x",
         "screenings/d.csv": f"{header}\n1,2,3,4,5,6,7,8,1\n1,2\n".encode(),
@@ -124,7 +125,10 @@ def test_a_folder_of_files_is_checked_loaded_and_quarantined(spark, tmp_path):
         "screenings/f.txt": b"notes",
     }
     source, output = land(tmp_path / "in", files), str(tmp_path / "out")
-    assert [row[1:] for row in rows(landed_files.file_header_check(spark, source))] == [
+    ids = dict(rows(read_landing(spark, source).selectExpr("folder || '/' || file_name AS path", "file_id")))
+    verdicts = {row[0]: row[1:] for row in rows(landed_files.file_header_check(spark, source))}
+    assert len(verdicts) == len(files)
+    assert [verdicts[ids[path]] for path in files] == [
         ("ok", None),
         ("missing_columns", "al,wtw"),
         ("ignored", None),
@@ -134,12 +138,13 @@ def test_a_folder_of_files_is_checked_loaded_and_quarantined(spark, tmp_path):
     ]
     for _ in range(2):
         landed_files.screening_csv_ingest(spark, source, output)
-    assert rows(read_table(spark, output, "screenings_loaded")) == [(4, 2, 1, 2, 3, 4, 5, 6, 7, 8, 1)]
-    assert rows(read_table(spark, output, "quarantined_lines")) == [(4, 3, "1,2", "field_count")]
+    loaded = ids["screenings/d.csv"]
+    assert rows(read_table(spark, output, "screenings_loaded")) == [(loaded, 2, 1, 2, 3, 4, 5, 6, 7, 8, 1)]
+    assert rows(read_table(spark, output, "quarantined_lines")) == [(loaded, 3, "1,2", "field_count")]
     assert rows(read_table(spark, output, "rejected_files", ["file_name", "verdict"])) == [("e.csv", "unreadable")]
 
     landed_files.biometry_workbook_ingest(spark, f"{source}/biometry", output)
-    assert rows(read_csv(spark, f"{output}/biometry_loaded.csv")) == [(1, 2, 23.1, 3, 12, 43, 44)]
+    assert rows(read_csv(spark, f"{output}/biometry_loaded.csv").drop("file_id")) == [(2, 23.1, 3, 12, 43, 44)]
     assert rows(read_table(spark, output, "rejected_files", ["absent_columns"])) == [("al,wtw",)]
 
 
@@ -156,7 +161,10 @@ def test_request_workbooks_are_scored_from_labelled_ones(spark, tmp_path):
     training = land(tmp_path / "a", {name: book(SCREENING_COLUMNS, records) for name, records in parts.items()})
     requests = {"r.xlsx": book(FEATURES, [*asked.tolist(), [1, "n/a"]]), "s.xlsx": b"not a workbook"}
     landed_files.workbook_knn_submit(spark, training, str(tmp_path), land(tmp_path / "b", requests))
-    expected = [int(outcomes[near].sum() > 1) for near in brute_force.nearest(asked, known, np.arange(40), 3)]
+    [(_, first), (_, second)] = rows(read_landing(spark, training)["file_name", "file_id"])
+    by_id = np.roll(np.arange(40), 0 if first < second else 15)
+    nearest = brute_force.nearest(asked, known[by_id], np.arange(40), 3)
+    expected = [int(outcomes[by_id][near].sum() > 1) for near in nearest]
     assert json_lines(tmp_path / "prediction_arrays.json") == [[*expected, None]]
     assert rows(read_table(spark, str(tmp_path), "rejected_files", ["file_name"])) == [("s.xlsx",)]
 
