@@ -34,8 +34,10 @@ def with_state_features(
     """Add ``has_state`` and the doubles ``f1``, ``f2`` and so on, as many as the longest mapping has.
 
     A feature is any function of the state as a ``variant`` column. ``has_state`` says whether the text
-    is exactly one JSON object with distinct keys; without that, or without a mapping, features are null.
+    is exactly one JSON object; without that, or without a mapping, features are null. Of a repeated
+    key the last value counts. Spark offers that only as a setting of the session, which is turned on here.
     """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser ignores whatever follows the first value, so the text goes into a list with a seal after it.
     seal = F.xxhash64(text)
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))

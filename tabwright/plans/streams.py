@@ -8,18 +8,24 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tabwright.operators.forests import Forest
+from tabwright.functions.vectors import vector_of
+from tabwright.operators.forests import MAX_TRAINING_ROWS, Forest
+from tabwright.operators.neighbors import lay_out, nearest_neighbors
+from tabwright.operators.voting import with_vote
 from tabwright.plans import screenings
 from tabwright.plans.shell_models import fit_tuned_forest
 from tabwright.runtime import scratch_path
 from tabwright.sources.sinks import write_model, write_tables
 from tabwright.sources.tables import read_table
 from tabwright.streaming.episodes import EpisodeStream
-from tabwright.streaming.feeds import replay
-from tabwright.streaming.scoring import ScoringStream, freeze_once
+from tabwright.streaming.feeds import once, replay
+from tabwright.streaming.scoring import ScoringStream
 from tabwright.streaming.searches import SearchStream
 
+SCREENING_NEIGHBORS = 3
+
 
 def screening_scorer(spark: SparkSession, source: str, folder: str) -> ScoringStream:
     """A stream that scores screening requests. Its cleaning values and known visits are frozen on first use."""
@@ -29,19 +35,31 @@ def screening_scorer(spark: SparkSession, source: str, folder: str) -> ScoringSt
         write_model(screenings.cleaning(screenings.MODEL_FEATURES).fit(train), folder)
         write_tables(folder, known_visits=train)
 
-    freeze_once(spark, folder, fit_and_save)
-    cleaner, known = PipelineModel.load(f"{folder}/model"), spark.read.parquet(f"{folder}/known_visits.parquet")
+    once(spark, f"{folder}/model_saved", fit_and_save)
+    cleaner, features = PipelineModel.load(f"{folder}/model"), screenings.MODEL_FEATURES
+
+    def points(rows: DataFrame, *columns: str) -> DataFrame:
+        return cleaner.transform(rows).fillna(0.0, features).select(*map(F.expr, columns), vector_of(features))
+
+    known = points(spark.read.parquet(f"{folder}/known_visits.parquet"), "row_id AS id", f"{screenings.LABEL} AS label")
+    layout = lay_out(known, SCREENING_NEIGHBORS)
 
     def score(requests: DataFrame) -> DataFrame:
-        asked = requests.select("request_id", *screenings.MODEL_FEATURES)
-        return screenings.classify(cleaner, known, asked, "request_id")
+        found = nearest_neighbors(points(requests, "request_id AS id"), known, SCREENING_NEIGHBORS, layout=layout)
+        return with_vote(found).selectExpr("id AS request_id", "prediction", "votes")
 
     return ScoringStream(spark, folder, "request_id", score)
 
 
-def shell_scorer(spark: SparkSession, source: str, folder: str) -> ScoringStream:
+def shell_scorer(
+    spark: SparkSession, source: str, folder: str, max_training_rows: int = MAX_TRAINING_ROWS
+) -> ScoringStream:
     """A stream that scores shell requests with the tuned forest, which is trained and saved on first use."""
-    freeze_once(spark, folder, lambda: fit_tuned_forest(spark, source).save(f"{folder}/model"))
+
+    def fit_and_save() -> None:
+        fit_tuned_forest(spark, source, max_training_rows).save(f"{folder}/model")
+
+    once(spark, f"{folder}/model_saved", fit_and_save)
     forest = Forest.load(spark, f"{folder}/model")
     return ScoringStream(spark, folder, "request_id", lambda requests: forest.predict(requests, "request_id"))
 
@@ -53,9 +71,11 @@ def stream_screening_score(spark: SparkSession, source: str, output: str | None
     return stream.predictions()
 
 
-def stream_forest_score(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def stream_forest_score(
+    spark: SparkSession, source: str, output: str | None = None, max_training_rows: int = MAX_TRAINING_ROWS
+) -> DataFrame:
     """Score shell requests as they arrive, with the saved forest."""
-    stream = shell_scorer(spark, source, output or scratch_path(spark, "stream"))
+    stream = shell_scorer(spark, source, output or scratch_path(spark, "stream"), max_training_rows)
     _backfill(spark, source, "shell_requests", "sent_at", stream)
     return stream.predictions()
 

@@ -3,6 +3,9 @@
 Steps wait until no on-time step can still come before them, and then go through the same
 distributed scan as a stored log, behind one carry row that sums up their run so far. Spark's own
 keyed state would send a hot run through a single task, so the state is kept in tables instead.
+
+A batch does not get dearer as the history grows. The carries are compacted every few batches, and
+old rewards and late steps are read only for the stretch of time that a batch repeats.
 """
 
 from __future__ import annotations
@@ -17,12 +20,12 @@ from tabwright.operators.cleaning import drop_redelivered
 from tabwright.operators.episodes import scan_episodes, with_boundaries
 from tabwright.operators.skew import GroupTable
 from tabwright.runtime import checkpoint, local_table
-from tabwright.sources.keyed_table import KeyedTable
 from tabwright.streaming.feeds import UNTIL_CAUGHT_UP, Trigger, start, write_batch
 
 STEP_SCHEMA = "run_id bigint, played bigint, step_no bigint, score double, ends bigint, baseline double"
-CARRY_SCHEMA = "run_id bigint, played bigint, step_no bigint, ends bigint, baseline double, batch bigint"
+CARRY_SCHEMA = "run_id bigint, carry struct<played: bigint, step_no: bigint, ends: bigint, baseline: double>"
 STEP_KEY = ["run_id", "step_no"]
+COMPACTION_BATCHES = 4
 
 
 class EpisodeStream:
@@ -35,60 +38,80 @@ class EpisodeStream:
     def __init__(self, spark: SparkSession, folder: str, allowed_delay: timedelta = timedelta(minutes=10)):
         self.spark, self.folder = spark, folder
         self._delay = allowed_delay // timedelta(microseconds=1)
-        self._carries = KeyedTable(spark, f"{folder}/carries", CARRY_SCHEMA, ["run_id"], rank="-batch")
 
     def start(self, steps: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
         """Start or resume following the steps."""
-        return start(steps.writeStream.foreachBatch(self.process), self.folder, trigger)
+        return start(self.spark, steps.writeStream.foreachBatch(self.process), self.folder, trigger)
 
     def rewards(self) -> DataFrame:
         """``episode`` and ``reward`` of every on-time step, with the waiting ones as if the stream ended here."""
-        snapshots = self.spark.read.schema(f"{STEP_SCHEMA}, batch bigint").parquet(f"{self.folder}/waiting")
-        waiting = snapshots.where(F.col("batch") == snapshots.agg(F.max("batch")).first()[0]).drop("batch")
-        unreleased = self._beside_carries(waiting, self._carries.versions()).where("NOT is_behind")
-        released = self.spark.read.parquet(f"{self.folder}/rewards").drop("batch")
-        return released.unionByName(_rewards(_behind_carries(unreleased)))
+        newest = self._read("batches").agg(F.max("batch")).first()[0]
+        waiting = self._beside_carries(self._read_batches("waiting", STEP_SCHEMA, newest, newest), newest)
+        unreleased = _rewards(_behind_carries(waiting.where("NOT is_behind")))
+        return self._read("rewards").drop("batch").unionByName(unreleased).drop("played")
 
     def set_aside(self) -> DataFrame:
-        """The steps that came too late to count."""
-        return drop_redelivered(self.spark.read.parquet(f"{self.folder}/late").drop("batch"))
+        """The steps that came too late to count, each once."""
+        return self._read("late").drop("batch", "played")
 
     def process(self, batch: DataFrame, number: int) -> None:
         """Take in one batch: set late steps aside, release those that are safe and keep the rest waiting."""
-        is_late = F.expr(f"unix_micros(received_at) - unix_micros(played_at) > {self._delay}")
-        waiting = self._waiting_after(number - 1)
-        arrived = with_boundaries(batch.where(~is_late)).withColumn("played", F.unix_micros("played_at"))
-        steps = waiting.unionByName(arrived.select(*waiting.columns))
-        steps = checkpoint(self._beside_carries(steps, self._carries.versions().where(F.col("batch") < number)))
+        batch = batch.withColumn("played", F.unix_micros("played_at"))
+        is_late = F.unix_micros("received_at") - F.col("played") > self._delay
+        waiting = self._read_batches("waiting", STEP_SCHEMA, number - 1, number - 1)
+        steps = waiting.unionByName(with_boundaries(batch.where(~is_late)).select(*waiting.columns))
+        steps = checkpoint(self._beside_carries(steps, number - 1))
 
         late, behind = batch.where(is_late), steps.where("is_behind")
         if not behind.isEmpty():
             # A step behind its run's carry is a repeat, unless the feed broke its order and it was missed.
-            missed = behind.join(self.spark.read.parquet(f"{self.folder}/rewards"), STEP_KEY, "left_anti")
-            late = late.unionByName(batch.join(missed, STEP_KEY, "left_semi"))
-        write_batch(late, f"{self.folder}/late", number)
+            late = late.unionByName(batch.join(self._not_yet_in("rewards", behind, number), STEP_KEY, "left_semi"))
+        write_batch(self._not_yet_in("late", drop_redelivered(late), number), f"{self.folder}/late", number)
 
         newest = batch.agg(F.max(F.unix_micros("received_at"))).first()[0]
         is_safe = F.lit(False) if newest is None else F.col("played") < newest - self._delay
         ahead = steps.where("NOT is_behind")
         released = _behind_carries(ahead.where(is_safe))
+        carries = _next_carries(released)
+        if number % COMPACTION_BATCHES == 0:
+            carries = _latest(carries.unionByName(self._carries_after(number - 1))).orderBy("run_id")
         write_batch(_rewards(released), f"{self.folder}/rewards", number)
         write_batch(ahead.where(~is_safe).select(*waiting.columns), f"{self.folder}/waiting", number)
-        self._carries.append(_next_carries(released).withColumn("batch", F.lit(number).cast("long")))
-
-    def _waiting_after(self, number: int) -> DataFrame:
-        if number < 0:
-            return local_table(self.spark, [], STEP_SCHEMA)
-        return self.spark.read.schema(STEP_SCHEMA).parquet(f"{self.folder}/waiting/batch={number}")
-
-    def _beside_carries(self, steps: DataFrame, carries: DataFrame) -> DataFrame:
-        """The distinct steps with their run's ``carry``, and whether that has already passed them."""
-        latest = self._carries.current(carries).selectExpr("run_id", "(played, step_no, ends, baseline) AS carry")
-        runs = steps.groupBy("run_id").count().join(latest, "run_id")
-        joined = GroupTable(runs, ["run_id"], "count").attach(drop_redelivered(steps), "left").drop("count")
+        write_batch(carries, f"{self.folder}/carries", number)
+        write_batch(local_table(self.spark, [(newest,)], "received bigint"), f"{self.folder}/batches", number)
+
+    def _read(self, table: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.folder}/{table}")
+
+    def _read_batches(self, table: str, schema: str, first: int, last: int) -> DataFrame:
+        parts = [f"{self.folder}/{table}/batch={number}" for number in range(max(first, 0), last + 1)]
+        return self.spark.read.schema(schema).parquet(*parts) if parts else local_table(self.spark, [], schema)
+
+    def _carries_after(self, number: int) -> DataFrame:
+        """The carries of all runs as they were last compacted, and those that changed since."""
+        return self._read_batches("carries", CARRY_SCHEMA, number - number % COMPACTION_BATCHES, number)
+
+    def _not_yet_in(self, table: str, steps: DataFrame, number: int) -> DataFrame:
+        """The steps that no earlier batch wrote to a table. Files of other times are skipped by their statistics."""
+        first, last = steps.agg(F.min("played"), F.max("played")).first() if number else (None, None)
+        if first is None:
+            return steps
+        written = self._read(table).where((F.col("batch") < number) & F.col("played").between(first, last))
+        return steps.join(written, STEP_KEY, "left_anti")
+
+    def _beside_carries(self, steps: DataFrame, number: int) -> DataFrame:
+        """The distinct steps with their run's ``carry`` after a batch, and whether that has already passed them."""
+        runs = checkpoint(steps.groupBy("run_id").count())
+        in_range = F.col("run_id").between(*map(F.lit, runs.agg(F.min("run_id"), F.max("run_id")).first()))
+        carried = runs.join(_latest(self._carries_after(number).where(in_range)), "run_id")
+        joined = GroupTable(carried, ["run_id"], "count").attach(drop_redelivered(steps), "left").drop("count")
         return joined.withColumn("is_behind", F.expr("(played, step_no) <= (carry.played, carry.step_no)"))
 
 
+def _latest(carries: DataFrame) -> DataFrame:
+    return carries.groupBy("run_id").agg(F.max("carry").alias("carry"))
+
+
 def _behind_carries(steps: DataFrame) -> DataFrame:
     """The steps, each run's preceded by its carry as a row of its own."""
     carries = steps.where("carry IS NOT NULL").select("run_id", "carry.*", F.lit(True).alias("is_carry")).distinct()
@@ -97,7 +120,8 @@ def _behind_carries(steps: DataFrame) -> DataFrame:
 
 
 def _rewards(rows: DataFrame) -> DataFrame:
-    return scan_episodes(rows, ["played", "step_no"]).where("NOT is_carry").select(*STEP_KEY, "episode", "reward")
+    scanned = scan_episodes(rows, ["played", "step_no"])
+    return scanned.where("NOT is_carry").select(*STEP_KEY, "episode", "reward", "played")
 
 
 def _next_carries(rows: DataFrame) -> DataFrame:
@@ -106,4 +130,4 @@ def _next_carries(rows: DataFrame) -> DataFrame:
         F.expr("sum(ends) AS ends"),
         F.expr("max_by(baseline, nvl2(baseline, (played, step_no), NULL)) AS baseline"),
     )
-    return totals.select("run_id", "latest.*", "ends", "baseline")
+    return totals.selectExpr("run_id", "struct(latest.*, ends, baseline) AS carry")

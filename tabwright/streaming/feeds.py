@@ -4,16 +4,24 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tabwright.runtime import path_exists
 from tabwright.sources.tables import SCHEMAS
 
 MIN_DELIVERIES = 3
 DELIVERY_ROWS = 2_000_000_000
 UNTIL_CAUGHT_UP = {"availableNow": True}
+# Streams remember every key, so their state belongs on disk, with only its changes saved per batch.
+STATE_STORE = "spark.sql.streaming.stateStore"
+STATE_DEFAULTS = {
+    f"{STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 Trigger = Mapping[str, object]
 
@@ -28,8 +36,13 @@ def read_stream(spark: SparkSession, landing: str, name: str, max_batch_bytes: i
     return spark.readStream.schema(SCHEMAS[name]).options(**limit).parquet(landing)
 
 
-def start(writer: DataStreamWriter, folder: str, trigger: Trigger) -> StreamingQuery:
-    """Start a stream that records its progress under ``folder``, and resumes from there after a stop."""
+def start(spark: SparkSession, writer: DataStreamWriter, folder: str, trigger: Trigger) -> StreamingQuery:
+    """Start a stream that records its progress under ``folder``, and resumes from there after a stop.
+
+    Its state is kept in RocksDB unless the session names another store.
+    """
+    for setting, value in STATE_DEFAULTS.items():
+        spark.conf.set(setting, spark.conf.get(setting, value))
     return writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger).start()
 
 
@@ -38,6 +51,13 @@ def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
 
 
+def once(spark: SparkSession, marker: str, action: Callable[[], None]) -> None:
+    """Do something unless an earlier run finished doing it and left the marker."""
+    if not path_exists(spark, marker):
+        action()
+        spark.range(0).write.parquet(marker)
+
+
 def time_slices(table: DataFrame, moment: str, count: int) -> Iterator[DataFrame]:
     """The table in ``count`` consecutive, equally long stretches of a timestamp column."""
     micros = F.unix_micros(moment)
@@ -55,8 +75,14 @@ def replay(
     landing: str,
     consumer: Callable[[DataFrame], StreamingQuery],
 ) -> None:
-    """Backfill a stream: land a stored table in arrival order, letting the stream catch up after each delivery."""
-    deliveries = max(math.ceil(table.count() / DELIVERY_ROWS), MIN_DELIVERIES)
-    for delivery in time_slices(table, arrival, deliveries):
-        delivery.write.mode("append").parquet(landing)
-        consumer(read_stream(table.sparkSession, landing, name)).awaitTermination()
+    """Backfill a stream: land a stored table in arrival order, letting the stream catch up after each delivery.
+
+    Finished deliveries are recorded under a digest of the table, so a second call lands none of them again.
+    """
+    spark = table.sparkSession
+    n_rows, digest = table.agg(F.count("*"), F.bit_xor(F.xxhash64(*table.columns))).first()
+    deliveries = max(math.ceil(n_rows / DELIVERY_ROWS), MIN_DELIVERIES)
+    for number, delivery in enumerate(time_slices(table, arrival, deliveries)):
+        land = partial(delivery.write.parquet, landing, mode="append")
+        once(spark, f"{landing}_log/{n_rows}_{digest}_{number}", land)
+        consumer(read_stream(spark, landing, name)).awaitTermination()

@@ -8,18 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tabwright.operators.columns import nonfinite_to_null
-from tabwright.runtime import checkpoint, path_exists
+from tabwright.runtime import checkpoint
 from tabwright.streaming.feeds import UNTIL_CAUGHT_UP, Trigger, start, write_batch
 
 
-def freeze_once(spark: SparkSession, folder: str, fit_and_save: Callable[[], None]) -> None:
-    """Fit and save a stream's model, unless an earlier run in the folder finished doing so."""
-    marker = f"{folder}/model_saved"
-    if not path_exists(spark, marker):
-        fit_and_save()
-        spark.range(0).write.parquet(marker)
-
-
 class ScoringStream:
     """Applies ``score``, any function from a table of requests to their predictions, to each batch.
 
@@ -33,7 +25,7 @@ class ScoringStream:
     def start(self, requests: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
         """Start or resume scoring."""
         fresh = nonfinite_to_null(requests).dropDuplicates([self.key])
-        return start(fresh.writeStream.foreachBatch(self.process), self.folder, trigger)
+        return start(self.spark, fresh.writeStream.foreachBatch(self.process), self.folder, trigger)
 
     def process(self, batch: DataFrame, number: int) -> None:
         """Score one batch. It is stored first, so that reading it again does not touch the stream's state."""

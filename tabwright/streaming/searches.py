@@ -46,4 +46,5 @@ class SearchStream:
     def start(self, log: DataFrame, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
         """Start or resume following the log."""
         changes = search_standings(log).writeStream.outputMode("update")
-        return start(changes.foreachBatch(lambda changed, _: self.table.append(changed)), self.folder, trigger)
+        upserts = changes.foreachBatch(lambda changed, _: self.table.append(changed))
+        return start(log.sparkSession, upserts, self.folder, trigger)

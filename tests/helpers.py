@@ -41,6 +41,21 @@ def physical_plan(df) -> str:
     return text.getvalue()
 
 
+def scanned_rows(df) -> int:
+    """How many rows computing a DataFrame reads from files."""
+
+    def below(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("numOutputRows").value() if node.nodeName().startswith("Scan parquet") else 0
+        return own + sum(below(node.children().apply(at)) for at in range(node.children().size()))
+
+    df.collect()
+    return below(df._jdf.queryExecution().executedPlan())
+
+
 def assert_scalable_plan(df):
     """No join without keys, and no Python that runs row by row."""
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", physical_plan(df))
