@@ -28,6 +28,15 @@ def small_tables():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd_tables():
+    """A small copy of the tables with more nulls, repeated rows and repeated keys."""
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("TEST_DATA_DIR has no folder named odd")
+    return folder
+
+
 @pytest.fixture(scope="session")
 def medium_tables():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

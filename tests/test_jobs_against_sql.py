@@ -90,7 +90,9 @@ CASES = [
 
 
 @pytest.mark.parametrize(("job", "statement"), CASES, ids=[job.__name__ for job, _ in CASES])
-def test_job_matches_its_sql(spark, small_tables, job, statement):
-    result = job(spark, small_tables)
-    assert_same_rows(result.toArrow(), run_sql(small_tables, statement))
+@pytest.mark.parametrize("tables", ["small_tables", "odd_tables"])
+def test_job_matches_its_sql(spark, request, tables, job, statement):
+    folder = request.getfixturevalue(tables)
+    result = job(spark, folder)
+    assert_same_rows(result.toArrow(), run_sql(folder, statement))
     assert_scalable_plan(result)
