@@ -39,4 +39,5 @@ def with_fields(df: DataFrame, result: Column) -> DataFrame:
     """
     name = "_" * (max(map(len, df.columns)) + 1)
     computed = df.withColumn(name, result).withColumn(name, F.explode(F.array(name)))
-    return computed.withColumns({field: F.col(name)[field] for field in computed.schema[name].dataType.names}).drop(name)
+    fields = {field: F.col(name)[field] for field in computed.schema[name].dataType.names}
+    return computed.withColumns(fields).drop(name)

@@ -8,6 +8,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,14 +65,16 @@ def pack_pieces(
     Pieces of equal ``length`` are placed in key order, and a repeated row is placed each time. Other
     columns are carried along, but for any with the two new names. No pieces give no rows.
     """
-    columns = [name for name in pieces.columns if name not in ("sequence_id", "offset")]
-    waiting = stored(pieces.drop("sequence_id", "offset"), "pieces").selectExpr("*", "0L AS sequence_id", "0L AS offset")
+    waiting = stored(pieces.drop("sequence_id", "offset"), "pieces").select(F.struct("*").alias("row"))
+    schema = waiting.selectExpr("row", "0L AS sequence_id", "0L AS offset").schema.toNullable()
     finished, first_group, n_groups = [], 0, math.inf
 
     def pack(key: tuple[pa.Scalar], group: pa.Table) -> pa.Table:
-        group = group.select(columns).sort_by([(name, "ascending") for name in ("length", "doc_id", "piece")])
-        bins = sorted(complete_bins(group["length"].to_pylist(), capacity, search_steps), key=sum)
-        lengths, counts = np.concatenate(bins), [len(sizes) for sizes in bins]
+        by_size = [(pc.field("row", name), "ascending") for name in ("length", "doc_id", "piece")]
+        group = group.select(["row"]).sort_by(by_size, null_placement="at_start")
+        sizes = pc.struct_field(group["row"], "length").to_pylist()
+        bins = sorted(complete_bins(sizes, capacity, search_steps), key=sum)
+        lengths, counts = np.concatenate(bins), list(map(len, bins))
         numbers, starts = np.repeat(np.arange(len(bins)), counts), offsets_of(lengths)
         order = np.argsort(lengths, kind="stable")
         group = group.append_column("sequence_id", pa.array((key[0].as_py() << 32) + numbers[order]))
@@ -79,14 +82,14 @@ def pack_pieces(
 
     while n_groups > 1:
         n_groups = max(min(math.ceil(waiting.count() / group_pieces), n_groups - 1), 1)
-        group = F.pmod(F.xxhash64("doc_id", "piece", F.lit(first_group)), F.lit(n_groups)) + first_group
+        group = F.pmod(F.xxhash64("row.doc_id", "row.piece", F.lit(first_group)), F.lit(n_groups)) + first_group
         tasks = min(n_groups**2, 4 * parallelism(pieces.sparkSession))
         dealt = waiting.withColumn("sequence_id", group).repartition(tasks, "sequence_id")
-        packed = stored(dealt.groupBy("sequence_id").applyInArrow(pack, waiting.schema.toNullable()), "packed")
+        packed = stored(dealt.groupBy("sequence_id").applyInArrow(pack, schema), "packed")
         is_final = F.expr(f"{n_groups} = 1 OR sequence_id % {1 << 32} > 0")
         finished.append(packed.where(is_final))
         waiting, first_group = packed.where(~is_final), first_group + n_groups
-    return reduce(DataFrame.union, finished)
+    return reduce(DataFrame.union, finished).select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -115,7 +115,8 @@ def _card(value: Column, cipher: Cipher) -> Column:
 
 def _social_security(value: Column, cipher: Cipher) -> Column:
     def write(cells: Column) -> Column:
-        return F.format_string("%03d-%02d-%04d", cells[0] + 1 + (cells[0] >= 665).cast("int"), cells[1] + 1, cells[2] + 1)
+        skipped = (cells[0] >= 665).cast("int")
+        return F.format_string("%03d-%02d-%04d", cells[0] + 1 + skipped, cells[1] + 1, cells[2] + 1)
 
     area, group, serial = (F.split(value, "-")[part].cast("int") for part in range(3))
     cells = F.array(area - 1 - (area > 666).cast("int"), group - 1, serial - 1)
@@ -142,7 +143,7 @@ def _date(value: Column, cipher: Cipher) -> Column:
     def rewrite(readings: Column) -> Column:
         def write(cells: Column) -> Column:
             date = F.date_add(first, cells[0] * span + cells[1])
-            forms = [F.when(readings[at].isNotNull(), F.date_format(date, form)) for at, form in enumerate(DATE_LAYOUTS)]
+            forms = [F.when(readings[at].isNotNull(), F.date_format(date, own)) for at, own in enumerate(DATE_LAYOUTS)]
             return F.coalesce(*forms)
 
         day = F.date_diff(F.get(F.array_compact(readings), 0), first)
@@ -161,9 +162,13 @@ class Format(NamedTuple):
 # Every pattern needs a digit or an at sign. Where two match at one place, the earlier one wins.
 FORMATS = {
     "email": Format(r"(?<![\p{L}\d._%+-])[\p{L}\d._%+-]++@(?:[\p{L}\d-]{1,63}\.){1,9}\p{L}{2,24}", _email),
-    "secret": Format(rf"(?:{SECRET_LABEL}|{SECRET_PREFIX}(?=[\w.-]{{16}}))(?=[\w+/.-]{{0,99}}\d)[\w+/.-]{{8,}}", _secret),
+    "secret": Format(
+        rf"(?:{SECRET_LABEL}|{SECRET_PREFIX}(?=[\w.-]{{16}}))(?=[\w+/.-]{{0,99}}\d)[\w+/.-]{{7,}}\w", _secret
+    ),
     "iban": Format(rf"{START}[A-Z]{{2}}\d\d(?:[A-Z\d]{{11,30}}|(?: [A-Z\d]{{4}}){{2,7}} \d{{1,4}}){END}", _iban),
-    "card": Format(rf"{START}[2-6]\d{{3}}(?:\d{{9,15}}|(?:[ -]\d{{4}}){{3}}|[ -]\d{{6}}[ -]\d{{4,5}}){END}", _card),
+    "card": Format(
+        rf"{START}(?:[2-6]\d{{12,18}}|[1-9]\d{{3}}(?:[ -]?\d{{4}}){{3}}|3\d{{3}}[ -]\d{{6}}[ -]\d{{4,5}}){END}", _card
+    ),
     "ssn": Format(rf"{START}(?!000|666|9)\d{{3}}-(?!00)\d\d-(?!0000)\d{{4}}{END}", _social_security),
     "ipv4": Format(rf"{START}(?:{OCTET}\.){{3}}{OCTET}{END}", _address),
     "phone": Format(

@@ -32,9 +32,11 @@ class SortedLists:
         met is scored in full. No row still unseen can score above the values last read. The search
         stops when that bound cannot beat the k-th result, where the earlier row wins a tie.
         """
-        (n_rows, n_dimensions), seen = self.vectors.shape, excluded.copy()
-        dimensions = np.flatnonzero(query) if query.any() else np.arange(n_dimensions)
-        rising, falling = dimensions[query[dimensions] <= 0], dimensions[query[dimensions] > 0]
+        if not query.any():
+            rows = np.flatnonzero(~excluded)[:k]
+            return rows, np.zeros_like(rows), len(rows)
+        n_rows, seen = len(self.vectors), excluded.copy()
+        rising, falling = np.flatnonzero(query < 0), np.flatnonzero(query > 0)
         dimensions = np.concatenate([rising, falling])
         rows, scores, depth = np.empty(0, np.int64), np.empty(0, query.dtype), 0
         while not seen.all():
@@ -60,7 +62,8 @@ def quantize(embeddings: DataFrame, scale: int) -> DataFrame:
     """
     finite = "forall(embedding, x -> coalesce(abs(double(x)) < double('inf'), false))"
     usable = embeddings.select("vec_id", "embedding").where(f"vec_id IS NOT NULL AND {finite}")
-    return usable.selectExpr("bigint(vec_id) AS vec_id", f"transform(embedding, x -> floor({scale} * double(x))) vector")
+    vector = f"transform(embedding, x -> floor({scale} * double(x))) AS vector"
+    return usable.selectExpr("bigint(vec_id) AS vec_id", vector)
 
 
 def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:

@@ -68,7 +68,8 @@ class Words(NamedTuple):
             hashes = (hashes + padded[order : order + size] + 1) * np.uint64(0x9E3779B97F4A7C15)
             if order > 1:
                 inside &= padded[order - 1 : order - 1 + size] > 0
-            yield np.where(inside if order else self.spelled > 0, (hashes >> 64 - BUCKET_BITS).view(np.int64), N_BUCKETS)
+            buckets = (hashes >> 64 - BUCKET_BITS).view(np.int64)
+            yield np.where(inside if order else self.spelled > 0, buckets, N_BUCKETS)
 
 
 class WordSplitter:
@@ -103,5 +104,6 @@ class WordSplitter:
         data, offsets = raw_bytes(forms.dictionary)
         spelled, firsts = data.view(np.uint32), offsets[:-1] // 4
         letters = np.diff(offsets_of(self._is_letter[spelled])[offsets // 4])
-        per_form = self._script[spelled[firsts]], letters, np.insert(spelled, firsts, 0), firsts + np.arange(len(firsts))
+        marks = firsts + np.arange(len(firsts))
+        per_form = self._script[spelled[firsts]], letters, np.insert(spelled, firsts, 0), marks
         return Words(bounds, forms.indices.to_numpy(), start - shift, end - shift, *per_form)
