@@ -27,8 +27,8 @@ def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def binaries(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """The bytes of each run of ``values`` between two offsets, without a copy."""
-    buffers = [None, pa.py_buffer(offsets.astype(np.int64) * values.itemsize), pa.py_buffer(values)]
+    """The bytes of each run of ``values`` between two 64-bit offsets, without a copy."""
+    buffers = [None, pa.py_buffer(offsets * values.itemsize if values.itemsize > 1 else offsets), pa.py_buffer(values)]
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
@@ -39,16 +39,21 @@ def scramble(bits: np.ndarray) -> np.ndarray:
     return bits ^ (bits >> 31)
 
 
-def slices(values: pa.Array, budget: int = SLICE_BYTES) -> Iterator[slice]:
-    """Runs of texts or lists with at most ``budget`` bytes or items. A larger value is a run by itself."""
-    length = pc.list_value_length if isinstance(values, (pa.ListArray, pa.LargeListArray)) else pc.binary_length
-    offsets, start = offsets_of(length(values).fill_null(0)), 0
-    while start < len(values):
+def bounded_runs(offsets: np.ndarray, budget: int) -> Iterator[slice]:
+    """Runs of the values between these offsets that span at most ``budget``. A larger value is a run by itself."""
+    start = 0
+    while start < len(offsets) - 1:
         stop = max(int(np.searchsorted(offsets, offsets[start] + budget, "right")) - 1, start + 1)
         yield slice(start, stop)
         start = stop
 
 
+def slices(values: pa.Array, budget: int = SLICE_BYTES) -> Iterator[slice]:
+    """``bounded_runs`` of texts by their bytes, or of lists by their items."""
+    length = pc.list_value_length if isinstance(values, (pa.ListArray, pa.LargeListArray)) else pc.binary_length
+    return bounded_runs(offsets_of(length(values).fill_null(0)), budget)
+
+
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with a bounded amount of ``text``."""
     return (batch[rows] for batch in batches for rows in slices(batch["text"]))

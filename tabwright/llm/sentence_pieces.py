@@ -69,8 +69,7 @@ class PieceModel:
     def _encoder(self) -> WordEncoder:
         scores = {piece: self._library.get_score(number) for piece, number in self._ids.items()}
         segment = Segmenter(scores, merges=self._method == BYTE_PAIR)
-        by_word = " " in scores and not any(" " in piece.lstrip(" ") for piece in scores)
-        return WordEncoder(lambda words: [self._number(segment(word)) for word in words], by_word)
+        return WordEncoder(lambda words: [self._number(segment(word)) for word in words])
 
     def _number(self, pieces: list[str]) -> list[int]:
         """The pieces' ids. A run of unknown characters becomes its bytes, or else one unknown id."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from array import array
 from collections.abc import Callable, Iterable, Sequence
-from itertools import batched
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -14,51 +14,71 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tabwright.llm.batches import binaries, per_worker, raw_bytes
+from tabwright.llm.word_cache import WordCache
 
-CACHED_WORDS = 1_000_000
-CACHED_WORD_LENGTH = 40
-WORDS_PER_CALL = 4_096
+WORDS_PER_CALL, WORDS_PER_LINE = 4_096, 64
 MAX_MODEL_BYTES = 64 << 20
-# Awkward spacing and scripts, on which a tokenizer must give the same ids word by word as at once.
-PROBE = "It's 12 345 o'clock ,  isn't\tit ?\n \n of the  é ́x   y ΟΔΟΣ Σ 漢 字 . . in a New York "
+# Awkward spacing and scripts, on which a tokenizer must give the same ids in parts as at once.
+PROBE = "It's 12 345 o'clock, isn't\tit?! \n \n Of the  é \u0301x \xa0 y ΟΔΟΣ 漢 字 . . in a New York (e.g.).\nSo:\n\nOK "
+
+
+def word_starts(data: np.ndarray) -> np.ndarray:
+    """The places of spaces in UTF-8 that surely have no white space after them."""
+    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    after = data[spaces + 1]
+    # White space beyond ASCII starts with C2, E1, E2 or E3.
+    return spaces[(after > ord(" ")) & (after != 0xC2) & ((after < 0xE1) | (after > 0xE3))]
+
+
+def word_edges(data: np.ndarray) -> np.ndarray:
+    """``word_starts``, the places between a Latin letter and common punctuation, and both sides of a lone line end."""
+    marks = np.flatnonzero(data[2:] - ord("!") <= ord("/") - ord("!")) + 2
+    last = data[marks - 1] | 0x20
+    # The letters from À to ÿ start with C3, and so do the signs for times and divide, which end in 97 and B7.
+    after_letter = (last - ord("a") < 26) | (data[marks - 2] == 0xC3) & (last != 0xB7)
+    ends = np.flatnonzero(data[1:-1] == ord("\n")) + 1
+    ends = ends[(data[ends - 1] - ord("!") < 94) & ((data[ends + 1] - ord("!") < 94) | (data[ends + 1] == 0xC3))]
+    return np.concatenate([word_starts(data), marks[after_letter & (data[marks] != ord("'"))], ends, ends + 1])
 
 
 class WordEncoder:
     """Applies ``encode``, which gives the ids of each string in a list, and remembers the ids of words.
 
-    With ``by_word``, a text is cut before every space that stands alone between two other characters.
-    That is exact for a vocabulary in which no token reaches across such a place.
+    ``cut`` finds the places in UTF-8 that no token of the vocabulary reaches across; without it texts
+    stay whole. With ``ignore_case``, words that differ only in the case of A to Z are encoded once.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]], by_word: bool = True):
-        self.encode, self.by_word, self._known = encode, by_word, {}
+    def __init__(
+        self,
+        encode: Callable[[list[str]], Iterable[Sequence[int]]],
+        cut: Callable[[np.ndarray], np.ndarray] | None = None,
+        ignore_case: bool = False,
+    ):
+        self.encode, self.cut, self.ignore_case, self._cache = encode, cut, ignore_case, WordCache()
 
     def __call__(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The 32-bit ids of all texts end to end, each followed by any ``end_id``, and the texts' offsets."""
         data, bounds = raw_bytes(texts)
+        if self.ignore_case:
+            # A capital before a combining mark stays, since its small letter may compose differently.
+            capitals, data = np.flatnonzero(data[:-1] - ord("A") < 26), data.copy()
+            data[capitals[data[capitals + 1] < 0xCC]] |= 0x20
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[bounds] = True
-        if self.by_word:
-            is_cut[_lone_spaces(data)] = True
+        if self.cut:
+            is_cut[self.cut(data)] = True
         cuts = np.flatnonzero(is_cut)
         words = binaries(data, cuts).dictionary_encode()
-        distinct = words.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-        packed, starts = raw_bytes(pa.array(self._look_up(distinct), pa.large_binary()).take(words.indices))
+        packed, starts = raw_bytes(self._cache.look_up(words.dictionary, self._pack).take(words.indices))
         ids, offsets = packed.view(np.uint32), starts[np.searchsorted(cuts, bounds)] // 4
         if end_id is None:
             return ids, offsets
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
-    def _look_up(self, words: list[str]) -> list[bytes]:
-        packed = list(map(self._known.get, words))
-        if len(self._known) > CACHED_WORDS:
-            self._known = {word: ids for word, ids in zip(words, packed) if ids is not None}
-        for places in batched([place for place, ids in enumerate(packed) if ids is None], WORDS_PER_CALL):
-            for place, ids in zip(places, self.encode([words[place] for place in places])):
-                packed[place] = array("I", ids).tobytes()
-                if len(words[place]) <= CACHED_WORD_LENGTH:
-                    self._known[words[place]] = packed[place]
-        return packed
+    def _pack(self, words: pa.Array) -> pa.Array:
+        calls = batched(words.cast(pa.large_string()).to_numpy(zero_copy_only=False), WORDS_PER_CALL)
+        packed = [array("I", ids).tobytes() for call in calls for ids in self.encode(list(call))]
+        return pa.array(packed, pa.large_binary())
 
 
 def read_vocabulary(file: str) -> bytes:
@@ -89,13 +109,22 @@ def load_tokenizer(definition: bytes) -> WordEncoder:
     def encode(texts: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    return WordEncoder(encode, by_word=[WordEncoder(encode)(pa.array([PROBE]))[0].tolist()] == encode([PROBE]))
-
-
-def _lone_spaces(data: np.ndarray) -> np.ndarray:
-    """The places of spaces in UTF-8 that surely have no space before them and no white space after."""
-    spaces = np.flatnonzero(data[1:-1] == 0x20) + 1
-    before, after = data[spaces - 1], data[spaces + 1]
-    # White space beyond ASCII starts with C2, E1, E2 or E3, and SentencePiece's sign for a space ends in 81.
-    visible = (after > 0x20) & (after != 0xC2) & ((after < 0xE1) | (after > 0xE3))
-    return spaces[visible & (before != 0x20) & (before != 0x81)]
+    vocabulary = tokenizer.get_vocab()
+    openers = {number for token, number in vocabulary.items() if token.startswith(("Ġ", "▁"))}
+    closers = {number for token, number in vocabulary.items() if token.endswith("</w>")}
+
+    def encode_words(words: list[str]) -> list[list[int]]:
+        """A call costs as much as a word, so plain words go in lines, which the marks on the tokens divide again."""
+        plain = [word for word in words if word[0] == " " and word[1:].isalpha()]
+        lines, found = list(batched(plain, WORDS_PER_LINE)), {}
+        for line, ids in zip(lines, encode(["".join(line) for line in lines])):
+            cuts = [0, *[at for at in range(1, len(ids)) if ids[at] in openers or ids[at - 1] in closers], len(ids)]
+            if len(cuts) == len(line) + 1:
+                found.update(zip(line, [ids[start:stop] for start, stop in pairwise(cuts)]))
+        others = [word for word in words if word not in found]
+        found.update(zip(others, encode(others)))
+        return [found[word] for word in words]
+
+    options = (WordEncoder(encode_words, cut, folds) for cut in (word_edges, word_starts) for folds in (True, False))
+    exact = (option for option in options if [option(pa.array([PROBE]))[0].tolist()] == encode([PROBE]))
+    return next(exact, WordEncoder(encode))
