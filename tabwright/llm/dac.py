@@ -16,6 +16,8 @@ bound them, as 64-bit integers. The sections are:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 
@@ -26,13 +28,14 @@ RANK_BITS = 512
 DOC_IDS, DOC_OFFSETS, SYMBOLS, FIRST_LEVEL = range(4)
 
 
-def write_tokens(sink: pa.NativeFile, doc_ids: np.ndarray, offsets: np.ndarray, ids: np.ndarray) -> None:
-    """Write documents, whose token ``ids`` lie end to end between the ``offsets``."""
-    counts = np.bincount(ids)
+def write_tokens(sink: pa.NativeFile, doc_ids: np.ndarray, offsets: np.ndarray, runs: Sequence[np.ndarray]) -> None:
+    """Write documents, whose token ids lie between the ``offsets`` when the ``runs`` are put end to end."""
+    n_ids = max(int(run.max()) for run in runs) + 1
+    counts = sum(np.bincount(run, minlength=n_ids) for run in runs)
     symbols = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
-    numbers = np.zeros(len(counts), np.uint32)
+    numbers = np.zeros(n_ids, np.uint16 if len(symbols) <= 1 << 16 else np.uint32)
     numbers[symbols] = np.arange(len(symbols))
-    codes = numbers[ids]
+    codes = np.concatenate([numbers[run] for run in runs])
     sections = [doc_ids.astype("<i8"), offsets.astype("<i8"), symbols.astype("<u4"), codes.astype(np.uint8)]
     while (continues := codes > 0xFF).any():
         bitmap = np.packbits(continues, bitorder="little")

@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from itertools import groupby
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +18,13 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.llm.batches import binaries, offsets_of, text_slices
+from tabwright.llm.batches import binaries, bounded_runs, offsets_of, text_slices
 from tabwright.llm.dac import TokenFile, write_tokens
 from tabwright.llm.tokenizing import shared_tokenizer
 from tabwright.runtime import checkpoint, collect_bounded, local_table, parallelism, qualified_path
 
-FILE_TOKENS = 4 << 20
-LOOKUP_TOKENS = 1 << 20
+FILE_TOKENS = 16 << 20
+READ_TOKENS = LOOKUP_TOKENS = 1 << 20
 NULL_ID = -(1 << 63)
 
 
@@ -42,14 +43,15 @@ def write_token_files(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoded = ((batch["doc_id"], *tokenizer()(batch["text"], end_id)) for batch in text_slices(batches))
         before = 0
-        for doc_ids, lengths, ids in _gather(encoded, file_tokens):
-            store, path = FileSystem.from_uri(folder)
+        for id_runs, length_runs, token_runs in _gather(encoded, file_tokens):
+            doc_ids, offsets = np.concatenate(id_runs), offsets_of(np.concatenate(length_runs))
+            (store, path), name = _resolve(folder), f"tokens-{uuid.uuid4().hex}.dac"
             store.create_dir(path)
-            name = f"tokens-{uuid.uuid4().hex}.dac"
             with store.open_output_stream(f"{path}/{name}") as sink:
-                write_tokens(sink, doc_ids, offsets_of(lengths), ids)
-            yield pa.record_batch({"file": [name], "n_docs": [len(doc_ids)], "n_tokens": [len(ids)], "before": [before]})
-            before += len(ids)
+                write_tokens(sink, doc_ids, offsets, token_runs)
+            entry = {"file": name, "n_docs": len(doc_ids), "n_tokens": offsets[-1], "before": before}
+            yield pa.RecordBatch.from_pylist([entry])
+            before += offsets[-1]
 
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "xxhash64(text) AS tie", "text")
     ordered = texts.repartitionByRange(n_ranges, "doc_id", "tie").sortWithinPartitions("doc_id", "tie")
@@ -70,14 +72,16 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
         for entry in (entry for batch in batches for entry in batch.to_pylist()):
             with _open(folder, entry["file"]) as source:
                 file = TokenFile(source)
-                (doc_ids, offsets), ids = file.documents(), file.read(0, len(file))
-            yield pa.record_batch(
-                {
-                    "doc_id": pa.array(doc_ids, mask=doc_ids == NULL_ID),
-                    "start": entry["start"] + offsets[:-1],
-                    "ids": binaries(ids, offsets).cast(pa.binary()),
-                }
-            )
+                doc_ids, offsets = file.documents()
+                for rows in bounded_runs(offsets, READ_TOKENS):
+                    bounds = offsets[rows.start : rows.stop + 1]
+                    yield pa.record_batch(
+                        {
+                            "doc_id": pa.array(doc_ids[rows], mask=doc_ids[rows] == NULL_ID),
+                            "start": entry["start"] + bounds[:-1],
+                            "ids": binaries(file.read(bounds[0], bounds[-1]), bounds - bounds[0]).cast(pa.binary()),
+                        }
+                    )
 
     files = spark.read.parquet(f"{folder}/manifest.parquet").repartition(parallelism(spark), "file")
     return files.mapInArrow(read, "doc_id long, start long, ids binary")
@@ -104,18 +108,23 @@ def tokens_at(positions: DataFrame, folder: str) -> DataFrame:
     return ordered.mapInArrow(look_up, "position long, token_id long")
 
 
-def _gather(encoded: Iterator[tuple], file_tokens: int) -> Iterator[list[np.ndarray]]:
-    """Join encoded batches into the document ids, lengths and token ids of one file after another."""
+def _gather(encoded: Iterator[tuple], file_tokens: int) -> Iterator[Iterator[tuple]]:
+    """Group encoded batches into the runs of document ids, of lengths and of token ids for one file after another."""
     held = []
     for doc_ids, ids, offsets in encoded:
-        held.append((doc_ids.fill_null(NULL_ID).to_numpy().copy(), np.diff(offsets), ids))
-        if sum(len(ids) for _, _, ids in held) >= file_tokens:
-            joined, held = [np.concatenate(parts) for parts in zip(*held)], []
-            yield joined
+        held.append((np.array(doc_ids.fill_null(NULL_ID)), np.diff(offsets), ids.astype(np.min_scalar_type(ids.max()))))
+        if sum(len(run) for _, _, run in held) >= file_tokens:
+            yield zip(*held)
+            held = []
     if held:
-        yield [np.concatenate(parts) for parts in zip(*held)]
+        yield zip(*held)
+
+
+def _resolve(folder: str) -> tuple[FileSystem, str]:
+    """Arrow's file system and path for a folder as Hadoop spells it."""
+    return FileSystem.from_uri(quote(folder.replace("s3a://", "s3://"), safe=":/@"))
 
 
 def _open(folder: str, name: str) -> pa.NativeFile:
-    store, path = FileSystem.from_uri(folder)
+    store, path = _resolve(folder)
     return store.open_input_file(f"{path}/{name}")
