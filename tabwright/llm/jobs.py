@@ -18,7 +18,7 @@ from tabwright.llm.jaccard_join import similar_components
 from tabwright.llm.licenses import scan_licenses
 from tabwright.llm.pseudonyms import pseudonymize
 from tabwright.llm.quality import QualityLimits, apply_quality_rules
-from tabwright.llm.sentence_pieces import decode_pieces, encode_pieces
+from tabwright.llm.sentence_pieces import encode_pieces
 from tabwright.llm.shingles import Similarity
 from tabwright.llm.token_files import read_token_files, write_token_files
 from tabwright.runtime import scratch_path
@@ -83,7 +83,8 @@ def quality_verdicts(
     judged = apply_quality_rules(_documents(spark, source, "source"), "source", limits)
     if output:
         judged = stored(judged.drop("text"), "judged")
-        judged.where("kept").selectExpr("doc_id", "clean_text AS text", "source").write.parquet(f"{output}/kept.parquet")
+        kept = judged.where("kept").selectExpr("doc_id", "clean_text AS text", "source")
+        kept.write.parquet(f"{output}/kept.parquet")
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("doc_id", *counts, "base_failed", "kept", "n_removed_lines", "n_removed_words")
 
@@ -105,10 +106,9 @@ def token_stream(
 
 
 def sentence_piece_ids(spark: SparkSession, source: str, model: str = "piece_bpe_32k.model") -> DataFrame:
-    """Encode every text as SentencePiece ids, and tell whether decoding the stored ids restores it."""
-    encoded = encode_pieces(_documents(spark, source), model).selectExpr("doc_id", "piece_ids", "xxhash64(text) AS sent")
-    decoded = decode_pieces(stored(encoded, "piece-ids"), model)
-    return decoded.selectExpr("doc_id", "piece_ids", "array_size(piece_ids) AS n_pieces", "sent = xxhash64(text) restored")
+    """Encode every text as SentencePiece ids, and tell whether decoding them restores it."""
+    encoded = encode_pieces(_documents(spark, source), model)
+    return encoded.selectExpr("doc_id", "piece_ids", "array_size(piece_ids) AS n_pieces", "restored")
 
 
 def document_languages(

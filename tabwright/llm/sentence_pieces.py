@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cached_property
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from tabwright.llm.batches import SLICE_BYTES, map_values, offsets_of, per_worker, raw_bytes
+from tabwright.llm.frames import with_fields
 from tabwright.llm.piece_lattice import Segmenter
 from tabwright.llm.tokenizing import WordEncoder, read_vocabulary
 
@@ -59,7 +60,7 @@ class PieceModel:
         ids = np.where((ids >= 0) & (ids < len(self._kinds)), ids, self._library.unk_id())
         data, starts = raw_bytes(self._surfaces.take(ids))
         texts = []
-        for first, stop in zip(offsets, offsets[1:]):
+        for first, stop in pairwise(offsets):
             text = data[starts[first] : starts[stop]].tobytes().decode(errors="replace")
             kinds = (self._kinds[number] for number in ids[first:stop] if self._kinds[number] != CONTROL)
             texts.append(text.removeprefix(" ") if self._adds_space and next(kinds, None) == NORMAL else text)
@@ -69,7 +70,18 @@ class PieceModel:
     def _encoder(self) -> WordEncoder:
         scores = {piece: self._library.get_score(number) for piece, number in self._ids.items()}
         segment = Segmenter(scores, merges=self._method == BYTE_PAIR)
-        return WordEncoder(lambda words: [self._number(segment(word)) for word in words])
+        return WordEncoder(lambda words: [self._number(segment(word)) for word in words], self._cuts)
+
+    @cached_property
+    def _separable(self) -> np.ndarray:
+        """For any two bytes, whether they lie in characters that no piece and no unknown run can join."""
+        starts = [byte >> 6 != 2 if self._byte_ids else byte < 0x80 and chr(byte) in self._ids for byte in range(256)]
+        separable = np.tile(starts, 256)
+        separable[[left << 8 | right for piece in self._ids for left, right in pairwise(piece.encode())]] = False
+        return separable
+
+    def _cuts(self, data: np.ndarray) -> np.ndarray:
+        return np.flatnonzero(self._separable[data[:-1].astype(np.uint16) << 8 | data[1:]]) + 1
 
     def _number(self, pieces: list[str]) -> list[int]:
         """The pieces' ids. A run of unknown characters becomes its bytes, or else one unknown id."""
@@ -85,14 +97,20 @@ class PieceModel:
         return ids
 
 
-def encode_pieces(docs: DataFrame, model_file: str, text: str = "text", ids: str = "piece_ids") -> DataFrame:
-    """Add the column ``ids`` with the piece ids of each whole ``text``, without start or end ids.
+def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
+    """Add the ``piece_ids`` of each whole ``text``, without start or end ids, and whether decoding ``restored`` it.
 
-    Null gives null, and an empty text an empty list. Each row is encoded by itself, copies alike,
-    with no shuffle. Other columns are kept, but for any with the new name.
+    A vocabulary's normalisation or unknown characters can lose something. Null gives null in both
+    columns, and an empty text an empty list. Each row is encoded by itself, copies alike, with no
+    shuffle. Other columns are kept, but for any with a new name.
     """
     model = per_worker(docs.sparkSession, read_vocabulary(model_file), PieceModel)
-    return docs.withColumn(ids, map_values(text, "array<int>", lambda texts: model().encode(texts)))
+
+    def encode(texts: pa.Array) -> pa.Array:
+        ids = model().encode(texts)
+        return pa.StructArray.from_arrays([ids, pc.equal(model().decode(ids), texts)], ["piece_ids", "restored"])
+
+    return with_fields(docs, map_values("text", "piece_ids array<int>, restored boolean", encode))
 
 
 def decode_pieces(docs: DataFrame, model_file: str, ids: str = "piece_ids", text: str = "text") -> DataFrame:
