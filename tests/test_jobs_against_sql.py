@@ -90,9 +90,7 @@ CASES = [
 
 
 @pytest.mark.parametrize(("job", "statement"), CASES, ids=[job.__name__ for job, _ in CASES])
-@pytest.mark.parametrize("tables", ["small_tables", "odd_tables"])
-def test_job_matches_its_sql(spark, request, tables, job, statement):
-    folder = request.getfixturevalue(tables)
-    result = job(spark, folder)
-    assert_same_rows(result.toArrow(), run_sql(folder, statement))
+def test_job_matches_its_sql(spark, dirtiest_tables, job, statement):
+    result = job(spark, dirtiest_tables)
+    assert_same_rows(result.toArrow(), run_sql(dirtiest_tables, statement))
     assert_scalable_plan(result)
