@@ -19,6 +19,7 @@ from tabwright.operators.stages import MAX_FITTED_ROWS, GroupedStage, Stage, par
 from tabwright.runtime import collect_bounded
 
 MAX_LEVELS = 100_000
+MAX_LEVEL_BYTES = 8 << 20
 
 
 class ModeImputer(Estimator, GroupedStage):
@@ -61,6 +62,8 @@ class LevelEncoder(Estimator, Stage, HasInputCol, HasOutputCol):
         name = self.getInputCol()
         seen = drop_null_rows(dataset, [name]).select(as_column(name).cast("string")).distinct()
         levels = sorted(level for (level,) in collect_bounded(seen, MAX_LEVELS, f"levels of {name} to one-hot encode"))
+        if sum(len(level.encode()) for level in levels) > MAX_LEVEL_BYTES:
+            raise ValueError(f"The levels of {name} have more than {MAX_LEVEL_BYTES:,} bytes")
         kept = levels[1:] if self.getOrDefault("dropFirst") else levels
         return LevelEncoderModel(inputCol=name, outputCol=self.getOutputCol(), levels=kept)
 

@@ -3,7 +3,7 @@
 Spark's ``percentile`` keeps every distinct value of a group in one buffer. Clamping the values into
 a bracket around the wanted rank leaves the answer unchanged and the buffer small. Large groups get
 such brackets from mergeable sketches; each pass over the data narrows them several hundred times,
-and only sketches are shuffled.
+and only sketches are shuffled. They are merged in two levels, so no task gets one from every other.
 """
 
 from __future__ import annotations
@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from tabwright.functions.sql_text import number
 from tabwright.operators.columns import melt
 from tabwright.operators.skew import GroupTable
+from tabwright.runtime import parallelism
 
 BUFFER_VALUES = 250_000
 PIVOTS = 2_000
+MERGE_FAN_IN = 64
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 
 
@@ -58,37 +60,50 @@ def _largest_group(df: DataFrame, by: Sequence[str]) -> int:
 
 def _brackets(values: DataFrame, keys: Sequence[str], wanted: str, largest: int) -> GroupTable:
     """For each large group and level, bounds that enclose the quantile and few other values."""
-    grid = f"array({', '.join(number(step / PIVOTS) for step in range(PIVOTS + 1))})"
-    sketch = f"percentile_approx({{}}, {grid}, {5 * PIVOTS}) AS pivots"
     measured = (
-        values.groupBy(*keys)
-        .agg(F.count("*").alias("n_values"), F.expr(sketch.format("value")))
+        _measure(values.selectExpr("*", "false AS is_below", "value AS inside"), keys)
         .where(F.col("n_values") > BUFFER_VALUES)
-        .selectExpr("*", f"posexplode({wanted}) AS (slot, level)")
-        .selectExpr("*", "double('-inf') AS low", "double('inf') AS high", "0L AS n_below", "n_values AS n_inside")
+        .selectExpr("*", f"posexplode({wanted}) AS (slot, level)", "double('-inf') AS low", "double('inf') AS high")
     )
     brackets = _narrow(measured, keys)
-    while (largest := 5 * largest // PIVOTS) > BUFFER_VALUES:
-        measured = (
+    while (largest := 8 * largest // PIVOTS) > BUFFER_VALUES:
+        placed = (
             brackets.attach(values)
             .select(*keys, "value", F.inline("brackets"))
-            .groupBy(*keys, "slot", "level", "low", "high")
-            .agg(
-                F.count("*").alias("n_values"),
-                F.expr("count_if(value <= low) AS n_below"),
-                F.expr("count_if(value > low AND value < high) AS n_inside"),
-                F.expr(sketch.format("IF(value > low AND value < high, value, NULL)")),
-            )
+            .selectExpr("*", "value <= low AS is_below", "IF(value > low AND value < high, value, NULL) AS inside")
         )
-        brackets = _narrow(measured, keys)
+        brackets = _narrow(_measure(placed, [*keys, "slot", "level", "low", "high"]), keys)
     return brackets
 
 
+def _measure(placed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group, the counts of values in all, below and ``inside``, and evenly ranked ``pivots`` of those inside.
+
+    Each shard of the tasks gets pivots of its own. The pivots of all shards, weighted by their counts, give the rest.
+    """
+    grid = f"array({', '.join(number(step / PIVOTS) for step in range(PIVOTS + 1))})"
+    n_shards = -(-parallelism(placed.sparkSession) // MERGE_FAN_IN)
+    shards = (
+        placed.withColumn("_shard", F.spark_partition_id() % n_shards)
+        .groupBy(*keys, "_shard")
+        .agg(
+            F.count("*").alias("n_values"),
+            F.count_if("is_below").alias("n_below"),
+            F.count("inside").alias("n_inside"),
+            F.expr(f"percentile_approx(inside, {grid}, {5 * PIVOTS}) AS pivots"),
+        )
+    )
+    counts = ["n_values", "n_below", "n_inside"]
+    spread = shards.select(*keys, *counts, F.posexplode_outer("pivots").alias("place", "pivot"))
+    totals = [F.expr(f"sum(IF(place > 0, 0, {name})) AS {name}") for name in counts]
+    return spread.groupBy(*keys).agg(*totals, F.expr(f"percentile(pivot, {grid}, n_inside) AS pivots"))
+
+
 def _narrow(measured: DataFrame, keys: Sequence[str]) -> GroupTable:
-    """Move each bound in to a pivot, keeping one pivot of margin for the sketch's own error."""
+    """Move each bound in to a pivot, keeping one pivot of margin for the sketches' error and one for their merging."""
     position = "(floor(level * (n_values - 1)) - n_below)"
-    first = f"floor(try_divide({position}, n_inside) * {PIVOTS}) - 1"
-    last = f"ceil(try_divide({position} + 2, n_inside) * {PIVOTS}) + 1"
+    first = f"floor(try_divide({position}, n_inside) * {PIVOTS}) - 2"
+    last = f"ceil(try_divide({position} + 2, n_inside) * {PIVOTS}) + 2"
     low = f"IF({first} >= 0, pivots[int(least({first}, {PIVOTS}))], low) AS low"
     high = f"IF({last} <= {PIVOTS}, pivots[int(greatest({last}, 0))], high) AS high"
     narrowed = measured.groupBy(*keys).agg(

@@ -15,6 +15,7 @@ LEVELS = {"least": 0.0, "low": 0.05, "middle": 0.5, "odd": 0.777, "most": 1.0}
 def test_quantiles_are_exact_however_often_they_are_narrowed(spark, monkeypatch, buffer_values, pivots):
     monkeypatch.setattr(quantiles, "BUFFER_VALUES", buffer_values)
     monkeypatch.setattr(quantiles, "PIVOTS", pivots)
+    monkeypatch.setattr(quantiles, "MERGE_FAN_IN", 3)
     rng, n = np.random.default_rng(1), 6_001
     columns = {
         "smooth": rng.normal(size=n),
