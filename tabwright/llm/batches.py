@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 2 << 20
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 7_800_000
 
 
 def offsets_of(sizes: Iterable[int]) -> np.ndarray:
@@ -54,17 +56,25 @@ def slices(values: pa.Array, budget: int = SLICE_BYTES) -> Iterator[slice]:
     return bounded_runs(offsets_of(length(values).fill_null(0)), budget)
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches with a bounded amount of ``text``."""
-    return (batch[rows] for batch in batches for rows in slices(batch["text"]))
+def map_texts(rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator], schema: str) -> DataFrame:
+    """``mapInArrow`` over batches with a bounded amount of ``text``."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return work(batch[part] for batch in batches for part in slices(batch["text"]))
 
-def map_values(column: str, result: str, work: Callable[[pa.Array], pa.Array], budget: int = SLICE_BYTES) -> Column:
-    """A column of the type ``result`` that ``work`` computes from bounded slices of another."""
+    _limit_batches(rows.sparkSession)
+    return rows.mapInArrow(run, schema)
+
+
+def map_values(
+    rows: DataFrame, column: str, result: str, work: Callable[[pa.Array], pa.Array], budget: int = SLICE_BYTES
+) -> Column:
+    """A column of the type ``result`` that ``work`` computes from bounded slices of one of the rows' columns."""
 
     def run(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (work(values[rows]) for values in arrays for rows in slices(values, budget))
+        return (work(values[part]) for values in arrays for part in slices(values, budget))
 
+    _limit_batches(rows.sparkSession)
     # Otherwise Spark would copy the call into every filter on its result.
     return F.arrow_udf(run, result).asNondeterministic()(column)
 
@@ -78,7 +88,15 @@ def per_worker[T](spark: SparkSession, model: object, build: Callable[[object],
 
     def built() -> T:
         if "built" not in shared.value:
+            # What earlier jobs built in this worker lingers as cyclic garbage and in Arrow's pool.
+            gc.collect()
+            pa.default_memory_pool().release_unused()
             shared.value["built"] = build(shared.value["model"])
         return shared.value["built"]
 
     return built
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, send Python small batches: each is held several times outside the heap."""
+    spark.conf.set(BATCH_SETTING, spark.conf.get(BATCH_SETTING, str(BATCH_BYTES)))

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.llm.batches import offsets_of, slices, text_slices
+from tabwright.llm.batches import map_texts, offsets_of, slices
 from tabwright.llm.divide_skip import link_sets
 from tabwright.llm.frames import rows_of, stored
 from tabwright.llm.shingles import Similarity
@@ -90,7 +90,7 @@ def _sketch(texts: DataFrame, rule: Similarity, spare_percent: int) -> DataFrame
         return SPARE_SHINGLES + sizes * spare_percent // 100
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in batches:
             sets = rule.shingle_sets(batch["text"])
             sizes = np.array([len(shingles) for shingles in sets])
             least = rule.least_overlap(sizes)
@@ -106,7 +106,7 @@ def _sketch(texts: DataFrame, rule: Similarity, spare_percent: int) -> DataFrame
                 }
             )
 
-    return stored(texts.mapInArrow(sketch, SKETCHES), "sketches")
+    return stored(map_texts(texts, sketch, SKETCHES), "sketches")
 
 
 def _deal(sketches: DataFrame, chosen: DataFrame, rule: Similarity) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.draws import SEED, uniform
-from tabwright.llm.batches import SLICE_BYTES, map_values, offsets_of, per_worker, text_slices
+from tabwright.llm.batches import SLICE_BYTES, map_texts, map_values, offsets_of, per_worker
 from tabwright.llm.frames import with_fields
 from tabwright.llm.word_features import MAX_ORDER, N_BUCKETS, N_SCRIPTS, Words, WordSplitter
 from tabwright.runtime import collect_bounded, local_table
@@ -46,13 +46,13 @@ def count_features(labelled: DataFrame, max_documents: int = TRAINING_DOCUMENTS,
     splitter = per_worker(spark, None, lambda _: WordSplitter())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in batches:
             for lang in batch["lang"].unique():
                 counts = _feature_counts(splitter()(batch["text"].filter(pc.equal(batch["lang"], lang))))
                 seen = np.flatnonzero(counts)
                 yield pa.record_batch({"lang": pa.repeat(lang, len(seen)), "feature": seen, "n": counts[seen]})
 
-    counted = sample.select("text", "lang").mapInArrow(count, "lang string, feature long, n long")
+    counted = map_texts(sample.select("text", "lang"), count, "lang string, feature long, n long")
     totals = counted.groupBy("lang", "feature").agg(F.expr("struct(int(feature) AS feature, sum(n) AS n) AS total"))
     per_language = totals.groupBy("lang").agg(F.expr("sort_array(collect_list(total)) AS totals"))
     return per_language.selectExpr("lang", "totals.feature AS features", "totals.n AS counts")
@@ -110,7 +110,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: fl
 
     result = "lang_pred string, score double, spans array<struct<start: long, end: long, lang: string>>"
     budget = 8 * SLICE_BYTES // max(len(model.languages), 8)
-    return with_fields(docs, map_values("text", result, identify, budget))
+    return with_fields(docs, map_values(docs, "text", result, identify, budget))
 
 
 def best_spans(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.llm.batches import binaries, offsets_of, text_slices
+from tabwright.llm.batches import binaries, map_texts, offsets_of
 from tabwright.llm.bin_completion import complete_bins
 from tabwright.llm.frames import stored
 from tabwright.llm.tokenizing import shared_tokenizer
@@ -34,7 +34,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: in
     tokenizer = shared_tokenizer(docs.sparkSession, tokenizer_file)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in batches:
             ids, offsets = tokenizer()(batch["text"], end_id)
             counts = -(-np.diff(offsets) // capacity)
             owners = np.repeat(np.arange(len(batch)), counts)
@@ -50,7 +50,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: in
                 }
             )
 
-    return docs.selectExpr("bigint(doc_id) AS doc_id", "text").mapInArrow(cut, PIECES)
+    return map_texts(docs.selectExpr("bigint(doc_id) AS doc_id", "text"), cut, PIECES)
 
 
 def pack_pieces(

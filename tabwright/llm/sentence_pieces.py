@@ -110,7 +110,7 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
         ids = model().encode(texts)
         return pa.StructArray.from_arrays([ids, pc.equal(model().decode(ids), texts)], ["piece_ids", "restored"])
 
-    return with_fields(docs, map_values("text", "piece_ids array<int>, restored boolean", encode))
+    return with_fields(docs, map_values(docs, "text", "piece_ids array<int>, restored boolean", encode))
 
 
 def decode_pieces(docs: DataFrame, model_file: str, ids: str = "piece_ids", text: str = "text") -> DataFrame:
@@ -121,7 +121,8 @@ def decode_pieces(docs: DataFrame, model_file: str, ids: str = "piece_ids", text
     in its normalised form, with a space for each U+2581.
     """
     model = per_worker(docs.sparkSession, read_vocabulary(model_file), PieceModel)
-    return docs.withColumn(text, map_values(ids, "string", lambda lists: model().decode(lists), SLICE_BYTES // 4))
+    decoded = map_values(docs, ids, "string", lambda lists: model().decode(lists), SLICE_BYTES // 4)
+    return docs.withColumn(text, decoded)
 
 
 def _types(model: bytes, field: int) -> list[int]:

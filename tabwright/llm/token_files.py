@@ -18,7 +18,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.llm.batches import binaries, bounded_runs, offsets_of, text_slices
+from tabwright.llm.batches import binaries, bounded_runs, map_texts, offsets_of
 from tabwright.llm.dac import TokenFile, write_tokens
 from tabwright.llm.tokenizing import shared_tokenizer
 from tabwright.runtime import checkpoint, collect_bounded, local_table, parallelism, qualified_path
@@ -41,7 +41,7 @@ def write_token_files(
     folder, tokenizer = qualified_path(spark, folder), shared_tokenizer(spark, tokenizer_file)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoded = ((batch["doc_id"], *tokenizer()(batch["text"], end_id)) for batch in text_slices(batches))
+        encoded = ((batch["doc_id"], *tokenizer()(batch["text"], end_id)) for batch in batches)
         before = 0
         for id_runs, length_runs, token_runs in _gather(encoded, file_tokens):
             doc_ids, offsets = np.concatenate(id_runs), offsets_of(np.concatenate(length_runs))
@@ -55,7 +55,7 @@ def write_token_files(
 
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "xxhash64(text) AS tie", "text")
     ordered = texts.repartitionByRange(n_ranges, "doc_id", "tie").sortWithinPartitions("doc_id", "tie")
-    files = ordered.mapInArrow(write, "file string, n_docs long, n_tokens long, before long")
+    files = map_texts(ordered, write, "file string, n_docs long, n_tokens long, before long")
     files = checkpoint(files.withColumn("range", F.spark_partition_id()))
     totals = dict(collect_bounded(files.groupBy("range").sum("n_tokens"), n_ranges, "ranges"))
     starts = offsets_of([totals.get(number, 0) for number in range(n_ranges)]).tolist()
