@@ -124,7 +124,7 @@ def _deal(sketches: DataFrame, chosen: DataFrame, rule: Similarity) -> DataFrame
 
     unique = lists.where("shingle IS NULL").selectExpr("leader AS doc_id", "length AS n_unique")
     sizes = rows_of(sketches.select("doc_id", "n_shingles", "prefix"), chosen).distinct()
-    places = sizes.join(unique, "doc_id", "left").withColumn("places", F.expr("prefix - coalesce(n_unique, 0)"))
+    places = sizes.join(unique, "doc_id", "left").fillna(0).withColumn("places", F.expr("prefix - n_unique"))
     places = checkpoint(places.where("places > 0"))
 
     shared = GroupTable(lists.where("shingle IS NOT NULL"), ["shingle"], "length")
@@ -135,17 +135,34 @@ def _deal(sketches: DataFrame, chosen: DataFrame, rule: Similarity) -> DataFrame
     )
     # Blocks are also divided by the power of two of a size that the document or a smaller partner can have.
     scales = f"explode(sequence(length(bin(({rule.percent} * n_shingles + 99) div 100)), length(bin(n_shingles))))"
-    members = checkpoint(
+    members = (
         ranked.join(places, "doc_id")
-        .selectExpr("doc_id", "n_shingles", "explode(array_distinct(slice(leaders, 1, int(places)))) AS leader")
-        .selectExpr("*", f"{scales} AS scale")
-        .selectExpr("doc_id", "xxhash64(leader, scale) AS block", f"n_shingles + {DOCUMENT_WEIGHT} AS weight")
+        .withColumn("leader", F.expr("explode(array_distinct(slice(leaders, 1, int(places))))"))
+        .withColumn("scale", F.expr(scales))
+        .selectExpr("doc_id", "xxhash64(leader, scale) AS block", "n_shingles", "n_unique")
     )
+    members = checkpoint(_with_possible_partner(checkpoint(members), rule))
     tiles = F.expr(f"least(ceil(sum(weight) / {TASK_WEIGHT}), count(*) div 2) AS tiles")
     blocks = members.groupBy("block").agg(tiles, F.count("*").alias("n")).where("n > 1")
     return checkpoint(GroupTable(blocks, ["block"], "n").attach(members).drop("n"))
 
 
+def _with_possible_partner(members: DataFrame, rule: Similarity) -> DataFrame:
+    """Drop the members whose unique shingles rule out every partner in their block, as those of near misses do.
+
+    The smaller of two similar sets shares enough even for a partner of its own size. Every member
+    must therefore share enough for the smallest such set in the block.
+    """
+
+    def suits(size: str) -> str:
+        return f"{100 + rule.percent} * (n_shingles - n_unique) >= {rule.percent} * (n_shingles + {size})"
+
+    smallest = F.expr(f"min(IF({suits('n_shingles')}, n_shingles, NULL)) AS smallest")
+    blocks = members.groupBy("block").agg(smallest, F.count("*").alias("n")).where("n > 1 AND smallest IS NOT NULL")
+    suited = GroupTable(blocks, ["block"], "n").attach(members).where(suits("smallest"))
+    return suited.selectExpr("doc_id", "block", f"n_shingles + {DOCUMENT_WEIGHT} AS weight")
+
+
 def _search_small_blocks(texts: DataFrame, members: DataFrame, rule: Similarity) -> DataFrame:
     """Search the blocks that fit a task, many to one index."""
     small = members.where("tiles = 1")
