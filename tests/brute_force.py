@@ -160,3 +160,44 @@ def logistic_probabilities(train, labels, weights, test):
         curvature = np.einsum("nab,ni,nj->aibj", spread, inputs, inputs, optimize=True).reshape(theta.size, -1)
         theta -= np.linalg.solve(curvature + np.diag(np.tile(penalty, classes)), slope.ravel()).reshape(theta.shape)
     return softmax(np.column_stack([test, np.ones(len(test))]))
+
+
+def oversampled(train, labels, rng, k=5):
+    """The rows and labels with SMOTE rows that bring every class up to the largest."""
+    names, sizes = np.unique(labels, return_counts=True)
+    for name, size in zip(names, sizes):
+        own, missing = train[labels == name], sizes.max() - size
+        bases = rng.integers(size, size=missing)
+        others = np.argsort(distances(own, own))[bases, 1 + rng.integers(k, size=missing)]
+        train = np.vstack([train, own[bases] + rng.random((missing, 1)) * (own[others] - own[bases])])
+        labels = np.append(labels, [name] * missing)
+    return train, labels
+
+
+def leafwise_boosting(train, labels, test, iterations=100, leaves=31, min_leaf=20):
+    """Predictions of softmax boosting at rate 0.1, with trees that always cut their most promising leaf."""
+    names, points, n = np.unique(labels), np.vstack([train, test]), len(train)
+    margins = np.zeros((len(points), len(names)))
+
+    def leaf(members, slopes, curvatures):
+        known = members[members < n]
+        order = known[np.argsort(points[known], axis=0)]
+        g, h = slopes[order].cumsum(axis=0), curvatures[order].cumsum(axis=0) + 1e-9
+        gains = (g**2 / h + (g[-1] - g) ** 2 / (h[-1] - h + 1e-9) - g[-1] ** 2 / h[-1])[:-1]
+        values = np.take_along_axis(points, order, axis=0)
+        gains[: min_leaf - 1] = gains[len(known) - min_leaf :] = gains[values[1:] == values[:-1]] = 0
+        place, axis = np.unravel_index(gains.argmax(), gains.shape)
+        return gains.max(), members, points[members, axis] <= values[place, axis], -g[-1, 0] / h[-1, 0]
+
+    for _ in range(iterations):
+        chances = np.exp(margins[:n]) / np.exp(margins[:n]).sum(axis=1, keepdims=True)
+        for column, (name, own) in enumerate(zip(names, chances.T)):
+            terms = own - (labels == name), own * (1 - own)
+            tree = [leaf(np.arange(len(points)), *terms)]
+            while len(tree) < leaves and tree[-1][0] > 0:
+                _, members, goes_left, _ = tree.pop()
+                tree += [leaf(members[goes_left], *terms), leaf(members[~goes_left], *terms)]
+                tree.sort(key=lambda node: node[0])
+            for _, members, _, step in tree:
+                margins[members, column] += 0.1 * step
+    return names[margins[n:].argmax(axis=1)]

@@ -184,14 +184,13 @@ def test_boosted_trees_score_the_same_after_saving(spark, small_tables, tmp_path
     assert rows(saved.predict(requests, "request_id")) == rows(fresh.predict(requests, "request_id"))
 
 
-def test_boosted_requests_mostly_agree_with_a_balanced_regression(spark, medium_tables):
+def test_boosted_requests_mostly_agree_with_leafwise_boosting(spark, medium_tables):
     train, requests = usable(medium_tables), usable(medium_tables, "shell_requests")
-    weights = len(train) / 3 / train.groupby("shell_type").row_id.transform("size").to_numpy()
-    inputs = (scaled(train, train), train.shell_type.to_numpy(), weights, scaled(requests, train))
+    balanced = brute_force.oversampled(scaled(train, train), train.shell_type.to_numpy(), np.random.default_rng(1))
     found = frame(shell_models.shell_boosted_submit(spark, medium_tables), "request_id")
-    assert found.request_id.equals(derived(medium_tables, "shell_requests").request_id.reset_index(drop=True))
+    assert found.request_id.tolist() == derived(medium_tables, "shell_requests").request_id.tolist()
     assert found.dropna().request_id.tolist() == requests.request_id.tolist()
-    assert (found.dropna().prediction == brute_force.logistic_probabilities(*inputs).argmax(axis=1) + 1).mean() > 0.8
+    assert (found.dropna().prediction == brute_force.leafwise_boosting(*balanced, scaled(requests, train))).mean() > 0.8
 
 
 def test_nested_validation_takes_its_own_fold_counts_and_repeats(spark, small_tables):
