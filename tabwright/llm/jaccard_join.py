@@ -75,7 +75,7 @@ def drop_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> Da
     kept = [rows_of(docs, firsts.where("count = 1")), docs.where("doc_id IS NULL")]
     if not (repeated := firsts.where("count > 1")).isEmpty():
         kept.append(rows_of(docs, repeated).dropDuplicates(["doc_id"]))
-    return reduce(DataFrame.unionByName, kept, docs.limit(0))
+    return reduce(DataFrame.union, kept)
 
 
 def _sketch(texts: DataFrame, rule: Similarity, spare_percent: int) -> DataFrame:
