@@ -11,8 +11,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 2 << 20
-BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 7_800_000
+SLICE_BYTES = 1 << 20
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3_900_000
 
 
 def offsets_of(sizes: Iterable[int]) -> np.ndarray:
@@ -60,7 +60,7 @@ def map_texts(rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterat
     """``mapInArrow`` over batches with a bounded amount of ``text``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return work(batch[part] for batch in batches for part in slices(batch["text"]))
+        return work(batch[part] for batch in _releasing(batches) for part in slices(batch["text"]))
 
     _limit_batches(rows.sparkSession)
     return rows.mapInArrow(run, schema)
@@ -72,7 +72,7 @@ def map_values(
     """A column of the type ``result`` that ``work`` computes from bounded slices of one of the rows' columns."""
 
     def run(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (work(values[part]) for values in arrays for part in slices(values, budget))
+        return (work(values[part]) for values in _releasing(arrays) for part in slices(values, budget))
 
     _limit_batches(rows.sparkSession)
     # Otherwise Spark would copy the call into every filter on its result.
@@ -88,15 +88,22 @@ def per_worker[T](spark: SparkSession, model: object, build: Callable[[object],
 
     def built() -> T:
         if "built" not in shared.value:
-            # What earlier jobs built in this worker lingers as cyclic garbage and in Arrow's pool.
+            # What earlier jobs built in this worker lingers as cyclic garbage.
             gc.collect()
-            pa.default_memory_pool().release_unused()
             shared.value["built"] = build(shared.value["model"])
         return shared.value["built"]
 
     return built
 
 
+def _releasing[T](batches: Iterator[T]) -> Iterator[T]:
+    """Hand freed memory back to the system after each batch, which the allocators would otherwise keep."""
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+
 def _limit_batches(spark: SparkSession) -> None:
     """Unless the session says otherwise, send Python small batches: each is held several times outside the heap."""
     spark.conf.set(BATCH_SETTING, spark.conf.get(BATCH_SETTING, str(BATCH_BYTES)))

@@ -12,7 +12,7 @@ from tabwright.llm.batches import binaries, raw_bytes, scramble
 
 CACHED_WORDS = 1 << 21
 CACHED_BYTES = 40 << 20
-SLOT_BITS = 23
+SLOT_BITS = 22
 
 
 class WordCache:
