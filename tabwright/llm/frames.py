@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.sql_text import quoted
-from tabwright.runtime import scratch_path
+from tabwright.runtime import BROADCAST_BYTES, checkpoint, scratch_path
 
 BROADCAST_IDS = 1_000_000
+# What a broadcast row takes besides its key and its values of varying length.
+ROW_BYTES = 64
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -27,6 +29,25 @@ def rows_of(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     return found.selectExpr(*map(quoted, docs.columns))
 
 
+def with_facts(rows: DataFrame, facts: DataFrame, key: str, value_bytes: str = "0") -> DataFrame:
+    """Put the one row of ``facts`` that has its ``key`` beside each row, or else nulls. Null keys match each other.
+
+    The SQL expression ``value_bytes`` sizes a row of facts. If they exceed ``BROADCAST_BYTES``, each key
+    gets its share of that budget by its share of the rows, and the keys that fit in theirs are broadcast.
+    So the rows of a hot key stay where they are, also if it has no facts, and only the others are shuffled.
+    """
+    rows = rows.withColumn("_key", F.struct(key))
+    facts = checkpoint(facts.withColumn("_key", F.struct(key)).drop(key))
+    n_bytes = F.expr(f"{ROW_BYTES} + octet_length(string(_key)) + coalesce({value_bytes}, 0)")
+    if (facts.agg(F.sum(n_bytes)).first()[0] or 0) <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(facts), "_key", "left").drop("_key")
+    counted = checkpoint(rows.groupBy("_key").agg(F.count("*").alias("_rows")).join(facts, "_key", "left"))
+    allowance = BROADCAST_BYTES / (counted.agg(F.sum("_rows")).first()[0] or 1)
+    hot = F.broadcast(counted.where(n_bytes <= allowance * F.col("_rows")).drop("_rows"))
+    others = rows.join(hot, "_key", "left_anti").join(facts.hint("merge"), "_key", "left")
+    return rows.join(hot, "_key").unionByName(others).drop("_key")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once, however often a lambda in the body uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

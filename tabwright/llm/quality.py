@@ -11,8 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.llm.frames import let, with_fields
-from tabwright.operators.skew import GroupTable
+from tabwright.llm.frames import let, with_facts, with_fields
 from tabwright.runtime import checkpoint
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -50,7 +49,7 @@ def frequent_lines(docs: DataFrame, host: str = "source", limits: QualityLimits
     counts = lines.groupBy("host", "line_hash").agg(F.count_distinct("copy").alias("n_documents"))
     counts = checkpoint(counts.where(F.col("n_documents") > limits.max_line_documents))
     sizes = counts.where("line_hash IS NULL").selectExpr("host", "n_documents AS host_documents")
-    sized = GroupTable(sizes, ["host"], "host_documents").attach(counts.where("line_hash IS NOT NULL"))
+    sized = with_facts(counts.where("line_hash IS NOT NULL"), sizes, "host")
     return sized.where(F.col("n_documents") > limits.max_line_share * F.col("host_documents"))
 
 
@@ -65,9 +64,10 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", limits: QualityLi
     Every row is returned, copies alike. A null or empty text has no words, stays as it is and is not
     kept. Rows with a null host form one host. Other columns are kept, but for any with a new name.
     """
-    per_host = [F.expr("sort_array(collect_list(line_hash)) AS frequent"), F.expr("max(host_documents) AS size")]
-    hosts = GroupTable(frequent_lines(docs, host, limits).groupBy("host").agg(*per_host), ["host"], "size")
-    rows = hosts.attach(docs.select(F.struct("*").alias("row"), F.col(host).alias("host")), "left")
+    per_host = F.expr("sort_array(collect_list(line_hash)) AS frequent")
+    hosts = frequent_lines(docs, host, limits).groupBy("host").agg(per_host)
+    rows = docs.select(F.struct("*").alias("row"), F.col(host).alias("host"))
+    rows = with_facts(rows, hosts, "host", value_bytes="8L * array_size(frequent)")
     text = F.col("row.text")
     measured = with_fields(with_fields(rows, text_counts(text)), _without_lines(text, F.col("frequent")))
     failed = F.expr(f"n_words < {limits.min_words} OR 100 * n_repeat_words > {limits.max_repeat_percent} * n_words")

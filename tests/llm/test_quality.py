@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+from tabwright.llm import frames
 from tabwright.llm.quality import QualityLimits, apply_quality_rules, frequent_lines
 from tabwright.runtime import local_table
 from tests.helpers import frame, rows
@@ -66,3 +67,11 @@ def test_a_long_text_of_frequent_lines(spark):
     shared = "\n".join(f"line {number}" for number in range(20_000))
     found = apply_quality_rules(hosted(spark, [("a", f"{shared}\nown {at}") for at in range(5)]))
     assert rows(found.select("clean_text", "n_removed_lines")) == [(f"own {at}", 20_000) for at in range(5)]
+
+
+def test_verdicts_are_the_same_when_the_frequent_lines_are_too_many_to_broadcast(spark, monkeypatch):
+    hosts = ["hot"] * 60 + [None] * 5 + [f"host {at % 8}" for at in range(40)]
+    pairs = [(host, f"{prose(60, at)}\nfooter of {host}") for at, host in enumerate(hosts)]
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", 400)
+    found = frame(apply_quality_rules(hosted(spark, pairs + [("mirror", prose(60))] * 60)), "doc_id")
+    assert found.n_removed_lines.tolist() == [1] * 105 + [0] * 60 and found.kept.all()
