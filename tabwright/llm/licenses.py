@@ -5,6 +5,7 @@ Everything here is built from Spark's own functions.
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Mapping, Sequence
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tabwright.llm.frames import let
 from tabwright.llm.license_templates import TEMPLATES
-from tabwright.runtime import local_table, parallelism
+from tabwright.runtime import checkpoint, parallelism
 
 SHINGLE_WORDS = 3
 BAND_ROWS = 2
@@ -96,19 +97,19 @@ def _library(spark: SparkSession, templates: Mapping[str, Sequence[str]], percen
     texts = [(name, text) for name, notices in templates.items() for text in notices]
     if not 0 < len(texts) <= MAX_TEMPLATES or sum(len(text) for _, text in texts) > MAX_TEMPLATE_CHARS:
         raise ValueError(f"Give 1 to {MAX_TEMPLATES:,} templates with at most {MAX_TEMPLATE_CHARS:,} characters in all")
-    rows = [(number, *template) for number, template in enumerate(texts)]
-    table = local_table(spark, rows, "template int, license string, text string")
-    library = table.withColumn("shingles", _shingles(F.col("text"))).selectExpr(
+    pairs = F.from_json(F.lit(json.dumps(texts)), "array<array<string>>")
+    table = spark.range(0, 1, 1, 1).select(F.posexplode(pairs).alias("template", "pair"))
+    library = table.withColumn("shingles", _shingles(F.col("pair")[1])).selectExpr(
         "template",
-        "license",
+        "pair[0] AS license",
         "array_distinct(shingles) AS wording",
         f"int(({percent} * size(wording) + 99) div 100) AS needed",
         f"int(pow(2, ceil(log2({STRETCH} * size(shingles))))) AS stride",
     )
-    prepared = library.toArrow()
-    if prepared["stride"].null_count:
+    library = checkpoint(library)
+    if not library.where("stride IS NULL").isEmpty():
         raise ValueError(f"A template needs at least {SHINGLE_WORDS} words")
-    return spark.createDataFrame(prepared)
+    return library
 
 
 def _windows(docs: DataFrame, library: DataFrame) -> DataFrame:
