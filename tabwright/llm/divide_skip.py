@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from heapq import heapify, heappop, heappush
 from itertools import batched
@@ -64,6 +65,15 @@ class InvertedIndex:
         self._entries = np.sort(self._lists * len(sets) + np.repeat(np.argsort(self.order), sizes))
         self._postings, self._starts = memoryview(self._entries % len(sets)), offsets_of(self._lengths)
 
+    def candidates(self, rule: Similarity) -> Iterator[tuple[int, np.ndarray]]:
+        """Records, each with the later ones whose sizes and ``shared`` counts allow them to be similar."""
+        sizes, shared = self.sizes, self.shared
+        hopeful = np.flatnonzero(shared >= rule.least_overlap(sizes))
+        for place, record in enumerate(hopeful):
+            others = hopeful[place + 1 :]
+            needed = rule.pair_overlap(sizes[others], sizes[record])
+            yield record, others[np.minimum(shared[others], shared[record]) >= needed]
+
     def search(self, record: int, least: int, allowed: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Batches of ``allowed`` records with their exact overlaps, among them all that overlap by ``least``.
 
@@ -91,11 +101,8 @@ def link_sets(sets: Sequence[np.ndarray], labels: np.ndarray, rule: Similarity)
     connection, and makes a group of near copies cost about one search per member.
     """
     index = InvertedIndex(sets)
-    labels, sizes, shared = labels[index.order], index.sizes, index.shared
-    hopeful = np.flatnonzero(shared >= rule.least_overlap(sizes))
-    for place, record in enumerate(hopeful):
-        others = hopeful[place + 1 :]
-        others = others[np.minimum(shared[others], shared[record]) >= rule.pair_overlap(sizes[others], sizes[record])]
+    labels, sizes = labels[index.order], index.sizes
+    for record, others in index.candidates(rule):
         while len(others := others[labels[others] != labels[record]]):
             least = int(rule.pair_overlap(sizes[others].min(), sizes[record]))
             for found, overlaps in index.search(record, least, others):
@@ -107,3 +114,26 @@ def link_sets(sets: Sequence[np.ndarray], labels: np.ndarray, rule: Similarity)
             else:
                 break
     return labels[np.argsort(index.order)]
+
+
+def count_partners(
+    sets: Sequence[np.ndarray], copies: np.ndarray, meetings: Sequence[Sequence[int]], rule: Similarity
+) -> np.ndarray:
+    """For each set, the sum of the ``copies`` of the similar sets with which it shares none of its ``meetings``."""
+    index, present = InvertedIndex(sets), defaultdict(list)
+    copies, sizes, totals = copies[index.order], index.sizes, np.zeros(len(sets), np.int64)
+    for record, own in enumerate(index.order):
+        for meeting in meetings[own]:
+            present[meeting].append(record)
+    present = {meeting: np.array(records) for meeting, records in present.items()}
+    for record, others in index.candidates(rule):
+        is_new = np.ones(len(sets), bool)
+        for meeting in meetings[index.order[record]]:
+            is_new[present[meeting]] = False
+        if len(others := others[is_new[others]]):
+            least = int(rule.pair_overlap(sizes[others].min(), sizes[record]))
+            for found, overlaps in index.search(record, least, others):
+                similar = found[overlaps >= rule.pair_overlap(sizes[found], sizes[record])]
+                totals[similar] += copies[record]
+                totals[record] += copies[similar].sum()
+    return totals[np.argsort(index.order)]

@@ -17,11 +17,11 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tabwright.llm.batches import map_texts, offsets_of, slices
-from tabwright.llm.divide_skip import link_sets
+from tabwright.llm.divide_skip import count_partners, link_sets
 from tabwright.llm.frames import rows_of, stored
 from tabwright.llm.shingles import Similarity
 from tabwright.operators.components import connected_components
@@ -36,13 +36,16 @@ SPARE_SHINGLES, SPARE_PERCENT = 16, 5
 SKETCHES = "doc_id long, n_shingles long, fingerprint binary, prefix long, sketch array<long>"
 
 
-def similar_components(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
+def similar_components(docs: DataFrame, rule: Similarity = Similarity(), count_links: bool = False) -> DataFrame:
     """For every row: ``doc_id``, its ``n_shingles``, and ``component_id``, the smallest id that links lead to.
 
     No pair is lost to a cap or a sample, and a pair exactly at the threshold links. A text that is null
     or has no word has no shingles and links with nothing. Nor does a row with a null id, whose
     component is null. Rows that repeat an id must be copies; each is returned. Other columns are
     ignored. The texts are read two to four times, so store a costly table first.
+
+    ``count_links`` adds ``n_links``, the number of other rows that are similar, copies included. Pairs are
+    counted in tasks and never listed, but the search then grows with the square of a group of near copies.
     """
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
     sketches = _sketch(texts, rule, SPARE_PERCENT)
@@ -50,6 +53,8 @@ def similar_components(docs: DataFrame, rule: Similarity = Similarity()) -> Data
     classes = checkpoint(linkable.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")))
 
     members = _deal(linkable, classes, rule)
+    if count_links:
+        classes = _with_link_counts(texts, classes, members, rule)
     links = [_search_small_blocks(texts, members, rule)]
     if not (crowded := members.where("tiles > 1")).isEmpty():
         crowded = checkpoint(crowded.select("doc_id").distinct())
@@ -60,10 +65,11 @@ def similar_components(docs: DataFrame, rule: Similarity = Similarity()) -> Data
             links += _search_large_blocks(texts, crowded, rule)
 
     component = "IF(doc_id IS NULL, NULL, coalesce(component_id, doc_id)) AS component_id"
+    counts = ["IF(doc_id IS NULL, 0, coalesce(n_links, 0)) AS n_links"] if count_links else []
     linked = classes.join(_smallest_ids(reduce(DataFrame.union, links)), "doc_id", "left")
-    grouped = linked.where("n > 1 OR component_id != doc_id").selectExpr("fingerprint", "n", component)
+    grouped = linked.where("n > 1 OR component_id != doc_id").selectExpr("fingerprint", "n", component, *counts)
     labelled = GroupTable(grouped, ["fingerprint"], "n").attach(sketches.drop("sketch"), "left")
-    return labelled.selectExpr("doc_id", "n_shingles", component)
+    return labelled.selectExpr("doc_id", "n_shingles", component, *counts)
 
 
 def drop_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
@@ -163,11 +169,16 @@ def _with_possible_partner(members: DataFrame, rule: Similarity) -> DataFrame:
     return suited.selectExpr("doc_id", "block", f"n_shingles + {DOCUMENT_WEIGHT} AS weight")
 
 
-def _search_small_blocks(texts: DataFrame, members: DataFrame, rule: Similarity) -> DataFrame:
-    """Search the blocks that fit a task, many to one index."""
+def _small_block_tasks(members: DataFrame) -> DataFrame:
+    """The ``task`` of each ``doc_id`` in a block that fits one. Many such blocks share a task."""
     small = members.where("tiles = 1")
     n_tasks = max(math.ceil(4 * (small.agg(F.sum("weight")).first()[0] or 0) / TASK_WEIGHT), 1)
-    return _search(texts, small.selectExpr(f"pmod(block, {n_tasks}) AS task", "doc_id", "doc_id AS label"), rule)
+    return small.selectExpr(f"pmod(block, {n_tasks}) AS task", "doc_id")
+
+
+def _search_small_blocks(texts: DataFrame, members: DataFrame, rule: Similarity) -> DataFrame:
+    """Search the blocks that fit a task, many to one index."""
+    return _search(texts, _small_block_tasks(members).selectExpr("*", "doc_id AS label"), rule)
 
 
 def _search_large_blocks(texts: DataFrame, members: DataFrame, rule: Similarity) -> list[DataFrame]:
@@ -202,15 +213,47 @@ def _search(texts: DataFrame, tasks: DataFrame, rule: Similarity) -> DataFrame:
 
     def search(group: pa.Table) -> pa.Table:
         group = group.take(np.unique(group["doc_id"].to_numpy(), return_index=True)[1])
-        whole, labels = group["text"].combine_chunks(), group["label"].to_numpy()
-        merged = link_sets([each for rows in slices(whole) for each in rule.shingle_sets(whole[rows])], labels, rule)
+        labels = group["label"].to_numpy()
+        merged = link_sets(_shingle_sets(group, rule), labels, rule)
         return pa.table({"a": labels[labels != merged], "b": merged[labels != merged]})
 
-    per_document = checkpoint(tasks.groupBy("doc_id", "label").agg(F.collect_set("task").alias("tasks")))
+    per_document = tasks.groupBy("doc_id", "label").agg(F.collect_set("task").alias("tasks"))
+    return checkpoint(_task_groups(texts, per_document, "label").applyInArrow(search, "a long, b long"))
+
+
+def _with_link_counts(texts: DataFrame, classes: DataFrame, members: DataFrame, rule: Similarity) -> DataFrame:
+    """Add ``n_links`` to the classes of equal sets.
+
+    Every two tiles of a large block make a task. Documents that meet in several tasks count in the first.
+    """
+
+    def count(key: tuple[pa.Scalar], group: pa.Table) -> pa.Table:
+        group, own = group.take(np.unique(group["doc_id"].to_numpy(), return_index=True)[1]), key[0].as_py()
+        earlier = [[task for task in tasks if task < own] for tasks in group["tasks"].to_pylist()]
+        partners = count_partners(_shingle_sets(group, rule), group["n"].to_numpy(), earlier, rule)
+        return pa.table({"doc_id": group["doc_id"], "partners": partners}).filter(partners > 0)
+
+    large = members.where("tiles > 1").withColumn("tile", F.expr("pmod(xxhash64(doc_id), tiles)"))
+    pairings = "transform(sequence(0L, tiles - 1), other -> xxhash64(block, least(tile, other), greatest(tile, other)))"
+    tasks = _small_block_tasks(members).union(large.selectExpr(f"explode({pairings}) AS task", "doc_id"))
+    per_document = tasks.groupBy("doc_id").agg(F.collect_set("task").alias("tasks"))
+    groups = _task_groups(texts, per_document.join(classes.select("doc_id", "n"), "doc_id"), "n", "tasks")
+    counted = checkpoint(groups.applyInArrow(count, "doc_id long, partners long"))
+    totals = counted.groupBy("doc_id").agg(F.sum("partners").alias("partners"))
+    return classes.join(totals, "doc_id", "left").withColumn("n_links", F.expr("n - 1 + coalesce(partners, 0)"))
+
+
+def _task_groups(texts: DataFrame, per_document: DataFrame, *carried: str) -> GroupedData:
+    """Bring the text of each listed document to all of its ``tasks``."""
+    per_document = checkpoint(per_document)
     placed = rows_of(texts, per_document).join(per_document, "doc_id")
-    dealt = placed.selectExpr("explode(tasks) AS task", "doc_id", "label", "text")
-    groups = dealt.repartition(parallelism(texts.sparkSession), "task").groupBy("task")
-    return checkpoint(groups.applyInArrow(search, "a long, b long"))
+    dealt = placed.selectExpr("explode(tasks) AS task", "doc_id", *carried, "text")
+    return dealt.repartition(parallelism(texts.sparkSession), "task").groupBy("task")
+
+
+def _shingle_sets(group: pa.Table, rule: Similarity) -> list[np.ndarray]:
+    whole = group["text"].combine_chunks()
+    return [each for rows in slices(whole) for each in rule.shingle_sets(whole[rows])]
 
 
 def _smallest_ids(links: DataFrame) -> DataFrame:

@@ -71,6 +71,11 @@ def jaccard_components(spark: SparkSession, source: str, words: int = 4, percent
     return similar_components(_documents(spark, source), Similarity(words, percent))
 
 
+def jaccard_links(spark: SparkSession, source: str, words: int = 5, percent: int = 80) -> DataFrame:
+    """Count each document's near duplicates, by a Jaccard index of 0.8 on five-word shingles, and name its group."""
+    return similar_components(_documents(spark, source), Similarity(words, percent), count_links=True)
+
+
 def quality_verdicts(
     spark: SparkSession,
     source: str,
@@ -163,6 +168,7 @@ JOBS = [
     pack_documents,
     shard_documents,
     jaccard_components,
+    jaccard_links,
     quality_verdicts,
     pseudonymize_documents,
     token_stream,
