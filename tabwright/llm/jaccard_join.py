@@ -67,7 +67,8 @@ def similar_components(docs: DataFrame, rule: Similarity = Similarity(), count_l
     component = "IF(doc_id IS NULL, NULL, coalesce(component_id, doc_id)) AS component_id"
     counts = ["IF(doc_id IS NULL, 0, coalesce(n_links, 0)) AS n_links"] if count_links else []
     linked = classes.join(_smallest_ids(reduce(DataFrame.union, links)), "doc_id", "left")
-    grouped = linked.where("n > 1 OR component_id != doc_id").selectExpr("fingerprint", "n", component, *counts)
+    affected = linked.where("n_links > 0" if count_links else "n > 1 OR component_id != doc_id")
+    grouped = affected.selectExpr("fingerprint", "n", component, *counts)
     labelled = GroupTable(grouped, ["fingerprint"], "n").attach(sketches.drop("sketch"), "left")
     return labelled.selectExpr("doc_id", "n_shingles", component, *counts)
 
