@@ -13,6 +13,7 @@ from tabwright.runtime import BROADCAST_BYTES, checkpoint, scratch_path
 BROADCAST_IDS = 1_000_000
 # What a broadcast row takes besides its key and its values of varying length.
 ROW_BYTES = 64
+MIN_TASK_BYTES, MAX_SPREAD_BYTES = 1 << 20, 32 << 20
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -22,6 +23,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def spread_scan(table: DataFrame) -> DataFrame:
+    """Deal a table of few files over the cores, since Spark cannot split a row group and text is costly by the byte.
+
+    It is left as it is with a file for every other core, or with over ``MAX_SPREAD_BYTES`` for each.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    n_bytes = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    tasks = min(n_bytes // MIN_TASK_BYTES, cores)
+    is_narrow = n_bytes <= cores * MAX_SPREAD_BYTES and tasks > 2 * len(table.inputFiles())
+    return table.repartition(tasks) if is_narrow else table
+
+
 def rows_of(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The rows whose ``doc_id`` is in ``chosen``, which is read twice. Few ids are broadcast, many are shuffled."""
     ids = chosen.selectExpr("doc_id AS doc_id")

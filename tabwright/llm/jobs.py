@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.draws import SEED
 from tabwright.llm import language, packing, sharding, threshold_search
-from tabwright.llm.frames import stored
+from tabwright.llm.frames import spread_scan, stored
 from tabwright.llm.jaccard_join import similar_components
 from tabwright.llm.licenses import scan_licenses
 from tabwright.llm.pseudonyms import pseudonymize
@@ -105,7 +105,7 @@ def token_stream(
 ) -> DataFrame:
     """Write all token ids as directly addressable files, and give each document's place and checksum from them."""
     folder = f"{output}/tokens" if output else scratch_path(spark, "tokens")
-    write_token_files(_documents(spark, source), folder, tokenizer, end_id)
+    write_token_files(read_table(spark, source, "documents", ["doc_id", "text"]), folder, tokenizer, end_id)
     digests = ["octet_length(ids) div 4 AS n_tokens", "crc32(ids) AS ids_crc32"]
     return read_token_files(spark, folder).selectExpr("doc_id", "start", *digests)
 
@@ -160,7 +160,7 @@ def session_secret(spark: SparkSession) -> str:
 
 
 def _documents(spark: SparkSession, source: str, *more: str) -> DataFrame:
-    return read_table(spark, source, "documents", ["doc_id", "text", *more])
+    return spread_scan(read_table(spark, source, "documents", ["doc_id", "text", *more]))
 
 
 JOBS = [

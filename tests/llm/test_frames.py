@@ -16,3 +16,15 @@ def test_the_rows_of_hot_keys_stay_spread_with_or_without_facts(spark, monkeypat
     tasks = found.groupBy("key").agg(F.count_distinct("task").alias("tasks"))
     assert rows(tasks.where("tasks > 1")) == [(None, 4), (-1, 4)]
     assert frames.with_facts(table.limit(0), facts, "key").isEmpty()
+
+
+def test_only_a_narrow_scan_of_moderate_size_is_spread(spark, tmp_path, monkeypatch):
+    spark.range(0, 5_000, 1, 1).write.parquet(str(tmp_path / "one"))
+    table, cores = spark.read.parquet(str(tmp_path / "one")), spark.sparkContext.defaultParallelism
+    assert frames.spread_scan(table) is table
+    monkeypatch.setattr(frames, "MIN_TASK_BYTES", 10)
+    spread = frames.spread_scan(table)
+    assert spread.select(F.spark_partition_id()).distinct().count() == (cores if cores > 2 else 1)
+    assert rows(spread) == rows(table)
+    monkeypatch.setattr(frames, "MAX_SPREAD_BYTES", 10)
+    assert frames.spread_scan(table) is table
