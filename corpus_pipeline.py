@@ -12,7 +12,7 @@ import argparse
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.llm.frames import stored
+from tabwright.llm.frames import spread_scan, stored
 from tabwright.llm.jaccard_join import drop_near_duplicates
 from tabwright.llm.jobs import packing_layout, session_secret
 from tabwright.llm.language import LanguageModel, count_features, identify_languages
@@ -66,7 +66,7 @@ STAGES = [
 
 def clean(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The documents that are ready to be packed. Each stage's result is kept as Parquet in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = spread_scan(read_table(spark, sf_dir, "documents"))
     for name, stage in STAGES[:-1]:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
