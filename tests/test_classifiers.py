@@ -72,6 +72,15 @@ def test_forests_score_every_row_from_all_or_some_training_rows(rings, monkeypat
     assert found[found.setting == 2].groupby("split").prediction.nunique().tolist() == [1, 1]
 
 
+def test_rows_sent_to_the_trees_get_the_votes_of_trees_sent_to_the_rows(rings, monkeypatch):
+    settings = [ForestSetting(9, max_features="all"), ForestSetting(4, 3, max_features="all"), ForestSetting(3)]
+    expected = forest_predictions(rings, settings)
+    monkeypatch.setattr(forests, "CHUNK_BYTES", 30_000)
+    monkeypatch.delattr(forests.Voters, "_broadcast")
+    found = forest_predictions(rings, settings)
+    assert found.dtypes == expected.dtypes and rows(found) == rows(expected)
+
+
 def test_drawn_settings_stay_in_their_ranges():
     settings = draw_settings(300)
     assert settings == draw_settings(300)
