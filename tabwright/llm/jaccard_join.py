@@ -121,7 +121,8 @@ def _deal(sketches: DataFrame, chosen: DataFrame, rule: Similarity) -> DataFrame
 
     A prefix shingle sends its document to a block named after the first document that has the shingle.
     The many shingles that near copies share thus make one block. A shingle that no other sketch has
-    uses up a place in the prefix and leads nowhere, so most documents join no block at all.
+    uses up a place in the prefix and leads nowhere, so most documents join no block at all. It says
+    nothing about the overlap, since a partner may have it just past the end of its own sketch.
     """
     postings = sketches.selectExpr("doc_id", "explode(sketch) AS shingle")
     lists = postings.groupBy("shingle").agg(F.count("*").alias("length"), F.min("doc_id").alias("leader"))
@@ -146,30 +147,14 @@ def _deal(sketches: DataFrame, chosen: DataFrame, rule: Similarity) -> DataFrame
         ranked.join(places, "doc_id")
         .withColumn("leader", F.expr("explode(array_distinct(slice(leaders, 1, int(places))))"))
         .withColumn("scale", F.expr(scales))
-        .selectExpr("doc_id", "xxhash64(leader, scale) AS block", "n_shingles", "n_unique")
+        .selectExpr("doc_id", "xxhash64(leader, scale) AS block", f"n_shingles + {DOCUMENT_WEIGHT} AS weight")
     )
-    members = checkpoint(_with_possible_partner(checkpoint(members), rule))
+    members = checkpoint(members)
     tiles = F.expr(f"least(ceil(sum(weight) / {TASK_WEIGHT}), count(*) div 2) AS tiles")
     blocks = members.groupBy("block").agg(tiles, F.count("*").alias("n")).where("n > 1")
     return checkpoint(GroupTable(blocks, ["block"], "n").attach(members).drop("n"))
 
 
-def _with_possible_partner(members: DataFrame, rule: Similarity) -> DataFrame:
-    """Drop the members whose unique shingles rule out every partner in their block, as those of near misses do.
-
-    The smaller of two similar sets shares enough even for a partner of its own size. Every member
-    must therefore share enough for the smallest such set in the block.
-    """
-
-    def suits(size: str) -> str:
-        return f"{100 + rule.percent} * (n_shingles - n_unique) >= {rule.percent} * (n_shingles + {size})"
-
-    smallest = F.expr(f"min(IF({suits('n_shingles')}, n_shingles, NULL)) AS smallest")
-    blocks = members.groupBy("block").agg(smallest, F.count("*").alias("n")).where("n > 1 AND smallest IS NOT NULL")
-    suited = GroupTable(blocks, ["block"], "n").attach(members).where(suits("smallest"))
-    return suited.selectExpr("doc_id", "block", f"n_shingles + {DOCUMENT_WEIGHT} AS weight")
-
-
 def _small_block_tasks(members: DataFrame) -> DataFrame:
     """The ``task`` of each ``doc_id`` in a block that fits one. Many such blocks share a task."""
     small = members.where("tiles = 1")
