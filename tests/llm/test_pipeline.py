@@ -8,7 +8,7 @@ from tabwright.llm.frames import stored
 from tabwright.runtime import local_table
 from tabwright.sources.sinks import write_tables
 from tests.helpers import rows
-from tests.llm.samples import library_ids, prose, with_clashes
+from tests.llm.samples import documents, library_ids, prose, with_clashes
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 # The card number is a well-known one for tests.
@@ -47,6 +47,15 @@ def test_each_stage_takes_effect_and_run_chains_them(spark, corpus, tmp_path):
     assert dict(lengths) == dict(zip(private, map(len, library_ids("word_bpe_49k.json", private.values(), 1))))
 
 
+def test_one_text_stays_of_each_pair_just_above_the_threshold(spark, tmp_path):
+    texts = [" ".join(f"w{at}" for at in range(21, stop)) for stop in (72, 83)]
+    for seed in range(310):
+        n_words = 50 + seed % 31
+        texts += [prose(n_words, seed), prose(n_words + (n_words - 4) // 4, seed)]
+    kept = corpus_pipeline.keep_one_copy(spark, documents(spark, texts), str(tmp_path))
+    assert rows(kept) == list(enumerate(texts))[::2]
+
+
 def test_an_empty_table_passes_every_stage(spark, corpus, tmp_path):
     write_tables(str(tmp_path), documents=corpus.limit(0))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
