@@ -82,9 +82,10 @@ def quality_verdicts(
     output: str | None = None,
     max_line_documents: int = QualityLimits.max_line_documents,
     max_line_share: float = QualityLimits.max_line_share,
+    max_line_count: int = QualityLimits.max_line_count,
 ) -> DataFrame:
     """Judge every document by its length, its repetitions and what is left without its source's boilerplate."""
-    limits = QualityLimits(max_line_documents, max_line_share)
+    limits = QualityLimits(max_line_documents, max_line_share, max_line_count=max_line_count)
     judged = apply_quality_rules(_documents(spark, source, "source"), "source", limits)
     if output:
         judged = stored(judged.drop("text"), "judged")

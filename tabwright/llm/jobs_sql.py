@@ -39,11 +39,24 @@ WITH worded AS (
 ), hosts AS (
     SELECT source, count(DISTINCT text) AS size FROM documents GROUP BY source
 ), frequent AS (
-    SELECT lines.source, normal FROM lines JOIN hosts ON lines.source IS NOT DISTINCT FROM hosts.source
-    WHERE normal != '' GROUP BY lines.source, normal, size HAVING count(DISTINCT digest) > greatest(4, 0.01 * size)
-), removed AS (
-    SELECT doc_id, count(*) AS n_lines, sum(len(regexp_extract_all(line, '[^\x20\x09-\x0D]+')))::BIGINT AS n
+    SELECT lines.source, normal, count(DISTINCT digest) AS n_texts, n_texts > 0.01 * size AS over_share
+    FROM lines JOIN hosts ON lines.source IS NOT DISTINCT FROM hosts.source
+    WHERE normal != '' GROUP BY lines.source, normal, size HAVING n_texts > greatest(4, least(0.01 * size, 100))
+), held AS (
+    SELECT lines.*, n_texts, over_share, len(regexp_extract_all(line, '[^\x20\x09-\x0D]+')) AS width
     FROM lines JOIN frequent ON lines.source IS NOT DISTINCT FROM frequent.source AND lines.normal = frequent.normal
+), lost AS (
+    SELECT doc_id FROM held JOIN (SELECT doc_id, len(words) AS total FROM worded) USING (doc_id)
+    LEFT JOIN repeats USING (doc_id) WHERE total >= 50 AND 2 * coalesce(n, 0) <= total
+    GROUP BY doc_id, total HAVING 2 * sum(width) > total AND 2 * sum(width * over_share::INT) <= total
+), spared AS (
+    SELECT source, min(digest) AS digest FROM held JOIN lost USING (doc_id) WHERE NOT over_share
+    GROUP BY source, normal, n_texts HAVING n_texts - count(DISTINCT held.digest) <= 100
+), removed AS (
+    SELECT doc_id, count(*) AS n_lines, sum(width)::BIGINT AS n FROM held
+    WHERE over_share OR NOT EXISTS (
+        FROM spared WHERE spared.source IS NOT DISTINCT FROM held.source AND spared.digest = held.digest
+    )
     GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words, length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,

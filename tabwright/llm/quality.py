@@ -24,9 +24,10 @@ class QualityLimits:
     """When a line is boilerplate, and when a document is rejected.
 
     A line goes if more than ``max_line_documents`` documents of its host have it, and they are more
-    than ``max_line_share`` of that host. A document goes if it has fewer than ``min_words`` words, if
-    over ``max_repeat_percent`` of them lie in repeated windows, or if it is depleted: under
-    ``min_left_percent`` of its words are left without the boilerplate.
+    than ``max_line_share`` of that host or, whatever their share, more than ``max_line_count``.
+    A document goes if it has fewer than ``min_words`` words, if over ``max_repeat_percent`` of them lie
+    in repeated windows, or if it is depleted: under ``min_left_percent`` of its words are left without
+    the boilerplate.
     """
 
     max_line_documents: int = 4
@@ -34,6 +35,7 @@ class QualityLimits:
     min_words: int = 50
     max_repeat_percent: int = 50
     min_left_percent: int = 50
+    max_line_count: int = 100
 
 
 def frequent_lines(docs: DataFrame, host: str = "source", limits: QualityLimits = QualityLimits()) -> DataFrame:
@@ -42,15 +44,11 @@ def frequent_lines(docs: DataFrame, host: str = "source", limits: QualityLimits
     Equal texts are one document here, so that a group of copies does not turn its own content into
     boilerplate. Both aggregations combine within tasks first, so a hot host or line is spread.
     """
-    # Every document also has the null line, whose count is thus the size of its host.
-    hashes = F.concat(F.array(F.lit(None)), F.array_compact(F.array_distinct(line_hashes(F.col("text")))))
-    texts = docs.where("text IS NOT NULL").select(F.col(host).alias("host"), "text", F.xxhash64("text").alias("copy"))
-    lines = texts.select("host", "copy", F.explode(hashes).alias("line_hash"))
-    counts = lines.groupBy("host", "line_hash").agg(F.count_distinct("copy").alias("n_documents"))
+    counts = _lines(docs, host).groupBy("host", "line_hash").agg(F.count_distinct("copy").alias("n_documents"))
     counts = checkpoint(counts.where(F.col("n_documents") > limits.max_line_documents))
     sizes = counts.where("line_hash IS NULL").selectExpr("host", "n_documents AS host_documents")
     sized = with_facts(counts.where("line_hash IS NOT NULL"), sizes, "host")
-    return sized.where(F.col("n_documents") > limits.max_line_share * F.col("host_documents"))
+    return sized.where(_over_share(limits) | (F.col("n_documents") > limits.max_line_count))
 
 
 def apply_quality_rules(docs: DataFrame, host: str = "source", limits: QualityLimits = QualityLimits()) -> DataFrame:
@@ -58,21 +56,22 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", limits: QualityLi
 
     The further columns are ``base_failed`` (too short or repetitive), ``kept`` (neither that nor
     depleted), ``n_removed_lines``, ``n_removed_words`` and ``clean_text``. A host has at most
-    1 / ``max_line_share`` times as many frequent lines as its average document has lines. They are
-    brought to the texts by a join that never moves the rows of a hot host.
+    1 / ``max_line_share`` times as many lines over that share as its average document has lines. They are
+    brought to the texts by a join that never moves the rows of a hot host. Lines that are only over
+    ``max_line_count`` can be any number, and are joined one by one. That count never wipes out a group
+    of near copies: where a line exceeds it only through texts that it would deplete, one of them is spared.
 
     Every row is returned, copies alike. A null or empty text has no words, stays as it is and is not
     kept. Rows with a null host form one host. Other columns are kept, but for any with a new name.
     """
     per_host = F.expr("sort_array(collect_list(line_hash)) AS frequent")
-    hosts = frequent_lines(docs, host, limits).groupBy("host").agg(per_host)
+    frequent = checkpoint(frequent_lines(docs, host, limits))
+    hosts = frequent.where(_over_share(limits)).groupBy("host").agg(per_host)
     rows = docs.select(F.struct("*").alias("row"), F.col(host).alias("host"))
     rows = with_facts(rows, hosts, "host", value_bytes="8L * array_size(frequent)")
-    text = F.col("row.text")
-    measured = with_fields(with_fields(rows, text_counts(text)), _without_lines(text, F.col("frequent")))
-    failed = F.expr(f"n_words < {limits.min_words} OR 100 * n_repeat_words > {limits.max_repeat_percent} * n_words")
-    depleted = F.expr(f"100 * (n_words - n_removed_words) < {limits.min_left_percent} * n_words")
-    judged = measured.withColumns({"base_failed": failed, "kept": ~failed & ~depleted})
+    if not (scattered := frequent.where(~_over_share(limits))).isEmpty():
+        rows = _with_scattered_lines(rows, _lines(docs, host), scattered, limits)
+    judged = _judge(rows, limits)
     added = [name for name in judged.columns if name not in rows.columns]
     return judged.select(*[F.col("row")[name].alias(name) for name in docs.drop(*added).columns], *added)
 
@@ -105,6 +104,58 @@ def line_hashes(text: Column) -> Column:
     return F.transform(lines, lambda line: F.when(line != "", F.xxhash64(line)))
 
 
+def _lines(docs: DataFrame, host: str) -> DataFrame:
+    """Each distinct ``line_hash`` of each text, with its ``host`` and the text's hash as ``copy``."""
+    # Every document also has the null line, whose count is thus the size of its host.
+    hashes = F.concat(F.array(F.lit(None)), F.array_compact(F.array_distinct(line_hashes(F.col("text")))))
+    texts = docs.where("text IS NOT NULL").select(F.col(host).alias("host"), "text", F.xxhash64("text").alias("copy"))
+    return texts.select("host", "copy", F.explode(hashes).alias("line_hash"))
+
+
+def _over_share(limits: QualityLimits) -> Column:
+    return F.col("n_documents") > limits.max_line_share * F.col("host_documents")
+
+
+def _depleted(limits: QualityLimits) -> Column:
+    return F.expr(f"100 * (n_words - n_removed_words) < {limits.min_left_percent} * n_words")
+
+
+def _judge(rows: DataFrame, limits: QualityLimits) -> DataFrame:
+    """Add the counts and the verdict of each ``row`` without its ``frequent`` lines."""
+    text = F.col("row.text")
+    measured = with_fields(with_fields(rows, text_counts(text)), _without_lines(text, F.col("frequent")))
+    failed = F.expr(f"n_words < {limits.min_words} OR 100 * n_repeat_words > {limits.max_repeat_percent} * n_words")
+    return measured.withColumns({"base_failed": failed, "kept": ~failed & ~_depleted(limits)})
+
+
+def _with_scattered_lines(rows: DataFrame, lines: DataFrame, scattered: DataFrame, limits: QualityLimits) -> DataFrame:
+    """Extend each row's ``frequent`` lines by the ``scattered`` ones of its own text, unless that text is spared."""
+    text, line = F.col("row.text"), F.struct("host", "line_hash").alias("line")
+    scattered = scattered.select(line, "n_documents")
+    held = with_facts(lines.select("*", line), scattered, "line").where("n_documents IS NOT NULL")
+    per_text = held.groupBy(F.struct("host", "copy").alias("holder")).agg(F.collect_set("line_hash").alias("scattered"))
+    rows = rows.withColumn("holder", F.struct("host", F.xxhash64(text).alias("copy")))
+    rows = with_facts(rows, per_text, "holder", value_bytes="8L * array_size(scattered)")
+    extended = F.sort_array(F.concat(F.coalesce("frequent", F.array()), "scattered"))
+
+    remains = let(extended, lambda hashes: _without_lines(text, hashes))
+    stripped = with_fields(rows.where("scattered IS NOT NULL"), remains)
+    depleted = stripped.withColumn("n_words", F.regexp_count(text, F.lit(WORD)).cast("long")).where(_depleted(limits))
+    lost = _judge(depleted, limits).where("kept").withColumn("digest", F.md5(text))
+    spared = (
+        lost.select("host", "holder", "digest", F.explode("scattered").alias("line_hash"))
+        .groupBy(line)
+        .agg(F.count_distinct("digest").alias("n_lost"), F.min_by("holder", "digest").alias("holder"))
+        .join(scattered, "line")
+        .where(f"n_documents - n_lost <= {limits.max_line_count}")
+        .selectExpr("holder", "true AS spared")
+        .distinct()
+    )
+    frequent = F.when(F.expr("scattered IS NULL OR spared"), F.col("frequent")).otherwise(extended)
+    # The generator keeps the lines from being sorted again at every step of a search in them.
+    return with_fields(with_facts(rows, spared, "holder"), F.struct(frequent.alias("frequent")))
+
+
 def _without_lines(text: Column, frequent: Column) -> Column:
     """A struct of what is left of a text, and what goes, without the lines whose hashes are ``frequent``."""
 

@@ -4,7 +4,10 @@ import random
 import re
 from collections import Counter
 
+import duckdb
+
 from tabwright.llm import frames
+from tabwright.llm.jobs_sql import QUALITY_VERDICTS
 from tabwright.llm.quality import QualityLimits, apply_quality_rules, frequent_lines
 from tabwright.runtime import local_table
 from tests.helpers import frame, rows
@@ -63,6 +66,26 @@ def test_a_line_must_also_be_in_a_share_of_its_host(spark):
     assert apply_quality_rules(docs.limit(0)).count() == 0
 
 
+def test_a_large_host_loses_lines_under_its_share_but_not_a_whole_group_of_near_copies(spark):
+    texts = [f"{prose(60, at)}\nfooter\n{'aside' if at else ''}" for at in range(101)]
+    texts += [f"{prose(40, 500)}\n{prose(40, 501)}\nprint {at}" for at in range(110)]
+    docs = hosted(spark, [(None, text) for text in texts + [f"own {at}" for at in range(12_000)]] + [("b", texts[0])])
+    found = frame(apply_quality_rules(docs), "doc_id")
+    assert found.n_removed_lines[:101].tolist() == [1] * 101 and found.kept[:101].all()
+    assert Counter(zip(found.kept[101:211], found.n_removed_lines[101:211])) == {(True, 0): 1, (False, 2): 109}
+    assert not found.n_removed_lines[211:].any()
+    expected = duckdb.connect().register("documents", docs.toArrow()).sql(QUALITY_VERDICTS).order("doc_id").df()
+    assert found[expected.columns].values.tolist() == expected.values.tolist()
+
+
+def test_lines_over_the_count_go_when_they_are_too_many_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", 50)
+    texts = [f"{prose(70, at)}\n{prose(60, 99)}" for at in range(6)] + [f"own\n{prose(60, 99)}"]
+    limits = QualityLimits(max_line_share=1, max_line_count=5)
+    found = frame(apply_quality_rules(hosted(spark, [("a", text) for text in texts]), limits=limits), "doc_id")
+    assert found.n_removed_words.tolist() == [60] * 7 and found.kept.tolist() == [True] * 6 + [False]
+
+
 def test_a_long_text_of_frequent_lines(spark):
     shared = "\n".join(f"line {number}" for number in range(20_000))
     found = apply_quality_rules(hosted(spark, [("a", f"{shared}\nown {at}") for at in range(5)]))
