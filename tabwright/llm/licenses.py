@@ -20,6 +20,8 @@ SHINGLE_WORDS = 3
 BAND_ROWS = 2
 # A notice is still found whole if inserted words, such as a holder's name, stretch it by this factor.
 STRETCH = 1.25
+# Matches are compared only within sections of so many words, since a text can have very many.
+SECTION_WORDS = 256
 MAX_TEMPLATES = 5_000
 MAX_TEMPLATE_CHARS = 8 << 20
 
@@ -137,8 +139,12 @@ def _best_matches(verified: DataFrame) -> DataFrame:
     ) AS match"""
     best = "max_by(match, (match.n_shared, match.containment, -match.first_word, -match.last_word)) AS match"
     covered = "least(own.last_word, other.last_word) - greatest(own.first_word, other.first_word)"
-    beaten = f"""exists(matches, other -> (other.n_shared, other.containment) > (own.n_shared, own.containment)
-        AND 2 * ({covered}) > own.last_word - own.first_word)"""
-    per_license = verified.selectExpr("doc_id", "license", match).groupBy("doc_id", "license").agg(F.expr(best))
-    per_document = per_license.groupBy("doc_id").agg(F.collect_list("match").alias("matches"))
-    return per_document.selectExpr("doc_id", f"inline(filter(matches, own -> NOT {beaten}))")
+    beaten = f"""own.doc_id = other.doc_id AND own.section = other.section AND own.license != other.license
+        AND (other.n_shared, other.containment) > (own.n_shared, own.containment)
+        AND 2 * ({covered}) > own.last_word - own.first_word"""
+    matches = checkpoint(verified.selectExpr("doc_id", match)).select("*", "match.*")
+    # A match that covers over half of another covers its middle.
+    own = matches.withColumn("section", F.expr(f"(first_word + last_word) div {2 * SECTION_WORDS}"))
+    sections = F.expr(f"explode(sequence(first_word div {SECTION_WORDS}, last_word div {SECTION_WORDS}))")
+    standing = own.alias("own").join(matches.withColumn("section", sections).alias("other"), F.expr(beaten), "anti")
+    return standing.groupBy("doc_id", "license").agg(F.expr(best)).select("doc_id", "match.*")
