@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from tabwright.operators import boosting, forests, trees
+from tabwright.operators import boosting, forest_growth, forests, trees
 from tabwright.operators.boosting import Boosting, boosted_predictions
 from tabwright.operators.encoding import FeatureAssembler
 from tabwright.operators.forests import Forest, draw_settings, forest_predictions
@@ -126,3 +126,26 @@ def test_a_model_needs_labelled_rows(rings):
         Forest.fit(rings.limit(0), "id", "label", stages, ForestSetting(1))
     with pytest.raises(ValueError, match="No row has a label"):
         fit_logistic(rings.limit(0), "label", stages)
+
+
+def test_a_large_search_stores_no_trees_however_many_votes_there_are(rings, monkeypatch):
+    settings = [ForestSetting(9, max_features="all"), ForestSetting(4, 3, max_features="all"), ForestSetting(3)]
+    untrained = rings.where("split = 0 AND is_test AND id < 40").selectExpr("7", *rings.columns[1:])
+    table = rings.union(untrained).union(rings.where("is_test AND id > 2380"))
+    expected = rows(forest_predictions(table, settings), "split", "id", "setting")
+    for name, value in {"CHUNK_BYTES": 30_000, "MAX_VOTE_BYTES": 20_000, "ROWS_PER_TALLY": 128}.items():
+        monkeypatch.setattr(forests, name, value)
+    monkeypatch.setattr(forests, "TASKS_PER_CORE", 1)
+    monkeypatch.delattr(forest_growth, "scratch_path")
+    assert rows(forest_predictions(table, settings), "split", "id", "setting") == expected
+
+
+def test_subtracted_histograms_give_the_trees_of_counted_ones(monkeypatch):
+    rng = np.random.default_rng(3)
+    bins, weights = rng.integers(32, size=(3_000, 5), dtype=np.int8), rng.integers(3, size=(2, 3_000)) / 0.7
+    labels, grown = (bins[:, 0] + rng.integers(16, size=3_000)) // 16, []
+    for threshold in (0, 9_999):
+        monkeypatch.setattr(trees, "SUBTRACTION_ROWS", threshold)
+        setting = ForestSetting(2, max_features="all")
+        grown.append(trees.grow(bins, labels, weights, 3, setting, np.random.default_rng(4)).pack())
+    assert grown[0] == grown[1]
